@@ -1,0 +1,136 @@
+"""The command line: ``python -m strata COMMAND``.
+
+The exit status is 0 on success and 3 if bad data stopped a table or a feed, which a retry will not
+mend. Any other error ends the process with a traceback and status 1.
+"""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from collections.abc import Sequence
+from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from strata.plans.feed_run import run_feeds
+from strata.plans.table_run import run_table
+from strata.queries.registry import ready_made_jobs
+from strata.session import build_session
+from strata.sources import catalog
+from strata.sources.bronze import pages_of_files
+from strata.sources.lake import Lake
+from strata.sources.tables import SCHEMAS
+from strata.spec import LISTINGS, STAGES, TableSpec
+
+BAD_DATA = 3
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("strata").setLevel(logging.INFO)
+    if options.command == "jobs":
+        for name, job in ready_made_jobs().items():
+            print(f"{name}: {job.__doc__.splitlines()[0]}")
+        return 0
+    return options.run(build_session(options.master), options)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="strata", description=__doc__)
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--lake", required=True, help="root folder of the lake")
+    lake.add_argument("--spec", type=Path, help="JSON description of the table (default: listings)")
+    daily = argparse.ArgumentParser(add_help=False, parents=[lake])
+    daily.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
+    daily.add_argument("--secret-file", type=Path, help="anonymise with the key in this file")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new Parquet folder for all rows (default: show a few)")
+
+    table = commands.add_parser("run-table", parents=[daily], help="daily run of a whole table")
+    table.add_argument("--payloads", help="file or folder of files, each one JSON array")
+    table.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    table.set_defaults(run=_run_table)
+
+    feeds = commands.add_parser("run-feeds", parents=[daily], help="daily run of many feeds")
+    feeds.add_argument("--responses", required=True, help="Parquet table of fetched responses")
+    feeds.set_defaults(run=_run_feeds)
+
+    sql = commands.add_parser("sql", parents=[lake, result], help="query the tables of a lake")
+    sql.add_argument("--per-feed", action="store_true", help="the lake is filled by run-feeds")
+    sql.add_argument("statement")
+    sql.set_defaults(run=_sql)
+
+    state = commands.add_parser("state", parents=[lake, result], help="show the stamps of a lake")
+    state.set_defaults(run=_state)
+
+    job = commands.add_parser("job", parents=[result], help="run a ready-made job or report")
+    job.add_argument("name", choices=ready_made_jobs(), metavar="NAME")
+    job.add_argument("--data", required=True, help="folder of the input tables")
+    job.set_defaults(run=_job)
+
+    commands.add_parser("jobs", help="list the ready-made jobs and reports")
+    return parser
+
+
+def _lake(spark: SparkSession, options: argparse.Namespace, per_feed: bool = False) -> Lake:
+    spec = TableSpec.from_mapping(json.loads(options.spec.read_text())) if options.spec else LISTINGS
+    return Lake(spark, options.lake, spec, per_feed)
+
+
+def _secret(options: argparse.Namespace) -> bytes | None:
+    return options.secret_file.read_bytes().rstrip(b"\r\n") if options.secret_file else None
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(truncate=60)
+    return 0
+
+
+def _run_table(spark: SparkSession, options: argparse.Namespace) -> int:
+    lake = _lake(spark, options)
+
+    def fetch() -> DataFrame:
+        if not options.payloads:
+            raise SystemExit("bronze is due, so --payloads is required")
+        return pages_of_files(spark, options.payloads, lake.spec.name, lake.spec.schema)
+
+    results = run_table(lake, fetch, options.run_time, options.stages, secret=_secret(options))
+    for result in results:
+        print(f"{result.stage}: {result.status}" + (f" ({result.error})" if result.error else ""))
+    return BAD_DATA if any(result.error for result in results) else 0
+
+
+def _run_feeds(spark: SparkSession, options: argparse.Namespace) -> int:
+    lake = _lake(spark, options, per_feed=True)
+    responses = spark.read.schema(SCHEMAS["api_responses"]).parquet(options.responses)
+    failures = run_feeds(lake, responses, options.run_time, _secret(options))
+    totals = failures.groupBy("stage", "reason").count().orderBy("stage", "reason").collect()
+    for stage, reason, feeds in totals:
+        print(f"{stage}: {reason}: {feeds} failed")
+    return BAD_DATA if totals else 0
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    for layer in _lake(spark, options, options.per_feed).published.values():
+        if layer.exists():
+            catalog.define(layer)
+    return _deliver(spark.sql(options.statement), options)
+
+
+def _state(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _deliver(_lake(spark, options).run_state.read(), options)
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _deliver(ready_made_jobs()[options.name](spark, options.data), options)

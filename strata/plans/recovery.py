@@ -25,7 +25,7 @@ def quarantine_bad_keys(lake: Lake, rows: DataFrame) -> tuple[Layer, Layer]:
     All rows of a repeated key leave, since nothing tells which is right. The quarantine is
     partitioned by the reason, ``route``. Running again replaces both layers.
     """
-    routed = route_by_key(rows, lake.spec.key)
+    routed = route_by_key(as_partitioned(rows, lake.spec.partition_by), lake.spec.key)
     accepted = lake.layer("silver_accepted", rows.schema)
     quarantine = lake.layer("silver_quarantine", routed.schema, ["route"])
     accepted.replace(routed.where(F.col("route") == "accepted"))

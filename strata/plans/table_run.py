@@ -8,7 +8,7 @@ after it has succeeded. Whatever stops a run, the next one resumes at the first
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,6 +20,8 @@ from strata.plans.anonymized_copy import write_anonymized
 from strata.sources import catalog
 from strata.sources.bronze import PayloadError
 from strata.sources.lake import Lake
+from strata.sources.run_state import MalformedStampError
+from strata.spec import STAGES
 
 _log = logging.getLogger(__name__)
 
@@ -61,9 +63,14 @@ def _bronze_snapshot(lake: Lake) -> DataFrame:
     return lake.bronze.records(lake.spec.schema)
 
 
-def land_bronze(lake: Lake, run_time: datetime, pages: DataFrame, strict: bool = True) -> StageResult:
-    """Replace bronze by the pages. If ``strict``, a bad page raises ``PayloadError`` instead."""
-    return _once_per_day(lake, "bronze", run_time, lambda: lake.bronze.replace(pages, strict))
+def land_bronze(
+    lake: Lake, run_time: datetime, fetch: Callable[[], DataFrame], strict: bool = True
+) -> StageResult:
+    """Replace bronze by the pages from ``fetch``, which is only called if the stage is due.
+
+    If ``strict``, a bad page raises ``PayloadError`` and the earlier bronze stays.
+    """
+    return _once_per_day(lake, "bronze", run_time, lambda: lake.bronze.replace(fetch(), strict))
 
 
 def publish_silver(lake: Lake, run_time: datetime, snapshot: DataFrame | None = None) -> StageResult:
@@ -110,29 +117,30 @@ def publish_gold(lake: Lake, run_time: datetime, silver: DataFrame | None = None
 
 def run_table(
     lake: Lake,
-    pages: DataFrame,
+    fetch: Callable[[], DataFrame],
     run_time: datetime,
+    stages: Collection[str] = STAGES,
     strict: bool = True,
     secret: bytes | None = None,
 ) -> list[StageResult]:
-    """Take a snapshot's pages through all five stages, each only after the one before succeeded.
+    """Take the fetched pages through the stages, each only after the one before succeeded.
 
     Bad data ends the run with a ``failed`` result that carries the error. Any other error is
     raised, since trying again may help. Both silver layers are published before the checks; only
     gold is guarded by them.
     """
-    stages = {
-        "bronze": lambda: land_bronze(lake, run_time, pages, strict),
+    starts = {
+        "bronze": lambda: land_bronze(lake, run_time, fetch, strict),
         "silver": lambda: publish_silver(lake, run_time),
         "silver_anom": lambda: publish_anonymized(lake, run_time, secret),
         "dataquality": lambda: check_silver(lake, run_time),
         "gold": lambda: publish_gold(lake, run_time),
     }
-    results = {stage: StageResult(stage, "not_reached") for stage in stages}
-    for stage, run in stages.items():
+    results = {s: StageResult(s, "not_reached") for s in sorted(stages, key=STAGES.index)}
+    for stage in results:
         try:
-            results[stage] = run()
-        except (PayloadError, QualityError) as error:
+            results[stage] = starts[stage]()
+        except (MalformedStampError, PayloadError, QualityError) as error:
             results[stage] = StageResult(stage, "failed", error)
             break
     return list(results.values())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,8 +48,8 @@ def daily_run_stop_on_failure(
 ) -> DataFrame:
     """Run one large snapshot through the stages; show each one's status, stamp and stored rows."""
     lake = Lake.scratch(spark)
-    pages = pages_of_bodies(read_table(spark, data_dir, "bronze_objects"))
-    results = run_table(lake, pages, run_time, strict=False)
+    fetch = partial(pages_of_bodies, read_table(spark, data_dir, "bronze_objects"))
+    results = run_table(lake, fetch, run_time, strict=False)
 
     stamps = lake.run_state.stamps_of(LISTINGS.name)
     readers = {stage: layer.read for stage, layer in lake.published.items()}
@@ -70,10 +71,10 @@ def daily_run_restart(
     The restart skips the stamped stages, so the repair stays, and it checks silver once more.
     """
     lake = Lake.scratch(spark)
-    pages = pages_of_bodies(read_table(spark, data_dir, "bronze_objects"))
-    if any(result.error for result in run_table(lake, pages, run_time, strict=False)):
+    fetch = partial(pages_of_bodies, read_table(spark, data_dir, "bronze_objects"))
+    if any(result.error for result in run_table(lake, fetch, run_time, strict=False)):
         merge.rewrite(lake.silver, lambda rows: first_per_key(rows, LISTINGS.key, LISTINGS.group_by))
-    return _gold_after(lake, run_table(lake, pages, run_time + timedelta(hours=3), strict=False))
+    return _gold_after(lake, run_table(lake, fetch, run_time + timedelta(hours=3), strict=False))
 
 
 def daily_run_other_table(
@@ -89,5 +90,5 @@ def daily_run_other_table(
         group_by=("c_mktsegment", "c_nationkey"),
     )
     lake = Lake.scratch(spark, customers)
-    pages = pages_of_rows(read_table(spark, data_dir, "customer"), customers.name)
-    return _gold_after(lake, run_table(lake, pages, run_time))
+    fetch = partial(pages_of_rows, read_table(spark, data_dir, "customer"), customers.name)
+    return _gold_after(lake, run_table(lake, fetch, run_time))

@@ -34,6 +34,10 @@ class Layer:
     partition_by: tuple[str, ...]
     table: str
 
+    def exists(self) -> bool:
+        """Whether the layer was ever written or defined, be it without rows."""
+        return files.exists(self.spark, self.path)
+
     def has_partitions(self) -> bool:
         """Whether any rows have been written."""
         return bool(files.children(self.spark, self.path, f"{self.partition_by[0]}="))
