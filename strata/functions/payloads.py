@@ -2,12 +2,13 @@
 
 Spark's JSON functions stop at the end of the first value and ignore whatever follows it. To hold
 the whole body to account, it is parsed as the first element of an outer array whose second
-element is a seal made from the body's own hash. Only a body that is a single, complete value lets
-the parser arrive at that seal.
+element is a seal: a random text that no sender can know. Only a body that is a single, complete
+value lets the parser arrive at that seal in second place.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,7 +18,10 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 # The verdicts of payloads that may replace a snapshot.
 GOOD_VERDICTS = ("ok", "empty")
 
-_SEAL = "_seal"
+# What ``tagged_objects`` puts before every key and every string value.
+STRING_TAG = " "
+
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _MISFIT = "_misfit"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -25,12 +29,11 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": _MISFIT,
 }
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The end of a key whose value is a number with a fraction or an exponent, and that number.
 _KEYED_FRACTION = (
-    r'("(?<=\w")\s*+:\s*+)'
+    r'"(?<=\w")\s*+:\s*+'
     r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
 )
-_NUMBER_MARK = "~number-7c1e9f4b~"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,22 +41,26 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _elements(body: Column, element: DataType, seal_of: Callable[[Column], Column]) -> Column:
+def _elements(body: Column, element: DataType) -> Column:
     """The elements of a body that is one JSON array of ``element`` values, else null."""
-    schema = StructType().add("parts", ArrayType(ArrayType(element))).add(_MISFIT, StringType())
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit('{"parts":['), body, F.lit(f',[{{"{_SEAL}":"'), seal, F.lit('"}]]}'))
+    schema = StructType().add(_SEAL, ArrayType(ArrayType(element))).add(_MISFIT, StringType())
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',[{{"{_SEAL}":"{_SEAL}"}}]]}}'))
 
     def unsealed(parsed: Column) -> Column:
-        parts = parsed["parts"]
-        intact = (F.size(parts) == 2) & (seal_of(F.get(F.get(parts, 1), 0)) == seal)
+        parts = parsed[_SEAL]
+        intact = (F.size(parts) == 2) & F.get(parts, 1).cast("string").contains(_SEAL)
         return F.when(parsed[_MISFIT].isNull() & intact, F.get(parts, 0))
 
     return _once(F.from_json(sealed, schema, _STRICT_JSON), unsealed)
 
 
-def _unless_any_null(elements: Column) -> Column:
-    return _once(elements, lambda found: F.when(F.forall(found, lambda e: e.isNotNull()), found))
+def _objects(body: Column, element: StructType | MapType) -> Column:
+    """The objects of a body that is one JSON array of nothing but objects, else null."""
+
+    def unless_any_null(elements: Column) -> Column:
+        return F.when(F.forall(elements, F.isnotnull), elements)
+
+    return _once(_elements(body, element), unless_any_null)
 
 
 def payload_records(body: Column, schema: StructType) -> Column:
@@ -61,8 +68,7 @@ def payload_records(body: Column, schema: StructType) -> Column:
 
     The structs have one more field than the schema, so select their fields by name.
     """
-    element = StructType([*schema.fields, StructField(_SEAL, StringType())])
-    return _unless_any_null(_elements(body, element, lambda last: last[_SEAL]))
+    return _objects(body, StructType([*schema.fields, StructField(_SEAL, StringType())]))
 
 
 def payload_check(body: Column, schema: StructType | None = None) -> Column:
@@ -72,13 +78,12 @@ def payload_check(body: Column, schema: StructType | None = None) -> Column:
     columns take any value, so they are skipped rather than decoded. A good body is parsed once.
     """
     typed = [field for field in schema or () if not isinstance(field.dataType, StringType)]
-    any_array = _elements(body, StringType(), lambda last: F.get_json_object(last, f"$.{_SEAL}"))
 
     def described(records: Column) -> Column:
         verdict = (
             F.when(records > 0, "ok")
             .when(records == 0, "empty")
-            .when(any_array.isNotNull(), "bad_element")
+            .when(_elements(body, StringType()).isNotNull(), "bad_element")
             .otherwise("not_array")
         )
         return F.struct(verdict.alias("verdict"), records.cast("bigint").alias("records"))
@@ -100,38 +105,37 @@ def shield_numbers(body: Column) -> Column:
     ``from_json`` reads a number into a text column by way of a double, which would make
     ``5.0E-4`` of the coordinate ``0.0005``.
     """
-    return F.regexp_replace(body, _KEYED_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return F.regexp_replace(body, _KEYED_FRACTION, f'":"{_SEAL}$1"')
 
 
 def restore_numbers(value: Column) -> Column:
-    """The value with each shielded number as the source wrote it."""
-    unmarked = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
-    return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
+    """The value, a shielded number or JSON text with some in it, as the source wrote it."""
+    return (
+        F.when(value.startswith(_SEAL), F.substr(value, F.lit(len(_SEAL) + 1)))
+        .when(value.contains(_SEAL), F.regexp_replace(value, f'"{_SEAL}([^"]*)"', "$1"))
+        .otherwise(value)
+    )
 
 
-def payload_shapes(body: Column) -> Column:
-    """Per object of a payload, a struct of its ``keys`` and their JSON ``types``, in source order.
+def tagged_objects(body: Column) -> Column:
+    """The objects of a payload as maps of text, with ``STRING_TAG`` before keys and strings.
 
-    Every string gets a leading ``s`` before parsing, so that the first character of any value
-    tells its type, even where a string looks like a number or an object.
+    The tag lets ``json_type`` tell a string from the number or object that it may look like. It
+    goes after every quote that is not escaped; after a closing one it is mere white space. A key
+    that an object gives twice is in its map twice.
     """
-    tagged = F.regexp_replace(body, _JSON_STRING, '"s$1"')
-    objects = _elements(tagged, MapType(StringType(), StringType()), lambda last: last[_SEAL])
-
-    def json_type(value: Column) -> Column:
-        return (
-            F.when(value.startswith("s"), "string")
-            .when(value.isNull(), "null")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-
-    def shape(record: Column) -> Column:
-        return F.struct(
-            F.transform(F.map_keys(record), lambda key: F.substr(key, F.lit(2))).alias("keys"),
-            F.transform(F.map_values(record), json_type).alias("types"),
-        )
-
-    return F.transform(_unless_any_null(objects), shape)
+    tagged = F.replace(body, F.lit('"'), F.lit(f'"{STRING_TAG}'))
+    tagged = F.replace(tagged, F.lit(f'\\"{STRING_TAG}'), F.lit('\\"'))
+    return _objects(tagged, MapType(StringType(), StringType()))
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a value of ``tagged_objects``."""
+    return (
+        F.when(value.startswith(STRING_TAG), "string")
+        .when(value.isNull(), "null")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )

@@ -1,4 +1,8 @@
-"""Small text expressions."""
+"""Small text expressions.
+
+Patterns use Java's predefined character classes. Bracketed unions and negations mean the same, but
+run several times slower once many cores use them at once.
+"""
 
 from __future__ import annotations
 
@@ -20,13 +24,23 @@ def folded(text: Column | str) -> Column:
 
 def ascii_alphanumerics(text: Column | str) -> Column:
     """Only the ASCII letters and digits of the text, in lower case."""
-    return F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    return F.lower(F.regexp_replace(text, r"\P{Alnum}+", ""))
+
+
+def alphanumerics(text: Column | str) -> Column:
+    """Only the letters and digits of the text, of any script, in lower case."""
+    return F.regexp_replace(F.lower(text), r"(?U)\P{Alnum}+", "")
+
+
+def words(text: Column | str) -> Column:
+    """The runs of letters and digits in the text, in lower case; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"(?U)\p{Alnum}+"), 0)
 
 
 def phone_digits(phone: Column | str) -> Column:
     """The digits of a phone number; null for fillers (fewer than seven digits, or all zero)."""
-    digits = F.regexp_replace(phone, "[^0-9]+", "")
-    return F.regexp_substr(digits, F.lit("^(?=0*+[1-9])[0-9]{7,}"))
+    digits = F.regexp_replace(phone, r"\D+", "")
+    return F.regexp_substr(digits, F.lit(r"^(?!0+$)\d{7,}"))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

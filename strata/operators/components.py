@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,24 +41,27 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 
     components = materialize(_solve_remainder(edges), "components")
     for leaders in reversed(passes):
-        followers = lookup(leaders, components.withColumnRenamed("node", "leader"), ["leader"], "left")
+        of_leaders = components.withColumnRenamed("node", "leader")
+        followers = lookup(leaders, of_leaders, ["leader"], "left")
         named = followers.select("node", F.coalesce("component", "leader").alias("component"))
         components = materialize(named, "components")
     return components
 
 
 def _stored(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats, in scratch space."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
+    """Each ``node`` with the ``leader`` that it merges into in one pass."""
+
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
 
-    choices = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("choice")
-    )
+    choice = F.least(ranked("a"), ranked("b")).alias("choice")
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), choice)
     return choices.groupBy("node").agg(F.min("choice")["leader"].alias("leader"))
 
 

@@ -43,26 +43,7 @@ def districts(
     side = 0.999 * chord / math.sqrt(3)
     points = materialize(points.select("id", "lat", "lon"), "points")
     spots = _spots(points, side, max(sparse_spots, min_neighbours))
-
-    company = _neighbours(spots.where(~F.col("crowded")), spots, chord).groupBy("a.spot")
-    spots = spots.join(company.agg((F.sum("b.weight") - 1).alias("others")), "spot", "left")
-    spots = spots.withColumn("core", F.col("crowded") | (F.col("others") >= min_neighbours))
-    spots = materialize(spots.where(F.col("core") | (F.col("others") > 0)), "roles")
-    cores = spots.where("core")
-
-    contacts = _neighbours(spots.where(~F.col("crowded")), cores, chord).select(
-        "a.lat", "a.lon", "a.weight", "a.core", F.col("a.cell").alias("home"), "b.cell"
-    )
-    contacts = materialize(contacts.distinct(), "contacts")
-    crowded = spots.where("crowded")
-    edges = contacts.where("core").select(F.col("home").alias("a"), F.col("cell").alias("b"))
-    for touching in _crowded_contacts(crowded, chord, side):
-        edges = edges.union(touching)
-
-    place = ["lat", "lon", "weight", "core"]
-    reached = contacts.select(*place, "cell").union(crowded.select(*place, "cell"))
-    members = lookup(reached, _district_of_cells(cores, edges), ["cell"]).groupBy(*place)
-    members = materialize(members.agg(F.min("district_id").alias("district_id")), "members")
+    members = _members(_with_roles(spots, chord, min_neighbours), chord, side)
     sizes = members.groupBy("district_id").agg(F.sum("weight").alias("district_size"))
     role = F.when(F.col("core"), "core").when(~F.col("core"), "border").otherwise("alone")
     return lookup(points, lookup(members, sizes, ["district_id"]), ["lat", "lon"], "left").select(
@@ -83,15 +64,42 @@ def _spots(points: DataFrame, side: float, sparse_spots: int) -> DataFrame:
     return materialize(marked.drop("count"), "spots")
 
 
+def _with_roles(spots: DataFrame, chord: float, min_neighbours: int) -> DataFrame:
+    """The spots whose listings have any neighbour, and whether they are ``core``."""
+    company = _neighbours(spots.where(~F.col("crowded")), spots, chord).groupBy("a.spot")
+    spots = spots.join(company.agg((F.sum("b.weight") - 1).alias("others")), "spot", "left")
+    spots = spots.withColumn("core", F.col("crowded") | (F.col("others") >= min_neighbours))
+    return materialize(spots.where(F.col("core") | (F.col("others") > 0)), "roles")
+
+
+def _members(spots: DataFrame, chord: float, side: float) -> DataFrame:
+    """The ``district_id`` of each spot that is a core or has one as a neighbour."""
+    cores, crowded = spots.where("core"), spots.where("crowded")
+    contacts = _neighbours(spots.where(~F.col("crowded")), cores, chord).select(
+        "a.lat", "a.lon", "a.weight", "a.core", F.col("a.cell").alias("home"), "b.cell"
+    )
+    contacts = materialize(contacts.distinct(), "contacts")
+    edges = contacts.where("core").select("home", "cell").toDF("a", "b")
+    for touching in _crowded_contacts(crowded, chord, side):
+        edges = edges.union(touching)
+
+    place = ["lat", "lon", "weight", "core"]
+    reached = contacts.select(*place, "cell").union(crowded.select(*place, "cell"))
+    members = lookup(reached, _district_of_cells(cores, edges), ["cell"]).groupBy(*place)
+    return materialize(members.agg(F.min("district_id").alias("district_id")), "members")
+
+
 def _neighbours(visitors: DataFrame, residents: DataFrame, reach: float) -> DataFrame:
-    """The visitors ``a`` and residents ``b`` that are at most ``reach`` apart in a straight line."""
+    """Each visitor ``a`` with each resident ``b`` within ``reach`` of it in a straight line."""
     side = 3 * reach
-    a = reach_cells(visitors, reach, side, "area").select("area", F.struct(*visitors.columns).alias("a"))
+    visits = reach_cells(visitors, reach, side, "area")
+    a = visits.select("area", F.struct(*visitors.columns).alias("a"))
     b = residents.select(home_cell(side).alias("area"), F.struct(*residents.columns).alias("b"))
     return a.join(b, "area").where(squared_distance(F.col("a"), F.col("b")) <= reach * reach)
 
 
 def _district_of_cells(cores: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``district_id`` of each ``cell`` that holds a core, given which cells touch."""
     components = connected_components(edges).withColumnRenamed("node", "cell")
     cells = (
         cores.groupBy("cell")
@@ -121,11 +129,12 @@ def _boxes(spots: DataFrame, side: float) -> DataFrame:
 
 def _squared_gap(a: Column, b: Column) -> Column:
     """The squared distance between the closest corners, edges or faces of two boxes."""
-    gaps = [
-        F.greatest(a[f"low_{axis}"] - b[f"high_{axis}"], b[f"low_{axis}"] - a[f"high_{axis}"], F.lit(0.0))
-        for axis in AXES
-    ]
-    return sum(gap * gap for gap in gaps)
+
+    def gap(axis: str) -> Column:
+        low, high = f"low_{axis}", f"high_{axis}"
+        return F.greatest(a[low] - b[high], b[low] - a[high], F.lit(0.0))
+
+    return sum(gap(axis) * gap(axis) for axis in AXES)
 
 
 def _crowded_contacts(spots: DataFrame, chord: float, side: float) -> list[DataFrame]:
@@ -156,5 +165,5 @@ def _crowded_contacts(spots: DataFrame, chord: float, side: float) -> list[DataF
         halves = _boxes(lookup(spots, open_cells, ["cell"], "left_semi"), side)
         pairs = pairs.select(a["cube"].alias("parent_a"), b["cube"].alias("parent_b"))
         for end in ("a", "b"):
-            children = halves.select(F.col("parent").alias(f"parent_{end}"), F.struct("*").alias(end))
+            children = halves.select("parent", F.struct("*")).toDF(f"parent_{end}", end)
             pairs = pairs.join(children, f"parent_{end}")

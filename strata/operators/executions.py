@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.stamps import seconds_between
+from strata.functions.stamps import parse_stamp, seconds_between
 from strata.operators.keyed import lookup
 from strata.spec import FEED, STAGES
 
@@ -59,8 +59,8 @@ def outcomes(events: DataFrame) -> DataFrame:
 
 def failure_notices(events: DataFrame) -> DataFrame:
     """One notice per execution that failed for good, with the errors that led up to it."""
-    fatal_event = F.struct("event_ts", "event_id", "stage", "error_name", "cause")
-    fatal = events.where(_is_final_failure()).groupBy(*EXECUTION).agg(F.min(fatal_event).alias("end"))
+    end = F.min(F.struct("event_ts", "event_id", "stage", "error_name", "cause")).alias("end")
+    fatal = events.where(_is_final_failure()).groupBy(*EXECUTION).agg(end)
     label = F.concat_ws(":", "stage", "attempt", F.coalesce("error_name", F.lit("unknown")))
     errors = events.where(_is("failed")).select(
         *EXECUTION, "event_ts", "event_id", label.alias("label")
@@ -141,6 +141,31 @@ def retry_report(events: DataFrame) -> DataFrame:
     )
 
 
+def stamp_mismatches(events: DataFrame, writes: DataFrame) -> DataFrame:
+    """The feeds, stages and days on which only one of the log and the run state shows a success.
+
+    A stamp that is ``unlogged`` was set by hand, or its event was lost. A success that is
+    ``unstamped`` lost its write, or was a skip that a stamp in the future caused. A success counts
+    on the day of its attempt's first event, since a stamp holds the time of the start.
+    """
+    successes = (
+        events.groupBy(FEED, *ATTEMPT)
+        .agg(F.min("event_ts").alias("moment"), F.bool_or(_is("succeeded")).alias("logged"))
+        .where("logged")
+        .select(FEED, "stage", "moment", "logged")
+    )
+    stamps = writes.select(FEED, "stage", parse_stamp(F.col("run_ts")), F.lit(False))
+    problem = F.when(F.col("successes") == 0, "unlogged").when(F.col("stamps") == 0, "unstamped")
+    return (
+        successes.union(stamps)
+        .where(F.col("stage").isin(*STAGES) & F.isnotnull("moment"))
+        .groupBy(FEED, "stage", F.col("moment").cast("date").alias("run_date"))
+        .agg(F.count_if(~F.col("logged")).alias("stamps"), F.count_if("logged").alias("successes"))
+        .withColumn("problem", problem)
+        .where(F.isnotnull("problem"))
+    )
+
+
 def duration_quantiles(events: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Median and tail seconds of each stage's successful attempts.
 
@@ -191,7 +216,9 @@ def attempt_durations(marks: DataFrame) -> DataFrame:
     )
 
 
-def failure_rates(events: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+def failure_rates(
+    events: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
+) -> DataFrame:
     """Per sliding window and stage, the share of ended attempts that failed. Works on streams."""
     return (
         events.where(_is("succeeded") | _is("failed"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.history import DATE, RECORD, SNAPSHOT, snapshot_calendar
@@ -68,7 +68,7 @@ def counts_by_age(history: DataFrame, by: Sequence[str], max_age: int) -> DataFr
 def count_movements(before: DataFrame, after: DataFrame, by: Sequence[str]) -> DataFrame:
     """Two states of gold side by side, with 0 for a group that one of them lacks."""
 
-    def total(side: str):
+    def total(side: str) -> Column:
         return F.sum(F.when(F.col("side") == side, F.col(GOLD_COUNT)).otherwise(0))
 
     return (

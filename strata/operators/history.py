@@ -11,8 +11,9 @@ bounded by the number of days in the archive, not by the size of a feed or the r
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strata.functions.text import names_where
@@ -60,7 +61,7 @@ def _sightings(history: DataFrame, key: Sequence[str], columns: Sequence[str]) -
     return history.where(~lacks_key(key)).groupBy(*key, *SNAPSHOT).agg(content)
 
 
-def _over_time(key: Sequence[str]):
+def _over_time(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key, FEED).orderBy(DATE)
 
 
@@ -130,10 +131,10 @@ def changes(history: DataFrame, spec: TableSpec) -> DataFrame:
         .drop("content", "earlier")
     )
 
-    def change(kind: str, date: str, previous_date: str, differing: Column | None = None) -> Column:
+    def change(kind: str, later: str, earlier: str, differing: Column | None = None) -> Column:
         return F.struct(
-            F.col(date).alias(DATE),
-            F.col(previous_date).alias("previous_date"),
+            F.col(later).alias(DATE),
+            F.col(earlier).alias("previous_date"),
             F.lit(kind).alias("change_type"),
             F.lit(differing).cast("string").alias("changed_columns"),
         )
@@ -215,3 +216,26 @@ def latest_snapshot_records(records: DataFrame) -> DataFrame:
     """Each record of every feed's latest snapshot, once."""
     latest = records.groupBy(FEED).agg(F.max(DATE).alias(DATE))
     return lookup(records, latest, SNAPSHOT, "left_semi").distinct()
+
+
+def records_as_of(history: DataFrame, day: date, columns: Sequence[str]) -> DataFrame:
+    """The records that were current on ``day``: each feed's latest snapshot up to then."""
+    until_then = history.where(F.col(DATE) <= day)
+    return latest_snapshot_records(until_then.select(RECORD, *SNAPSHOT, *columns))
+
+
+def arrival_delays(history: DataFrame) -> DataFrame:
+    """Per snapshot date and number of ``days_late``: the records that arrived, and their feeds.
+
+    ``arrived_share`` is the share of the date's records that had arrived by then.
+    """
+    days_late = F.datediff(F.col("received_at").cast("date"), DATE).alias("days_late")
+    of_date = Window.partitionBy(DATE)
+    arrived = F.sum("records").over(of_date.orderBy("days_late"))
+    return (
+        history.groupBy(*SNAPSHOT, days_late)
+        .agg(F.count_distinct(RECORD).alias("records"))
+        .groupBy(DATE, "days_late")
+        .agg(F.sum("records").alias("records"), F.count("*").alias("feeds"))
+        .withColumn("arrived_share", arrived / F.sum("records").over(of_date))
+    )

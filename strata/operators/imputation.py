@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.text import words
 from strata.operators.grid import home_cell
 from strata.operators.keyed import lookup
 from strata.session import materialize
@@ -42,13 +43,16 @@ def held_out_accuracy(predictions: DataFrame, what: str) -> float | None:
 
 def listing_features() -> Column:
     """What hints at a listing's type: the words of its name, how it ends, and what is missing."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-    endings = [F.concat_ws(" ", F.lit(f"last {n}:"), F.slice(F.reverse(words), 1, n)) for n in (1, 2)]
+    name_words = words("name")
+    endings = [
+        F.concat_ws(" ", F.lit(f"last {count}:"), F.slice(F.reverse(name_words), 1, count))
+        for count in (1, 2)
+    ]
     presence = [
         F.when(F.col(name) != "", f"has {name}").otherwise(f"lacks {name}")
         for name in ("address_1", "latitude", "phone", "website_url")
     ]
-    return F.array_union(words, F.array(*endings, *presence))
+    return F.array_union(name_words, F.array(*endings, *presence))
 
 
 def _split(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,7 +114,8 @@ def predict_from_position(examples: DataFrame, sides: Sequence[float] = GRID_SID
     nearest-neighbour search at the cost of an aggregate, however the points cluster.
     """
     training, targets = _split(examples)
-    cells = F.posexplode(F.array(*[home_cell(side) for side in sides], F.lit(0))).alias("level", "cell")
+    whole_world = F.lit(0)
+    cells = F.posexplode(F.array(*map(home_cell, sides), whole_world)).alias("level", "cell")
     loudness = F.get(F.lit([*(min(sides) / side for side in sides), 0.0]), "level")
     model = (
         training.select("label", cells)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.geo import great_circle_metres
-from strata.functions.text import empty_to_null, phone_digits
+from strata.functions.text import alphanumerics, empty_to_null, phone_digits
 from strata.operators.grid import positioned, with_degrees
 from strata.operators.linking import all_of, star_edges
 from strata.operators.near_duplicates import near_duplicates
@@ -127,7 +127,7 @@ def _comparable(listings: DataFrame) -> DataFrame:
     """The listings with their fields reduced to what matters when comparing them."""
 
     def letters(name: str) -> Column:
-        return empty_to_null(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", ""))
+        return empty_to_null(alphanumerics(name))
 
     host = F.regexp_extract(F.lower("website_url"), r"^\s*(?:https?://)?(?:www\.)?([^/?#\s]*)", 1)
     return with_degrees(listings).select(

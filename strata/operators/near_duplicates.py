@@ -44,10 +44,10 @@ def near_duplicates(
         return _matches(_direct_candidates(visitors, residents), max_metres, max_edits)
 
     crowded = materialize(crowded.select("cell"), "crowded-cells")
-    sparse = _direct_candidates(visitors, residents.join(crowded, "cell", "left_anti"))
+    sparse = _direct_candidates(visitors, lookup(residents, crowded, ["cell"], "left_anti"))
     dense = _segment_candidates(
-        visitors.join(crowded, "cell", "left_semi"),
-        residents.join(crowded, "cell", "left_semi"),
+        lookup(visitors, crowded, ["cell"], "left_semi"),
+        lookup(residents, crowded, ["cell"], "left_semi"),
         max_edits,
         direct_comparisons,
     )
@@ -58,8 +58,9 @@ def near_duplicates(
 
 
 def _side(points: DataFrame, suffix: str, keys: list[str], *extra: str) -> DataFrame:
-    columns = [F.col(name).alias(f"{name}_{suffix}") for name in ("id", "name", "lat", "lon", *extra)]
-    return points.select(*keys, *columns)
+    """One side of a join on ``keys``, with the suffix on its other columns."""
+    names = ("id", "name", "lat", "lon", *extra)
+    return points.select(*keys, *[F.col(name).alias(f"{name}_{suffix}") for name in names])
 
 
 def _direct_candidates(visitors: DataFrame, residents: DataFrame) -> DataFrame:
@@ -92,13 +93,11 @@ def _segments(points: DataFrame, placements: list[tuple[int, int, int]], edits:
             F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(char) % 61)
         ),
     )
-    placement = F.col("placement")
+    growth, segment, shift = (F.col("placement")[index] for index in range(3))
     return (
         points.withColumn("letters", letters)
         .withColumn("placement", F.explode(F.lit([list(values) for values in placements])))
-        .withColumns(
-            {"length": F.length("name") - placement[0], "segment": placement[1], "shift": placement[2]}
-        )
+        .withColumns({"length": F.length("name") - growth, "segment": segment, "shift": shift})
         .withColumn("text", _segment_text(edits))
     )
 
@@ -106,6 +105,7 @@ def _segments(points: DataFrame, placements: list[tuple[int, int, int]], edits:
 def _segment_candidates(
     visitors: DataFrame, residents: DataFrame, max_edits: int, slice_rows: int
 ) -> DataFrame:
+    """The visitors and residents of crowded cells whose names share a segment."""
     segments = range(max_edits + 1)
     # Some whole segment has at most as many edits before it as its number, and the rest after it.
     moved = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import folded
 from strata.operators.keyed import lookup
 from strata.operators.transform import as_partitioned
-from strata.session import small_frame
+from strata.session import materialize, small_frame
 
 
 def spelling_variants(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -38,6 +38,15 @@ def spelling_variants(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     )
 
 
+def with_main_spellings(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows, with those of every spelling variant moved to its place's largest partition."""
+    variants = spelling_variants(rows, partition_by).where(~F.col("is_main"))
+    variants = materialize(variants.drop("row_count", "is_main"), "spelling-variants")
+    main = {name: F.coalesce(f"main_{name}", name) for name in partition_by}
+    matched = lookup(as_partitioned(rows, partition_by), variants, partition_by, "left")
+    return matched.withColumns(main).select(*rows.columns)
+
+
 def compare_layouts(
     rows: DataFrame, layouts: Sequence[Sequence[str]], small_below: int = 100
 ) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import ascii_alphanumerics
+from strata.operators.transform import anonymize
 from strata.spec import LOCATION
 
 
@@ -17,21 +19,56 @@ def leak_audit(rows: DataFrame, hidden: Sequence[str], min_length: int = 7) -> D
     Case and punctuation are ignored. Hidden values below ``min_length`` match too easily by
     chance and are not checked.
     """
-    reduced = rows.select(*[ascii_alphanumerics(name).alias(name) for name in rows.columns])
-    findings = []
-    for secret in hidden:
-        checked = F.octet_length(secret) >= min_length
-        findings += [
-            F.struct(
-                F.lit(secret).alias("hidden_column"),
-                F.lit(clear).alias("clear_column"),
-                F.count_if(checked).alias("checked_rows"),
-                F.count_if(checked & F.col(clear).contains(F.col(secret))).alias("leaking_rows"),
-            )
-            for clear in rows.columns
-            if clear not in hidden
-        ]
-    return reduced.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    clear = [name for name in rows.columns if name not in hidden]
+
+    def reduced(name: str) -> Column:
+        return F.when(F.octet_length(name) >= min_length, ascii_alphanumerics(name))
+
+    def finding(hidden_name: str, clear_name: str) -> Column:
+        checked = F.octet_length(hidden_name) >= min_length
+        readable = F.col(clear_name).contains(F.col(hidden_name))
+        return F.struct(
+            F.lit(hidden_name).alias("hidden_column"),
+            F.lit(clear_name).alias("clear_column"),
+            F.count_if(checked).alias("checked_rows"),
+            F.count_if(checked & readable).alias("leaking_rows"),
+        )
+
+    findings = F.array(*[finding(*names) for names in product(hidden, clear)])
+    return (
+        rows.withColumns({name: reduced(name) for name in rows.columns})
+        .agg(findings.alias("findings"))
+        .select(F.inline("findings"))
+    )
+
+
+def guess_audit(anonymized: DataFrame, guesses: DataFrame, hidden: Sequence[str]) -> DataFrame:
+    """Per hidden column: how many digests fall to someone who hashes the clear ``guesses``.
+
+    Both sides meet in one aggregate by digest, so a filler value costs a row per task. Keyed
+    digests never fall, since the guesser lacks the secret. No clear value is in the result.
+    """
+
+    def digests(rows: DataFrame, is_guess: bool) -> DataFrame:
+        values = rows.unpivot([], list(hidden), "hidden_column", "digest")
+        return values.withColumn("is_guess", F.lit(is_guess))
+
+    holds_digest = ~F.col("is_guess") & F.isnotnull("digest")
+    return (
+        digests(anonymized, False)
+        .union(digests(anonymize(guesses, hidden), True))
+        .groupBy("hidden_column", "digest")
+        .agg(F.count_if(holds_digest).alias("holders"), F.bool_or("is_guess").alias("guessed"))
+        .where(F.col("holders") > 0)
+        .groupBy("hidden_column")
+        .agg(
+            F.count("*").alias("digests"),
+            F.count_if("guessed").alias("guessed_digests"),
+            F.sum("holders").alias("hidden_rows"),
+            F.sum(F.when(F.col("guessed"), F.col("holders")).otherwise(0)).alias("guessed_rows"),
+        )
+        .withColumn("guessed_share", F.col("guessed_rows") / F.col("hidden_rows"))
+    )
 
 
 def group_sizes(

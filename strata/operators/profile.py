@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.geo import MAX_LATITUDE, MAX_LONGITUDE, plain_degrees
-from strata.functions.payloads import payload_shapes
+from strata.functions.payloads import STRING_TAG, json_type, tagged_objects
 from strata.session import small_frame
 from strata.spec import FEED
 
@@ -63,23 +63,39 @@ def field_checks(rows: DataFrame, rules: Mapping[str, Column], by: Sequence[str]
                 F.count_if(filled & ~holds.eqNullSafe(True)).alias("failed_rows"),
             )
         )
-    return rows.groupBy(*by).agg(F.array(*results).alias("results")).select(*by, F.inline("results"))
+    per_group = rows.groupBy(*by).agg(F.array(*results).alias("results"))
+    return per_group.select(*by, F.inline("results"))
+
+
+def _keys_and_types(bodies: DataFrame, declared: Sequence[str]) -> DataFrame:
+    """Per record, each of its keys (still tagged) and each declared one, with its type."""
+    keys, place = F.map_keys("record"), F.col("place")
+    missing = F.array_except(F.lit([STRING_TAG + name for name in declared]), keys)
+    given_again = F.array_contains(F.slice(keys, place + 2, F.size(keys)), F.col("key"))
+    kind = F.when(place < F.size(keys), json_type(F.col("value"))).otherwise("missing")
+    return (
+        bodies.select(FEED, F.explode(tagged_objects(F.col("body"))).alias("record"))
+        .withColumn("has_repeats", F.size(F.array_distinct(keys)) < F.size(keys))
+        .select("*", F.posexplode(F.concat(keys, missing)).alias("place", "key"))
+        .where(~(F.col("has_repeats") & given_again))
+        .withColumn("value", F.get(F.map_values("record"), place))
+        .select(FEED, "key", kind.alias("json_type"))
+    )
 
 
 def schema_drift(bodies: DataFrame, declared: Sequence[str]) -> DataFrame:
     """The keys and JSON types in each feed's ``body``, against the declared text columns.
 
-    A feed's records mostly share a few shapes, so shapes are counted before their keys are.
+    Of a key that a record gives twice, the last counts. The task that parses a body also sums it
+    up, so a feed sends on one row per key and type however many records it has.
     """
-    shapes = bodies.select(FEED, F.inline(payload_shapes(F.col("body"))))
-    shapes = shapes.groupBy(FEED, "keys", "types").count()
-    # Counting from the end makes the last of two equal keys the one that counts.
-    from_end = F.array_position(F.reverse("keys"), F.col("json_key")).cast("int")
-    json_type = F.coalesce(F.get("types", F.size("types") - from_end), F.lit("missing"))
+    json_key = F.substr("key", F.lit(len(STRING_TAG) + 1)).alias("json_key")
     return (
-        shapes.withColumn("json_key", F.explode(F.array_union("keys", F.lit(list(declared)))))
-        .groupBy("json_key", json_type.alias("json_type"))
-        .agg(F.sum("count").alias("records"), F.count_distinct(FEED).alias("feeds"))
+        _keys_and_types(bodies, declared)
+        .groupBy(FEED, "key", "json_type")
+        .count()
+        .groupBy(json_key, "json_type")
+        .agg(F.sum("count").alias("records"), F.count("*").alias("feeds"))
         .withColumn("declared", F.col("json_key").isin(*declared))
         .withColumn("drifted", ~(F.col("declared") & F.col("json_type").isin("string", "null")))
     )

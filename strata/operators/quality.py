@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import small_frame
+from strata.spec import FEED
 
 # How many repeated keys a failed check shows.
 SAMPLE_SIZE = 20
@@ -98,13 +99,14 @@ def _findings(key: Sequence[str]) -> list[Column]:
 def quality_report(rows: DataFrame, key: Sequence[str]) -> QualityReport:
     """Run all checks on a table, with one scan of its key and one shuffle.
 
-    The figures are observed in the final stage of the job that picks the sample, where Spark
-    counts each partition once however often its task is retried.
+    The figures and the sample are two branches of one query, which lets them share that shuffle.
     """
-    findings = Observation()
-    key_counts = rows.groupBy(*key).count().observe(findings, *_findings(key))
-    sample = tuple(most_repeated(key_counts).collect())
-    return QualityReport(**findings.get, sample=sample)
+    key_counts = rows.groupBy(*key).count()
+    figures = key_counts.agg(F.struct(*_findings(key)).alias("figures"))
+    repeats = most_repeated(key_counts).select(F.struct("*").alias("repeat"))
+    found = figures.unionByName(repeats, allowMissingColumns=True).collect()
+    (totals,) = (row.figures for row in found if row.figures)
+    return QualityReport(*totals, sample=tuple(row.repeat for row in found if row.repeat))
 
 
 def quality_verdicts(rows: DataFrame, key: Sequence[str], within: Sequence[str]) -> DataFrame:
@@ -120,3 +122,21 @@ def null_keys_by(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> Data
         .where(F.col("null_keys") > 0)
         .withColumn("null_share", F.col("null_keys") / F.col("total_rows"))
     )
+
+
+def keys_in_several_feeds(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The non-null keys that more than one feed delivers, with the first and last of those feeds.
+
+    Feeds that each pass the checks can still repeat a key between them.
+    """
+    return (
+        rows.where(~lacks_key(key))
+        .groupBy(*key)
+        .agg(
+            F.count_distinct(FEED).alias("feeds"),
+            F.count("*").alias("row_count"),
+            F.min(FEED).alias("first_feed"),
+            F.max(FEED).alias("last_feed"),
+        )
+        .where(F.col("feeds") > 1)
+    )

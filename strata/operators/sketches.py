@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The summaries of all scan tasks are first merged in this many lanes, and only then into one.
+_MERGE_LANES = 512
+
 
 def distinct_summaries(
     rows: DataFrame, column: str, by: Sequence[str], precision: int = 14
@@ -42,10 +45,15 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     # A frequent-items sketch of M entries is off by at most 3.5 N / M on N values.
     tracked = math.ceil(16 / share)
     threshold = 0.75 * share
-    top = F.expr(f"approx_top_k(field_value, {math.ceil(2 / share)}, {tracked})")
+    summary = F.call_function("approx_top_k_accumulate", F.col("field_value"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / share)))
     return (
         rows.unpivot([], list(columns), "column_name", "field_value")
         .where(F.isnotnull("field_value"))
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("column_name", "lane")
+        .agg(summary.alias("summary"))
         .groupBy("column_name")
         .agg(top.alias("top"))
         .select("column_name", F.inline("top").alias("field_value", "approx_rows"))

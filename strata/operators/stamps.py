@@ -58,7 +58,9 @@ def apply_writes(items: DataFrame, writes: DataFrame) -> DataFrame:
 
 def stages_due(items: DataFrame, feeds: DataFrame, run_day: date) -> DataFrame:
     """Five rows for each item and each of ``feeds``: whether the stage is due, and why."""
-    stages = [F.struct(F.lit(stage).alias("stage"), _stamp(stage).alias("stamp")) for stage in STAGES]
+    stages = [
+        F.struct(F.lit(stage).alias("stage"), _stamp(stage).alias("stamp")) for stage in STAGES
+    ]
     stamp = F.col("stamp")
     return (
         items.join(feeds.select(FEED).distinct(), FEED, "full")
@@ -73,23 +75,24 @@ def stages_due(items: DataFrame, feeds: DataFrame, run_day: date) -> DataFrame:
     )
 
 
-def next_stages(items: DataFrame, run_day: date) -> DataFrame:
-    """Each feed's first ``stage`` that is not done on ``run_day``, or null if all are done.
+def next_stage(run_day: date) -> Column:
+    """For an item, a struct of its first ``stage`` that is not done on ``run_day``, or null.
 
-    ``due`` is true if that stage can run, and null if its stamp is malformed.
+    The struct's ``due`` is true if that stage can run, and null if its stamp is malformed.
     """
     open_stages = []
     for stage in STAGES:
         due = is_due(_stamp(stage), run_day)
         entry = F.struct(F.lit(stage).alias("stage"), due.alias("due"))
         open_stages.append(F.when(~due.eqNullSafe(False), entry))
-    return items.select(FEED, F.inline(F.array(F.coalesce(*open_stages))))
+    return F.coalesce(*open_stages)
 
 
 def health_view(writes: DataFrame, batch_day: date) -> DataFrame:
     """Each feed's five current stamps, and how many of them date from ``batch_day``."""
     stamps = [F.col(stage)["run_ts"].alias(stamp_column(stage)) for stage in STAGES]
-    done = sum(parse_stamp(_stamp(s)).cast("date").eqNullSafe(batch_day).cast("int") for s in STAGES)
+    days = [parse_stamp(_stamp(stage)).cast("date") for stage in STAGES]
+    done = sum(day.eqNullSafe(batch_day).cast("int") for day in days)
     return (
         _writes_side_by_side(writes)
         .select(FEED, *stamps)

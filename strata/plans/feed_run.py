@@ -8,6 +8,7 @@ them. A run that stopped anywhere can therefore simply be started again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 
 from strata.functions.stamps import stamp_text
 from strata.operators.quality import quality_verdicts
-from strata.operators.stamps import next_stages
+from strata.operators.stamps import next_stage
 from strata.operators.transform import anonymize, count_groups
 from strata.plans.anonymized_copy import keys_redacted
 from strata.plans.landing import land_responses
+from strata.plans.notices import post_failures
 from strata.session import write_and_read
 from strata.sources import catalog, merge
 from strata.sources.lake import Lake
-from strata.spec import FEED, STAGES
+from strata.spec import FEED
 
 _log = logging.getLogger(__name__)
 
@@ -37,11 +39,10 @@ def run_feeds(
     affects another feed.
 
     Returns:
-        The feeds that failed: ``table_name``, ``stage`` and ``reason``. The same rows are kept in
-        the lake's ``failed_feeds/``.
+        The feeds that failed: ``table_name``, ``stage`` and ``reason``. Each also gets a notice
+        in the lake's outbox.
     """
-    if not lake.per_feed:
-        raise ValueError(f"{lake.spec.name} is published as a whole: use run_table")
+    lake.claim_for_feeds()
     return _FeedRun(lake, run_time, secret).run(responses)
 
 
@@ -52,28 +53,39 @@ class _FeedRun:
         self.lake = lake
         self.run_time = run_time
         self.secret = secret
+        self.next_stage = next_stage(run_time.date())
         self.failures: list[DataFrame] = []
 
     def run(self, responses: DataFrame) -> DataFrame:
-        lake, state = self.lake, self.lake.run_state
-        for layer in lake.published.values():
+        for layer in self.lake.published.values():
             merge.finish_interrupted_merge(layer)
             catalog.define(layer)
 
-        landing = land_responses(lake, responses, state.read(), self.run_time.date(), self.run_time)
-        self.fail("bronze", landing.where(F.col("outcome") == "failed"), F.col("reason"))
-        works = (self.silver, self.silver_anom, self.dataquality, self.gold)
-        for stage, work in zip(STAGES[1:], works, strict=True):
-            feeds = self.progress().where((F.col("stage") == stage) & F.col("due")).select(FEED)
-            if feeds.isEmpty():
-                _log.info("no feed is due for %s", stage)
-                continue
-            stamps = work(feeds).withColumn("run_ts", F.lit(stamp_text(self.run_time)))
-            state.stamp_feeds(stage, stamps)
+        self.bronze(responses)
+        self.advance("silver", self.silver)
+        self.advance("silver_anom", self.silver_anom)
+        self.advance("dataquality", self.dataquality)
+        self.advance("gold", self.gold)
 
         stuck = self.progress().where((F.col("stage") != "bronze") & F.isnull("due"))
-        self.failures.append(stuck.select(FEED, "stage", F.lit("malformed_stamp").alias("reason")))
-        return write_and_read(reduce(DataFrame.union, self.failures), lake.path("failed_feeds"))
+        self.fail(stuck, F.col("stage"), F.lit("malformed_stamp"))
+        failures = reduce(DataFrame.union, self.failures)
+        post_failures(self.lake, self.run_time, failures)
+        return failures
+
+    def advance(self, stage: str, work: Callable[[DataFrame], DataFrame]) -> None:
+        """Run a stage for the feeds whose turn it is, and stamp those that get through."""
+        feeds = self.progress().where((F.col("stage") == stage) & F.col("due")).select(FEED)
+        if feeds.isEmpty():
+            _log.info("no feed is due for %s", stage)
+            return
+        stamps = work(feeds).withColumn("run_ts", F.lit(stamp_text(self.run_time)))
+        self.lake.run_state.stamp_feeds(stage, stamps)
+
+    def bronze(self, responses: DataFrame) -> None:
+        known = self.lake.run_state.read()
+        landing = land_responses(self.lake, responses, known, self.run_time.date(), self.run_time)
+        self.fail(landing.where(F.col("outcome") == "failed"), F.lit("bronze"), F.col("reason"))
 
     def silver(self, feeds: DataFrame) -> DataFrame:
         merge.upsert(self.lake.silver, self.bronze_records(feeds), [FEED], feeds)
@@ -90,7 +102,7 @@ class _FeedRun:
         verdicts = feeds.join(found, FEED, "left").fillna(0).fillna({"verdict": "empty"})
         verdicts = write_and_read(verdicts, self.lake.path("quality_report"))
         verdict = F.col("verdict")
-        self.fail("dataquality", verdicts.where(verdict != "pass"), verdict)
+        self.fail(verdicts.where(verdict != "pass"), F.lit("dataquality"), verdict)
         return verdicts.where(verdict == "pass").select(FEED)
 
     def gold(self, feeds: DataFrame) -> DataFrame:
@@ -105,7 +117,8 @@ class _FeedRun:
         return self.lake.silver.read().join(feeds, FEED, "left_semi")
 
     def progress(self) -> DataFrame:
-        return next_stages(self.lake.run_state.read(), self.run_time.date())
+        """Each feed's next ``stage`` and whether it is ``due``, from the stored run state."""
+        return self.lake.run_state.read().select(FEED, F.inline(F.array(self.next_stage)))
 
-    def fail(self, stage: str, feeds: DataFrame, reason: Column) -> None:
-        self.failures.append(feeds.select(FEED, F.lit(stage).alias("stage"), reason.alias("reason")))
+    def fail(self, feeds: DataFrame, stage: Column, reason: Column) -> None:
+        self.failures.append(feeds.select(FEED, stage.alias("stage"), reason.alias("reason")))

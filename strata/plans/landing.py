@@ -37,8 +37,8 @@ def sort_responses(responses: DataFrame, path: str) -> DataFrame:
     """
     good = F.col("good")
     route = F.when(good, "accepted").otherwise("quarantine")
-    routed = with_verdicts(responses).withColumns({"body": F.when(~good, F.col("body")), "route": route})
-    routed = routed.drop("good")
+    kept_body = F.when(~good, F.col("body"))
+    routed = with_verdicts(responses).withColumns({"body": kept_body, "route": route}).drop("good")
     with unsorted_partition_writes(responses.sparkSession):
         writer = routed.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy="route")
@@ -54,7 +54,8 @@ def good_pages(responses: DataFrame, chosen: DataFrame) -> DataFrame:
 def _decide(lake: Lake, responses: DataFrame, expected: DataFrame, run_day: date) -> DataFrame:
     """Each feed's outcome. Bodies stay in the tasks that read them; only verdicts are shuffled."""
     fetch = F.struct("fetched_at", "response_id")
-    answers = with_verdicts(responses, lake.spec.schema).groupBy(FEED).agg(
+    checked = with_verdicts(responses, lake.spec.schema)
+    answers = checked.groupBy(FEED).agg(
         F.min(F.when(F.col("good"), fetch)).alias("first_good"),
         F.max_by("verdict", fetch).alias("last_verdict"),
     )

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.gold import counts_by_day
-from strata.operators.history import SNAPSHOT, last_good_snapshots
+from strata.operators.history import DATE, RECORD, SNAPSHOT, last_good_snapshots, newest_records
 from strata.operators.keyed import lookup
-from strata.operators.repair import route_by_key
+from strata.operators.partitions import with_main_spellings
+from strata.operators.repair import keep_most_complete, route_by_key
 from strata.operators.transform import as_partitioned
 from strata.session import materialize
-from strata.sources import catalog
+from strata.sources import catalog, merge
 from strata.sources.lake import Lake
 from strata.sources.layers import Layer
 
@@ -25,7 +26,7 @@ def quarantine_bad_keys(lake: Lake, rows: DataFrame) -> tuple[Layer, Layer]:
     All rows of a repeated key leave, since nothing tells which is right. The quarantine is
     partitioned by the reason, ``route``. Running again replaces both layers.
     """
-    routed = route_by_key(as_partitioned(rows, lake.spec.partition_by), lake.spec.key)
+    routed = route_by_key(as_partitioned(rows, lake.spec.partition_by), lake.row_key)
     accepted = lake.layer("silver_accepted", rows.schema)
     quarantine = lake.layer("silver_quarantine", routed.schema, ["route"])
     accepted.replace(routed.where(F.col("route") == "accepted"))
@@ -33,6 +34,35 @@ def quarantine_bad_keys(lake: Lake, rows: DataFrame) -> tuple[Layer, Layer]:
     return accepted, quarantine
 
 
+def deduplicate_silver(lake: Lake) -> None:
+    """Keep only the most complete row of each non-null key in silver."""
+    merge.rewrite(lake.silver, lambda rows: keep_most_complete(rows, lake.row_key))
+
+
+def quarantine_silver(lake: Lake) -> None:
+    """Move the rows that break the key checks from silver to ``silver_quarantine/``."""
+    merge.rewrite(lake.silver, lambda rows: quarantine_bad_keys(lake, rows)[0].read())
+
+
+def unify_silver_spellings(lake: Lake) -> None:
+    """Join the partitions of silver that differ only in case or outer spaces."""
+    merge.rewrite(lake.silver, lambda rows: with_main_spellings(rows, lake.spec.partition_by))
+
+
+# The ways to mend silver in place. Bronze is left alone, so each can be undone by publishing again.
+REPAIRS = {
+    "deduplicate": deduplicate_silver,
+    "quarantine": quarantine_silver,
+    "spellings": unify_silver_spellings,
+}
+
+
+def upsert_newest(lake: Lake, history: DataFrame) -> None:
+    """Let each key's newest archived record take the place of its rows in silver."""
+    needed = history.select(RECORD, DATE, *lake.silver.schema.fieldNames())
+    merge.upsert(lake.silver, newest_records(needed, lake.row_key), lake.row_key)
+
+
 def publish_last_good(lake: Lake, history: DataFrame) -> Layer:
     """Publish each feed's latest archived snapshot that passes the key checks.
 
@@ -49,7 +79,8 @@ def publish_last_good(lake: Lake, history: DataFrame) -> Layer:
 
 def backfill_gold(lake: Lake, history: DataFrame, days: Sequence[date] | None = None) -> Layer:
     """Store gold as it stood on the given days, or on all archived ones; other days stay."""
-    counts = counts_by_day(as_partitioned(history, lake.spec.partition_by), lake.spec.group_by, days)
+    history = as_partitioned(history, lake.spec.partition_by)
+    counts = counts_by_day(history, lake.spec.group_by, days)
     layer = lake.layer("gold_by_day", counts.schema, ["gold_date"], "layer_gold")
     layer.replace_partitions(counts)
     catalog.register(layer)

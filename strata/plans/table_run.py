@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from strata.operators.quality import QualityError, QualityReport, quality_report
 from strata.operators.transform import count_groups
 from strata.plans.anonymized_copy import write_anonymized
-from strata.sources import catalog
+from strata.plans.notices import post_failure
+from strata.sources import catalog, merge
 from strata.sources.bronze import PayloadError
 from strata.sources.lake import Lake
 from strata.sources.run_state import MalformedStampError
@@ -63,6 +64,12 @@ def _bronze_snapshot(lake: Lake) -> DataFrame:
     return lake.bronze.records(lake.spec.schema)
 
 
+def _stored_silver(lake: Lake) -> DataFrame:
+    """Silver as stored. A repair that was cut off is finished first, so no rows are missing."""
+    merge.finish_interrupted_merge(lake.silver)
+    return lake.silver.read()
+
+
 def land_bronze(
     lake: Lake, run_time: datetime, fetch: Callable[[], DataFrame], strict: bool = True
 ) -> StageResult:
@@ -73,7 +80,9 @@ def land_bronze(
     return _once_per_day(lake, "bronze", run_time, lambda: lake.bronze.replace(fetch(), strict))
 
 
-def publish_silver(lake: Lake, run_time: datetime, snapshot: DataFrame | None = None) -> StageResult:
+def publish_silver(
+    lake: Lake, run_time: datetime, snapshot: DataFrame | None = None
+) -> StageResult:
     """Replace silver by a snapshot, by default the one in bronze."""
 
     def work() -> None:
@@ -97,7 +106,7 @@ def check_silver(lake: Lake, run_time: datetime, silver: DataFrame | None = None
     """Check silver, by default the lake's, and raise ``QualityError`` unless it passes."""
 
     def work() -> QualityReport:
-        report = quality_report(lake.silver.read() if silver is None else silver, lake.spec.key)
+        report = quality_report(_stored_silver(lake) if silver is None else silver, lake.spec.key)
         report.check()
         return report
 
@@ -108,7 +117,7 @@ def publish_gold(lake: Lake, run_time: datetime, silver: DataFrame | None = None
     """Replace gold by the counts of silver, by default the lake's. The verdict is not consulted."""
 
     def work() -> None:
-        rows = lake.silver.read() if silver is None else lake.silver.conform(silver)
+        rows = _stored_silver(lake) if silver is None else lake.silver.conform(silver)
         lake.gold.replace(count_groups(rows, lake.spec.group_by))
         catalog.register(lake.gold)
 
@@ -125,9 +134,9 @@ def run_table(
 ) -> list[StageResult]:
     """Take the fetched pages through the stages, each only after the one before succeeded.
 
-    Bad data ends the run with a ``failed`` result that carries the error. Any other error is
-    raised, since trying again may help. Both silver layers are published before the checks; only
-    gold is guarded by them.
+    Bad data ends the run with a ``failed`` result that carries the error, and with a notice in the
+    lake's outbox. Any other error is raised, since trying again may help. Both silver layers are
+    published before the checks; only gold is guarded by them.
     """
     starts = {
         "bronze": lambda: land_bronze(lake, run_time, fetch, strict),
@@ -142,5 +151,6 @@ def run_table(
             results[stage] = starts[stage]()
         except (MalformedStampError, PayloadError, QualityError) as error:
             results[stage] = StageResult(stage, "failed", error)
+            post_failure(lake, run_time, stage, error)
             break
     return list(results.values())

@@ -48,7 +48,8 @@ def silver_anonymized_publish(
 ) -> DataFrame:
     """Publish a second copy of the bronze snapshot with name and phone as SHA-256 digests."""
     lake = Lake.scratch(spark)
-    lake.bronze.replace(pages_of_bodies(read_table(spark, data_dir, "bronze_objects")), strict=False)
+    bodies = read_table(spark, data_dir, "bronze_objects")
+    lake.bronze.replace(pages_of_bodies(bodies), strict=False)
     publish_anonymized(lake, run_time)
     return lake.silver_anom.read()
 
@@ -77,6 +78,16 @@ def anonymized_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.leak_audit(read_table(spark, data_dir, "brewery_listings"), LISTINGS.sensitive)
 
 
+def anonymized_guess_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the name and phone digests that fall to anyone who hashes the archive's values.
+
+    A high share is the reason to publish with a secret instead.
+    """
+    anonymized = anonymize(read_table(spark, data_dir, "brewery_listings"), LISTINGS.sensitive)
+    guesses = read_table(spark, data_dir, "listing_history")
+    return privacy.guess_audit(anonymized, guesses, LISTINGS.sensitive)
+
+
 def anonymized_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per country how easily the clear columns single out a listing."""
     rows = as_partitioned(read_table(spark, data_dir, "brewery_listings"))

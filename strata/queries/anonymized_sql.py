@@ -34,6 +34,18 @@ WITH reduced AS MATERIALIZED (
 {_LEAKS}
 """
 
+ANONYMIZED_GUESS_AUDIT = each(
+    """
+    SELECT '#' AS hidden_column, count(DISTINCT #) AS digests,
+           count(DISTINCT #) FILTER (guessed) AS guessed_digests, count(*) AS hidden_rows,
+           count(*) FILTER (guessed) AS guessed_rows, guessed_rows / hidden_rows AS guessed_share
+    FROM (SELECT #, # IN (SELECT # FROM listing_history) AS guessed FROM brewery_listings)
+    WHERE # <> '' HAVING count(*) > 0
+    """,
+    ("name", "phone"),
+    " UNION ALL ",
+)
+
 ANONYMIZED_GROUP_SIZES = f"""
 WITH sizes AS (
     SELECT country, count(*) AS size,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.stamps import stamp_column
 from strata.operators.profile import reconcile, schema_drift
+from strata.operators.quality import keys_in_several_feeds
 from strata.operators.transform import as_partitioned, records_of
 from strata.plans.landing import land_responses, sort_responses
 from strata.queries.defaults import RUN_DAY
@@ -15,7 +16,7 @@ from strata.session import scratch_folder
 from strata.sources.bronze import pages_of_bodies
 from strata.sources.lake import Lake
 from strata.sources.tables import read_table
-from strata.spec import FEED, LISTING_COLUMNS, LOCATION
+from strata.spec import FEED, LISTING_COLUMNS, LISTINGS, LOCATION
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -45,6 +46,12 @@ def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(read_table(spark, data_dir, "bronze_objects"), LISTING_COLUMNS)
 
 
+def cross_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ids that several feeds deliver, which checks per feed miss and gold counts twice."""
+    rows = records_of(read_table(spark, data_dir, "bronze_objects"), LISTINGS.key, keep=[FEED])
+    return keys_in_several_feeds(rows, LISTINGS.key)
+
+
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per partition whether silver still holds exactly the rows of bronze."""
     bronze = records_of(read_table(spark, data_dir, "bronze_objects"))

@@ -6,6 +6,7 @@ from strata.queries.shared_sql import (
     SILVER,
     checked_payloads,
     each,
+    listings_in,
     never_ran,
     stamp_time,
 )
@@ -55,7 +56,8 @@ WITH objects AS MATERIALIZED (
     FROM objects, json_each(element) AS entry
     QUALIFY row_number() OVER (PARTITION BY table_name, place, entry.key ORDER BY entry.id DESC) = 1
     UNION ALL
-    SELECT table_name, unnest([k FOR k IN [{each("'#'")}] IF k NOT IN json_keys(element)]), 'missing'
+    SELECT table_name,
+           unnest([k FOR k IN [{each("'#'")}] IF k NOT IN json_keys(element)]), 'missing'
     FROM objects
 )
 SELECT json_key, json_type, count(*) AS records, count(DISTINCT table_name) AS feeds,
@@ -64,6 +66,13 @@ SELECT json_key, json_type, count(*) AS records, count(DISTINCT table_name) AS f
 FROM found GROUP BY json_key, json_type
 """
 
+CROSS_FEED_IDS = f"""
+SELECT id, count(DISTINCT table_name) AS feeds, count(*) AS row_count,
+       min(table_name) AS first_feed, max(table_name) AS last_feed
+FROM {listings_in(checked_payloads("bronze_objects"), keep="table_name,")}
+WHERE id IS NOT NULL GROUP BY id HAVING feeds > 1
+"""
+
 BRONZE_SILVER_RECONCILIATION = f"""
 WITH bronze AS {BRONZE}, silver AS {SILVER}, sides AS (
     SELECT country, state, 'bronze' AS side FROM bronze

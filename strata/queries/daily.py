@@ -73,7 +73,8 @@ def daily_run_restart(
     lake = Lake.scratch(spark)
     fetch = partial(pages_of_bodies, read_table(spark, data_dir, "bronze_objects"))
     if any(result.error for result in run_table(lake, fetch, run_time, strict=False)):
-        merge.rewrite(lake.silver, lambda rows: first_per_key(rows, LISTINGS.key, LISTINGS.group_by))
+        repair = partial(first_per_key, key=LISTINGS.key, order=LISTINGS.group_by)
+        merge.rewrite(lake.silver, repair)
     return _gold_after(lake, run_table(lake, fetch, run_time + timedelta(hours=3), strict=False))
 
 

@@ -9,5 +9,7 @@ RUN_DAY = RUN_TIME.date()
 FIRST_LOGGED_DAY = date(2025, 6, 2)
 LAST_LOGGED_DAY = date(2025, 6, 15)
 
+RESTORED_DAY = date(2025, 6, 12)
+
 COUNTRY = "Norvath Union"
 STATE = "Caldrith"

@@ -33,6 +33,12 @@ def stage_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return executions.retry_report(read_table(spark, data_dir, "stage_events"))
 
 
+def stamp_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stamps that no logged success explains, and logged successes that left no stamp."""
+    events = read_table(spark, data_dir, "stage_events")
+    return executions.stamp_mismatches(events, read_table(spark, data_dir, "run_updates"))
+
+
 def approx_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail durations of each stage's successful attempts."""
     return executions.duration_quantiles(read_table(spark, data_dir, "stage_events"))

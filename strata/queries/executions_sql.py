@@ -1,6 +1,6 @@
 """What the jobs of ``strata.queries.executions`` return, in DuckDB SQL."""
 
-from strata.queries.shared_sql import STAGE_NAMES
+from strata.queries.shared_sql import STAGE_NAMES, stamp_time
 
 _EVENTS = """(
     SELECT DISTINCT *,
@@ -54,3 +54,21 @@ FROM (
 )
 GROUP BY run_date, stage
 """
+
+STAMP_LOG_MISMATCHES = f"""
+WITH stamped AS (
+    SELECT table_name, stage, ({stamp_time("run_ts")})::DATE AS run_date, count(*) AS stamps
+    FROM run_updates GROUP BY ALL
+), logged AS (
+    SELECT table_name, stage, run_date, count(*) AS successes
+    FROM (
+        SELECT table_name, stage, min(event_ts)::DATE AS run_date FROM stage_events
+        GROUP BY table_name, execution_id, stage, attempt HAVING bool_or(event_type = 'succeeded')
+    )
+    GROUP BY ALL
+)
+SELECT table_name, stage, run_date, coalesce(stamps, 0) AS stamps,
+       coalesce(successes, 0) AS successes, if(stamps IS NULL, 'unstamped', 'unlogged') AS problem
+FROM stamped FULL JOIN logged USING (table_name, stage, run_date)
+WHERE (stamps IS NULL OR successes IS NULL) AND run_date IS NOT NULL AND stage IN ({STAGE_NAMES})
+"""

@@ -20,7 +20,8 @@ from strata.spec import LISTINGS
 _LEADING_STATES = """
     SELECT * FROM (
         SELECT country, brewery_type, state, aggregated,
-               rank() OVER (PARTITION BY country, brewery_type ORDER BY aggregated DESC) AS state_rank
+               rank() OVER (PARTITION BY country, brewery_type ORDER BY aggregated DESC)
+                   AS state_rank
         FROM IDENTIFIER(:gold)
         WHERE brewery_type IS NOT NULL AND country IS NOT NULL AND state IS NOT NULL
     )
@@ -54,7 +55,7 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move gold from each feed's second-latest snapshot to its latest, rewriting only what moved."""
+    """Move gold from each feed's second-latest snapshot to its latest; rewrite what moved."""
     history = as_partitioned(read_table(spark, data_dir, "listing_history"))
     counts = materialize(counts_by_age(history, LISTINGS.group_by, max_age=1), "recent-counts")
     before, after = counts.where("age = 1").drop("age"), counts.where("age = 0")

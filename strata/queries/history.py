@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import history, sketches
 from strata.operators.history import DATE
 from strata.operators.transform import as_partitioned
+from strata.queries.defaults import RESTORED_DAY
 from strata.sources import catalog
 from strata.sources.lake import Lake
 from strata.sources.tables import read_table
 from strata.spec import LISTINGS
 
-ROLLUP_LEVELS = {"day_country": (DATE, "country"), "day": (DATE,), "country": ("country",), "all": ()}
+ROLLUP_LEVELS = {
+    "day_country": (DATE, "country"),
+    "day": (DATE,),
+    "country": ("country",),
+    "all": (),
+}
 
 
 def quality_verdict_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +49,17 @@ def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.read()
 
 
+def silver_as_of(spark: SparkSession, data_dir: str, day: date = RESTORED_DAY) -> DataFrame:
+    """Restore silver as it stood on a past day, to undo a bad load or to explain an old report."""
+    records = as_partitioned(read_table(spark, data_dir, "listing_history"))
+    return history.records_as_of(records, day, LISTINGS.columns)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each day's records arrived, and so how long to wait until a day is complete."""
+    return history.arrival_delays(read_table(spark, data_dir, "listing_history"))
+
+
 def gold_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per country the listings that changed from one type to another."""
     records = as_partitioned(read_table(spark, data_dir, "listing_history"))

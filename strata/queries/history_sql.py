@@ -6,7 +6,9 @@ QUALITY_VERDICT_PER_SNAPSHOT = f"""
 SELECT table_name, snapshot_date, count(*) AS total_rows,
        count(DISTINCT [id]) FILTER (holders > 1) AS duplicate_keys,
        count(*) FILTER (id IS NULL) AS null_keys, {VERDICT} AS verdict
-FROM (SELECT *, count(*) OVER (PARTITION BY table_name, snapshot_date, id) AS holders FROM {RECORDS})
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY table_name, snapshot_date, id) AS holders FROM {RECORDS}
+)
 GROUP BY table_name, snapshot_date
 """
 
@@ -76,3 +78,20 @@ SELECT country, from_type, to_type, count(*) AS transitions, count(DISTINCT id)
        max(snapshot_date) AS last_date
 FROM steps GROUP BY ALL
 """
+
+SILVER_AS_OF = f"""
+SELECT record_id, table_name, snapshot_date, {COLUMNS} FROM {RECORDS}
+WHERE snapshot_date <= DATE '2025-06-12'
+QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY table_name)
+"""
+
+LATE_ARRIVALS = f"""
+SELECT snapshot_date, days_late, count(*) AS records, count(DISTINCT table_name) AS feeds,
+       any_value(arrived_share) AS arrived_share
+FROM (
+    SELECT *, (received_at::DATE - snapshot_date)::INT AS days_late,
+           cume_dist() OVER (PARTITION BY snapshot_date ORDER BY received_at::DATE) AS arrived_share
+    FROM {RECORDS}
+)
+GROUP BY snapshot_date, days_late
+"""

@@ -15,7 +15,7 @@ from strata.plans.anonymized_copy import write_anonymized
 from strata.queries.defaults import COUNTRY, STATE
 from strata.session import materialize
 from strata.sources import catalog, files
-from strata.sources.compaction import compact, write_by_load
+from strata.sources.compaction import compact, file_sizes, write_by_load
 from strata.sources.lake import Lake
 from strata.sources.tables import read_table, table_path
 from strata.spec import LISTINGS, LOCATION
@@ -79,26 +79,24 @@ def partition_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 def layer_compaction(
     spark: SparkSession, data_dir: str, max_rows_per_file: int = 50_000
 ) -> DataFrame:
-    """Compact an archive that daily loads left in small files; count rows and files per partition."""
+    """Compact an archive that daily loads left in small files; count its rows and files."""
     history = read_table(spark, data_dir, "listing_history")
     size = files.size_in_bytes(spark, table_path(data_dir, "listing_history"))
     lake = Lake.scratch(spark)
     loaded, compacted = (lake.layer(kind, history.schema) for kind in ("archive", "compacted"))
     write_by_load(loaded, history, DATE, math.ceil(size / _BYTES_PER_LOAD_TASK))
-    compact(loaded, compacted, max_rows_per_file)
+    old_files = compact(loaded, compacted, max_rows_per_file)
 
-    file = F.col("_metadata.file_name")
-    old_files = loaded.read().select(*LOCATION, file.alias("old_file")).distinct()
-    new_files = compacted.read().groupBy(*LOCATION, file.alias("new_file")).count()
     records = compacted.read().select(*LOCATION, RECORD).distinct()
     return (
-        old_files.unionByName(new_files, allowMissingColumns=True)
+        old_files.select(*LOCATION, F.col("file").alias("old_file"))
+        .unionByName(file_sizes(compacted), allowMissingColumns=True)
         .unionByName(records, allowMissingColumns=True)
         .groupBy(*LOCATION)
         .agg(
-            F.sum("count").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             F.count(RECORD).alias("distinct_records"),
             F.count("old_file").alias("files_before"),
-            F.count("new_file").alias("files_after"),
+            F.count("file").alias("files_after"),
         )
     )

@@ -17,6 +17,7 @@ from strata.operators.linking import linked_clusters, listing_links
 from strata.operators.matching import likely_duplicates
 from strata.operators.near_duplicates import near_duplicates
 from strata.operators.repair import uniquely_keyed
+from strata.operators.survivorship import LISTING_UNITS, merge_records
 from strata.session import materialize
 from strata.sources.tables import read_table
 from strata.spec import LISTINGS, LOCATION
@@ -31,6 +32,12 @@ def nearby_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(positioned(_identified_listings(spark, data_dir)))
 
 
+def merged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold each chain of near duplicates into one listing that has the best values of them all."""
+    rows = materialize(_identified_listings(spark, data_dir), "identified-listings")
+    return merge_records(rows, near_duplicates(positioned(rows)), LISTING_UNITS)
+
+
 def linked_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group listings through any chain of shared phones or shared names at one address."""
     return linked_clusters(_identified_listings(spark, data_dir), listing_links())

@@ -85,7 +85,8 @@ WHERE b.stamped >= a.stamped GROUP BY ALL
 MISSED_RUN_DAYS = f"""
 WITH unserved AS (
     SELECT table_name,
-           unnest(generate_series(DATE '2025-06-02', DATE '2025-06-15', INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series(DATE '2025-06-02', DATE '2025-06-15', INTERVAL 1 DAY))::DATE
+               AS day
     FROM (SELECT table_name FROM run_parameters UNION SELECT table_name FROM run_updates)
     EXCEPT SELECT table_name, ({stamp_time("run_ts")})::DATE FROM run_updates WHERE stage = 'gold'
 )

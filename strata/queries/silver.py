@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.history import newest_records
+from strata.operators.partitions import with_main_spellings
 from strata.operators.repair import keep_most_complete
 from strata.operators.transform import as_partitioned, records_of
-from strata.plans.recovery import publish_last_good, quarantine_bad_keys
+from strata.plans.recovery import publish_last_good, quarantine_bad_keys, upsert_newest
 from strata.plans.table_run import publish_silver
 from strata.queries.defaults import COUNTRY, RUN_TIME
 from strata.session import small_frame
@@ -24,7 +24,8 @@ from strata.spec import LISTINGS, LOCATION
 def silver_publish(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Turn the bronze snapshot into a Parquet table partitioned by country and state."""
     lake = Lake.scratch(spark)
-    lake.bronze.replace(pages_of_bodies(read_table(spark, data_dir, "bronze_objects")), strict=False)
+    bodies = read_table(spark, data_dir, "bronze_objects")
+    lake.bronze.replace(pages_of_bodies(bodies), strict=False)
     publish_silver(lake, run_time)
     return lake.silver.read()
 
@@ -53,11 +54,10 @@ def silver_once_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each id's newest archived record into silver instead of replacing the table."""
-    silver = Lake.scratch(spark).silver
-    silver.replace(read_table(spark, data_dir, "brewery_listings"))
-    history = read_table(spark, data_dir, "listing_history").drop("table_name", "received_at")
-    merge.upsert(silver, newest_records(history, LISTINGS.key), LISTINGS.key)
-    return silver.read()
+    lake = Lake.scratch(spark)
+    lake.silver.replace(read_table(spark, data_dir, "brewery_listings"))
+    upsert_newest(lake, read_table(spark, data_dir, "listing_history"))
+    return lake.silver.read()
 
 
 def silver_country_reload(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
@@ -84,6 +84,13 @@ def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def silver_unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair silver so that each location has one partition, under its most common spelling."""
+    silver = Lake.scratch(spark).silver
+    silver.replace(with_main_spellings(read_table(spark, data_dir, "brewery_listings"), LOCATION))
+    return silver.read()
+
+
 def silver_last_good_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each feed's latest snapshot that passes the key checks, skipping failed ones."""
     history = read_table(spark, data_dir, "listing_history")

@@ -39,6 +39,16 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+SILVER_UNIFY_SPELLINGS = f"""
+SELECT * EXCLUDE (size)
+         REPLACE (first(country) OVER place AS country, first(state) OVER place AS state)
+FROM (SELECT *, count(*) OVER (PARTITION BY country, state) AS size FROM {SILVER})
+WINDOW place AS (
+    PARTITION BY lower(trim(country, ' ')), lower(trim(state, ' '))
+    ORDER BY size DESC, country, state
+)
+"""
+
 SILVER_LAST_GOOD_SNAPSHOT = f"""
 WITH records AS {RECORDS}, snapshots AS (
     SELECT table_name, snapshot_date, count(*) = count(DISTINCT id) AS passes

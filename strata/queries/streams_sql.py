@@ -31,7 +31,8 @@ STREAM_SILVER_UPSERT = f"SELECT * FROM {NEWEST_RECORDS}"
 STREAM_GOLD_COUNTS = f"""
 SELECT brewery_type, country, state, count(*) AS aggregated
 FROM (
-    SELECT * FROM {RECORDS} QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY table_name)
+    SELECT * FROM {RECORDS}
+    QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY table_name)
 )
 GROUP BY ALL
 """
@@ -61,8 +62,8 @@ SELECT execution_id, stage, attempt,
        min(event_ts) FILTER (event_type = 'started') AS started_at,
        min(event_ts) FILTER (is_end) AS ended_at,
        coalesce(first(event_type ORDER BY event_ts, event_id) FILTER (is_end), 'open') AS status,
-       CASE WHEN ended_at >= started_at THEN date_diff('microsecond', started_at, ended_at) / 1e6 END
-           AS duration_seconds
+       CASE WHEN ended_at >= started_at
+            THEN date_diff('microsecond', started_at, ended_at) / 1e6 END AS duration_seconds
 FROM (SELECT *, event_type IN ('succeeded', 'failed') AS is_end FROM stage_events)
 GROUP BY execution_id, stage, attempt
 """

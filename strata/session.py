@@ -12,14 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strata.sources import files
+
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# The session setting under which ``temporary_scratch`` notes its folder.
+_TEMPORARY_SCRATCH = "spark.strata.temporaryScratch"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,8 +58,8 @@ def unsorted_partition_writes(spark: SparkSession) -> AbstractContextManager[Non
     return session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"})
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, under the shared folder named by ``spark.checkpoint.dir``.
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``.
 
     Only a local session may do without that setting: on a cluster, a temporary folder of one
     machine would be invisible to the others.
@@ -65,7 +71,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/strata-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path that nothing uses yet, under the shared folder named by ``spark.checkpoint.dir``."""
+    parent = spark.conf.get(_TEMPORARY_SCRATCH, None)
+    if not parent:
+        parent = f"{_shared_folder(spark)}/strata-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch data of a block in one new folder, and remove that folder afterwards.
+
+    Results that read from scratch space must be used or stored inside the block.
+    """
+    folder = files.OwnFolder(spark, scratch_folder(spark, "temporary"))
+    try:
+        with session_settings(spark, {_TEMPORARY_SCRATCH: folder.path}):
+            yield
+    finally:
+        folder.discard()
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -95,7 +95,7 @@ class Bronze:
             self._write(lines, folder)
 
     def records(self, schema: StructType, feeds: DataFrame | None = None) -> DataFrame:
-        """One row per record of the given feeds, or of all: ``table_name`` and the declared columns.
+        """``table_name`` and the declared columns of each record of the given feeds, or of all.
 
         Keys match by exact name, missing ones give null and unknown ones are dropped. A text
         column takes a value of any other type as the source wrote it.

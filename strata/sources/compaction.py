@@ -2,47 +2,59 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import materialize
+from strata.sources import files
 from strata.sources.layers import Layer
 from strata.sources.merge import finish_interrupted_merge
 
 
-def write_by_load(layer: Layer, rows: DataFrame, load_date: str, tasks_per_load: int = 1) -> None:
+def write_by_load(layer: Layer, rows: DataFrame, load_date: str, min_tasks: int = 1) -> None:
     """Replace a layer so that no file holds two load dates, in one job instead of one per date."""
     days = sorted(day for (day,) in rows.select(load_date).distinct().collect())
-    number = F.array_position(F.lit(days).cast("array<date>"), F.col(load_date)).cast("int") - 1
-    task = number * tasks_per_load + F.pmod(F.hash(*rows.columns), F.lit(tasks_per_load))
-    tasks = max(len(days) * tasks_per_load, 1)
-    layer.replace_as_arranged(layer.conform(rows).repartitionById(tasks, task))
+    loads = max(len(days), 1)
+    tasks_per_load = math.ceil(max(min_tasks, 1) / loads)
+    load = F.array_position(F.lit(days).cast("array<date>"), F.col(load_date)).cast("int") - 1
+    task = load * tasks_per_load + F.pmod(F.hash(*rows.columns), F.lit(tasks_per_load))
+    layer.replace_as_arranged(layer.conform(rows).repartitionById(loads * tasks_per_load, task))
+
+
+def file_sizes(layer: Layer) -> DataFrame:
+    """Each data ``file`` of a layer with its partition and its ``row_count``; no column is read."""
+    file = F.col("_metadata.file_path").alias("file")
+    return layer.read().groupBy(*layer.partition_by, file).agg(F.count("*").alias("row_count"))
 
 
-def compact(source: Layer, target: Layer, max_rows_per_file: int) -> None:
+def compact(source: Layer, target: Layer, max_rows_per_file: int) -> DataFrame:
     """Copy ``source`` to ``target`` with the fewest files per partition that the limit allows.
 
     The source keeps its files, so a failure loses nothing; readers move to the target afterwards.
 
     A row's place in its partition is its index in its file plus the sizes of the files before.
     That numbers the rows without sorting a partition in one task, and gives the same numbers when
-    a task is retried. The one shuffle of the rows then has a group per output file.
+    a task is retried. The shuffle that arranges the rows then has a group per output file.
+
+    Returns:
+        The ``file_sizes`` of the source.
     """
     if max_rows_per_file < 1:
         raise ValueError("a file must be allowed at least one row")
-    if source.path.rstrip("/") == target.path.rstrip("/"):
+    if files.overlap(source.spark, source.path, target.path):
         raise ValueError("compact into another folder than the source")
     finish_interrupted_merge(source)
-    partition = list(source.partition_by)
-    rows = source.read().withColumns(
-        {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
-    )
-    files_so_far = Window.partitionBy(*partition).orderBy("_file")
-    offsets = (
-        rows.groupBy(*partition, "_file")
-        .agg(F.count("*").alias("_rows"))
-        .select("_file", (F.sum("_rows").over(files_so_far) - F.col("_rows")).alias("_offset"))
-    )
-    numbered = rows.join(offsets, "_file").withColumn(
-        "_output", F.expr(f"(_offset + _index) div {int(max_rows_per_file)}")
+    sizes = materialize(file_sizes(source), "file-sizes")
+    so_far = F.sum("row_count").over(Window.partitionBy(*source.partition_by).orderBy("file"))
+    offsets = sizes.select("file", so_far - F.col("row_count")).toDF("_file", "_offset")
+    numbered = (
+        source.read()
+        .withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+        .join(offsets, "_file")
+        .withColumn("_output", F.expr(f"(_offset + _row) div {int(max_rows_per_file)}"))
     )
-    target.replace_as_arranged(numbered.repartition(*partition, "_output"), max_rows_per_file)
+    arranged = numbered.repartition(*source.partition_by, "_output")
+    target.replace_as_arranged(arranged, max_rows_per_file)
+    return sizes

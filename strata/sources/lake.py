@@ -23,8 +23,9 @@ class Lake:
     ``gold/``), so that access to clear and to anonymised data can be granted apart.
 
     With ``per_feed``, the table is collected from many feeds that succeed or fail on their own,
-    and every layer names a row's feed in ``table_name``. Catalog tables are named after
-    ``catalog_name``, by default the table's name.
+    and every layer names a row's feed in ``table_name``. A lake that was filled that way is
+    recognised without being told. Catalog tables are named after ``catalog_name``, by default the
+    table's name.
     """
 
     def __init__(
@@ -38,10 +39,11 @@ class Lake:
         self.spark = spark
         self.root = files.qualified(spark, str(root))
         self.spec = spec
-        self.per_feed = per_feed
+        self._per_feed_marker = f"{self.path('run_state')}/_PER_FEED"
+        self.per_feed = per_feed or files.exists(spark, self._per_feed_marker)
         self._catalog_name = catalog_name or spec.name
 
-        feed = [StructField(FEED, StringType())] if per_feed else []
+        feed = [StructField(FEED, StringType())] if self.per_feed else []
         groups = [spec.schema[name] for name in spec.group_by if name not in spec.partition_by]
         partitions = [spec.schema[name] for name in spec.partition_by]
         counts = StructType([*feed, *groups, StructField(GOLD_COUNT, LongType()), *partitions])
@@ -81,6 +83,19 @@ class Lake:
             table=f"{database}.{self._catalog_name}_{kind}",
         )
 
+    def claim_for_feeds(self) -> None:
+        """Note that the lake is filled per feed, unless it holds a table that was not."""
+        if files.exists(self.spark, self._per_feed_marker):
+            return
+        if not self.per_feed or self.silver.has_partitions():
+            raise ValueError(f"{self.spec.name} is published as a whole: use run_table")
+        files.touch(self.spark, self._per_feed_marker)
+
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        """The columns that should identify a row of silver: the key, within its feed if any."""
+        return (FEED, *self.spec.key) if self.per_feed else self.spec.key
+
     @property
     def published(self) -> dict[str, Layer]:
         """The three layers that analysts query, by the stage that writes each."""

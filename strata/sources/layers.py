@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -95,6 +96,11 @@ class Layer:
         """A row's partition as one JSON text, which leaves out null values."""
         return F.to_json(F.struct(*self.partition_by), {"ignoreNullFields": "true"})
 
+    def partition_values(self, name: str) -> dict[str, object]:
+        """The value of each partition column in a ``partition_name``."""
+        values = json.loads(name, parse_float=str)
+        return {column: values.get(column) for column in self.partition_by}
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions of conformed rows: one short text per folder."""
         partitions = rows.select(*self.partition_by).distinct()

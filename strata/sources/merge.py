@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,44 +24,46 @@ _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
 
-def _staged_rows(layer: Layer, folder: str) -> DataFrame:
-    return layer.spark.read.schema(layer.schema).parquet(f"{folder}/rows")
-
-
-@contextmanager
-def _staged_change(layer: Layer) -> Iterator[tuple[str, set[str]]]:
-    """A path to stage rows at, and a set for the names of the partitions that they replace."""
-    staging = files.OwnFolder(layer.spark, f"{layer.path}/{_STAGING_PREFIX}{uuid.uuid4().hex}")
-    replaced: set[str] = set()
+def _change_partitions(layer: Layer, stage: Callable[[str], set[str]]) -> None:
+    """Stage and publish a change. ``stage`` writes rows to a path and names what they replace."""
+    spark = layer.spark
+    staging = files.OwnFolder(spark, f"{layer.path}/{_STAGING_PREFIX}{uuid.uuid4().hex}")
     try:
-        yield f"{staging.path}/rows", replaced
+        replaced = stage(f"{staging.path}/rows")
+        files.write_text(spark, f"{staging.path}/replaced.json", json.dumps(sorted(replaced)))
     except Exception:
         staging.discard()
         raise
-    files.touch(layer.spark, f"{staging.path}/{_STAGED}")
-    staged = _staged_rows(layer, staging.path)
-    layer.replace_partitions(staged)
-    _empty_partitions(layer, replaced - layer.partitions_of(staged))
+    files.touch(spark, f"{staging.path}/{_STAGED}")
+    _publish(layer, staging.path)
     staging.discard()
 
 
+def _publish(layer: Layer, staging: str) -> None:
+    """Overwrite partitions by a staged change. Doing so twice has the same effect as once."""
+    spark = layer.spark
+    rows = spark.read.schema(layer.schema).parquet(f"{staging}/rows")
+    replaced = set(json.loads(files.read_text(spark, f"{staging}/replaced.json")))
+    layer.replace_partitions(rows)
+    _empty_partitions(layer, replaced - layer.partitions_of(rows))
+    files.touch(spark, f"{staging}/{_PUBLISHED}")
+
+
 def _empty_partitions(layer: Layer, names: Collection[str]) -> None:
-    """Overwrite partitions with no rows, which a write driven by the rows cannot do."""
+    """Overwrite partitions with no rows, which a write that follows the rows cannot do."""
     if not names:
         return
     catalog.register(layer)
     for name in sorted(names):
-        values = json.loads(name, parse_float=str)
-        catalog.overwrite_partition(layer, {n: values.get(n) for n in layer.partition_by}, None)
+        catalog.overwrite_partition(layer, layer.partition_values(name), None)
 
 
 def finish_interrupted_merge(layer: Layer) -> None:
-    """Publish the rows of a merge that stopped after staging them, if there is one."""
+    """Publish a change that was staged in full but stopped before its end, if there is one."""
     for name in files.children(layer.spark, layer.path, _STAGING_PREFIX):
-        folder = f"{layer.path}/{name}"
-        if files.children(layer.spark, folder, "_") == [_STAGED]:
-            layer.replace_partitions(_staged_rows(layer, folder))
-            files.touch(layer.spark, f"{folder}/{_PUBLISHED}")
+        staging = f"{layer.path}/{name}"
+        if files.children(layer.spark, staging, "_") == [_STAGED]:
+            _publish(layer, staging)
 
 
 def upsert(
@@ -71,33 +72,39 @@ def upsert(
     """Let ``rows`` take the place of all stored rows with the same key, in whichever partition.
 
     ``replaced`` lists the keys to replace where they are more than those of ``rows``, as when a
-    feed's new snapshot is empty. Repeating an upsert changes nothing.
+    feed's new snapshot is empty. Repeating an upsert of non-null keys changes nothing.
     """
-    finish_interrupted_merge(layer)
-    if layer.has_partitions():
-        _merge(layer, rows, list(key), replaced)
-    else:
-        layer.replace(rows)
-    catalog.register(layer)
-
+    key = list(key)
 
-def _merge(layer: Layer, rows: DataFrame, key: list[str], replaced: DataFrame | None) -> None:
-    stored = layer.read()
-    with _staged_change(layer) as (path, touched):
+    def stage(path: str) -> set[str]:
+        stored = layer.read()
         new = write_and_read(layer.conform(rows), path)
         keys = (new if replaced is None else replaced).select(*key)
-        touched |= layer.partitions_of(stored.join(keys, key, "left_semi").unionByName(new))
+        touched = layer.partitions_of(stored.join(keys, key, "left_semi").unionByName(new))
         kept = stored.where(layer.in_partitions(touched)).join(keys, key, "left_anti")
         kept.write.mode("append").parquet(path)
+        return touched
+
+    finish_interrupted_merge(layer)
+    if layer.has_partitions():
+        _change_partitions(layer, stage)
+    else:
+        layer.replace(rows)
+    catalog.register(layer)
 
 
 def rewrite(layer: Layer, change: Callable[[DataFrame], DataFrame]) -> None:
     """Replace all rows of a layer by ``change`` of them, as a repair does."""
-    finish_interrupted_merge(layer)
-    stored = layer.read()
-    with _staged_change(layer) as (path, touched):
-        touched |= layer.partitions_of(stored)
+
+    def stage(path: str) -> set[str]:
+        stored = layer.read()
         layer.conform(change(stored)).write.parquet(path)
+        return layer.partitions_of(stored)
+
+    if not layer.exists():
+        raise FileNotFoundError(f"nothing has been published in {layer.path}")
+    finish_interrupted_merge(layer)
+    _change_partitions(layer, stage)
     catalog.register(layer)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,12 @@ class MalformedStampError(ValueError):
     """A stored stamp is no time, so nobody can tell whether its stage is due."""
 
 
+def _column_of(stage: str) -> str:
+    if stage not in STAGES:
+        raise ValueError(f"unknown stage: {stage}")
+    return stamp_column(stage)
+
+
 class RunState(VersionedTable):
     """The table from which every stage learns whether it has run today."""
 
@@ -30,16 +37,22 @@ class RunState(VersionedTable):
         self.replace(apply_writes(self.read(), writes))
 
     def stamp_feeds(self, stage: str, stamps: DataFrame) -> None:
-        """Set one stage's stamp for each ``table_name`` to its ``run_ts``."""
-        if stage not in STAGES:
-            raise ValueError(f"unknown stage: {stage}")
-        self.merge(stamps.withColumns({"stage": F.lit(stage), "seq": F.lit(0).cast("bigint")}))
+        """Set one stage's stamp from ``stamps``, which has one ``run_ts`` per ``table_name``."""
+        column = _column_of(stage)
+        items = self.read().join(stamps.select(FEED, "run_ts"), FEED, "full")
+        self.replace(items.withColumn(column, F.coalesce("run_ts", column)))
 
     def stamp(self, name: str, stage: str, started: datetime) -> None:
         """Record that a stage of one table succeeded."""
         stamps = [(name, stamp_text(started))]
         self.stamp_feeds(stage, small_frame(self.spark, stamps, f"{FEED} string, run_ts string"))
 
+    def clear(self, stages: Iterable[str], names: Sequence[str] | None = None) -> None:
+        """Forget that stages have run, for the named feeds or for all, so that they are due."""
+        kept = F.lit(False) if names is None else ~F.col(FEED).isin(*names)
+        stamps = {column: F.when(kept, F.col(column)) for column in map(_column_of, stages)}
+        self.replace(self.read().withColumns(stamps))
+
     def stamps_of(self, name: str) -> dict[str, str | None]:
         """One table's stamp for each stage, as stored."""
         item = self.read().where(F.col(FEED) == name).first()
@@ -47,7 +60,7 @@ class RunState(VersionedTable):
 
     def is_due(self, name: str, stage: str, run_day: date) -> bool:
         """Whether a stage of one table has yet to run on ``run_day``."""
-        stamp = F.col(stamp_column(stage))
+        stamp = F.col(_column_of(stage))
         item = self.read().where(F.col(FEED) == name)
         text, due = item.select(stamp, is_due(stamp, run_day)).first() or (None, True)
         if due is None:

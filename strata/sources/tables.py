@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from strata.functions.stamps import stamp_column
-from strata.spec import LISTING_COLUMNS, STAGES
+from strata.spec import LISTING_COLUMNS, STAGES, TableSpec
 
 _LISTING = ", ".join(f"{name} string" for name in LISTING_COLUMNS)
+_DELIVERY = "record_id bigint, table_name string, snapshot_date date, received_at timestamp_ntz"
 _STAMPS = ", ".join(f"{stamp_column(stage)} string" for stage in STAGES)
 
 SCHEMAS = {
@@ -17,10 +19,7 @@ SCHEMAS = {
     ),
     "bronze_objects": "table_name string, written_at timestamp_ntz, body string",
     "brewery_listings": _LISTING,
-    "listing_history": (
-        "record_id bigint, table_name string, snapshot_date date, received_at timestamp_ntz, "
-        + _LISTING
-    ),
+    "listing_history": f"{_DELIVERY}, {_LISTING}",
     "run_parameters": f"table_name string, {_STAMPS}",
     "run_updates": "seq bigint, table_name string, stage string, run_ts string",
     "stage_events": (
@@ -39,6 +38,11 @@ SCHEMAS = {
 }
 
 
+def history_schema(spec: TableSpec) -> StructType:
+    """The schema of a table's archive: how each record was delivered, then its own columns."""
+    return StructType([*StructType.fromDDL(_DELIVERY), *spec.schema])
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -21,6 +21,11 @@ GOLD_COUNT = "aggregated"
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
+def text_schema(names: Iterable[str]) -> StructType:
+    """A schema of nullable string columns."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def require_columns(schema: StructType, names: Iterable[str], role: str) -> None:
     """Raise ``ValueError`` unless the schema has every one of the names."""
     missing = [name for name in names if name not in schema.fieldNames()]
@@ -114,7 +119,7 @@ LOCATION = ("country", "state")
 
 LISTINGS = TableSpec(
     name="listings",
-    schema=StructType([StructField(name, StringType()) for name in LISTING_COLUMNS]),
+    schema=text_schema(LISTING_COLUMNS),
     key=("id",),
     partition_by=LOCATION,
     sensitive=("name", "phone"),

@@ -68,5 +68,6 @@ def keep_table(
     """
     spark = changes.sparkSession
     table = KeyedTable(spark, f"{root}/table", changes.schema.toNullable(), resolve)
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    writer = changes.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda rows, _: table.upsert(rows))
     return StreamJob(spark, writer, f"{root}/checkpoint", lambda: present(table.read()))

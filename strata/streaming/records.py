@@ -78,7 +78,9 @@ def current_gold(records: DataFrame, lake: Lake) -> StreamJob:
     by = lake.spec.group_by
     root = lake.path("gold_records")
     changes = _declared(records, lake).select(RECORD, *SNAPSHOT, *by)
-    counted = KeyedTable(lake.spark, f"{root}/table", changes.schema, history.latest_snapshot_records)
+    counted = KeyedTable(
+        lake.spark, f"{root}/table", changes.schema, history.latest_snapshot_records
+    )
     catalog.define(lake.gold)
 
     def apply(batch: DataFrame, _: int) -> None:

@@ -12,7 +12,7 @@ from strata.plans.landing import good_pages, sort_responses
 from strata.sources import catalog, merge
 from strata.sources.lake import Lake
 from strata.sources.versioned import KeyedTable
-from strata.spec import FEED
+from strata.spec import FEED, require_text_columns
 from strata.streaming.job import StreamJob
 
 _FETCH = ["fetched_at", "response_id"]
@@ -24,6 +24,7 @@ def current_silver(responses: DataFrame, lake: Lake) -> StreamJob:
     Bad responses go to ``responses/batch=N/route=quarantine`` and change nothing. Every step of a
     batch replaces what an earlier attempt at that batch left, so a replay is harmless.
     """
+    require_text_columns(lake.spec.schema, lake.spec.columns, "streamed")
     root = lake.path("latest_responses")
     latest = KeyedTable(
         lake.spark,
@@ -41,7 +42,7 @@ def current_silver(responses: DataFrame, lake: Lake) -> StreamJob:
         good = verdicts.where(F.col("route") == "accepted").select(FEED, *_FETCH)
         latest.upsert(good)
         winners = latest.read().join(good, "response_id", "left_semi")
-        rows = records_of(good_pages(batch, winners), lake.spec, keep=source)
+        rows = records_of(good_pages(batch, winners), lake.spec.columns, keep=source)
         merge.upsert(silver, rows, [FEED], winners)
 
     writer = responses.writeStream.foreachBatch(apply)

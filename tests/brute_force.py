@@ -10,7 +10,9 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 
+from strata.operators.survivorship import LISTING_UNITS
 from strata.sources.tables import table_path
+from strata.spec import LISTING_COLUMNS
 
 
 def identified_listings(data_dir: str) -> list[dict]:
@@ -108,10 +110,30 @@ def linked_clusters(rows: list[dict]) -> Counter:
         digits = re.sub("[^0-9]", "", row.get("phone") or "")
         if len(digits) >= 7 and digits.strip("0"):
             holders[digits].append(row["id"])
-        premises = tuple((row.get(c) or "").strip(" ").lower() for c in ("name", "address_1", "city"))
+        parts = (row.get(name) or "" for name in ("name", "address_1", "city"))
+        premises = tuple(part.strip(" ").lower() for part in parts)
         if all(premises):
             holders[premises].append(row["id"])
     edges = (pair for ids in holders.values() for pair in combinations(ids, 2))
     cluster = first_ids((row["id"] for row in rows), edges)
     sizes = Counter(cluster.values())
     return Counter((member, first, sizes[first]) for member, first in cluster.items())
+
+
+def merged_listings(rows: list[dict]) -> Counter:
+    def gaps(row: dict, names: Iterable[str]) -> int:
+        return sum(not row.get(name) for name in names)
+
+    first = first_ids((row["id"] for row in rows), (pair[:2] for pair in near_duplicates(rows)))
+    businesses = defaultdict(list)
+    for row in rows:
+        businesses[first[row["id"]]].append(row)
+    merged = Counter()
+    for first_id, members in businesses.items():
+        values = []
+        for name in LISTING_COLUMNS[1:]:
+            unit = next((unit for unit in LISTING_UNITS if name in unit), [name])
+            best = min(members, key=lambda r: (gaps(r, unit), gaps(r, LISTING_COLUMNS), r["id"]))
+            values.append(best.get(name))
+        merged[first_id, *values, len(members)] += 1
+    return merged

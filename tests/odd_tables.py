@@ -66,7 +66,8 @@ def _identifier(rng: random.Random, variety: int) -> str | None:
 def _body(rng: random.Random) -> str:
     records = []
     for _ in range(rng.choice([0, 1, 3, 6])):
-        record = {k: v for k, v in _listing(rng, _identifier(rng, 200)).items() if rng.random() < 0.95}
+        listing = _listing(rng, _identifier(rng, 200))
+        record = {name: value for name, value in listing.items() if rng.random() < 0.95}
         extras = [{}, {"phone": 5550100001}, {"latitude": 0.0005}, {"name": True}, {"Phone": "1"}]
         extras.append({"owner": {"id": 7, "latitude": 1.5}, "tags": ["a"], "": None})
         records.append({**record, **rng.choice(extras)})
@@ -87,7 +88,8 @@ def _history(rng: random.Random) -> list[dict]:
                     column = rng.choice(["brewery_type", "brewery_type", "country", "street"])
                     row[column] = rng.choice(VALUES[column])
             snapshot = [row for row in current.values() if rng.random() < 0.8]
-            snapshot += [_listing(rng, _identifier(rng, 30)) for _ in range(rng.choice([0, 0, 1, 9]))]
+            strays = rng.choice([0, 0, 1, 9])
+            snapshot += [_listing(rng, _identifier(rng, 30)) for _ in range(strays)]
             if rng.random() < 0.1:
                 snapshot = [_listing(rng, None)]
             header = {"table_name": feed, "snapshot_date": date(2025, 6, day)}
@@ -99,7 +101,8 @@ def _history(rng: random.Random) -> list[dict]:
 def _event(rng: random.Random, number: int) -> dict:
     execution = rng.randrange(40)
     minutes = rng.choice([0, 15, 59, 60, 61, 130, 24 * 60, 50 * 60])
-    moment = datetime(2025, 3, 9, 1) + timedelta(minutes=minutes, microseconds=rng.choice([0, 0, 1]))
+    delay = timedelta(minutes=minutes, microseconds=rng.choice([0, 0, 1]))
+    moment = datetime(2025, 3, 9, 1) + delay
     return {
         "event_id": number,
         "execution_id": execution,

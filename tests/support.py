@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +47,39 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the names, types and rows that the SQL gives."""
-    got, expected = result.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(got: pa.Table, data_dir: str, sql: str) -> None:
+    """A result has the names, types and rows that the SQL gives."""
+    expected = run_sql(data_dir, sql)
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in expected.schema]
     extra, missing = bag(got) - bag(expected), bag(expected) - bag(got)
     assert not extra and not missing, f"extra: {list(extra)[:3]}, missing: {list(missing)[:3]}"
 
 
+@contextmanager
+def running(
+    spark: SparkSession, jobs: Mapping[str, Callable[..., DataFrame]], data_dir: str
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """The coming results of jobs that run side by side, each in a session of its own.
+
+    On small tables a job mostly plans and waits, so this takes a fraction of the time.
+    """
+
+    def run(job: Callable[..., DataFrame]) -> pa.Table:
+        return job(spark.newSession(), data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(max(spark.sparkContext.defaultParallelism * 3 // 4, 1))
+    try:
+        yield {name: pool.submit(run, job) for name, job in jobs.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request: pytest.FixtureRequest, test: Callable) -> list[str]:
+    """The values of ``name`` with which a parametrised test is going to run."""
+    items = (item for item in request.session.items if item.obj is test)
+    return sorted({item.callspec.params["name"] for item in items})
+
+
 def local(path: str) -> Path:
     """The local path behind a ``file:`` URL."""
     return Path(urlparse(path).path)

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from strata.operators.privacy import guess_audit
 from strata.operators.transform import anonymize
 from strata.plans.anonymized_copy import keys_redacted, write_anonymized
 from strata.session import small_frame
-from tests.support import listings, local, plan_of
+from tests.support import bag, listings, local, plan_of
 
 
 @settings(max_examples=15, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -63,3 +64,11 @@ def test_keys_are_redacted_from_plans(spark):
 def test_digests_run_without_python_workers(spark):
     rows = spark.range(1).selectExpr("string(id) AS name")
     assert "Python" not in plan_of(anonymize(anonymize(rows, ["name"]), ["name"], b"key"))
+
+
+@pytest.mark.parametrize("secret, guessed_rows", [(None, 2), (b"not-a-real-key", 0)])
+def test_only_digests_without_a_secret_fall_to_guesses(spark, secret, guessed_rows):
+    rows = listings(spark, *({"phone": phone} for phone in ("5550101", "5550101", "5550102", "")))
+    guesses = listings(spark, {"phone": "5550101"}, {"phone": "5550109"}, {})
+    audit = guess_audit(anonymize(rows, ["phone"], secret), guesses, ["phone"])
+    assert bag(audit, "digests", "hidden_rows", "guessed_rows") == {(2, 3, guessed_rows): 1}

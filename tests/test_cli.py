@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from strata.cli import BAD_DATA, main
 from tests.support import bag
 
@@ -48,3 +50,11 @@ def test_ready_made_jobs_can_be_listed_and_run(spark, data_dir, capsys):
     assert "duplicate_ids: List every repeated id" in capsys.readouterr().out
     assert main(["job", "quality_gate", "--data", data_dir]) == 0
     assert "duplicate" in capsys.readouterr().out
+
+
+def test_a_job_takes_its_parameters_as_text(spark, data_dir, tmp_path):
+    job = ["job", "most_repeated_ids", "--data", data_dir, "--output", str(tmp_path / "top")]
+    with pytest.raises(SystemExit, match="no parameter rows"):
+        main([*job, "--set", "rows=3"])
+    assert main([*job, "--set", "limit=3"]) == 0
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 3

@@ -1,5 +1,7 @@
 """Compaction keeps every row and leaves the fewest files that the limit allows."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -26,7 +28,7 @@ def loaded(spark, lake):
         "if(id < 2500, 'hot', string(id % 2)) AS country",
     )
     layer = lake.layer("loaded", rows.schema, ["country"])
-    write_by_load(layer, rows, "day", tasks_per_load=3)
+    write_by_load(layer, rows, "day", min_tasks=12)
     assert bag(layer.read()) == bag(rows)
     return layer
 
@@ -41,10 +43,12 @@ def test_a_hot_partition_of_equal_rows_is_cut_into_full_files(lake, loaded):
     target = lake.layer("compacted", loaded.schema, ["country"])
     compact(loaded, target, 250)
     assert bag(target.read()) == bag(loaded.read())
-    assert [pq.read_metadata(f).num_rows for f in local(target.path).rglob("*.parquet")] == [250] * 12
+    sizes = [pq.read_metadata(file).num_rows for file in local(target.path).rglob("*.parquet")]
+    assert sizes == [250] * 12
     assert data_files(loaded.path) == before
 
 
-def test_compacting_onto_the_source_is_refused(loaded):
+@pytest.mark.parametrize("suffix", ["", "/", "/..", "/inner"])
+def test_compacting_onto_the_source_is_refused(loaded, suffix):
     with pytest.raises(ValueError, match="another folder"):
-        compact(loaded, loaded, 250)
+        compact(loaded, replace(loaded, path=loaded.path + suffix), 250)

@@ -13,7 +13,7 @@ from strata.sources import catalog, merge
 from strata.sources.bronze import pages_of_bodies
 from strata.sources.run_state import RunState
 from strata.sources.tables import SCHEMAS
-from tests.support import bag, data_files
+from tests.support import bag, data_files, listings
 
 MORNING = datetime(2025, 6, 1, 6)
 NOON = datetime(2025, 6, 1, 12)
@@ -50,7 +50,8 @@ def test_a_run_publishes_registers_and_stamps_everything(spark, lake):
 def test_a_second_run_does_nothing_until_the_next_day(lake):
     run(lake, payload("1"), MORNING)
     before = data_files(lake.root)
-    assert statuses(run_table(lake, pytest.fail, NEXT_DAY - timedelta(seconds=1))) == ["skipped"] * 5
+    last_second = NEXT_DAY - timedelta(seconds=1)
+    assert statuses(run_table(lake, pytest.fail, last_second)) == ["skipped"] * 5
     assert data_files(lake.root) == before
     assert statuses(run(lake, payload("2", "3", state="02"), NEXT_DAY)) == ["ran"] * 5
     assert bag(lake.gold.read()) == {("micro", 2, "A", "02"): 1}
@@ -77,9 +78,18 @@ def test_a_bad_payload_stops_the_run_before_anything_is_stamped(lake):
     assert stamps(lake) == [None] * 5
 
 
+def test_each_failed_run_leaves_one_notice_however_often_it_is_retried(spark, lake):
+    for run_time in (MORNING, MORNING, NOON):
+        run(lake, "{}", run_time)
+    notices = spark.read.option("recursiveFileLookup", "true").parquet(lake.path("outbox"))
+    expected = [("listings", "bronze", str(run_time)) for run_time in (MORNING, NOON)]
+    assert bag(notices, "table_name", "stage", "run_ts") == Counter(expected)
+
+
 def test_a_failed_catalog_repair_fails_the_stage(spark, lake):
     catalog.define(Lake.scratch(spark).silver)
-    spark.sql(f"CREATE TABLE {lake.silver.table} (id int) USING parquet LOCATION '{lake.silver.path}'")
+    silver = lake.silver
+    spark.sql(f"CREATE TABLE {silver.table} (id int) USING parquet LOCATION '{silver.path}'")
     with pytest.raises(Exception, match="partitioned"):
         run(lake, payload("1"), MORNING)
     assert stamps(lake) == [str(MORNING)] + [None] * 4
@@ -94,10 +104,25 @@ def responses(spark, **answers):
     return small_frame(spark, rows, SCHEMAS["api_responses"])
 
 
+def test_a_lake_is_filled_either_as_a_whole_or_per_feed(spark, lake, feed_lake):
+    lake.silver.replace(listings(spark, {"id": "1"}))
+    with pytest.raises(ValueError, match="use run_table"):
+        run_feeds(Lake(spark, lake.root, per_feed=True), responses(spark), MORNING)
+    run_feeds(feed_lake, responses(spark), MORNING)
+    with pytest.raises(ValueError, match="use run_feeds"):
+        run(Lake(spark, feed_lake.root), "[]", MORNING)
+
+
 def test_each_feed_stops_at_its_own_stage(spark, feed_lake):
-    feed_lake.run_state.merge(small_frame(spark, [(1, "edited", "gold", "soon")], SCHEMAS["run_updates"]))
+    hand_edit = small_frame(spark, [(1, "edited", "gold", "soon")], SCHEMAS["run_updates"])
+    feed_lake.run_state.merge(hand_edit)
     answers = responses(
-        spark, good=payload("1", "2"), twice=payload("1", "1"), none="[]", down=503, edited=payload("1")
+        spark,
+        good=payload("1", "2"),
+        twice=payload("1", "1"),
+        none="[]",
+        down=503,
+        edited=payload("1"),
     )
     assert set(bag(run_feeds(feed_lake, answers, MORNING))) == {
         ("twice", "dataquality", "duplicate"),
@@ -107,15 +132,19 @@ def test_each_feed_stops_at_its_own_stage(spark, feed_lake):
     }
     assert bag(spark.table(feed_lake.gold.table)) == {("good", "micro", 2, "A", "01"): 1}
     for layer in (feed_lake.silver, feed_lake.silver_anom):
-        assert bag(spark.table(layer.table), "table_name") == {("good",): 2, ("twice",): 2, ("edited",): 1}
+        feeds = bag(spark.table(layer.table), "table_name")
+        assert feeds == {("good",): 2, ("twice",): 2, ("edited",): 1}
     done = {feed: stamps(feed_lake, feed).count(str(MORNING)) for feed in ("good", "twice", "down")}
     assert done == {"good": 5, "twice": 3, "down": 0}
 
 
 def test_the_next_day_replaces_good_feeds_and_keeps_what_failed_ones_had(spark, feed_lake):
-    first = {feed: payload("1", state=feed) for feed in ("moves", "down", "twice", "silent", "none")}
+    feeds = ("moves", "down", "twice", "silent", "none")
+    first = {feed: payload("1", state=feed) for feed in feeds}
     run_feeds(feed_lake, responses(spark, **first), MORNING)
-    second = responses(spark, moves=payload("1", "2"), down=None, twice=payload("1", "1"), none="[]")
+    second = responses(
+        spark, moves=payload("1", "2"), down=None, twice=payload("1", "1"), none="[]"
+    )
     assert set(bag(run_feeds(feed_lake, second, NEXT_DAY), "table_name", "reason")) == {
         ("down", "no_answer"),
         ("silent", "no_response"),
@@ -131,7 +160,9 @@ def test_the_next_day_replaces_good_feeds_and_keeps_what_failed_ones_had(spark,
 
 
 @pytest.mark.parametrize("stage", STAGES)
-def test_a_run_that_dies_before_a_stamp_resumes_without_doubling(spark, feed_lake, monkeypatch, stage):
+def test_a_run_that_dies_before_a_stamp_resumes_without_doubling(
+    spark, feed_lake, monkeypatch, stage
+):
     stamp_feeds = RunState.stamp_feeds
 
     def dying(state, name, feeds):

@@ -25,7 +25,7 @@ def test_distinct_listings_are_within_five_percent(spark, any_data_dir):
 
 
 def test_summaries_stay_small_and_merge_without_counting_twice(spark):
-    rows = spark.range(600_000).select((F.col("id") % 200_000).alias("key"), (F.col("id") % 3).alias("day"))
+    rows = spark.range(600_000).selectExpr("id % 200000 AS key", "id % 3 AS day")
     summaries = sketches.distinct_summaries(rows, "key", ["day"])
     assert summaries.agg(F.max(F.length("summary"))).first()[0] < 17_000
     (overall,) = sketches.distinct_estimates(summaries, {"all": ()}).collect()
@@ -60,7 +60,8 @@ def test_fillers_are_found_among_far_more_values_than_the_sketch_holds(spark):
         .otherwise(number.cast("string"))
     )
     rows = spark.range(total, numPartitions=5).select(value.alias("text"))
-    reported = {row.field_value: row.approx_rows for row in sketches.frequent_values(rows, ["text"]).collect()}
+    found = sketches.frequent_values(rows, ["text"]).collect()
+    reported = {row.field_value: row.approx_rows for row in found}
     assert_frequent_values(reported, {"": 200_000, "just enough": 1_200, "too rare": 400}, total)
 
 

@@ -7,7 +7,7 @@ import pytest
 from strata.queries.registry import ready_made_jobs
 from strata.session import session_settings
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, running, selected
 
 JOBS = ready_made_jobs()
 
@@ -22,6 +22,7 @@ WITHOUT_SQL = {
     "learned_duplicate_matching",
     "linked_listing_clusters",
     "location_from_coordinates",
+    "merged_listings",
     "nearby_duplicate_pairs",
 }
 
@@ -30,9 +31,16 @@ def sql_of(name: str) -> str:
     return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper())
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, any_data_dir):
+    jobs = {name: JOBS[name] for name in selected(request, test_job_matches_its_sql)}
+    with running(spark, jobs, any_data_dir) as coming:
+        yield coming
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - WITHOUT_SQL))
-def test_job_matches_its_sql(spark, any_data_dir, name):
-    assert_matches_sql(JOBS[name](spark, any_data_dir), any_data_dir, sql_of(name))
+def test_job_matches_its_sql(results, any_data_dir, name):
+    assert_matches_sql(results[name].result(), any_data_dir, sql_of(name))
 
 
 @pytest.mark.parametrize(
@@ -59,5 +67,5 @@ def test_results_do_not_depend_on_session_settings(spark, tmp_path, name):
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
     with session_settings(spark, unusual):
-        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(name))
+        assert_matches_sql(JOBS[name](spark, data_dir).toArrow(), data_dir, sql_of(name))
         assert spark.conf.get("spark.sql.adaptive.enabled") == "false"

@@ -1,5 +1,6 @@
 """Partitioned folders, their catalog tables, and changes to parts of them."""
 
+import sys
 from collections import Counter
 from dataclasses import replace
 
@@ -113,7 +114,17 @@ def test_a_merge_that_dies_while_publishing_is_finished_by_the_next(spark, silve
 
     for state in ("y", "z"):
         merge.upsert(silver, places(spark, ("8", "C", state)), ["id"])
-        assert_holds(silver, ("1", "A", "x"), ("2", "A", "d'${y}"), ("3", "A", "x"), ("8", "C", state))
+        others = [("1", "A", "x"), ("2", "A", "d'${y}"), ("3", "A", "x")]
+        assert_holds(silver, *others, ("8", "C", state))
+
+
+def test_finishing_a_merge_also_clears_the_partition_that_a_row_left(spark, silver, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Layer, "replace_partitions", lambda layer, rows: sys.exit())
+        merge.upsert(silver, places(spark, ("3", "C", "é")), ["id"])
+    merge.finish_interrupted_merge(silver)
+    catalog.register(silver)
+    assert_holds(silver, ("1", "A", "x"), ("2", "A", "d'${y}"), ("3", "C", "é"))
 
 
 def test_rewrite_changes_a_layer_in_place(silver):

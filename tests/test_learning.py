@@ -22,9 +22,11 @@ def is_held_out(row: dict) -> bool:
 
 def test_every_unlabelled_or_held_out_listing_gets_a_known_type(spark, any_data_dir):
     rows = brute_force.identified_listings(any_data_dir)
-    training = {row["id"]: row["brewery_type"] for row in rows if row["brewery_type"] and not is_held_out(row)}
+    labelled = [row for row in rows if row["brewery_type"]]
+    training = {row["id"]: row["brewery_type"] for row in labelled if not is_held_out(row)}
     result = matching.brewery_type_prediction(spark, any_data_dir)
-    expected = Counter((r["id"], r["brewery_type"] or None) for r in rows if r["id"] not in training)
+    targets = [row for row in rows if row["id"] not in training]
+    expected = Counter((row["id"], row["brewery_type"] or None) for row in targets)
     assert bag(result, "id", "actual_type") == expected
     assert {label for (label,) in bag(result, "predicted_type")} <= set(training.values())
 
@@ -34,7 +36,8 @@ def test_type_accuracy_beats_the_most_common_label_and_is_reported(spark, data_d
         result = matching.brewery_type_prediction(spark, data_dir)
     held_out = result.where("actual_type IS NOT NULL").collect()
     accuracy = sum(row.actual_type == row.predicted_type for row in held_out) / len(held_out)
-    assert accuracy > max(Counter(row.actual_type for row in held_out).values()) / len(held_out) + 0.3
+    most_common = max(Counter(row.actual_type for row in held_out).values())
+    assert accuracy > most_common / len(held_out) + 0.3
     assert str(accuracy) in caplog.text
 
 
@@ -44,12 +47,13 @@ def test_predictions_ignore_held_out_labels_and_row_order(spark, data_dir, tmp_p
         row.update({name: row[name] and "spoiled" for name in ("brewery_type", "country", "state")})
     spoiled_dir = write_tables(tmp_path, {"brewery_listings": rows})
     for job in (matching.brewery_type_prediction, matching.location_from_coordinates):
-        before, after = (job(spark, folder).drop("actual_type") for folder in (data_dir, spoiled_dir))
-        assert bag(before) == bag(after)
+        before, after = (job(spark, folder) for folder in (data_dir, spoiled_dir))
+        assert bag(before.drop("actual_type")) == bag(after.drop("actual_type"))
 
 
 def test_nothing_is_predicted_without_training_rows(spark):
-    examples = small_frame(spark, [("a", None, ["ale"])], "id string, label string, features array<string>")
+    schema = "id string, label string, features array<string>"
+    examples = small_frame(spark, [("a", None, ["ale"])], schema)
     assert bag(imputation.predict_from_features(examples)) == {("a", None, False, None): 1}
     at_origin = examples.withColumns(dict.fromkeys("xyz", F.lit(1.0)))
     assert bag(imputation.predict_from_position(at_origin)) == {("a", None, False, None): 1}

@@ -41,7 +41,13 @@ def test_clusters_of_the_tables(spark, any_data_dir):
 def test_links_chain_across_kinds_and_ignore_fillers(spark):
     rows = [
         {"id": "d", "phone": "555-0100-01"},
-        {"id": "c", "phone": "(555) 010001", "name": " ÉCLUSE", "address_1": "1 Quay", "city": "Arn"},
+        {
+            "id": "c",
+            "phone": "(555) 010001",
+            "name": " ÉCLUSE",
+            "address_1": "1 Quay",
+            "city": "Arn",
+        },
         {"id": "", "name": "écluse", "address_1": "1 quay ", "city": "ARN"},
         {"id": "zero1", "phone": "0000000"},
         {"id": "zero2", "phone": "0000000"},

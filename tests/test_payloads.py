@@ -94,7 +94,8 @@ OBJECTS = st.dictionaries(st.sampled_from(["id", "name", "Name", "x"]), VALUES,
 @given(st.lists(OBJECTS | VALUES, max_size=3) | st.lists(OBJECTS, max_size=3))
 def test_any_payload_and_its_corruptions_are_judged_like_python(spark, elements):
     text = json.dumps(elements)
-    texts = {text[:at] + mark + text[at + 1 :] for at in range(len(text)) for mark in ("", "]", '"')}
+    marks = ("", "]", '"')
+    texts = {text[:at] + mark + text[at + 1 :] for at in range(len(text)) for mark in marks}
     expected = {body: strict_check(body) for body in {text, *texts}}
     assert checked(spark, expected) == expected
     assert records_of(bodies(spark, expected)).count() == sum(n or 0 for _, n in expected.values())
@@ -116,9 +117,10 @@ def test_values_keep_their_source_text(spark, lake, through_files):
                   "address_1": "note\": 1.50, more", "postal_code": 1E+3, "Country": "x"}]"""
         ],
     )
+    rows = records_of(frame)
     if through_files:
         lake.bronze.replace(pages_of_bodies(frame))
-    rows = lake.bronze.records(LISTINGS.schema).drop("table_name") if through_files else records_of(frame)
+        rows = lake.bronze.records(LISTINGS.schema).drop("table_name")
     assert {name: value for name, value in rows.first().asDict().items() if value is not None} == {
         "id": "7",
         "name": "Café 🍺",
@@ -134,8 +136,8 @@ def test_values_keep_their_source_text(spark, lake, through_files):
 
 def test_drift_tells_types_apart_and_takes_the_last_of_two_equal_keys(spark):
     texts = ['[{"id": 1, "id": "1", "a": "{}", "b": {"id": 1}}, {"a": [], "b": null, "ID": false}]']
-    found = bag(schema_drift(bodies(spark, [*texts, "[1]"]), ["id"]), "json_key", "json_type", "drifted")
-    assert found == Counter(
+    drift = schema_drift(bodies(spark, [*texts, "[1]"]), ["id"])
+    assert bag(drift, "json_key", "json_type", "drifted") == Counter(
         [
             ("id", "string", False),
             ("id", "missing", True),
@@ -146,3 +148,9 @@ def test_drift_tells_types_apart_and_takes_the_last_of_two_equal_keys(spark):
             ("b", "null", True),
         ]
     )
+
+
+def test_drift_reports_keys_with_quotes_and_spaces_as_they_are(spark):
+    body = r'[{"a\" b": "\\", " c\\": "\"", "d" ": " ", "": 1}]'
+    drift = schema_drift(bodies(spark, [body]), [""])
+    assert {key for (key,) in bag(drift, "json_key")} == json.loads(body)[0].keys()

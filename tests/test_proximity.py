@@ -7,7 +7,9 @@ import pytest
 from strata.operators.districts import districts
 from strata.operators.grid import positioned
 from strata.operators.near_duplicates import near_duplicates
+from strata.operators.survivorship import LISTING_UNITS, merge_records
 from strata.queries import matching
+from strata.session import small_frame
 from tests import brute_force
 from tests.support import bag, listings
 
@@ -25,9 +27,8 @@ def scattered(rng: random.Random, count: int, degrees: float) -> list[dict]:
     for number in rng.sample(range(10 * count), count):
         lat, lon = rng.choice(CENTRES)
         east = 180 if lat > 89 else degrees
-        rows.append(
-            point(f"p{number}", lat + rng.uniform(-degrees, degrees), lon + rng.uniform(-east, east))
-        )
+        lat, lon = lat + rng.uniform(-degrees, degrees), lon + rng.uniform(-east, east)
+        rows.append(point(f"p{number}", lat, lon))
     return rows
 
 
@@ -54,7 +55,8 @@ def test_near_duplicates_of_the_tables(spark, any_data_dir):
 def test_near_duplicates_in_crowded_and_sparse_cells(spark, direct_comparisons):
     rng = random.Random(direct_comparisons)
     names = ["", "a", "ab", "abab", "hop 🍺 inn", "Old Mill Brewing Co", "Oak Hill Brewing Co"]
-    rows = [{**row, "name": misspelled(rng, rng.choice(names))} for row in scattered(rng, 500, 0.001)]
+    places = scattered(rng, 500, 0.001)
+    rows = [{**place, "name": misspelled(rng, rng.choice(names))} for place in places]
     points = positioned(listings(spark, *rows))
     assert_same_pairs(near_duplicates(points, direct_comparisons=direct_comparisons), rows)
 
@@ -67,6 +69,27 @@ def test_equal_positions_are_exactly_zero_metres_apart(spark):
     assert bag(near_duplicates(positioned(listings(spark, *rows)))) == {("a", "b", 0.0, 0): 1}
 
 
+def test_merged_listings_of_the_tables(spark, any_data_dir):
+    expected = brute_force.merged_listings(brute_force.identified_listings(any_data_dir))
+    assert bag(matching.merged_listings(spark, any_data_dir)) == expected
+
+
+def test_merging_fills_gaps_but_never_mixes_two_addresses(spark):
+    rows = listings(
+        spark,
+        {"id": "c", "phone": "5550100001", "address_1": "1 Quay"},
+        {"id": "b", "phone": "", "city": "Arn", "postal_code": "00100"},
+        {"id": "a", "name": "Ale"},
+        {"id": "alone"},
+    )
+    pairs = small_frame(spark, [("a", "b"), ("b", "c")], "id_a string, id_b string")
+    merged = merge_records(rows, pairs, LISTING_UNITS)
+    assert set(bag(merged, "id", "name", "phone", "address_1", "city", "listings")) == {
+        ("a", "Ale", "5550100001", None, "Arn", 3),
+        ("alone", None, None, None, None, 1),
+    }
+
+
 def test_districts_of_the_tables(spark, any_data_dir):
     expected = brute_force.districts(brute_force.identified_listings(any_data_dir))
     assert bag(matching.brewery_districts(spark, any_data_dir)) == expected
@@ -77,7 +100,8 @@ def test_districts_with_clumps_and_shared_positions(spark, sparse_spots):
     rng = random.Random(7)
     rows = scattered(rng, 400, 0.015)
     for seed in rng.sample(rows, 80):
-        lat, lon, spread = float(seed["latitude"]), float(seed["longitude"]), rng.choice([0, 0.0004])
+        lat, lon = float(seed["latitude"]), float(seed["longitude"])
+        spread = rng.choice([0, 0.0004])
         rows += [
             point(f"{n}{seed['id']}", lat + spread * rng.random(), lon + spread * rng.random())
             for n in range(rng.choice([1, 2, 12]))

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from strata.session import scratch_folder, session_settings
+from strata.session import materialize, scratch_folder, session_settings, temporary_scratch
 from strata.spec import LISTINGS
+from tests.support import local
 
 
 @pytest.mark.parametrize(
@@ -38,6 +39,15 @@ def test_scratch_folders_are_new_and_under_the_checkpoint_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_temporary_scratch_removes_only_what_its_block_stored(spark):
+    earlier = materialize(spark.range(1), "earlier")
+    with temporary_scratch(spark):
+        file = local(materialize(spark.range(1), "inside").inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+    assert earlier.count() == 1
+
+
 def test_a_cluster_without_shared_scratch_space_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

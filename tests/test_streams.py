@@ -14,13 +14,14 @@ from strata.streaming.replay import replay
 from tests.odd_tables import odd_rows, write_tables
 from tests.support import bag, local, run_sql
 
+LAST_DAY = date(2025, 6, 15)
 STREAMS = {
     "STREAM_RESPONSES_TO_SILVER": ("api_responses", responses.current_silver),
     "STREAM_ANONYMIZED_ARCHIVE": ("listing_history", records.anonymized_archive),
     "STREAM_SILVER_UPSERT": ("listing_history", records.current_records),
     "STREAM_GOLD_COUNTS": ("listing_history", records.current_gold),
     "STREAM_KEY_VIOLATIONS": ("listing_history", records.key_violations),
-    "STREAM_RUN_STATE": ("run_updates", partial(operations.current_stamps, run_day=date(2025, 6, 15))),
+    "STREAM_RUN_STATE": ("run_updates", partial(operations.current_stamps, run_day=LAST_DAY)),
     "STREAM_FAILURE_RATES": ("stage_events", operations.failure_rates),
     "STREAM_ATTEMPT_DURATIONS": ("stage_events", operations.attempt_durations),
 }
@@ -65,6 +66,7 @@ def test_bad_responses_are_quarantined_with_their_bodies(spark, lake, tmp_path):
     source = replay(spark, table_path(data_dir, "api_responses"), SCHEMAS["api_responses"])
     responses.current_silver(source.rows, lake).catch_up()
     quarantine = spark.read.parquet(lake.path("responses")).where("route = 'quarantine'")
-    bad = f"SELECT response_id, body, verdict FROM {streams_sql.RESPONSES} WHERE verdict NOT IN ('ok', 'empty')"
+    bad = f"""SELECT response_id, body, verdict FROM {streams_sql.RESPONSES}
+              WHERE verdict NOT IN ('ok', 'empty')"""
     assert bag(quarantine, "response_id", "body", "verdict") == bag(run_sql(data_dir, bad))
     assert set(bag(quarantine, "batch")) == {(0,), (1,), (2,)}

@@ -17,7 +17,8 @@ from tests.support import bag, failing, local
 
 
 def pages(spark, **bodies):
-    return pages_of_bodies(small_frame(spark, list(bodies.items()), "table_name string, body string"))
+    rows = small_frame(spark, list(bodies.items()), "table_name string, body string")
+    return pages_of_bodies(rows)
 
 
 def test_a_writer_clears_only_its_own_old_generations(spark, tmp_path):
@@ -50,7 +51,8 @@ def test_a_large_keyed_table_collects_upserts_before_it_is_rewritten(spark, tmp_
     for version in (2, 1, 2, 3, 4):
         table.upsert(spark.range(49_999, 50_001).selectExpr("id", f"{version} AS version"))
         generations.append(table.generations.current()[-1])
-        assert bag(table.read().groupBy("version").count()) == {(0, 49_999): 1, (max(version, 2), 2): 1}
+        versions = bag(table.read().groupBy("version").count())
+        assert versions == {(0, 49_999): 1, (max(version, 2), 2): 1}
     assert generations == ["1", "1", "1", "2", "2"]
 
 
@@ -72,7 +74,9 @@ def test_replacing_feeds_keeps_all_others_even_unreadable_ones(spark, lake):
 
 
 # Deliberately corrupted downloads, made up for the test.
-@pytest.mark.parametrize("broken", ['[{"id":"1"},{"id"', '[{"id":"1"},5]', '{"id":"1"}\n{}', "", None])
+@pytest.mark.parametrize(
+    "broken", ['[{"id":"1"},{"id"', '[{"id":"1"},5]', '{"id":"1"}\n{}', "", None]
+)
 def test_a_bad_or_missing_download_leaves_bronze_intact(spark, lake, tmp_path, broken):
     lake.bronze.replace(pages(spark, listings='[{"id": "old"}]'))
     if broken is not None:
@@ -126,12 +130,14 @@ def test_the_last_write_decides_whether_a_stage_is_due(spark, lake, stamp, due):
 
 def test_a_failed_merge_leaves_the_run_state_readable(spark, lake):
     lake.run_state.stamp("t", "gold", datetime(2025, 6, 1, 6, 0, 0, 999_999))
+    writes = small_frame(spark, [(1, "t", "gold", "")], SCHEMAS["run_updates"])
     with pytest.raises(Exception, match="is not true"):
-        lake.run_state.merge(failing(small_frame(spark, [(1, "t", "gold", "")], SCHEMAS["run_updates"])))
+        lake.run_state.merge(failing(writes))
     assert lake.run_state.stamps_of("t")["gold"] == "2025-06-01 06:00:00"
 
 
 def test_an_outbox_takes_each_message_once(spark, tmp_path):
     post_once(spark.range(2).selectExpr("'first' AS text", "id"), str(tmp_path), ["id"])
-    outbox = post_once(spark.range(1, 3).selectExpr("'second' AS text", "id"), str(tmp_path), ["id"])
+    later = spark.range(1, 3).selectExpr("'second' AS text", "id")
+    outbox = post_once(later, str(tmp_path), ["id"])
     assert bag(outbox) == {("first", 0): 1, ("first", 1): 1, ("second", 2): 1}
