@@ -20,6 +20,7 @@ __all__ = ["BAD_DATA", "main"]
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strata", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.set_defaults(settings={})
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for group in (daily, upkeep, streams, reports):
         group.add_commands(commands)
@@ -32,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("strata").setLevel(logging.INFO)
     if options.command == "jobs":
-        return reports.list_jobs()
-    spark = build_session(options.master)
+        reports.list_jobs(options)
+        return 0
+    spark = build_session(options.master, options.settings)
     with temporary_scratch(spark):
         return options.run(spark, options) or 0

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.cli.common import BAD_DATA, add_command, add_output, deliver, open_lake
 from strata.plans import feed_run, table_run
-from strata.sources.bronze import pages_of_files
+from strata.sources.bronze import pages_of_files, pages_of_lines
 from strata.sources.tables import SCHEMAS
 from strata.spec import STAGES
 
@@ -19,6 +19,7 @@ def add_commands(commands: Action) -> None:
     """Add ``run-table``, ``run-feeds``, ``state`` and ``reset``."""
     parser = _with_run_arguments(add_command(commands, run_table))
     parser.add_argument("--payloads", help="file or folder of files, each one JSON array")
+    parser.add_argument("--json-lines", action="store_true", help="they hold an object per line")
     parser.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
 
     parser = _with_run_arguments(add_command(commands, run_feeds))
@@ -53,7 +54,8 @@ def run_table(spark: SparkSession, options: Namespace) -> int:
     def fetch() -> DataFrame:
         if not options.payloads:
             raise SystemExit("bronze is due, so --payloads is required")
-        return pages_of_files(spark, options.payloads, lake.spec.name, lake.spec.schema)
+        pages_of = pages_of_lines if options.json_lines else pages_of_files
+        return pages_of(spark, options.payloads, lake.spec.name, lake.spec.schema)
 
     results = table_run.run_table(
         lake, fetch, options.run_time, options.stages, secret=_secret(options)

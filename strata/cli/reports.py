@@ -37,8 +37,11 @@ def add_commands(commands: Action) -> None:
         "--set", nargs="+", type=assignment, default=[], metavar="NAME=VALUE", help="parameters"
     )
     add_output(parser)
+    # The tables of a scratch lake should not outlive it in a shared catalog.
+    parser.set_defaults(settings={"spark.sql.catalogImplementation": "in-memory"})
 
-    commands.add_parser("jobs", help=inspect.getdoc(list_jobs))
+    parser = commands.add_parser("jobs", help=inspect.getdoc(list_jobs))
+    parser.add_argument("name", nargs="?", choices=ready_made_jobs(), metavar="NAME")
 
 
 def _defaults(function: Callable) -> dict[str, object]:
@@ -66,9 +69,13 @@ def job(spark: SparkSession, options: Namespace) -> None:
     deliver(run(spark, options.data, **arguments), options)
 
 
-def list_jobs() -> int:
-    """List the ready-made jobs and reports with their parameters."""
-    for name, run in ready_made_jobs().items():
-        parameters = "".join(f" [{parameter}]" for parameter in _defaults(run))
-        print(f"{name}: {inspect.getdoc(run).splitlines()[0]}{parameters}")
-    return 0
+def list_jobs(options: Namespace) -> None:
+    """List the ready-made jobs and reports, or explain one and its parameters."""
+    jobs = ready_made_jobs()
+    if options.name:
+        print(inspect.getdoc(jobs[options.name]))
+        for parameter, default in _defaults(jobs[options.name]).items():
+            print(f"  --set {parameter}=... (default: {default})")
+    else:
+        for name, run in jobs.items():
+            print(f"{name}: {inspect.getdoc(run).splitlines()[0]}")

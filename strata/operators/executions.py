@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.stamps import parse_stamp, seconds_between
-from strata.operators.keyed import lookup
+from strata.operators.keyed import lookup, without_copies
 from strata.spec import FEED, STAGES
 
 # The retry policy behind the log: three retries, the first after two seconds and each later one
@@ -58,16 +58,19 @@ def outcomes(events: DataFrame) -> DataFrame:
 
 
 def failure_notices(events: DataFrame) -> DataFrame:
-    """One notice per execution that failed for good, with the errors that led up to it."""
+    """One notice per execution that failed for good, with the errors that led up to it.
+
+    Only the errors that the notice lists are gathered: those up to the first final failure.
+    """
     end = F.min(F.struct("event_ts", "event_id", "stage", "error_name", "cause")).alias("end")
     fatal = events.where(_is_final_failure()).groupBy(*EXECUTION).agg(end)
     label = F.concat_ws(":", "stage", "attempt", F.coalesce("error_name", F.lit("unknown")))
     errors = events.where(_is("failed")).select(
         *EXECUTION, "event_ts", "event_id", label.alias("label")
     )
-    trail = F.sort_array(F.collect_set(F.struct("event_ts", "event_id", "label")))
+    trail = F.sort_array(F.collect_list(F.struct("event_ts", "event_id", "label")))
     return (
-        lookup(errors, fatal, EXECUTION)
+        lookup(errors.distinct(), fatal, EXECUTION)
         .where(F.struct("event_ts", "event_id") <= F.struct("end.event_ts", "end.event_id"))
         .groupBy(*EXECUTION, "end")
         .agg(F.array_join(trail["label"], ",").alias("error_trail"))
@@ -220,10 +223,9 @@ def failure_rates(
     events: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
 ) -> DataFrame:
     """Per sliding window and stage, the share of ended attempts that failed. Works on streams."""
+    ends = events.where(_is("succeeded") | _is("failed"))
     return (
-        events.where(_is("succeeded") | _is("failed"))
-        .select("event_id", "event_ts", "stage", "event_type")
-        .dropDuplicates(["event_id"])
+        without_copies(ends.select("event_id", "event_ts", "stage", "event_type"), "event_id")
         .groupBy(F.window("event_ts", length, slide), "stage")
         .agg(F.count("*").alias("ended"), F.count_if(_is("failed")).alias("failed"))
         .select(F.col("window.start").alias("window_start"), "stage", "ended", "failed")

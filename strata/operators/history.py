@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strata.functions.text import names_where
-from strata.operators.keyed import last_per_key, lookup
+from strata.operators.keyed import last_per_key, lookup, without_copies
 from strata.operators.quality import lacks_key, quality_verdicts
 from strata.spec import FEED, TableSpec
 
@@ -203,8 +203,7 @@ def key_violations(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The null and the repeated keys of each snapshot. Works on streams."""
     problem = F.when(lacks_key(key), "null_key").when(F.col("records") > 1, "duplicate_key")
     return (
-        history.select(RECORD, *SNAPSHOT, *key)
-        .dropDuplicates([RECORD])
+        without_copies(history.select(RECORD, *SNAPSHOT, *key), RECORD)
         .groupBy(*SNAPSHOT, *key)
         .agg(F.count("*").alias("records"), F.min(RECORD).alias("first_record_id"))
         .select(*SNAPSHOT, *key, problem.alias("problem"), "records", "first_record_id")

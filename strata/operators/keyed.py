@@ -29,3 +29,16 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Colu
     others = [name for name in rows.columns if name not in key]
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
     return rows.groupBy(*key).agg(last).select(*key, "_last.*").select(*rows.columns)
+
+
+def without_copies(rows: DataFrame, identifier: str) -> DataFrame:
+    """Each row once, given that rows with the same non-null ``identifier`` are copies.
+
+    On a stream Spark shuffles every copy to the one task that remembers its identifier. Copies are
+    therefore first thinned to one per Arrow batch where they are read; only the identifier goes to
+    Python for that.
+    """
+    if rows.isStreaming:
+        first_in_batch = F.pandas_udf(lambda values: ~values.duplicated(), "boolean")
+        rows = rows.where(first_in_batch.asNondeterministic()(identifier))
+    return rows.dropDuplicates([identifier])

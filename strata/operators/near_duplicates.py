@@ -1,13 +1,18 @@
 """Every pair of listings with almost the same name at almost the same spot.
 
-Points meet only the residents of the grid cells within their reach. In a cell of few residents
-they are compared directly. In a crowded cell, such as a position that a geocoder hands out by
-default, names must also share a segment (Li, Deng, Wang and Feng, "Pass-Join", 2011): if a name
-is cut into k + 1 segments, k edits leave one of them whole. Both ways find every pair.
+Each listing is a *resident* of one grid cell and a *visitor* of the cells within its reach. A pair
+is found once: when the listing with the longer name, or else the later id, visits the other.
+
+In a cell of few residents, visitors are compared with them directly. In a crowded cell, such as a
+position that a geocoder hands out by default, names must also share a segment (Li, Deng, Wang and
+Feng, "Pass-Join", 2011): if a name is cut into k + 1 segments, k edits leave one of them whole.
+Both ways find every pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +25,11 @@ from strata.session import materialize
 # The most residents that one point is compared with in a single cell or slice of a block.
 DIRECT_COMPARISONS = 256
 
-_BLOCK = ["cell", "length", "segment", "text"]
+# The residents of a cell whose names have one length and the same text in one segment.
+_BLOCK = ["cell", "cut_length", "segment", "text"]
+
+# Fingerprints are taken of a name's single characters and of its pairs of characters.
+_GRAM_WIDTHS = (1, 2)
 
 
 def near_duplicates(
@@ -35,87 +44,108 @@ def near_duplicates(
     """
     side = 4 * max(max_metres, 2.0)
     named = points.select("id", folded("name").alias("name"), "lat", "lon", *AXES)
-    named = materialize(named.where(F.col("name") != ""), "named-points")
+    named = named.withColumn("length", F.length("name")).where(F.col("length") > 0)
+    named = materialize(named, "named-points")
     residents = named.withColumn("cell", home_cell(side))
     visitors = reach_cells(named, max_metres, side, "cell")
 
     crowded = residents.groupBy("cell").count().where(F.col("count") > direct_comparisons)
     if crowded.isEmpty():
-        return _matches(_direct_candidates(visitors, residents), max_metres, max_edits)
+        return _matches(_meetings(visitors, residents, ["cell"]), max_metres, max_edits)
 
     crowded = materialize(crowded.select("cell"), "crowded-cells")
-    sparse = _direct_candidates(visitors, lookup(residents, crowded, ["cell"], "left_anti"))
-    dense = _segment_candidates(
+    sparse = _meetings(visitors, lookup(residents, crowded, ["cell"], "left_anti"), ["cell"])
+    dense = _segment_meetings(
         lookup(visitors, crowded, ["cell"], "left_semi"),
         lookup(residents, crowded, ["cell"], "left_semi"),
         max_edits,
         direct_comparisons,
     )
-    # A pair belongs to the cell of its second id, but may share several segments there.
+    # Two names meet once for every segment that they share.
     return _matches(sparse, max_metres, max_edits).union(
         _matches(dense, max_metres, max_edits).distinct()
     )
 
 
-def _side(points: DataFrame, suffix: str, keys: list[str], *extra: str) -> DataFrame:
-    """One side of a join on ``keys``, with the suffix on its other columns."""
-    names = ("id", "name", "lat", "lon", *extra)
-    return points.select(*keys, *[F.col(name).alias(f"{name}_{suffix}") for name in names])
+def _meetings(visitors: DataFrame, residents: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The two joined, with ``visitor_`` and ``resident_`` before the names of other columns."""
 
+    def in_role(points: DataFrame, role: str) -> DataFrame:
+        return points.toDF(*(name if name in on else f"{role}_{name}" for name in points.columns))
 
-def _direct_candidates(visitors: DataFrame, residents: DataFrame) -> DataFrame:
-    return _side(visitors, "a", ["cell"]).join(_side(residents, "b", ["cell"]), "cell")
+    return in_role(visitors, "visitor").join(in_role(residents, "resident"), list(on))
 
 
-def _matches(candidates: DataFrame, max_metres: float, max_edits: int) -> DataFrame:
-    metres = great_circle_metres(*(F.col(name) for name in ("lat_a", "lon_a", "lat_b", "lon_b")))
-    edits = F.levenshtein("name_a", "name_b", max_edits)
-    return candidates.where(
-        (F.col("id_a") < F.col("id_b")) & (metres <= max_metres) & (edits >= 0)
-    ).select("id_a", "id_b", metres.alias("metres"), edits.alias("name_edits"))
+def _both(name: str) -> tuple[Column, Column]:
+    return F.col(f"visitor_{name}"), F.col(f"resident_{name}")
 
 
-def _segment_text(max_edits: int) -> Column:
-    """The part of ``name`` at ``shift`` from where a name of ``length`` has its ``segment``."""
-    start, end = (
-        F.floor(F.col("length") * (F.col("segment") + step) / (max_edits + 1)).cast("int")
-        for step in (0, 1)
-    )
-    return F.substr("name", F.greatest(start + F.col("shift"), F.lit(0)) + 1, end - start)
+def _growth() -> Column:
+    return F.col("visitor_length") - F.col("resident_length")
 
 
-def _segments(points: DataFrame, placements: list[tuple[int, int, int]], edits: int) -> DataFrame:
-    """Each point once per placement (growth in length, segment, shift), with the text there."""
-    letters = F.aggregate(
-        F.split("name", ""),
-        F.lit(0).cast("bigint"),
-        lambda bits, char: bits.bitwiseOR(
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(char) % 61)
-        ),
+def _matches(meetings: DataFrame, max_metres: float, max_edits: int) -> DataFrame:
+    """The meetings that are near duplicates. The conditions go from cheap to costly."""
+    later_id = F.col("visitor_id") > F.col("resident_id")
+    visitors_turn = _growth().between(1, max_edits) | ((_growth() == 0) & later_id)
+    (lat_a, lat_b), (lon_a, lon_b) = _both("lat"), _both("lon")
+    metres = great_circle_metres(lat_a, lon_a, lat_b, lon_b)
+    edits = F.levenshtein(*_both("name"), max_edits)
+    return meetings.where(visitors_turn & (metres <= max_metres) & (edits >= 0)).select(
+        F.least(*_both("id")).alias("id_a"),
+        F.greatest(*_both("id")).alias("id_b"),
+        metres.alias("metres"),
+        edits.alias("name_edits"),
     )
+
+
+def _fingerprint(width: int) -> Column:
+    """64 bits, of which each run of ``width`` characters in ``name`` flips one.
+
+    What two names have in common cancels out, wherever it stands. Replacing a character flips at
+    most ``2 * width`` bits; inserting or deleting one flips at most ``2 * width - 1``.
+    """
+
+    def flip(bits: Column, start: Column) -> Column:
+        place = F.pmod(F.hash(F.substr("name", start, F.lit(width))), F.lit(64))
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+    return F.aggregate(F.sequence(F.lit(1), "length"), F.lit(0).cast("bigint"), flip)
+
+
+def _segments(points: DataFrame, placements: list[list[int]], max_edits: int) -> DataFrame:
+    """Each point once per placement, with its fingerprints and the columns of a block.
+
+    A placement is ``[growth, segment, shift]``: the text that starts ``shift`` characters after
+    the place where a name that is shorter by ``growth`` has that segment.
+    """
     growth, segment, shift = (F.col("placement")[index] for index in range(3))
+    cut_length = F.col("length") - growth
+    start, end = (
+        F.floor(cut_length * edge / (max_edits + 1)).cast("int") for edge in (segment, segment + 1)
+    )
+    text = F.substr("name", F.greatest(start + shift, F.lit(0)) + 1, end - start)
     return (
-        points.withColumn("letters", letters)
-        .withColumn("placement", F.explode(F.lit([list(values) for values in placements])))
-        .withColumns({"length": F.length("name") - growth, "segment": segment, "shift": shift})
-        .withColumn("text", _segment_text(edits))
+        points.withColumns({f"bits_{width}": _fingerprint(width) for width in _GRAM_WIDTHS})
+        .withColumn("placement", F.explode(F.lit(placements)))
+        .withColumns({"cut_length": cut_length, "segment": segment, "text": text})
     )
 
 
-def _segment_candidates(
+def _segment_meetings(
     visitors: DataFrame, residents: DataFrame, max_edits: int, slice_rows: int
 ) -> DataFrame:
-    """The visitors and residents of crowded cells whose names share a segment."""
+    """The meetings in crowded cells whose names share a segment and have close fingerprints."""
     segments = range(max_edits + 1)
     # Some whole segment has at most as many edits before it as its number, and the rest after it.
     moved = [
-        (growth, segment, shift)
-        for growth in range(-max_edits, max_edits + 1)
+        [growth, segment, shift]
+        for growth in range(max_edits + 1)
         for segment in segments
         for shift in range(-segment, segment + 1)
         if abs(growth - shift) <= max_edits - segment
     ]
-    residents = _segments(residents, [(0, segment, 0) for segment in segments], max_edits)
+    residents = _segments(residents, [[0, segment, 0] for segment in segments], max_edits)
     visitors = _segments(visitors, moved, max_edits)
 
     # A common segment still makes a large block, so blocks are cut into slices for many tasks.
@@ -127,11 +157,9 @@ def _segment_candidates(
     visitors = lookup(visitors, blocks, _BLOCK).withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
-    keys = [*_BLOCK, "slice"]
-    pairs = _side(visitors, "a", keys, "letters").join(
-        _side(residents, "b", keys, "letters").hint("merge"), keys
-    )
-    # An edit takes at most one letter out of a name's set of letters and puts at most one in.
-    a, b = F.col("letters_a"), F.col("letters_b")
-    unshared = F.greatest(F.bit_count(a), F.bit_count(b)) - F.bit_count(a.bitwiseAND(b))
-    return pairs.where(unshared <= max_edits)
+    meetings = _meetings(visitors, residents.hint("merge"), [*_BLOCK, "slice"])
+    for width in _GRAM_WIDTHS:
+        of_visitor, of_resident = _both(f"bits_{width}")
+        flipped = F.bit_count(of_visitor.bitwiseXOR(of_resident))
+        meetings = meetings.where(flipped <= 2 * width * max_edits - _growth())
+    return meetings

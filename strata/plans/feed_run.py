@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.stamps import stamp_text
+from strata.operators.keyed import lookup
 from strata.operators.quality import quality_verdicts
 from strata.operators.stamps import next_stage
 from strata.operators.transform import anonymize, count_groups
@@ -114,7 +115,7 @@ class _FeedRun:
         return self.lake.bronze.records(self.lake.spec.schema, feeds)
 
     def silver_rows(self, feeds: DataFrame) -> DataFrame:
-        return self.lake.silver.read().join(feeds, FEED, "left_semi")
+        return lookup(self.lake.silver.read(), feeds, [FEED], "left_semi")
 
     def progress(self) -> DataFrame:
         """Each feed's next ``stage`` and whether it is ``due``, from the stored run state."""

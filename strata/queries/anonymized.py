@@ -46,7 +46,12 @@ KNOWN_COLUMNS = {
 def silver_anonymized_publish(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Publish a second copy of the bronze snapshot with name and phone as SHA-256 digests."""
+    """Publish a second copy of the bronze snapshot with name and phone as SHA-256 digests.
+
+    The copy lies apart from silver, so developers can be given access to it alone. Equal texts have
+    equal digests, and null or empty text has none. It is registered, stamped and returned as read
+    back.
+    """
     lake = Lake.scratch(spark)
     bodies = read_table(spark, data_dir, "bronze_objects")
     lake.bronze.replace(pages_of_bodies(bodies), strict=False)
@@ -57,7 +62,11 @@ def silver_anonymized_publish(
 def anonymize_all_sensitive(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ALL_SENSITIVE
 ) -> DataFrame:
-    """Publish a copy of silver in which every listed column is a SHA-256 digest."""
+    """Publish a copy of silver in which every listed column is a SHA-256 digest.
+
+    An address or a website gives a business away as surely as its name. A column that is missing or
+    not text is refused before anything is written. The copy is returned as read back.
+    """
     copy = Lake.scratch(spark).silver_anom
     write_anonymized(copy, read_table(spark, data_dir, "brewery_listings"), columns)
     return copy.read()
@@ -66,7 +75,11 @@ def anonymize_all_sensitive(
 def anonymize_with_secret(
     spark: SparkSession, data_dir: str, secret: bytes = EXAMPLE_SECRET
 ) -> DataFrame:
-    """Publish a copy of silver with keyed digests, which hashing guesses cannot undo."""
+    """Publish a copy of silver with keyed digests, which hashing guesses cannot undo.
+
+    Name and phone become their HMAC-SHA-256, so copies made with the same secret can still be
+    joined. The secret reaches no file. The copy is returned as read back.
+    """
     copy = Lake.scratch(spark).silver_anom
     rows = read_table(spark, data_dir, "brewery_listings")
     write_anonymized(copy, rows, LISTINGS.sensitive, secret)
@@ -74,14 +87,20 @@ def anonymize_with_secret(
 
 
 def anonymized_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows whose name or phone can still be read in a column that stays in clear."""
+    """Count the rows whose name or phone can still be read in a column that stays in clear.
+
+    Websites spell names, and address notes hold phone numbers. There is a row per hidden and clear
+    column. Only ASCII letters and digits are compared, whatever their case, and only hidden values
+    with at least seven of them are checked.
+    """
     return privacy.leak_audit(read_table(spark, data_dir, "brewery_listings"), LISTINGS.sensitive)
 
 
 def anonymized_guess_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the name and phone digests that fall to anyone who hashes the archive's values.
 
-    A high share is the reason to publish with a secret instead.
+    A high share is the reason to publish with a secret instead. There is a row per hidden column,
+    with its digests and rows and how many of each were guessed.
     """
     anonymized = anonymize(read_table(spark, data_dir, "brewery_listings"), LISTINGS.sensitive)
     guesses = read_table(spark, data_dir, "listing_history")
@@ -89,12 +108,20 @@ def anonymized_guess_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anonymized_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per country how easily the clear columns single out a listing."""
+    """Measure per country how easily the clear columns single out a listing.
+
+    There is a row per country and set of ``KNOWN_COLUMNS``. Rows that are alone with their values
+    are unique, and those that share them with fewer than four others are exposed.
+    """
     rows = as_partitioned(read_table(spark, data_dir, "brewery_listings"))
     return privacy.group_sizes(rows, KNOWN_COLUMNS, "country")
 
 
 def anonymized_shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find branches and filler numbers by the phone digests that several listings share."""
+    """Find branches and filler numbers by the phone digests that several listings share.
+
+    It needs no clear value. There is a row per digest that has two or more ids, with its distinct
+    ids, name digests and locations.
+    """
     rows = as_partitioned(read_table(spark, data_dir, "brewery_listings"))
     return privacy.shared_phones(anonymize(rows, LISTINGS.sensitive))

@@ -20,7 +20,12 @@ from strata.spec import FEED, LISTING_COLUMNS, LISTINGS, LOCATION
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """Replace each due feed's raw snapshot by a good response, and keep the old one otherwise."""
+    """Replace each due feed's raw snapshot by a good response, and keep the old one otherwise.
+
+    A response is good if it has status 200 and is one JSON array of objects; the earliest good one
+    lands. There is a row per feed that answered or is stored, with its ``outcome`` (replaced,
+    skipped or failed), the response that landed, and its bronze records and stamp afterwards.
+    """
     stored = read_table(spark, data_dir, "bronze_objects")
     lake = Lake.scratch(spark, per_feed=True)
     lake.run_state.replace(read_table(spark, data_dir, "run_parameters"))
@@ -35,25 +40,43 @@ def bronze_ingest(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every response whether it may land, and quarantine the others with the reason."""
+    """Tell for every response whether it may land, and quarantine the others with the reason.
+
+    Status 200 is not enough: bodies also come cut off, as HTML or in another shape. The ``verdict``
+    is no_answer, http_error, not_array, bad_element, empty or ok. Only the last two may land, and
+    only they have a number of ``records``.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     verdicts = sort_responses(responses, scratch_folder(spark, "responses"))
     return verdicts.select("response_id", FEED, "verdict", "records")
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the keys and JSON types found in bronze with the declared columns."""
+    """Compare the keys and JSON types found in bronze with the declared columns.
+
+    Silver silently drops unknown keys and turns every value into text, so only bronze shows that a
+    source has changed. There is a row per key and type (``missing`` included) with its records and
+    feeds. All but declared keys that hold a string or null are ``drifted``.
+    """
     return schema_drift(read_table(spark, data_dir, "bronze_objects"), LISTING_COLUMNS)
 
 
 def cross_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that several feeds deliver, which checks per feed miss and gold counts twice."""
+    """List the ids that several feeds deliver, which checks per feed miss and gold counts twice.
+
+    There is a row per such id in bronze, with its number of feeds and rows, and the first and last
+    of those feeds by name as places to start looking.
+    """
     rows = records_of(read_table(spark, data_dir, "bronze_objects"), LISTINGS.key, keep=[FEED])
     return keys_in_several_feeds(rows, LISTINGS.key)
 
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per partition whether silver still holds exactly the rows of bronze."""
+    """Show per partition whether silver still holds exactly the rows of bronze.
+
+    Equal counts can hide changed values, so rows are paired one to one on all columns. There is a
+    row per country and state on either side, which is ``in_sync`` if every row found a partner.
+    """
     bronze = records_of(read_table(spark, data_dir, "bronze_objects"))
     silver = read_table(spark, data_dir, "brewery_listings")
     return reconcile(as_partitioned(bronze), as_partitioned(silver), LOCATION)

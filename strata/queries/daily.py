@@ -29,7 +29,11 @@ def _gold_after(lake: Lake, results: list[StageResult]) -> DataFrame:
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Take every feed through all five stages and return gold, which only passing feeds reach."""
+    """Take every feed through all five stages and return gold, which only passing feeds reach.
+
+    This is the main job. Each feed lands its earliest good response and is checked on its own, so
+    one broken source never holds up the others. Gold has a row per feed, type, country and state.
+    """
     lake = Lake.scratch(spark, per_feed=True)
     run_feeds(lake, read_table(spark, data_dir, "api_responses"), run_time)
     return narrow_counts(lake.gold.read())
@@ -38,7 +42,11 @@ def daily_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME)
 def daily_run_failed_feeds(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Take every feed through all five stages and list those that stopped, where and why."""
+    """Take every feed through all five stages and list those that stopped, where and why.
+
+    There is a row per failed feed. At bronze the ``reason`` is the verdict of its last response; at
+    dataquality it is the first failed check.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     return run_feeds(Lake.scratch(spark, per_feed=True), responses, run_time)
 
@@ -46,7 +54,11 @@ def daily_run_failed_feeds(
 def daily_run_stop_on_failure(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Run one large snapshot through the stages; show each one's status, stamp and stored rows."""
+    """Run one large snapshot through the stages; show each one's status, stamp and stored rows.
+
+    All stored bodies count as one table. If it fails the checks, both silver layers stay published
+    while gold is ``not_reached`` and has neither rows nor a stamp.
+    """
     lake = Lake.scratch(spark)
     fetch = partial(pages_of_bodies, read_table(spark, data_dir, "bronze_objects"))
     results = run_table(lake, fetch, run_time, strict=False)
@@ -68,7 +80,8 @@ def daily_run_restart(
 ) -> DataFrame:
     """Repair silver after failed checks and start again three hours later; return gold.
 
-    The restart skips the stamped stages, so the repair stays, and it checks silver once more.
+    The repair drops null ids and keeps each id's first row by type and location. The restart skips
+    the stamped stages, so the repair stays, and it checks silver once more before it counts.
     """
     lake = Lake.scratch(spark)
     fetch = partial(pages_of_bodies, read_table(spark, data_dir, "bronze_objects"))
@@ -81,7 +94,11 @@ def daily_run_restart(
 def daily_run_other_table(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Run the same five stages on customers, given nothing but their description; return gold."""
+    """Run the same five stages on customers, given nothing but their description; return gold.
+
+    No stage knows about listings. Gold has a row per market segment and nation, and none if the
+    checks fail.
+    """
     customers = TableSpec(
         name="customer",
         schema=StructType.fromDDL(SCHEMAS["customer"]),

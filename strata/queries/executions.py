@@ -11,25 +11,41 @@ from strata.sources.tables import read_table
 
 
 def execution_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each execution from the log: how far it got and how it ended."""
+    """Rebuild each execution from the log: how far it got and how it ended.
+
+    The ``outcome`` is succeeded if gold did, failed after a failure that is not retried, and
+    otherwise unfinished. Lost events are not guessed at.
+    """
     return executions.outcomes(read_table(spark, data_dir, "stage_events"))
 
 
 def failure_notifications(
     spark: SparkSession, data_dir: str, outbox: str | None = None
 ) -> DataFrame:
-    """Put one notice per execution that failed for good into an outbox; nothing is sent."""
+    """Put one notice per execution that failed for good into an outbox; nothing is sent.
+
+    Failures that a retry overcame wake nobody. A notice has the fatal error and the trail of errors
+    before it. The whole outbox is returned, and running again on it adds no second notice.
+    """
     notices = executions.failure_notices(read_table(spark, data_dir, "stage_events"))
     return post_once(notices, outbox or scratch_folder(spark, "outbox"), executions.EXECUTION)
 
 
 def failure_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each feed's failed runs into outages that end when gold succeeds again."""
+    """Group each feed's failed runs into outages that end when gold succeeds again.
+
+    There is a row per outage with its start, its number of final failures, and its end and length,
+    which are null while it lasts.
+    """
     return executions.outages(read_table(spark, data_dir, "stage_events"))
 
 
 def stage_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day and stage how often retries were needed, helped and caused waiting."""
+    """Show per day and stage how often retries were needed, helped and caused waiting.
+
+    This tells whether the retry policy pays. Each run of a stage succeeded at the first try,
+    recovered or did not succeed.
+    """
     return executions.retry_report(read_table(spark, data_dir, "stage_events"))
 
 
@@ -40,5 +56,9 @@ def stamp_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail durations of each stage's successful attempts."""
+    """Estimate the median and tail durations of each stage's successful attempts.
+
+    Use it to set timeouts. There is a row per stage with its exact number of attempts and, in
+    seconds, the 50th, 90th and 99th percentile.
+    """
     return executions.duration_quantiles(read_table(spark, data_dir, "stage_events"))

@@ -30,32 +30,53 @@ _LEADING_STATES = """
 
 
 def gold_publish(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Count listings per type and location, and publish the counts by country and state."""
+    """Count listings per type and location, and publish the counts by country and state.
+
+    Rows are counted, not ids, and nulls form groups, so the counts add up to the rows of silver.
+    The table is registered, stamped and returned as read back.
+    """
     lake = Lake.scratch(spark)
     publish_gold(lake, run_time, read_table(spark, data_dir, "brewery_listings"))
     return narrow_counts(lake.gold.read())
 
 
 def gold_top_states(spark: SparkSession, data_dir: str, ranks: int = 3) -> DataFrame:
-    """Ask the gold table with SQL for each country's leading states per type; ties all stay."""
+    """Ask the gold table with SQL for each country's leading states per type; ties all stay.
+
+    There is a row per state up to rank ``ranks``, with its count and rank. Groups without a type,
+    country or state are left out.
+    """
     lake = Lake.scratch(spark)
     publish_gold(lake, RUN_TIME, read_table(spark, data_dir, "brewery_listings"))
     return spark.sql(_LEADING_STATES, args={"gold": lake.gold.table, "ranks": ranks})
 
 
 def gold_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report gold by state, by country and worldwide, with each type's share of its location."""
+    """Report gold by state, by country and worldwide, with each type's share of its location.
+
+    There is a row per type and location of each ``rollup_level``. Only the level tells a column
+    that was summed over from one whose value is null.
+    """
     rows = as_partitioned(read_table(spark, data_dir, "brewery_listings"))
     return location_rollup(count_groups(rows, LISTINGS.group_by))
 
 
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild gold as it would have stood on each archived day."""
+    """Rebuild gold as it would have stood on each archived day.
+
+    The daily overwrite keeps no trend; this brings it back. On each ``gold_date`` every feed counts
+    with its latest snapshot up to then, checked or not. The table is partitioned by that date and
+    returned as read back.
+    """
     return backfill_gold(Lake.scratch(spark), read_table(spark, data_dir, "listing_history")).read()
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move gold from each feed's second-latest snapshot to its latest; rewrite what moved."""
+    """Move gold from each feed's second-latest snapshot to its latest; rewrite what moved.
+
+    Partitions whose counts stayed keep their files, and those that fall to zero disappear. There is
+    a row per group in either state, with its count before and after and the difference.
+    """
     history = as_partitioned(read_table(spark, data_dir, "listing_history"))
     counts = materialize(counts_by_age(history, LISTINGS.group_by, max_age=1), "recent-counts")
     before, after = counts.where("age = 1").drop("age"), counts.where("age = 0")

@@ -24,24 +24,42 @@ ROLLUP_LEVELS = {
 
 
 def quality_verdict_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the quality checks on every archived snapshot of every feed at once."""
+    """Run the quality checks on every archived snapshot of every feed at once.
+
+    This shows which feeds fail, and since when. There is a row per feed and date with the figures
+    and verdict of ``quality_gate``. A record that was delivered twice counts once.
+    """
     return history.snapshot_verdicts(read_table(spark, data_dir, "listing_history"), LISTINGS.key)
 
 
 def snapshot_volume_anomalies(
     spark: SparkSession, data_dir: str, low: float = 0.5, high: float = 1.5
 ) -> DataFrame:
-    """Flag snapshots that are far smaller or larger than their feed's recent ones."""
+    """Flag snapshots that are far smaller or larger than their feed's recent ones.
+
+    A cut-off or doubled delivery can pass every key check. There is a row per snapshot. Its
+    ``baseline`` is the median size of up to seven earlier ones, if there are three, and it is low
+    or high beyond those multiples of it.
+    """
     return history.volume_anomalies(read_table(spark, data_dir, "listing_history"), low, high)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn full daily snapshots into a feed of added, removed and changed listings."""
+    """Turn full daily snapshots into a feed of added, removed and changed listings.
+
+    Consumers can then apply differences instead of reloading. Each snapshot is compared with its
+    feed's previous one, and there is a row per id that differs, with the columns that changed.
+    Within a snapshot an id stands for its last record.
+    """
     return history.changes(read_table(spark, data_dir, "listing_history"), LISTINGS)
 
 
 def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one row per version of a listing, with the period in which it was valid."""
+    """Store one row per version of a listing, with the period in which it was valid.
+
+    This keeps the history that daily overwrites lose. A version is a run of a feed's snapshots that
+    hold an id with the same values. ``valid_to`` is exclusive, and null for the current version.
+    """
     versions = history.versions(read_table(spark, data_dir, "listing_history"), LISTINGS)
     layer = Lake.scratch(spark).layer("versions", versions.schema, ["valid_from"])
     layer.replace(versions)
@@ -50,18 +68,29 @@ def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, day: date = RESTORED_DAY) -> DataFrame:
-    """Restore silver as it stood on a past day, to undo a bad load or to explain an old report."""
+    """Restore silver as it stood on a past day, to undo a bad load or to explain an old report.
+
+    There is a row per record of each feed's latest snapshot dated on or before the day.
+    """
     records = as_partitioned(read_table(spark, data_dir, "listing_history"))
     return history.records_as_of(records, day, LISTINGS.columns)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late each day's records arrived, and so how long to wait until a day is complete."""
+    """Show how late each day's records arrived, and so how long to wait until a day is complete.
+
+    There is a row per snapshot date and number of days late, with its records and feeds and the
+    share of the date's records that had arrived by then.
+    """
     return history.arrival_delays(read_table(spark, data_dir, "listing_history"))
 
 
 def gold_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per country the listings that changed from one type to another."""
+    """Count per country the listings that changed from one type to another.
+
+    Gold shows only net movements; this shows the openings and closures behind them. There is a row
+    per country and pair of types, counted between a listing's consecutive sightings in a feed.
+    """
     records = as_partitioned(read_table(spark, data_dir, "listing_history"))
     return history.transitions(records, LISTINGS.key, "brewery_type", "country").withColumnsRenamed(
         {"from_value": "from_type", "to_value": "to_type", "keys": "listings"}
@@ -69,7 +98,11 @@ def gold_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct listings per day, per country and overall from stored summaries."""
+    """Estimate the distinct listings per day, per country and overall from stored summaries.
+
+    Distinct counts cannot be added up, but summaries can be merged, so wider levels never read the
+    archive again. There is a row per group of each of the ``ROLLUP_LEVELS``, typically within 1%.
+    """
     records = as_partitioned(read_table(spark, data_dir, "listing_history"))
     summaries = sketches.distinct_summaries(records, "id", ROLLUP_LEVELS["day_country"])
     layer = Lake.scratch(spark).layer("id_summaries", summaries.schema, [DATE])

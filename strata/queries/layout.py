@@ -26,7 +26,11 @@ _BYTES_PER_LOAD_TASK = 512 << 20
 
 
 def layer_tables_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three layers, define an external table over each and describe the tables."""
+    """Publish the three layers, define an external table over each and describe the tables.
+
+    Analysts can then use SQL, and dropping a table never drops its data. There is a row per layer
+    with what the catalog says: its columns, partition columns, partitions and rows.
+    """
     lake = Lake.scratch(spark)
     rows = as_partitioned(read_table(spark, data_dir, "brewery_listings"))
     lake.silver.replace(rows)
@@ -40,7 +44,12 @@ def layer_tables_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_partition_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a registered table by a snapshot with other partitions; show what came and went."""
+    """Replace a registered table by a snapshot with other partitions; show what came and went.
+
+    A catalog that is only added to keeps listing partitions whose files are gone. There is a row
+    per partition of either snapshot, with its rows before and after, and whether it is still
+    ``listed``.
+    """
     silver = Lake.scratch(spark).silver
     silver.replace(read_table(spark, data_dir, "brewery_listings"))
     catalog.register(silver)
@@ -55,7 +64,11 @@ def catalog_partition_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_partition_lookup(
     spark: SparkSession, data_dir: str, country: str = COUNTRY, state: str = STATE
 ) -> DataFrame:
-    """Ask the silver table with SQL for one state's listings; no other partition is read."""
+    """Ask the silver table with SQL for one state's listings; no other partition is read.
+
+    This is what silver is partitioned for. Both values must match exactly, and the listings are
+    returned unchanged.
+    """
     silver = Lake.scratch(spark).silver
     silver.replace(read_table(spark, data_dir, "brewery_listings"))
     catalog.register(silver)
@@ -66,12 +79,20 @@ def silver_partition_lookup(
 
 
 def partition_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find locations that are split over partitions by nothing but case or outer spaces."""
+    """Find locations that are split over partitions by nothing but case or outer spaces.
+
+    A lookup of one spelling misses the others. There is a row per partition of such a location,
+    with its rows and the spelling of the location's largest partition.
+    """
     return partitions.spelling_variants(read_table(spark, data_dir, "brewery_listings"), LOCATION)
 
 
 def partition_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare candidate partition columns by the number, size and skew of their partitions."""
+    """Compare candidate partition columns by the number, size and skew of their partitions.
+
+    Too few partitions prune little, and too many make small files. There is a row per entry of
+    ``CANDIDATE_LAYOUTS``; a partition is small below 100 rows. Nothing is written.
+    """
     rows = read_table(spark, data_dir, "brewery_listings")
     return partitions.compare_layouts(rows, CANDIDATE_LAYOUTS)
 
@@ -79,7 +100,11 @@ def partition_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 def layer_compaction(
     spark: SparkSession, data_dir: str, max_rows_per_file: int = 50_000
 ) -> DataFrame:
-    """Compact an archive that daily loads left in small files; count its rows and files."""
+    """Compact an archive that daily loads left in small files; count its rows and files.
+
+    Each file costs every later reader a request. There is a row per partition with its rows and
+    distinct records after compaction, and its files before and after.
+    """
     history = read_table(spark, data_dir, "listing_history")
     size = files.size_in_bytes(spark, table_path(data_dir, "listing_history"))
     lake = Lake.scratch(spark)

@@ -28,34 +28,59 @@ def _identified_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearby_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every pair of listings within 100 metres whose names are at most three edits apart."""
+    """Find every pair of listings within 100 metres whose names are at most three edits apart.
+
+    These are likely one business under two ids, which no key check can see. Each pair is given
+    once, with its distance and edits, also across borders and longitude 180.
+    """
     return near_duplicates(positioned(_identified_listings(spark, data_dir)))
 
 
 def merged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold each chain of near duplicates into one listing that has the best values of them all."""
+    """Fold each chain of near duplicates into one listing that has the best values of them all.
+
+    Gold then counts a business once. Every listing ends up in exactly one row, which has the first
+    id of its chain and the number of ``listings`` in it.
+    """
     rows = materialize(_identified_listings(spark, data_dir), "identified-listings")
     return merge_records(rows, near_duplicates(positioned(rows)), LISTING_UNITS)
 
 
 def linked_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group listings through any chain of shared phones or shared names at one address."""
+    """Group listings through any chain of shared phones or shared names at one address.
+
+    This gathers a business's branches and re-entries. There is a row per id, with the first id and
+    the size of its cluster. Phones of fewer than seven digits or of only zeros link nothing.
+    """
     return linked_clusters(_identified_listings(spark, data_dir), listing_links())
 
 
 def learned_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which agreements mean one business, and score the pairs that likely are one."""
+    """Learn which agreements mean one business, and score the pairs that likely are one.
+
+    It needs neither labels nor hand-set weights. There is a row per pair that is more likely a
+    match than not, with its probability and how far each field agrees, so that a person can check
+    it.
+    """
     pairs, _ = likely_duplicates(_identified_listings(spark, data_dir))
     return pairs
 
 
 def brewery_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find districts in which listings stand at most 250 metres from one another."""
+    """Find districts in which listings stand at most 250 metres from one another.
+
+    Districts are a finer grouping than states. There is a row per positioned id: a core has three
+    neighbours, a border has a core neighbour, and the rest are alone and in no district.
+    """
     return districts(positioned(_identified_listings(spark, data_dir)))
 
 
 def brewery_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a type for listings without one, and for held-out ones to measure the model by."""
+    """Propose a type for listings without one, and for held-out ones to measure the model by.
+
+    The proposals can fill gold's groups of null type. They are learned mainly from the words of the
+    name. The accuracy on the held-out listings, which have an ``actual_type``, is logged.
+    """
     examples = _identified_listings(spark, data_dir).select(
         "id",
         empty_to_null("brewery_type").alias("label"),
@@ -69,7 +94,11 @@ def brewery_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a country and state from the position where they are missing or held out."""
+    """Propose a country and state from the position where they are missing or held out.
+
+    Such listings would fall into the null partition, where no lookup finds them. There is a row per
+    positioned id that was not trained on. The accuracy on the held-out ones is logged.
+    """
     label = F.when((F.col("country") != "") & (F.col("state") != ""), F.struct(*LOCATION))
     points = positioned(_identified_listings(spark, data_dir))
     predictions = imputation.predict_from_position(points.select("id", label.alias("label"), *AXES))

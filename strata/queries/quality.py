@@ -21,7 +21,11 @@ _log = logging.getLogger(__name__)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Run the quality stage on silver and return its figures and verdict, also if it fails."""
+    """Run the quality stage on silver and return its figures and verdict, also if it fails.
+
+    The one row has the number of rows, of repeated ids and of rows without an id. The ``verdict``
+    is the first failed check (duplicate, null or empty) or else pass. Only a pass is stamped.
+    """
     silver = read_table(spark, data_dir, "brewery_listings")
     try:
         report = check_silver(Lake.scratch(spark), run_time, silver).quality
@@ -31,7 +35,11 @@ def quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
 
 
 def quality_gate_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the three checks to order lines, whose key has two columns."""
+    """Apply the three checks to order lines, whose key has two columns.
+
+    The one row is that of ``quality_gate``. A key is null if any part of it is. The most repeated
+    keys are logged.
+    """
     lines = read_table(spark, data_dir, "lineitem")
     report = quality.quality_report(lines, ["l_orderkey", "l_linenumber"])
     if report.sample:
@@ -40,40 +48,69 @@ def quality_gate_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every repeated id with its number of rows."""
+    """List every repeated id with its number of rows.
+
+    Unlike the sample in a failed check, the list is complete, so it can be worked off. Null ids
+    count as one id.
+    """
     return quality.duplicate_keys(read_table(spark, data_dir, "brewery_listings"), LISTINGS.key)
 
 
 def most_repeated_ids(
     spark: SparkSession, data_dir: str, limit: int = quality.SAMPLE_SIZE
 ) -> DataFrame:
-    """Show the ids with the most rows, as the error of a failed quality stage does."""
+    """Show the ids with the most rows, as the error of a failed quality stage does.
+
+    Fillers such as an all-zero id come first and usually explain most repeats. Ties go to the first
+    id.
+    """
     return quality.most_repeated(duplicate_ids(spark, data_dir), limit)
 
 
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell harmless repeats from conflicts by the columns in which an id's rows disagree."""
+    """Tell harmless repeats from conflicts by the columns in which an id's rows disagree.
+
+    There is a row per repeated, non-null id. With one variant its rows are copies and any can be
+    kept; otherwise ``differing_columns`` says where to look.
+    """
     return key_conflicts(read_table(spark, data_dir, "brewery_listings"), LISTINGS.key)
 
 
 def null_ids_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the rows without an id to the locations they come from."""
+    """Trace the rows without an id to the locations they come from.
+
+    They tend to come from few sources, which their location points to. There is a row per country
+    and state that has any, with their number and share.
+    """
     rows = as_partitioned(read_table(spark, data_dir, "brewery_listings"))
     return quality.null_keys_by(rows, LISTINGS.key, LOCATION)
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column for missing values, variety, length and its most common value."""
+    """Profile every column for missing values, variety, length and its most common value.
+
+    There is a row per column, and all figures are exact. Blank means empty or only spaces. Ties for
+    the most common value go to the first.
+    """
     return profile.column_profile(read_table(spark, data_dir, "brewery_listings"))
 
 
 def silver_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per country the values that are valid text but do not fit their column."""
+    """Count per country the values that are valid text but do not fit their column.
+
+    Coordinates must be plain degrees, phones 7 to 15 digits and websites HTTP addresses, and the
+    two redundant columns must equal their twins. There is a row per country and check. Null and
+    empty values are not checked.
+    """
     rows = as_partitioned(read_table(spark, data_dir, "brewery_listings"))
     return profile.field_checks(rows, profile.listing_field_rules(), ["country"])
 
 
 def approx_filler_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot fillers by estimating the most frequent values of columns that should be unique."""
+    """Spot fillers by estimating the most frequent values of columns that should be unique.
+
+    It reads id, name, phone and website without shuffling their values. Every value in at least
+    0.2% of the rows is reported with its estimated rows, and none in fewer than 0.1%.
+    """
     rows = read_table(spark, data_dir, "brewery_listings")
     return frequent_values(rows, ["id", "name", "phone", "website_url"])

@@ -14,12 +14,20 @@ from strata.sources.tables import read_table
 
 
 def run_state_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up the current stamp of every feed and stage in the log of writes."""
+    """Look up the current stamp of every feed and stage in the log of writes.
+
+    The last write wins, even if it holds an older time or none. Each row has that write unchanged,
+    and the number of writes.
+    """
     return stamps.latest_writes(read_table(spark, data_dir, "run_updates"))
 
 
 def run_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log of writes into the stored run state and return it."""
+    """Merge the log of writes into the stored run state and return it.
+
+    A write sets one stage's stamp of one feed and leaves the others alone. New feeds get an item,
+    and unknown stages are ignored. Merging the same writes again changes nothing.
+    """
     state = RunState(spark, scratch_folder(spark, "run-state"))
     state.replace(read_table(spark, data_dir, "run_parameters"))
     state.merge(read_table(spark, data_dir, "run_updates"))
@@ -27,7 +35,11 @@ def run_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stages_due(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """Decide for every feed and stage whether it still has to run on the day."""
+    """Decide for every feed and stage whether it still has to run on the day.
+
+    The ``reason`` is never or earlier (due), today or future (not due), or malformed. For a
+    malformed stamp ``due`` is null, and the stage fails rather than guess.
+    """
     items = read_table(spark, data_dir, "run_parameters")
     return stamps.stages_due(items, read_table(spark, data_dir, "api_responses"), run_day)
 
@@ -35,19 +47,31 @@ def stages_due(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> D
 def run_health_view(
     spark: SparkSession, data_dir: str, batch_day: date = LAST_LOGGED_DAY
 ) -> DataFrame:
-    """Show each feed's five stamps, and how many stages succeeded in the day's batch."""
+    """Show each feed's five stamps, and how many stages succeeded in the day's batch.
+
+    There is a row per feed in the log of writes. It is ``healthy`` if all five of its current
+    stamps date from the day.
+    """
     return stamps.health_view(read_table(spark, data_dir, "run_updates"), batch_day)
 
 
 def stale_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stages that are older than what they depend on."""
+    """Find the stages that are older than what they depend on.
+
+    Daily gates judge each stage alone and never notice this. There is a row per stale feed and
+    stage, whose ``reason`` is unstamped, older or upstream_stale.
+    """
     items = read_table(spark, data_dir, "run_parameters")
     writes = read_table(spark, data_dir, "run_updates")
     return stamps.stale_stages(stamps.apply_writes(items, writes))
 
 
 def stage_stamp_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per day how long runs take from stamp to stamp, and from bronze to gold."""
+    """Measure per day how long runs take from stamp to stamp, and from bronze to gold.
+
+    A stamp is a start, so a gap is a stage's work plus the wait for the next. There is a row per
+    day and pair of stages, with the mean and longest gap between the feeds' first stamps.
+    """
     return stamps.stamp_gaps(read_table(spark, data_dir, "run_updates"))
 
 
@@ -57,7 +81,11 @@ def missed_run_days(
     first_day: date = FIRST_LOGGED_DAY,
     last_day: date = LAST_LOGGED_DAY,
 ) -> DataFrame:
-    """List each feed's stretches of days on which gold was not published."""
+    """List each feed's stretches of days on which gold was not published.
+
+    There is a row per unbroken stretch within the period. It is ``ongoing`` if it reaches the last
+    day, which makes it one to act on.
+    """
     items = read_table(spark, data_dir, "run_parameters")
     writes = read_table(spark, data_dir, "run_updates")
     return stamps.missed_days(items, writes, first_day, last_day)

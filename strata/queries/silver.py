@@ -22,7 +22,12 @@ from strata.spec import LISTINGS, LOCATION
 
 
 def silver_publish(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Turn the bronze snapshot into a Parquet table partitioned by country and state."""
+    """Turn the bronze snapshot into a Parquet table partitioned by country and state.
+
+    Every object of every readable body becomes a row; other bodies are reported. Nothing is
+    cleaned, so that the checks see what was delivered. The table is registered, stamped and
+    returned as read back.
+    """
     lake = Lake.scratch(spark)
     bodies = read_table(spark, data_dir, "bronze_objects")
     lake.bronze.replace(pages_of_bodies(bodies), strict=False)
@@ -31,7 +36,12 @@ def silver_publish(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 
 
 def silver_once_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the silver stage twice on one day and once on the next; show the state after each."""
+    """Start the silver stage twice on one day and once on the next; show the state after each.
+
+    This shows that a retry is harmless: the second start is offered newer data a second before
+    midnight and still touches nothing, while the third replaces everything. Each row has the
+    start's status, the stored stamp, and the rows and partitions of silver.
+    """
     lake = Lake.scratch(spark)
     newer = records_of(read_table(spark, data_dir, "bronze_objects"))
     starts = [
@@ -53,7 +63,12 @@ def silver_once_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each id's newest archived record into silver instead of replacing the table."""
+    """Merge each id's newest archived record into silver instead of replacing the table.
+
+    The newest record has the latest snapshot date, then the highest record id. It replaces all rows
+    of its id, also in another partition. Rows of other ids and of null ids stay. Silver is returned
+    as read back.
+    """
     lake = Lake.scratch(spark)
     lake.silver.replace(read_table(spark, data_dir, "brewery_listings"))
     upsert_newest(lake, read_table(spark, data_dir, "listing_history"))
@@ -61,7 +76,11 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_country_reload(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
-    """Reload one country's partitions from bronze and leave all other files untouched."""
+    """Reload one country's partitions from bronze and leave all other files untouched.
+
+    One country's bad delivery can so be corrected without rewriting the world. Its states that
+    bronze no longer has disappear from files and catalog. All of silver is returned as read back.
+    """
     silver = Lake.scratch(spark).silver
     silver.replace(read_table(spark, data_dir, "brewery_listings"))
     snapshot = records_of(read_table(spark, data_dir, "bronze_objects"))
@@ -70,14 +89,22 @@ def silver_country_reload(spark: SparkSession, data_dir: str, country: str = COU
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the rows that break the key checks; return every row with its route."""
+    """Set aside the rows that break the key checks; return every row with its route.
+
+    The accepted rows pass the checks and can go on to gold. All rows of a repeated id leave, since
+    nothing tells which is right. The ``route`` is accepted, null_key or duplicate_key.
+    """
     rows = read_table(spark, data_dir, "brewery_listings")
     accepted, quarantine = quarantine_bad_keys(Lake.scratch(spark), rows)
     return accepted.read().withColumn("route", F.lit("accepted")).union(quarantine.read())
 
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair silver by dropping null ids and keeping the most complete row of each id."""
+    """Repair silver by dropping null ids and keeping the most complete row of each id.
+
+    The kept row is the one with the fewest nulls, then the first by its values, and never a mix of
+    several. Repairing the result again changes nothing.
+    """
     rows = as_partitioned(read_table(spark, data_dir, "brewery_listings"))
     silver = Lake.scratch(spark).silver
     silver.replace(keep_most_complete(rows, LISTINGS.key))
@@ -85,13 +112,22 @@ def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_unify_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair silver so that each location has one partition, under its most common spelling."""
+    """Repair silver so that each location has one partition, under its most common spelling.
+
+    Spellings that differ only in case or outer spaces split gold's counts and make lookups miss
+    rows. Every row is kept and returned as read back; only its country and state may change.
+    """
     silver = Lake.scratch(spark).silver
     silver.replace(with_main_spellings(read_table(spark, data_dir, "brewery_listings"), LOCATION))
     return silver.read()
 
 
 def silver_last_good_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each feed's latest snapshot that passes the key checks, skipping failed ones."""
+    """Publish each feed's latest snapshot that passes the key checks, skipping failed ones.
+
+    Readers then get slightly old data instead of broken data. There is a row per published record,
+    and ``newer_failed`` says how many snapshots its feed is behind. A feed that never passed has no
+    rows.
+    """
     history = read_table(spark, data_dir, "listing_history")
     return publish_last_good(Lake.scratch(spark), history).read()

@@ -25,44 +25,76 @@ def _replayed(
 
 
 def stream_responses_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let each good response replace its feed's rows in silver, and quarantine the bad ones."""
+    """Let each good response replace its feed's rows in silver, and quarantine the bad ones.
+
+    There is no daily gate: the latest fetch wins, whenever it arrives, and an empty array clears
+    its feed. Silver is returned with each row's feed and response.
+    """
     return _replayed(spark, data_dir, "api_responses", responses.current_silver)
 
 
 def stream_anonymized_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anonymise records as they arrive and append each to an archive exactly once."""
+    """Anonymise records as they arrive and append each to an archive exactly once.
+
+    Developers get the history without ever seeing a name or phone. The archive is returned: a row
+    per record, however often or late it was delivered.
+    """
     return _replayed(spark, data_dir, "listing_history", records.anonymized_archive)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current row per listing, which a late old record cannot overwrite."""
+    """Keep one current row per listing, which a late old record cannot overwrite.
+
+    There is a row per non-null id: its record with the latest snapshot date, then the highest
+    record id.
+    """
     return _replayed(spark, data_dir, "listing_history", records.current_records)
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep gold current: a feed's newer snapshot withdraws the counts of its older one."""
+    """Keep gold current: a feed's newer snapshot withdraws the counts of its older one.
+
+    Late records add to gold only if they belong to their feed's latest snapshot. There is a row per
+    type and location that has any record.
+    """
     gold = _replayed(spark, data_dir, "listing_history", records.current_gold)
     return gold.select(*LISTINGS.group_by, GOLD_COUNT)
 
 
 def stream_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report null and repeated ids while a snapshot is still arriving."""
+    """Report null and repeated ids while a snapshot is still arriving.
+
+    A source can then be told before its load has ended. There is a row per snapshot and offending
+    id, with its number of records and the first of them.
+    """
     return _replayed(spark, data_dir, "listing_history", records.key_violations)
 
 
 def stream_run_state(
     spark: SparkSession, data_dir: str, run_day: date = LAST_LOGGED_DAY
 ) -> DataFrame:
-    """Keep every feed's and stage's stamp current, with whether it is due on the day."""
+    """Keep every feed's and stage's stamp current, with whether it is due on the day.
+
+    Writes may arrive out of order; the one with the highest ``seq`` wins. ``due`` is null for a
+    malformed stamp.
+    """
     job = partial(operations.current_stamps, run_day=run_day)
     return _replayed(spark, data_dir, "run_updates", job)
 
 
 def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch each stage's failure rate over one-hour windows that start every quarter hour."""
+    """Watch each stage's failure rate over one-hour windows that start every quarter hour.
+
+    A rising rate across feeds points to the platform rather than to a source. There is a row per
+    window and stage in which an attempt ended, and late events still correct it.
+    """
     return _replayed(spark, data_dir, "stage_events", operations.failure_rates)
 
 
 def stream_attempt_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the start and end of every attempt, and show those that never ended."""
+    """Pair the start and end of every attempt, and show those that never ended.
+
+    There is a row per attempt. Its ``status`` is succeeded, failed or open, and its duration is
+    null if an event is missing or the clocks disagree.
+    """
     return _replayed(spark, data_dir, "stage_events", operations.attempt_durations)

@@ -37,17 +37,33 @@ def pages_of_bodies(bodies: DataFrame, schema: StructType | None = None) -> Data
     return bodies.select(FEED, "body", verdict.alias("verdict"))
 
 
-def pages_of_files(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
-    """Validated pages of the table ``name`` from downloaded files, each one JSON array."""
+def _downloaded_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
+    if not files.exists(spark, path):
+        raise PayloadError(f"nothing was downloaded to {path}")
     # Spark skips files of no bytes, which here are downloads that broke off.
     empty = files.empty_files(spark, path)
     if empty:
         raise PayloadError(f"empty payload file: {empty[0]}")
-    bodies = spark.read.text(path, wholetext=True)
-    if not bodies.inputFiles():
+    text = spark.read.text(path, wholetext=whole_files)
+    if not text.inputFiles():
         raise PayloadError(f"no payload files at {path}")
-    named = bodies.select(F.lit(name).alias(FEED), F.col("value").alias("body"))
-    return pages_of_bodies(named, schema)
+    return text
+
+
+def pages_of_files(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
+    """Validated pages of the table ``name`` from downloaded files, each one JSON array.
+
+    One task reads a whole file, so a large snapshot should come as many files or as lines.
+    """
+    text = _downloaded_text(spark, path, whole_files=True)
+    return pages_of_bodies(text.select(F.lit(name), "value").toDF(FEED, "body"), schema)
+
+
+def pages_of_lines(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
+    """Validated pages of the table ``name`` from JSON Lines files, which split at any size."""
+    lines = _downloaded_text(spark, path, whole_files=False).where(F.trim("value") != "")
+    body = F.concat(F.lit("["), "value", F.lit("]"))
+    return pages_of_bodies(lines.select(F.lit(name), body).toDF(FEED, "body"), schema)
 
 
 def pages_of_rows(rows: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import history
 from strata.operators.history import RECORD, SNAPSHOT
-from strata.operators.keyed import last_per_key
+from strata.operators.keyed import last_per_key, without_copies
 from strata.operators.transform import anonymize, as_partitioned, count_groups
 from strata.sources import catalog, files, merge
 from strata.sources.lake import Lake
@@ -39,8 +39,7 @@ def anonymized_archive(records: DataFrame, lake: Lake) -> StreamJob:
     piece = F.floor(F.col(RECORD) / _ROWS_PER_WRITER)
     tasks = lake.spark.sparkContext.defaultParallelism
     writer = (
-        archive.conform(rows)
-        .dropDuplicates([RECORD])
+        without_copies(archive.conform(rows), RECORD)
         .repartition(tasks, *archive.partition_by, piece)
         .writeStream.format("parquet")
         .partitionBy(*archive.partition_by)

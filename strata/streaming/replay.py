@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import scratch_folder
 from strata.sources import files
 
-_MIN_BYTES_PER_STATE_PARTITION = 1 << 20
-_MAX_BYTES_PER_STATE_PARTITION = 4 << 30
+# How much of a table is worth a task of its own, and how much one state store should have to see.
+_MIN_BYTES_PER_PARTITION = 1 << 20
+_MAX_BYTES_PER_PARTITION = 4 << 30
 
 
 @dataclass(frozen=True)
@@ -26,19 +27,19 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Rep
     """Stream the Parquet data at ``path`` in about ``batches`` micro-batches.
 
     A batch is made of whole files. A folder with enough of them is read where it lies; anything
-    else is first cut into more files in scratch space, without a shuffle and in stored order.
+    else is first cut into more files in scratch space, without a shuffle, and finely enough to
+    keep the cores busy in each batch.
     """
     size = files.size_in_bytes(spark, path)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size / _MIN_BYTES_PER_PARTITION)
     reader = spark.read.schema(schema)
     table = reader.parquet(path)
     if len(table.inputFiles()) < batches:
         path = scratch_folder(spark, "replay")
-        rows_per_file = max(math.ceil(table.count() / batches), 1)
+        rows_per_file = math.ceil(table.count() / batches / max(int(busy_cores), 1))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = reader.parquet(path)
     files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-
-    busy_cores = min(spark.sparkContext.defaultParallelism, size / _MIN_BYTES_PER_STATE_PARTITION)
-    partitions = math.ceil(max(2, busy_cores, size / _MAX_BYTES_PER_STATE_PARTITION))
-    return Replay(stream.parquet(path), partitions)
+    state_partitions = math.ceil(max(2, busy_cores, size / _MAX_BYTES_PER_PARTITION))
+    return Replay(stream.parquet(path), state_partitions)

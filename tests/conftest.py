@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Thousands of queries generate more code than the JVM keeps compiled by default.
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

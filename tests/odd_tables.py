@@ -39,7 +39,7 @@ STAMPS = [
     "2025-06-16 00:00:00",
 ]
 VALUES = {
-    "name": [None, "", " ", "0", "Café Hops 🍺", "Café Hops 🍺", "Old Mill", " old mill", "a\nb"],
+    "name": [None, "", " ", "0", "Café 🍺", "Cafe\u0301 🍺", "Old Mill", " old mill", "a\nb"],
     "brewery_type": [None, "", "micro", "micro", "Micro", "large"],
     "address_1": [None, "", "1 Mill St", "1 MILL ST ", "call (555) 010-0001"],
     "city": [None, "", "Arn", "ARN", "～", "😀"],

@@ -1,4 +1,4 @@
-"""Connected components, and the clusters of listings that are built on them."""
+"""Connected components, and the clusters of listings built on them. All rows are made up."""
 
 import random
 from collections import defaultdict

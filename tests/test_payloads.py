@@ -45,7 +45,7 @@ VERDICTS = {
     '[{"x": NaN}]': "not_array",
     '[{"x": 01.5}]': "not_array",
     '[{"x": "raw\ttab"}]': "not_array",
-    "﻿[]": "not_array",
+    "\ufeff[]": "not_array",
     "<html></html>": "not_array",
 }
 
@@ -112,7 +112,8 @@ def test_values_keep_their_source_text(spark, lake, through_files):
     frame = bodies(
         spark,
         [
-            r"""[{"id": 7, "name": "Café 🍺", "longitude": -1.50, "latitude" : 0.0005,
+            r"""[{"id": 7, "name": "Caf\u00e9 \ud83c\udf7a",
+                  "longitude": -1.50, "latitude" : 0.0005,
                   "phone": 12345678901234567890.125, "city": true, "street": {"no":1.10},
                   "address_1": "note\": 1.50, more", "postal_code": 1E+3, "Country": "x"}]"""
         ],
@@ -151,6 +152,6 @@ def test_drift_tells_types_apart_and_takes_the_last_of_two_equal_keys(spark):
 
 
 def test_drift_reports_keys_with_quotes_and_spaces_as_they_are(spark):
-    body = r'[{"a\" b": "\\", " c\\": "\"", "d" ": " ", "": 1}]'
+    body = r'[{"a\" b": "\\", " c\\": "\"", "d\u0022 ": " ", "": 1}]'
     drift = schema_drift(bodies(spark, [body]), [""])
     assert {key for (key,) in bag(drift, "json_key")} == json.loads(body)[0].keys()

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.keyed import lookup
+from strata.operators.keyed import lookup, without_copies
 from strata.queries.registry import ready_made_jobs
 from strata.session import session_settings
 from tests.support import data_files, plan_of
@@ -74,3 +74,17 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(lake, s
     layer.replace(skewed.where("country IN ('hot', '1')"))
     assert len(data_files(f"{layer.path}/country=hot")) >= 8
     assert len(data_files(f"{layer.path}/country=1")) == 1
+
+
+def test_a_stream_thins_out_copies_before_it_shuffles_them(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    rows = spark.range(30_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS record_id")
+    rows.write.parquet(inbox)
+    stream = without_copies(spark.readStream.schema(rows.schema).parquet(inbox), "record_id")
+    writer = stream.writeStream.trigger(availableNow=True)
+    query = writer.start(output, checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+
+    assert spark.read.parquet(output).count() == 20_001
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10

@@ -1,4 +1,7 @@
-"""Near duplicates and districts equal their brute-force versions, also in crowded places."""
+"""Near duplicates and districts equal their brute-force versions, also in crowded places.
+
+The names, numbers and positions here are made up for the tests.
+"""
 
 import random
 

@@ -7,7 +7,13 @@ import pytest
 
 from strata.operators.keyed import last_per_key
 from strata.session import small_frame
-from strata.sources.bronze import PayloadError, pages_of_bodies, pages_of_files, pages_of_rows
+from strata.sources.bronze import (
+    PayloadError,
+    pages_of_bodies,
+    pages_of_files,
+    pages_of_lines,
+    pages_of_rows,
+)
 from strata.sources.outbox import post_once
 from strata.sources.run_state import MalformedStampError
 from strata.sources.tables import SCHEMAS
@@ -87,6 +93,23 @@ def test_a_bad_or_missing_download_leaves_bronze_intact(spark, lake, tmp_path, b
     assert bag(lake.bronze.records(LISTINGS.schema), "id") == {("old",): 1}
 
 
+def test_a_download_that_never_happened_is_bad_data(spark, tmp_path):
+    with pytest.raises(PayloadError, match="nothing was downloaded"):
+        pages_of_files(spark, str(tmp_path / "absent"), "listings", LISTINGS.schema)
+
+
+def test_json_lines_land_unless_one_of_them_is_broken(spark, lake, tmp_path):
+    def land(text):
+        (tmp_path / "download.jsonl").write_text(text)
+        lake.bronze.replace(pages_of_lines(spark, str(tmp_path), "listings", LISTINGS.schema))
+
+    land('{"id": "1"}\r\n\n{"id": 2}\n')
+    with pytest.raises(PayloadError):
+        # A download that broke off, made up for the test.
+        land('{"id": "3"}\n{"id"')
+    assert bag(lake.bronze.records(LISTINGS.schema), "id") == {("1",): 1, ("2",): 1}
+
+
 def test_a_failed_write_leaves_bronze_intact(spark, lake):
     lake.bronze.replace(pages(spark, a="[{}]"))
     with pytest.raises(Exception, match="is not true"):
