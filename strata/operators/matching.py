@@ -1,9 +1,9 @@
 """Learning, without labels, which agreements between two listings mean one business.
 
 This is the model of Fellegi and Sunter ("A theory for record linkage", 1969). Each field of a pair
-agrees at some level, and each level has one probability among matches and another among all other
-pairs. Spark finds and compares the pairs and counts their patterns of agreement. There are at most
-a few hundred patterns, so fitting the probabilities to those counts is instant.
+agrees at some level, and each kind of agreement has one probability among matches and another
+among all other pairs. Spark finds and compares the pairs and counts their patterns of agreement.
+There are at most a few hundred patterns, so fitting the probabilities to those counts is instant.
 
 The pairs that are compared grow linearly with the listings:
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 import logging
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,12 +42,25 @@ LEVELS = {
     "position": ("same_spot", "walking_distance", "different"),
 }
 
-Pattern = tuple[str | None, ...]
+# Fields that tend to agree together are weighed together. Branches share both phone and website,
+# which as two separate proofs would outweigh their different names and towns.
+EVIDENCE = {
+    "name": ("name",),
+    "place": ("address", "position"),
+    "contact": ("phone", "website"),
+}
+
+# A pair's finding for each kind of evidence: the levels of its fields, such as "same/missing".
+Pattern = tuple[str, ...]
+
+
+def _finding(kind: str) -> Column:
+    return F.concat_ws("/", *[F.coalesce(field, F.lit("missing")) for field in EVIDENCE[kind]])
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The log odds that a random pair is a match, and what each field's level adds to them."""
+    """The log odds that a random pair is a match, and what each finding of each kind adds."""
 
     prior: float
     weights: Mapping[str, Mapping[str, float]]
@@ -55,44 +68,49 @@ class MatchModel:
     def log_odds(self) -> Column:
         """The log odds of a match for a row of agreement levels."""
         total = F.lit(self.prior)
-        for field, levels in self.weights.items():
-            by_level = F.create_map(*[F.lit(part) for entry in levels.items() for part in entry])
-            total += F.coalesce(by_level[F.col(field)], F.lit(0.0))
+        for kind, weights in self.weights.items():
+            known = F.create_map(*[F.lit(part) for entry in weights.items() for part in entry])
+            total += F.coalesce(known.cast("map<string,double>")[_finding(kind)], F.lit(0.0))
         return total
 
+    def probability(self, pattern: Pattern) -> float:
+        """The probability that a pair with a pattern seen in training is a match."""
+        evidence = sum(self.weights[kind][found] for kind, found in zip(EVIDENCE, pattern))
+        return (1 + math.tanh((self.prior + evidence) / 2)) / 2
+
 
 def fit(pairs: Mapping[Pattern, float], iterations: int = 100) -> MatchModel:
     """Fit the model by expectation maximisation to the number of pairs with each pattern.
 
-    The first guess is that pairs with two or more fields at their closest level are matches.
+    The first guess is that pairs match if two kinds of evidence have a field at its closest level.
     """
-    closest = [levels[0] for levels in LEVELS.values()]
-    belief = {p: float(sum(a == b for a, b in zip(p, closest)) >= 2) for p in pairs}
-    model = _estimate(pairs, belief)
+    closest = {levels[0] for levels in LEVELS.values()}
+
+    def first_guess(pattern: Pattern) -> float:
+        return float(sum(not closest.isdisjoint(found.split("/")) for found in pattern) >= 2)
+
+    model = _estimate(pairs, first_guess)
     for _ in range(iterations):
-        for pattern in pairs:
-            evidence = sum(model.weights[f].get(level, 0.0) for f, level in zip(LEVELS, pattern))
-            belief[pattern] = (1 + math.tanh((model.prior + evidence) / 2)) / 2
-        model = _estimate(pairs, belief)
+        model = _estimate(pairs, model.probability)
     return model
 
 
-def _estimate(pairs: Mapping[Pattern, float], belief: Mapping[Pattern, float]) -> MatchModel:
-    matches = {pattern: count * belief[pattern] for pattern, count in pairs.items()}
+def _estimate(pairs: Mapping[Pattern, float], belief: Callable[[Pattern], float]) -> MatchModel:
+    """The best model if ``belief`` gives the share of matches among each pattern's pairs."""
+    matches = {pattern: count * belief(pattern) for pattern, count in pairs.items()}
     others = {pattern: count - matches[pattern] for pattern, count in pairs.items()}
 
-    def log_shares(counts: Mapping[Pattern, float], index: int, levels: tuple[str, ...]):
-        # Half a pair per level keeps levels that were never seen from being impossible.
-        seen = Counter(dict.fromkeys(levels, 0.5))
+    def log_shares(counts: Mapping[Pattern, float], index: int) -> dict[str, float]:
+        # Half a pair per finding keeps one that only the other side shows from being impossible.
+        seen = Counter({pattern[index]: 0.5 for pattern in counts})
         for pattern, count in counts.items():
-            if pattern[index] is not None:
-                seen[pattern[index]] += count
-        return {level: math.log(seen[level] / seen.total()) for level in levels}
+            seen[pattern[index]] += count
+        return {found: math.log(count / seen.total()) for found, count in seen.items()}
 
     weights = {}
-    for index, (field, levels) in enumerate(LEVELS.items()):
-        among_matches, among_others = (log_shares(c, index, levels) for c in (matches, others))
-        weights[field] = {level: among_matches[level] - among_others[level] for level in levels}
+    for index, kind in enumerate(EVIDENCE):
+        if_match, if_other = log_shares(matches, index), log_shares(others, index)
+        weights[kind] = {found: if_match[found] - if_other[found] for found in if_match}
     prior = math.log((sum(matches.values()) + 0.5) / (sum(others.values()) + 0.5))
     return MatchModel(prior, weights)
 
@@ -107,8 +125,8 @@ def likely_duplicates(
     """
     records = materialize(_comparable(listings), "comparable")
     pairs = materialize(_compare(_pairs(records), records), "compared-pairs")
-    patterns = pairs.groupBy(*LEVELS).agg(F.sum("stands_for")).orderBy(*LEVELS).collect()
-    model = fit({tuple(levels): float(count) for *levels, count in patterns})
+    patterns = pairs.groupBy(*map(_finding, EVIDENCE)).agg(F.sum("stands_for")).collect()
+    model = fit({tuple(findings): float(count) for *findings, count in sorted(patterns)})
     _log.info("learned match weights: %s", model)
     scored = pairs.where("candidate").withColumn("match_weight", model.log_odds())
     return (

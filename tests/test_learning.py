@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from strata.operators import imputation
-from strata.operators.matching import likely_duplicates
+from strata.operators.matching import EVIDENCE, LEVELS, likely_duplicates
 from strata.queries import matching
 from strata.session import small_frame
 from tests import brute_force
@@ -101,6 +101,8 @@ def test_matching_finds_planted_duplicates_but_not_branches_or_fillers(spark):
     rows = businesses(rng, 3000)
     for head, branch in zip(rows[1001:1400:4], rows[2001:2400:4]):
         branch["phone"] = head["phone"]
+    for head, branch in zip(rows[1003:1400:4], rows[2003:2400:4]):
+        branch.update(phone=head["phone"], website_url=head["website_url"])
     planted = set()
     for original, other in zip(rows[:300], businesses(rng, 300)):
         twin = {**original, "id": other["id"], "latitude": original["latitude"][:-2]}
@@ -117,8 +119,9 @@ def test_matching_finds_planted_duplicates_but_not_branches_or_fillers(spark):
     found = set(bag(pairs, "id_a", "id_b"))
     assert len(found & planted) / len(found) > 0.98
     assert len(found & planted) / len(planted) > 0.95
-    for levels in model.weights.values():
-        assert list(levels.values())[0] > 0 > levels["different"]
+    for kind, fields in EVIDENCE.items():
+        closest, furthest = ("/".join(LEVELS[field][end] for field in fields) for end in (0, -1))
+        assert model.weights[kind][closest] > 0 > model.weights[kind][furthest]
 
 
 def test_matching_scores_each_pair_of_the_tables_once(spark, any_data_dir):
