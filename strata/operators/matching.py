@@ -192,6 +192,7 @@ def _pairs(records: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """The pairs with the closest of its ``LEVELS`` at which each field agrees."""
     fields = F.struct("title", "address", "city", "phone", "website", "lat", "lon")
     for end in ("a", "b"):
         pairs = pairs.join(records.select(F.col("id").alias(end), fields.alias(f"of_{end}")), end)

@@ -11,7 +11,9 @@ Both ways find every pair.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +64,8 @@ def near_duplicates(
         direct_comparisons,
     )
     # Two names meet once for every segment that they share.
-    return _matches(sparse, max_metres, max_edits).union(
-        _matches(dense, max_metres, max_edits).distinct()
-    )
+    in_crowds = _matches(dense, max_metres, max_edits, _close_fingerprints(max_edits)).distinct()
+    return _matches(sparse, max_metres, max_edits).union(in_crowds)
 
 
 def _meetings(visitors: DataFrame, residents: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -84,14 +85,17 @@ def _growth() -> Column:
     return F.col("visitor_length") - F.col("resident_length")
 
 
-def _matches(meetings: DataFrame, max_metres: float, max_edits: int) -> DataFrame:
+def _matches(
+    meetings: DataFrame, max_metres: float, max_edits: int, shortcuts: Sequence[Column] = ()
+) -> DataFrame:
     """The meetings that are near duplicates. The conditions go from cheap to costly."""
     later_id = F.col("visitor_id") > F.col("resident_id")
     visitors_turn = _growth().between(1, max_edits) | ((_growth() == 0) & later_id)
     (lat_a, lat_b), (lon_a, lon_b) = _both("lat"), _both("lon")
     metres = great_circle_metres(lat_a, lon_a, lat_b, lon_b)
     edits = F.levenshtein(*_both("name"), max_edits)
-    return meetings.where(visitors_turn & (metres <= max_metres) & (edits >= 0)).select(
+    conditions = [*shortcuts, visitors_turn, metres <= max_metres, edits >= 0]
+    return meetings.where(reduce(operator.and_, conditions)).select(
         F.least(*_both("id")).alias("id_a"),
         F.greatest(*_both("id")).alias("id_b"),
         metres.alias("metres"),
@@ -110,7 +114,19 @@ def _fingerprint(width: int) -> Column:
         place = F.pmod(F.hash(F.substr("name", start, F.lit(width))), F.lit(64))
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
 
-    return F.aggregate(F.sequence(F.lit(1), "length"), F.lit(0).cast("bigint"), flip)
+    no_bits = F.lit(0).cast("bigint")
+    # If this could be null, Spark would compute it for every listing just to filter on that.
+    return F.coalesce(F.aggregate(F.sequence(F.lit(1), "length"), no_bits, flip), no_bits)
+
+
+def _close_fingerprints(max_edits: int) -> list[Column]:
+    """Conditions of a few instructions each that all names within ``max_edits`` meet."""
+    conditions = []
+    for width in _GRAM_WIDTHS:
+        of_visitor, of_resident = _both(f"bits_{width}")
+        flipped = F.bit_count(of_visitor.bitwiseXOR(of_resident))
+        conditions.append(flipped <= 2 * width * max_edits - _growth())
+    return conditions
 
 
 def _segments(points: DataFrame, placements: list[list[int]], max_edits: int) -> DataFrame:
@@ -135,7 +151,7 @@ def _segments(points: DataFrame, placements: list[list[int]], max_edits: int) ->
 def _segment_meetings(
     visitors: DataFrame, residents: DataFrame, max_edits: int, slice_rows: int
 ) -> DataFrame:
-    """The meetings in crowded cells whose names share a segment and have close fingerprints."""
+    """The meetings in crowded cells whose names share a segment."""
     segments = range(max_edits + 1)
     # Some whole segment has at most as many edits before it as its number, and the rest after it.
     moved = [
@@ -157,9 +173,5 @@ def _segment_meetings(
     visitors = lookup(visitors, blocks, _BLOCK).withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
-    meetings = _meetings(visitors, residents.hint("merge"), [*_BLOCK, "slice"])
-    for width in _GRAM_WIDTHS:
-        of_visitor, of_resident = _both(f"bits_{width}")
-        flipped = F.bit_count(of_visitor.bitwiseXOR(of_resident))
-        meetings = meetings.where(flipped <= 2 * width * max_edits - _growth())
-    return meetings
+    # A broadcast join would leave the comparisons in whichever tasks happen to hold the visitors.
+    return _meetings(visitors, residents.hint("merge"), [*_BLOCK, "slice"])

@@ -55,5 +55,9 @@ def count_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def narrow_counts(gold: DataFrame) -> DataFrame:
-    """Gold with 32-bit counts, for consumers that expect them. The layer itself holds 64 bits."""
-    return gold.withColumn(GOLD_COUNT, F.col(GOLD_COUNT).cast("int"))
+    """Gold with 32-bit counts, for consumers that expect them. The layer itself holds 64 bits.
+
+    A count that does not fit is an error, also in a session whose casts would wrap around.
+    """
+    too_large = F.raise_error(f"{GOLD_COUNT} does not fit 32 bits: read the gold layer itself")
+    return gold.withColumn(GOLD_COUNT, F.coalesce(F.col(GOLD_COUNT).try_cast("int"), too_large))

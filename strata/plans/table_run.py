@@ -40,6 +40,7 @@ class StageResult:
 def _once_per_day(
     lake: Lake, stage: str, run_time: datetime, work: Callable[[], QualityReport | None]
 ) -> StageResult:
+    """Do a stage's work unless it is stamped for the day, and stamp it if the work succeeds."""
     name = lake.spec.name
     if lake.per_feed:
         raise ValueError(f"{name} is collected per feed: use run_feeds")

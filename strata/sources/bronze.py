@@ -38,6 +38,7 @@ def pages_of_bodies(bodies: DataFrame, schema: StructType | None = None) -> Data
 
 
 def _downloaded_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
+    """The text of a download. A missing one is refused: it must not pass for an empty snapshot."""
     if not files.exists(spark, path):
         raise PayloadError(f"nothing was downloaded to {path}")
     # Spark skips files of no bytes, which here are downloads that broke off.
@@ -73,6 +74,7 @@ def pages_of_rows(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _lines(pages: DataFrame) -> DataFrame:
+    """Each page as the line that is stored, and the ``kind`` of folder that it goes to."""
     readable = F.col("verdict").isin(*GOOD_VERDICTS)
     # In valid JSON a raw line break can only be white space between tokens.
     one_line = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))

@@ -7,9 +7,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.transform import narrow_counts
 from strata.plans.recovery import quarantine_bad_keys
 from strata.queries.layout import silver_partition_lookup
-from strata.session import session_settings
+from strata.session import session_settings, small_frame
 from strata.sources import catalog, merge
 from strata.sources.layers import Layer
 from tests.support import bag, data_files, failing, listings, local
@@ -74,6 +75,14 @@ def test_a_table_over_another_folder_is_not_taken_over(silver):
         catalog.register(replace(silver, path=silver.path + "-other"))
 
 
+def test_gold_stores_counts_beyond_32_bits_and_never_wraps_them(spark, lake):
+    lake.gold.replace(small_frame(spark, [("micro", 2**31, "A", "x")], lake.gold.schema))
+    assert bag(lake.gold.read(), "aggregated") == {(2**31,): 1}
+    lenient_casts = session_settings(spark, {"spark.sql.ansi.enabled": "false"})
+    with lenient_casts, pytest.raises(Exception, match="does not fit 32 bits"):
+        narrow_counts(lake.gold.read()).collect()
+
+
 def test_a_lookup_reads_only_its_partition(spark, data_dir):
     (file,) = silver_partition_lookup(spark, data_dir).inputFiles()
     assert "/state=Caldrith/" in file
