@@ -4,9 +4,8 @@ Each listing is a *resident* of one grid cell and a *visitor* of the cells withi
 is found once: when the listing with the longer name, or else the later id, visits the other.
 
 In a cell of few residents, visitors are compared with them directly. In a crowded cell, such as a
-position that a geocoder hands out by default, names must also share a segment (Li, Deng, Wang and
-Feng, "Pass-Join", 2011): if a name is cut into k + 1 segments, k edits leave one of them whole.
-Both ways find every pair.
+position that a geocoder hands out by default, names must also share one of the blocks of
+``strata.operators.name_blocks``. Both ways find every pair.
 """
 
 from __future__ import annotations
@@ -22,14 +21,12 @@ from strata.functions.geo import AXES, great_circle_metres
 from strata.functions.text import folded
 from strata.operators.grid import home_cell, reach_cells
 from strata.operators.keyed import lookup
+from strata.operators.name_blocks import BLOCK_SLICE, blocked
 from strata.session import materialize
 
 # The most residents that one point is compared with in a single cell or slice of a block.
 DIRECT_COMPARISONS = 256
 
-# The residents of a cell whose names have one length and the same text in one segment.
-_BLOCK = ["cell", "cut_length", "segment", "text"]
-
 # Fingerprints are taken of a name's single characters and of its pairs of characters.
 _GRAM_WIDTHS = (1, 2)
 
@@ -57,7 +54,7 @@ def near_duplicates(
 
     crowded = materialize(crowded.select("cell"), "crowded-cells")
     sparse = _meetings(visitors, lookup(residents, crowded, ["cell"], "left_anti"), ["cell"])
-    dense = _segment_meetings(
+    dense = _meetings_in_blocks(
         lookup(visitors, crowded, ["cell"], "left_semi"),
         lookup(residents, crowded, ["cell"], "left_semi"),
         max_edits,
@@ -77,6 +74,21 @@ def _meetings(visitors: DataFrame, residents: DataFrame, on: Sequence[str]) -> D
     return in_role(visitors, "visitor").join(in_role(residents, "resident"), list(on))
 
 
+def _meetings_in_blocks(
+    visitors: DataFrame, residents: DataFrame, max_edits: int, slice_rows: int
+) -> DataFrame:
+    """The meetings of names that share a block, with the fingerprints of both."""
+    fingerprints = {f"bits_{width}": _fingerprint(width) for width in _GRAM_WIDTHS}
+    visitors, residents = blocked(
+        visitors.withColumns(fingerprints),
+        residents.withColumns(fingerprints),
+        max_edits,
+        slice_rows,
+    )
+    # A broadcast join would leave the comparisons in whichever tasks happen to hold the visitors.
+    return _meetings(visitors, residents.hint("merge"), BLOCK_SLICE)
+
+
 def _both(name: str) -> tuple[Column, Column]:
     return F.col(f"visitor_{name}"), F.col(f"resident_{name}")
 
@@ -127,51 +139,3 @@ def _close_fingerprints(max_edits: int) -> list[Column]:
         flipped = F.bit_count(of_visitor.bitwiseXOR(of_resident))
         conditions.append(flipped <= 2 * width * max_edits - _growth())
     return conditions
-
-
-def _segments(points: DataFrame, placements: list[list[int]], max_edits: int) -> DataFrame:
-    """Each point once per placement, with its fingerprints and the columns of a block.
-
-    A placement is ``[growth, segment, shift]``: the text that starts ``shift`` characters after
-    the place where a name that is shorter by ``growth`` has that segment.
-    """
-    growth, segment, shift = (F.col("placement")[index] for index in range(3))
-    cut_length = F.col("length") - growth
-    start, end = (
-        F.floor(cut_length * edge / (max_edits + 1)).cast("int") for edge in (segment, segment + 1)
-    )
-    text = F.substr("name", F.greatest(start + shift, F.lit(0)) + 1, end - start)
-    return (
-        points.withColumns({f"bits_{width}": _fingerprint(width) for width in _GRAM_WIDTHS})
-        .withColumn("placement", F.explode(F.lit(placements)))
-        .withColumns({"cut_length": cut_length, "segment": segment, "text": text})
-    )
-
-
-def _segment_meetings(
-    visitors: DataFrame, residents: DataFrame, max_edits: int, slice_rows: int
-) -> DataFrame:
-    """The meetings in crowded cells whose names share a segment."""
-    segments = range(max_edits + 1)
-    # Some whole segment has at most as many edits before it as its number, and the rest after it.
-    moved = [
-        [growth, segment, shift]
-        for growth in range(max_edits + 1)
-        for segment in segments
-        for shift in range(-segment, segment + 1)
-        if abs(growth - shift) <= max_edits - segment
-    ]
-    residents = _segments(residents, [[0, segment, 0] for segment in segments], max_edits)
-    visitors = _segments(visitors, moved, max_edits)
-
-    # A common segment still makes a large block, so blocks are cut into slices for many tasks.
-    blocks = residents.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    blocks = materialize(blocks, "name-blocks")
-    residents = lookup(residents, blocks, _BLOCK).withColumn(
-        "slice", F.pmod(F.xxhash64("id"), F.col("slices"))
-    )
-    visitors = lookup(visitors, blocks, _BLOCK).withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    )
-    # A broadcast join would leave the comparisons in whichever tasks happen to hold the visitors.
-    return _meetings(visitors, residents.hint("merge"), [*_BLOCK, "slice"])

@@ -50,7 +50,11 @@ def stage_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_log_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stamps that no logged success explains, and logged successes that left no stamp."""
+    """Find stamps that no logged success explains, and logged successes that left no stamp.
+
+    The first point to edits by hand, the second to lost writes or to a stamp in the future that
+    makes its stage skip every day. There is a row per feed, stage and day with such a ``problem``.
+    """
     events = read_table(spark, data_dir, "stage_events")
     return executions.stamp_mismatches(events, read_table(spark, data_dir, "run_updates"))
 

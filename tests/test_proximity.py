@@ -9,6 +9,7 @@ import pytest
 
 from strata.operators.districts import districts
 from strata.operators.grid import positioned
+from strata.operators.name_blocks import BLOCK_SLICE, blocked
 from strata.operators.near_duplicates import near_duplicates
 from strata.operators.survivorship import LISTING_UNITS, merge_records
 from strata.queries import matching
@@ -64,6 +65,15 @@ def test_near_duplicates_in_crowded_and_sparse_cells(spark, direct_comparisons):
     assert_same_pairs(near_duplicates(points, direct_comparisons=direct_comparisons), rows)
 
 
+def test_a_crowd_of_names_with_a_long_common_part_is_not_paired_up(spark):
+    names = spark.range(3000).selectExpr(
+        "id", "0 AS cell", "concat('old mill brewing company ', left(md5(string(id)), 12)) AS name"
+    )
+    names = names.selectExpr("*", "length(name) AS length")
+    visitors, residents = blocked(names, names, max_edits=3, slice_rows=256)
+    assert visitors.join(residents, BLOCK_SLICE).count() < 20 * 3000
+
+
 def test_equal_positions_are_exactly_zero_metres_apart(spark):
     rows = [
         {"id": "a", "name": "Ale", "latitude": "10.50", "longitude": "180"},
