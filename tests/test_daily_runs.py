@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from strata import STAGES, Lake, PayloadError, run_feeds, run_table
+from strata.plans.recovery import deduplicate_silver
 from strata.session import small_frame
 from strata.sources import catalog, merge
 from strata.sources.bronze import pages_of_bodies
@@ -78,6 +79,15 @@ def test_a_bad_payload_stops_the_run_before_anything_is_stamped(lake):
     assert stamps(lake) == [None] * 5
 
 
+def test_a_lenient_run_publishes_the_readable_pages_and_reports_the_others(spark, lake):
+    pages = [("good", payload("1")), ("object", "{}"), ("numbers", "[1]")]
+    bodies = small_frame(spark, pages, "table_name string, body string")
+    run_table(lake, lambda: pages_of_bodies(bodies), MORNING, ["bronze", "silver"], strict=False)
+    assert bag(lake.silver.read(), "id") == {("1",): 1}
+    reported = bag(spark.read.parquet(lake.path("unreadable_pages")))
+    assert reported == {("object", "not_array"): 1, ("numbers", "bad_element"): 1}
+
+
 def test_each_failed_run_leaves_one_notice_however_often_it_is_retried(spark, lake):
     for run_time in (MORNING, MORNING, NOON):
         run(lake, "{}", run_time)
@@ -138,6 +148,16 @@ def test_each_feed_stops_at_its_own_stage(spark, feed_lake):
     assert done == {"good": 5, "twice": 3, "down": 0}
 
 
+def test_a_repair_judges_keys_within_each_feed_and_lets_a_failed_feed_go_on(spark, feed_lake):
+    answers = responses(spark, good=payload("1"), twice=payload("1", "1", "2"))
+    assert bag(run_feeds(feed_lake, answers, MORNING), "table_name") == {("twice",): 1}
+    deduplicate_silver(feed_lake)
+    assert run_feeds(feed_lake, answers, NOON).isEmpty()
+    gold = bag(feed_lake.gold.read(), "table_name", "aggregated")
+    assert gold == {("good", 1): 1, ("twice", 2): 1}
+    assert stamps(feed_lake, "good") == [str(MORNING)] * 5
+
+
 def test_the_next_day_replaces_good_feeds_and_keeps_what_failed_ones_had(spark, feed_lake):
     feeds = ("moves", "down", "twice", "silent", "none")
     first = {feed: payload("1", state=feed) for feed in feeds}
