@@ -4,8 +4,8 @@ A *history* has a row per delivered record: ``record_id``, ``table_name``, ``sna
 the table's columns. Rows with the same ``record_id`` are copies. A feed and a date together name
 a snapshot.
 
-Every window here runs over rows that were first reduced to one per snapshot, so its size is
-bounded by the number of days in the archive, not by the size of a feed or the repeats of a key.
+No window here grows with the size of a feed. It runs over one row per snapshot, or over the records
+of one key in one feed, which are first reduced to one per snapshot if the key is hot.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strata.functions.text import names_where
-from strata.operators.keyed import last_per_key, lookup, without_copies
+from strata.operators.keyed import last_per_key, lookup, reduce_hot_keys, without_copies
 from strata.operators.quality import lacks_key, quality_verdicts
 from strata.spec import FEED, TableSpec
 
@@ -56,9 +56,19 @@ def newest_records(history: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _sightings(history: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per snapshot and non-null key, the given columns of its last record as ``content``."""
-    content = F.max_by(F.struct(*columns), RECORD).alias("content")
-    return history.where(~lacks_key(key)).groupBy(*key, *SNAPSHOT).agg(content)
+    """Per snapshot and non-null key, the given columns of its last record as ``content``.
+
+    The result is arranged as ``_over_time`` needs it, so that window costs no further shuffle.
+    """
+    content = F.struct(*columns).alias("content")
+    records = reduce_hot_keys(
+        history.where(~lacks_key(key)).select(*key, *SNAPSHOT, RECORD, content),
+        [*key, FEED],
+        lambda hot: last_per_key(hot, [*key, *SNAPSHOT], [RECORD]),
+    )
+    following = F.lead(DATE).over(Window.partitionBy(*key, FEED).orderBy(DATE, RECORD))
+    marked = records.withColumn("superseded", following.eqNullSafe(F.col(DATE)))
+    return marked.where(~F.col("superseded")).drop(RECORD, "superseded")
 
 
 def _over_time(key: Sequence[str]) -> WindowSpec:
@@ -155,24 +165,41 @@ def changes(history: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def _joined_periods(periods: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join a key's periods where one ends as the next begins and both have the same ``content``.
+
+    A period lasts from its ``snapshot_date`` until its ``valid_to``.
+    """
+    over_time = _over_time(key)
+    unbroken = F.lag("valid_to").over(over_time).eqNullSafe(F.col(DATE))
+    unchanged = F.lag("content").over(over_time).eqNullSafe(F.col("content"))
+    so_far = over_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        periods.withColumn("starts", ~(unbroken & unchanged))
+        .withColumn("version_number", F.count_if("starts").over(so_far).cast("int"))
+        .groupBy(*key, FEED, "version_number", "content")
+        .agg(F.min(DATE).alias(DATE), F.max_by("valid_to", DATE).alias("valid_to"))
+    )
+
+
 def versions(history: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per unbroken run of snapshots in which a feed held a key with the same values.
 
     ``valid_from`` is the run's first date. ``valid_to`` is the date of the feed's next snapshot
     after the run, and null while the version is current.
+
+    Sightings on consecutive days are joined first, as no snapshot can lie between them. Only the
+    far fewer periods that remain meet the calendar, which tells a skipped day from an absence.
     """
-    over_time = _over_time(spec.key)
-    calendar = snapshot_calendar(history).select(*SNAPSHOT, "next_date")
-    unbroken = F.lag("next_date").over(over_time).eqNullSafe(F.col(DATE))
-    unchanged = F.lag("content").over(over_time).eqNullSafe(F.col("content"))
-    so_far = over_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_day = F.date_add(DATE, 1)
+    sightings = _sightings(history, spec.key, _other_columns(spec))
+    periods = _joined_periods(sightings.withColumn("valid_to", next_day), spec.key)
+    ends = snapshot_calendar(history).select(FEED, next_day.alias("valid_to"), "next_date")
+    extended = lookup(periods, ends, [FEED, "valid_to"]).withColumn("valid_to", F.col("next_date"))
     return (
-        lookup(_sightings(history, spec.key, _other_columns(spec)), calendar, SNAPSHOT)
-        .withColumn("starts", ~(unbroken & unchanged))
-        .withColumn("version_number", F.count_if("starts").over(so_far).cast("int"))
-        .select(*SNAPSHOT, *spec.key, "content.*", "version_number", "next_date")
-        .groupBy(FEED, *spec.columns, "version_number")
-        .agg(F.min(DATE).alias("valid_from"), F.max_by("next_date", DATE).alias("valid_to"))
+        _joined_periods(extended, spec.key)
+        .select("*", "content.*")
+        .select(FEED, *spec.columns, "version_number", F.col(DATE).alias("valid_from"), "valid_to")
     )
 
 

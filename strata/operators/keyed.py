@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hot keys are looked for in a histogram of this many hash buckets.
+_HISTOGRAM_BUCKETS = 1 << 16
+
+# A key with no more rows than this is never a burden on its task.
+HOT_ROWS = 100_000
+
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to the facts about their key; null matches null.
@@ -31,6 +37,24 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Colu
     return rows.groupBy(*key).agg(last).select(*key, "_last.*").select(*rows.columns)
 
 
+def reduce_hot_keys(
+    rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows, with ``reduce`` applied to those of any key that would swamp a task.
+
+    Aggregating all rows before a window would shuffle them twice. A look at the keys alone finds
+    the hash buckets with over twice their share, and only those take the detour. They hold other
+    keys too, so ``reduce`` must only drop rows that make no difference later.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_HISTOGRAM_BUCKETS))
+    large = dict(rows.groupBy(bucket).count().where(F.col("count") > HOT_ROWS).collect())
+    share = sum(large.values()) / _HISTOGRAM_BUCKETS
+    hot = [number for number, size in large.items() if size > 2 * share]
+    if not hot:
+        return rows
+    return rows.where(~bucket.isin(hot)).unionByName(reduce(rows.where(bucket.isin(hot))))
+
+
 def without_copies(rows: DataFrame, identifier: str) -> DataFrame:
     """Each row once, given that rows with the same non-null ``identifier`` are copies.
 

@@ -43,6 +43,13 @@ def test_job_matches_its_sql(results, any_data_dir, name):
     assert_matches_sql(results[name].result(), any_data_dir, sql_of(name))
 
 
+@pytest.mark.parametrize("name", ["gold_type_transitions", "listing_versions", "snapshot_changes"])
+def test_results_do_not_depend_on_which_keys_count_as_hot(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("strata.operators.keyed.HOT_ROWS", 4)
+    data_dir = write_tables(tmp_path, odd_rows(seed=4))
+    assert_matches_sql(JOBS[name](spark, data_dir).toArrow(), data_dir, sql_of(name))
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.keyed import lookup, without_copies
+from strata.operators.keyed import lookup, reduce_hot_keys, without_copies
 from strata.queries.registry import ready_made_jobs
 from strata.session import session_settings
 from tests.support import data_files, plan_of
@@ -69,6 +69,20 @@ def test_a_lookup_splits_a_hot_key_over_many_tasks(skewed):
     assert max(sizes) < 3_000
 
 
+def test_only_hot_keys_are_reduced_ahead_of_a_window(skewed, monkeypatch):
+    def one_each(rows):
+        return rows.dropDuplicates(["country"])
+
+    assert reduce_hot_keys(skewed, ["country"], one_each) is skewed
+    monkeypatch.setattr("strata.operators.keyed.HOT_ROWS", 1_000)
+    assert reduce_hot_keys(skewed, ["country"], one_each).count() == 20_001
+
+
+def test_changes_shuffle_the_records_by_id_only_once(spark, data_dir):
+    plan = plan_of(JOBS["snapshot_changes"](spark, data_dir))
+    assert plan.count("Exchange hashpartitioning(id") == 1
+
+
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(lake, skewed):
     layer = lake.layer("skewed", skewed.schema, ["country"])
     layer.replace(skewed.where("country IN ('hot', '1')"))
