@@ -42,8 +42,8 @@ def _history(lake: Lake, options: Namespace) -> DataFrame:
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Mend silver in place, so that a run that failed its checks can go on.
 
-    deduplicate keeps the most complete row of each key, quarantine sets all rows with a null or
-    repeated key aside, and spellings joins partitions that differ only in case or outer spaces.
+    deduplicate keeps the most complete row of each key. quarantine moves all rows with a null or
+    repeated key to set_aside/. spellings joins partitions that differ only in case or outer spaces.
     """
     recovery.REPAIRS[options.method](open_lake(spark, options))
 

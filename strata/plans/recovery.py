@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +40,18 @@ def deduplicate_silver(lake: Lake) -> None:
 
 
 def quarantine_silver(lake: Lake) -> None:
-    """Move the rows that break the key checks from silver to ``silver_quarantine/``."""
-    merge.rewrite(lake.silver, lambda rows: quarantine_bad_keys(lake, rows)[0].read())
+    """Move the rows that break the key checks from silver to ``set_aside/``, with their reason.
+
+    Each repair writes a folder of its own there, so a later one never replaces what it holds.
+    """
+
+    def set_aside(rows: DataFrame) -> DataFrame:
+        routed = route_by_key(rows, lake.row_key)
+        folder = f"{lake.path('set_aside')}/repair={datetime.now():%Y%m%dT%H%M%S%f}"
+        routed.where(F.col("route") != "accepted").write.parquet(folder)
+        return routed.where(F.col("route") == "accepted")
+
+    merge.rewrite(lake.silver, set_aside)
 
 
 def unify_silver_spellings(lake: Lake) -> None:

@@ -69,6 +69,14 @@ def test_a_repair_lets_a_failed_run_go_on(shops, method, kept):
     assert bag(shops.lake.gold.read()) == {(kept, "N"): 1}
 
 
+def test_a_second_repair_keeps_what_the_first_set_aside(spark, shops):
+    shops.run([(1, "bar", "N"), (None, "inn", "N")], "bronze", "silver")
+    for _ in range(2):
+        shops.command("repair", "quarantine")
+    set_aside = spark.read.parquet(shops.lake.path("set_aside"))
+    assert bag(set_aside, "kind", "route") == {("inn", "null_key"): 1}
+
+
 def test_a_repair_is_undone_by_a_reload_or_by_running_silver_again(shops):
     rows = [(1, "bar", "N"), (2, "bar", "N"), (3, "bar", " n")]
     shops.run(rows, "bronze", "silver")
