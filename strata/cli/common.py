@@ -40,6 +40,16 @@ def open_lake(spark: SparkSession, options: Namespace, per_feed: bool = False) -
     return Lake(spark, options.lake, spec, per_feed)
 
 
+def add_secret(parser: ArgumentParser) -> None:
+    """Add the argument that ``read_secret`` follows."""
+    parser.add_argument("--secret-file", type=Path, help="anonymise with the key in this file")
+
+
+def read_secret(options: Namespace) -> bytes | None:
+    """The key in ``--secret-file``, without the line break that editors add."""
+    return options.secret_file.read_bytes().rstrip(b"\r\n") if options.secret_file else None
+
+
 def add_output(parser: ArgumentParser) -> None:
     """Add the argument that ``deliver`` follows."""
     parser.add_argument("--output", help="new Parquet folder for all rows (default: show a few)")

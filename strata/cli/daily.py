@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from argparse import Action, ArgumentParser, Namespace
 from datetime import datetime
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.cli.common import BAD_DATA, add_command, add_output, deliver, open_lake
+from strata.cli.common import (
+    BAD_DATA,
+    add_command,
+    add_output,
+    add_secret,
+    deliver,
+    open_lake,
+    read_secret,
+)
 from strata.plans import feed_run, table_run
 from strata.sources.bronze import pages_of_files, pages_of_lines
 from strata.sources.tables import SCHEMAS
@@ -39,14 +46,10 @@ def _with_run_arguments(parser: ArgumentParser) -> ArgumentParser:
         default=datetime.now(),
         help="the time to stamp, whose date decides what is due (default: now)",
     )
-    parser.add_argument("--secret-file", type=Path, help="anonymise with the key in this file")
+    add_secret(parser)
     return parser
 
 
-def _secret(options: Namespace) -> bytes | None:
-    return options.secret_file.read_bytes().rstrip(b"\r\n") if options.secret_file else None
-
-
 def run_table(spark: SparkSession, options: Namespace) -> int:
     """Take one table's downloaded snapshot through the stages that are due."""
     lake = open_lake(spark, options)
@@ -58,7 +61,7 @@ def run_table(spark: SparkSession, options: Namespace) -> int:
         return pages_of(spark, options.payloads, lake.spec.name, lake.spec.schema)
 
     results = table_run.run_table(
-        lake, fetch, options.run_time, options.stages, secret=_secret(options)
+        lake, fetch, options.run_time, options.stages, secret=read_secret(options)
     )
     for result in results:
         print(f"{result.stage}: {result.status}" + (f" ({result.error})" if result.error else ""))
@@ -69,7 +72,7 @@ def run_feeds(spark: SparkSession, options: Namespace) -> int:
     """Take every due feed from its fetched response through all five stages."""
     lake = open_lake(spark, options, per_feed=True)
     responses = spark.read.schema(SCHEMAS["api_responses"]).parquet(options.responses)
-    failures = feed_run.run_feeds(lake, responses, options.run_time, _secret(options))
+    failures = feed_run.run_feeds(lake, responses, options.run_time, read_secret(options))
     totals = failures.groupBy("stage", "reason").count().orderBy("stage", "reason").collect()
     for stage, reason, feeds in totals:
         print(f"{stage}: {reason}: {feeds} failed")

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from strata.cli.common import add_command, add_output, deliver, open_lake
+from strata.cli.common import add_command, add_output, add_secret, deliver, open_lake, read_secret
 from strata.sources.tables import SCHEMAS, history_schema
 from strata.streaming import operations, records, responses
 
@@ -32,6 +32,7 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     parser.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
     parser.add_argument("--files-per-batch", type=int, default=1_000)
+    add_secret(parser)
     add_output(parser)
 
 
@@ -39,6 +40,10 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Bring a streamed table up to date with the files that have arrived since the last start."""
     lake = open_lake(spark, options)
     build, table = _STREAMS[options.name]
+    if options.secret_file:
+        if build is not records.anonymized_archive:
+            raise SystemExit(f"the {options.name} stream anonymises nothing and takes no secret")
+        build = partial(build, secret=read_secret(options))
     schema = history_schema(lake.spec) if table == "listing_history" else SCHEMAS[table]
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", options.files_per_batch)
     job = build(reader.parquet(options.inbox), lake)

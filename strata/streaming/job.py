@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from strata.plans.anonymized_copy import keys_redacted
 from strata.session import session_settings
 from strata.sources.versioned import KeyedTable
 
@@ -43,7 +44,7 @@ class StreamJob:
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, settings), keys_redacted(self.spark):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:

@@ -26,13 +26,13 @@ def _declared(records: DataFrame, lake: Lake) -> DataFrame:
     return as_partitioned(rows, lake.spec.partition_by)
 
 
-def anonymized_archive(records: DataFrame, lake: Lake) -> StreamJob:
+def anonymized_archive(records: DataFrame, lake: Lake, secret: bytes | None = None) -> StreamJob:
     """Append each record exactly once to ``anonymized_archive/``, with digests in place.
 
     Digests are taken first, so clear values reach neither shuffle files nor state. The state holds
-    just the ids of the records seen.
+    just the ids of the records seen. Give every start the same ``secret``, or none.
     """
-    rows = anonymize(_declared(records, lake), lake.spec.sensitive)
+    rows = anonymize(_declared(records, lake), lake.spec.sensitive, secret)
     archive = lake.layer("anonymized_archive", rows.schema)
     files.make_folder(lake.spark, archive.path)
     # Record ids are unique here, so ranges of them cut a hot partition into bounded pieces.

@@ -1,5 +1,6 @@
 """An operator's day on the command line: mending, merging and streaming. All rows are made up."""
 
+import hmac
 import json
 import uuid
 from datetime import date, datetime
@@ -10,7 +11,7 @@ from strata import Lake, TableSpec
 from strata.cli import BAD_DATA, main
 from strata.session import small_frame
 from strata.sources.tables import history_schema
-from tests.support import bag, data_files
+from tests.support import bag, data_files, local
 
 DAY = "2025-06-01"
 
@@ -24,6 +25,7 @@ class Shops:
             "schema": "number int, kind string, region string",
             "key": ["number"],
             "partition_by": ["region"],
+            "sensitive": ["kind"],
             "group_by": ["region"],
         }
         self.folder = folder
@@ -112,3 +114,15 @@ def test_each_start_of_a_stream_takes_up_the_new_files(shops):
         history.where(f"record_id = {number}").write.mode("append").parquet(inbox)
         assert shops.command("stream", "gold", "--inbox", inbox) == 0
         assert bag(shops.lake.gold.read()) == {(1, region): 1}
+
+
+def test_the_streamed_archive_takes_a_secret_and_stores_no_trace_of_it(spark, shops):
+    secret, key_file, inbox = b"not-a-real-key", shops.folder / "key", str(shops.folder / "inbox")
+    key_file.write_bytes(secret + b"\n")
+    shops.history((2, 1, "bar", "N")).write.parquet(inbox)
+    shops.command("stream", "archive", "--inbox", inbox, "--secret-file", str(key_file))
+
+    archive = spark.read.parquet(shops.lake.path("anonymized_archive"))
+    assert bag(archive, "kind") == {(hmac.new(secret, b"bar", "sha256").hexdigest(),): 1}
+    stored = [file for file in local(shops.lake.root).rglob("*") if file.is_file()]
+    assert not any(secret in file.read_bytes() for file in stored)
