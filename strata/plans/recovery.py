@@ -88,7 +88,10 @@ def publish_last_good(lake: Lake, history: DataFrame) -> Layer:
 
 
 def backfill_gold(lake: Lake, history: DataFrame, days: Sequence[date] | None = None) -> Layer:
-    """Store gold as it stood on the given days, or on all archived ones; other days stay."""
+    """Store gold as it stood on the given days, or on all archived ones.
+
+    Other days stay as they are, and so do days from before the archive's first snapshot.
+    """
     history = as_partitioned(history, lake.spec.partition_by)
     counts = counts_by_day(history, lake.spec.group_by, days)
     layer = lake.layer("gold_by_day", counts.schema, ["gold_date"], "layer_gold")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from strata import Lake, build_session
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import hollow_rows, odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,10 +52,10 @@ def feed_lake(spark) -> Lake:
     return Lake.scratch(spark, per_feed=True)
 
 
-@pytest.fixture(scope="session", params=["given", "odd", "empty"])
+@pytest.fixture(scope="session", params=["given", "odd", "hollow", "empty"])
 def any_data_dir(request, spark, data_dir, tmp_path_factory) -> str:
-    """In turn: the given tables, tables of mostly dirt, and tables without rows."""
+    """In turn: the given tables, and tables of mostly dirt, of mostly nulls and of no rows."""
     if request.param == "given":
         return data_dir
-    rows = odd_rows(seed=1) if request.param == "odd" else {}
+    rows = {"odd": odd_rows(seed=1), "hollow": hollow_rows(seed=1), "empty": {}}[request.param]
     return write_tables(tmp_path_factory.mktemp(request.param), rows)

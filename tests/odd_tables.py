@@ -52,6 +52,17 @@ VALUES = {
     "country": [None, "", "Norvath Union", "Norvath Union", "norvath union ", "A/B+c%20=é"],
     "state": [None, "", " ", "Caldrith", "CALDRITH", "01", "1", "d'Or: ${x}"],
 }
+NEVER_NULL = {
+    "api_responses": "response_id table_name fetched_at",
+    "bronze_objects": "table_name written_at body",
+    "brewery_listings": "",
+    "listing_history": "record_id table_name snapshot_date received_at",
+    "run_parameters": "table_name",
+    "run_updates": "seq table_name stage",
+    "stage_events": "event_id execution_id table_name stage attempt event_type event_ts logged_at",
+    "customer": "c_custkey",
+    "lineitem": "l_orderkey",
+}
 
 
 def _listing(rng: random.Random, identifier: str | None) -> dict:
@@ -180,6 +191,14 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def hollow_rows(seed: int) -> dict[str, list[dict]]:
+    """``odd_rows`` with null in every column that may hold one."""
+    return {
+        table: [{name: row[name] for name in NEVER_NULL[table].split()} for row in rows]
+        for table, rows in odd_rows(seed).items()
+    }
+
+
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
     """Write all input tables into a folder; those without given rows are empty."""
     for name, ddl in SCHEMAS.items():
