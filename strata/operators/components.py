@@ -1,92 +1,60 @@
 """Connected components of a graph of any size, shape or diameter.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020): every node merges into whichever of itself and its neighbours has the
-lowest hash. A pass removes a constant share of the nodes on average, so even a long chain takes
-logarithmically many passes, and a hub costs no more than an aggregate and a join.
+component analysis", 2020) until no edge is left: every node merges into whichever of itself and
+its neighbours has the lowest hash. A pass removes a constant share of the nodes on average, so even
+a long chain takes logarithmically many passes, and a hub costs an aggregate and a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strata.operators.keyed import lookup
-from strata.session import materialize
-
-# A remainder of this many edges is finished by one task in about a second, which is less than
-# another pass would take.
-REMAINDER_EDGES = 200_000
+from strata.session import materialize, materialize_counted, sized_for
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that the edges ``a`` - ``b`` link to another.
 
-    A component is named by one of its nodes. Each pass is stored in shared scratch space, so a
+    A component is named by one of its nodes. The first pass merges towards ``a``, so stars that
+    have their centre there are done at once. Each pass is stored in shared scratch space, and a
     lost executor costs at most part of one pass.
     """
-    edges = _stored(edges)
-    passes = []
-    while edges.count() > remainder_edges:
-        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
+    edges, count = materialize_counted(edges.select("a", "b").where("a != b"), "edges")
+    if not count:
+        return edges.toDF("node", "component")
+    all_edges, passes = count, []
+    while count:
+        leaders = materialize(sized_for(_leaders(edges, len(passes)), count), "leaders")
         passes.append(leaders)
-        for end in ("a", "b"):
-            edges = edges.join(leaders.withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = _stored(edges)
+        edges, count = materialize_counted(sized_for(_contracted(edges, leaders), count), "edges")
 
-    components = materialize(_solve_remainder(edges), "components")
+    components = passes.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(passes):
         of_leaders = components.withColumnRenamed("node", "leader")
         followers = lookup(leaders, of_leaders, ["leader"], "left")
-        named = followers.select("node", F.coalesce("component", "leader").alias("component"))
-        components = materialize(named, "components")
-    return components
-
-
-def _stored(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats, in scratch space."""
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
+        components = followers.select("node", F.coalesce("component", "leader").alias("component"))
+    return materialize(sized_for(components, all_edges), "components") if passes else components
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
     """Each ``node`` with the ``leader`` that it merges into in one pass."""
 
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
+        rank = F.xxhash64(F.lit(pass_number), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("leader"))
 
-    choice = F.least(ranked("a"), ranked("b")).alias("choice")
-    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), choice)
+    choice = F.least(ranked("a"), ranked("b")) if pass_number else ranked("a")
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), choice.alias("choice"))
     return choices.groupBy("node").agg(F.min("choice")["leader"].alias("leader"))
 
 
-def _solve_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over a number of edges that the caller has checked to be small."""
-
-    # Nested, so that it travels by value and executors need not have this package installed.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            node_type = batch.schema.field(0).type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            columns = [list(parent), [root(node) for node in parent]]
-            yield pa.record_batch([pa.array(c, node_type) for c in columns], ["node", "component"])
-
-    node_type = edges.schema["a"].dataType
-    schema = StructType().add("node", node_type).add("component", node_type)
-    return edges.coalesce(1).mapInArrow(union_find, schema)
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between leaders, without loops and repeats."""
+    for end in ("a", "b"):
+        edges = edges.join(leaders.withColumnRenamed("node", end), end)
+        edges = edges.drop(end).withColumnRenamed("leader", end)
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where("a != b").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import empty_to_null, folded, phone_digits
-from strata.operators.components import REMAINDER_EDGES, connected_components
+from strata.operators.components import connected_components
 from strata.operators.keyed import lookup
 from strata.session import materialize
 
@@ -45,16 +45,14 @@ def star_edges(values: DataFrame) -> DataFrame:
     return edges.select("a", F.col("id").alias("b"), "holders")
 
 
-def linked_clusters(
-    rows: DataFrame, links: Mapping[str, Column], remainder_edges: int = REMAINDER_EDGES
-) -> DataFrame:
+def linked_clusters(rows: DataFrame, links: Mapping[str, Column]) -> DataFrame:
     """For each unique ``id``, the first id and the size of its cluster.
 
     Rows that agree in a non-null link value are in one cluster, through chains of any length.
     """
     values = rows.select("id", *[value.alias(name) for name, value in links.items()])
     values = materialize(values, "link-values")
-    members = connected_components(star_edges(values), remainder_edges)
+    members = connected_components(star_edges(values))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("first_id"), F.count("*").alias("size")
     )

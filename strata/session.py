@@ -8,7 +8,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,9 @@ _SESSION_DEFAULTS = {
 # The session setting under which ``temporary_scratch`` notes its folder.
 _TEMPORARY_SCRATCH = "spark.strata.temporaryScratch"
 
+# A task with fewer narrow rows than this spends its time on starting and on creating a file.
+_ROWS_PER_TASK = 500_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -113,6 +117,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like ``materialize``, with the number of rows, which is taken from the write itself."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("rows")), label)
+    return stored, seen.get["rows"]
+
+
+def sized_for(rows: DataFrame, count: int) -> DataFrame:
+    """The rows in no more partitions than the cores, or work on ``count`` rows, call for."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, count // _ROWS_PER_TASK))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A handful of rows as a local relation, which starts no Python workers."""
     if isinstance(schema, str):

@@ -3,8 +3,6 @@
 import random
 from collections import defaultdict
 
-import pytest
-
 from strata.operators.components import connected_components
 from strata.operators.linking import linked_clusters, listing_links
 from strata.queries import matching
@@ -21,13 +19,12 @@ def groups(component_of: dict) -> set[frozenset]:
     return set(map(frozenset, members.values()))
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_hub_and_small_groups(spark, remainder_edges):
+def test_components_of_a_long_chain_a_hub_and_small_groups(spark):
     rng = random.Random(3)
     edges = [(n, n + 1) for n in range(600)] + [(1000, 1001 + n) for n in range(500)]
     edges += [(rng.randrange(2000, 2400), rng.randrange(2400, 2800)) for _ in range(350)]
     frame = small_frame(spark, [*edges, (5, 4), (9999, 9999)], "a bigint, b bigint")
-    found = connected_components(frame, remainder_edges).collect()
+    found = connected_components(frame).collect()
     expected = brute_force.first_ids({node for edge in edges for node in edge}, edges)
     assert len(found) == len(expected)
     assert groups(dict(found)) == groups(expected)
@@ -56,6 +53,6 @@ def test_links_chain_across_kinds_and_ignore_fillers(spark):
         {"id": "cut1", "name": "a\\,b", "address_1": "c", "city": "d"},
         {"id": "cut2", "name": "a", "address_1": "b\\,c", "city": "d"},
     ]
-    result = bag(linked_clusters(listings(spark, *rows), listing_links(), remainder_edges=0))
+    result = bag(linked_clusters(listings(spark, *rows), listing_links()))
     assert result == brute_force.linked_clusters(rows)
     assert {member for member, _, size in result if size > 1} == {"", "c", "d"}
