@@ -17,19 +17,37 @@ import numpy as np
 # The log-odds of an instance before its features' weights are added.
 BIAS = -10.0
 
-_STEPS = 400
+# Instances of a bag that are at most this many places apart are each other's context.
+_NEARBY = 8
+
+_STEPS = 300
 _LEARNING_RATE = 0.15
+_PRIOR_PRECISION = 0.02
 
 
 class Bags(NamedTuple):
-    """Sparse features: ``feature[i]`` is in ``instance[i]``, and instance j is in ``bag[j]``."""
+    """``feature[i]`` is in ``instance[i]``, and instance j is in ``bag[j]`` at ``place[j]``.
+
+    Instances are in the order of their bags and places. Those without features are left out.
+    """
 
     feature: np.ndarray
     instance: np.ndarray
     bag: np.ndarray
+    place: np.ndarray
     size: int
 
 
+def with_context(bags: Bags, feature: int) -> Bags:
+    """The bags with one more feature in each instance that has another nearby."""
+    close = np.flatnonzero((np.diff(bags.bag) == 0) & (np.diff(bags.place) <= _NEARBY))
+    accompanied = np.union1d(close, close + 1)
+    return bags._replace(
+        feature=np.concatenate([bags.feature, np.full(len(accompanied), feature)]),
+        instance=np.concatenate([bags.instance, accompanied]),
+    )
+
+
 def instance_hazards(bags: Bags, weights: np.ndarray) -> np.ndarray:
     """-log(1 - p) of each instance. Under noisy-or these add up."""
     log_odds = BIAS + np.bincount(bags.instance, weights[bags.feature], len(bags.bag))
@@ -41,21 +59,57 @@ def bag_probabilities(bags: Bags, hazards: np.ndarray, leak: float) -> np.ndarra
     return -np.expm1(np.log1p(-leak) - np.bincount(bags.bag, hazards, bags.size))
 
 
-def fit(
-    bags: Bags, labels: np.ndarray, weights: np.ndarray, sparsity: float
-) -> tuple[np.ndarray, float]:
+def select_features(bags: Bags, labels: np.ndarray, features: int, least: float) -> list[int]:
+    """The features that tell of positive labels whichever single stronger one is known.
+
+    This is the conditional criterion of Fleuret, "Fast binary feature selection with conditional
+    mutual information" (2004). It keeps features that often come together, but drops those that
+    only ever accompany another, like the rare words of a much-copied bag. ``least`` is the
+    log-likelihood ratio that a feature needs, and ties go to the lower number.
+    """
+    bag, feature = np.divmod(np.unique(bags.bag[bags.instance] * features + bags.feature), features)
+    positive = labels[bag]
+
+    def evidence(among: np.ndarray) -> np.ndarray:
+        rate = (labels[among].sum() + 0.5) / (among.sum() + 1)
+        inside = among[bag]
+        holders = np.bincount(feature[inside], minlength=features) + 1e-9
+        share = np.bincount(feature[inside & positive], minlength=features) / holders
+        share = np.clip(share, rate, 1 - 1e-12)
+        gain = share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate))
+        return holders * gain
+
+    chosen, merit = [], evidence(np.ones(bags.size, bool))
+    while merit.max(initial=0) >= least:
+        chosen.append(int(merit.argmax()))
+        holds = np.bincount(bag[feature == chosen[-1]], minlength=bags.size) > 0
+        merit = np.minimum(merit, evidence(holds) + evidence(~holds))
+        merit[chosen[-1]] = 0
+    return chosen
+
+
+def restricted(bags: Bags, chosen: list[int], features: int) -> Bags:
+    """The bags with only the chosen features, numbered in that order."""
+    number = np.full(features, -1)
+    number[chosen] = range(len(chosen))
+    kept = number[bags.feature] >= 0
+    left, instance = np.unique(bags.instance[kept], return_inverse=True)
+    return Bags(number[bags.feature[kept]], instance, bags.bag[left], bags.place[left], bags.size)
+
+
+def fit(bags: Bags, labels: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, float]:
     """The non-negative weights and the leak under which the labels are likeliest.
 
-    Weights start as given and follow Adam; each unit of weight costs ``sparsity`` in log
-    likelihood, which removes features that others explain. The leak follows its EM update.
+    Weights follow Adam under a weak Gaussian prior around the guess, and the leak its EM update.
     """
-    leak = 0.01
+    weights, leak = guess, 0.01
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         hazards = instance_hazards(bags, weights)
         surprise = labels / bag_probabilities(bags, hazards, leak)
         pull = (surprise - 1)[bags.bag] * -np.expm1(-hazards)
-        gradient = np.bincount(bags.feature, pull[bags.instance], len(weights)) - sparsity
+        gradient = np.bincount(bags.feature, pull[bags.instance], len(weights))
+        gradient = gradient + _PRIOR_PRECISION * (guess - weights)
         mean = 0.8 * mean + 0.2 * gradient
         square = 0.9 * square + 0.1 * gradient**2
         direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-9)

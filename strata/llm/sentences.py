@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from strata.llm.batches import WHITE_SPACE, Words, concatenated, is_among, split_words
 
-# A stem stands for all words that start with it. It is written with a star, as in "idio*".
-_STEM_LETTERS = 4
+# A stem stands for all longer words that start with it. It is written with a star, as in "idio*".
+_STEM_LETTERS = range(3, 8)
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
@@ -42,23 +42,23 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
 
 def term_views(words: Words) -> Iterator[pa.Array]:
-    """Each word of the vocabulary in lower case without signs, then each one's stem."""
+    """Each word of the vocabulary in lower case without signs, then its stem of each length."""
     plain = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[\pP\pS\pZ]", "")
     plain = plain.cast(pa.string())
     yield plain
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS), "*", "")
-    yield pc.if_else(pc.greater_equal(pc.utf8_length(plain), _STEM_LETTERS), stems, "")
+    for letters in _STEM_LETTERS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, letters), "*", "")
+        yield pc.if_else(pc.greater(pc.utf8_length(plain), letters), stems, "")
 
 
 def term_occurrences(sentences: Sentences, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a sentence and one of the given terms in it, as numbers, sorted."""
-    pairs, width = [], max(len(terms), 1)
-    for view in term_views(sentences.words):
-        term = pc.index_in(view, terms).fill_null(-1).to_numpy()[sentences.words.codes]
-        hits = np.flatnonzero(term >= 0)
-        sentence = np.searchsorted(sentences.first_words, hits, "right") - 1
-        pairs.append(sentence * width + term[hits])
-    return np.divmod(np.unique(np.concatenate(pairs)), width)
+    words, width = sentences.words, max(len(terms), 1)
+    of_word = np.stack([pc.index_in(view, terms).fill_null(-1) for view in term_views(words)])
+    hits = np.flatnonzero((of_word >= 0).any(axis=0)[words.codes])
+    term = of_word[:, words.codes[hits]]
+    sentence = np.searchsorted(sentences.first_words, hits, "right") - 1
+    return np.divmod(np.unique((sentence * width + term)[term >= 0]), width)
 
 
 def quote(texts: pa.Array, sentences: Sentences, chosen: np.ndarray) -> tuple[np.ndarray, list]:

@@ -3,7 +3,7 @@
 A document is a bag of sentences, toxic if any of them is. Training makes two passes over the
 labelled documents: Spark counts in how many toxic and clean ones each term occurs and keeps the
 telling terms, then reduces each document to the sentences that hold such terms. Only those lists
-of term numbers are collected to fit the sentence model.
+of term numbers are collected, to drop redundant terms and fit the sentence model.
 """
 
 from __future__ import annotations
@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import bounds_of, owners, slices
 from strata.llm.frames import join_facts, valid_text
-from strata.llm.noisy_or import BIAS, Bags, bag_probabilities, fit, instance_hazards
+from strata.llm.noisy_or import (
+    BIAS,
+    Bags,
+    bag_probabilities,
+    fit,
+    instance_hazards,
+    restricted,
+    select_features,
+    with_context,
+)
 from strata.llm.sentences import Sentences, quote, split_sentences, term_occurrences, term_views
 from strata.session import materialize
 
@@ -28,22 +37,24 @@ THRESHOLD = 0.7
 # The log-likelihood ratio that a term needs against the idea that it says nothing of the label.
 _LEAST_EVIDENCE = 8.0
 _OFFENDING = 0.5
+_REDUCED = "toxic boolean, sentences array<array<int>>, places array<long>"
 _VERDICT = "score double, offending array<struct<start: long, sentence: string, score: double>>"
 
 
 class ToxicityModel(NamedTuple):
-    """What each term adds to a sentence's log-odds, and the score of a text without any."""
+    """What each term adds to a sentence's log-odds, and the score of a text without any.
+
+    ``context`` is added too if a sentence nearby also has a term. Abuse comes in bursts, which
+    tells it from the innocent use of an ambiguous word.
+    """
 
     weights: Mapping[str, float]
     leak: float
+    context: float = 0.0
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_labels: int = 100_000,
-    max_terms: int = 8192,
-    sparsity: float = 0.05,
+    docs: DataFrame, labels: DataFrame, max_labels: int = 100_000, max_terms: int = 8192
 ) -> ToxicityModel:
     """Learn at most ``max_terms`` terms from texts and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -59,21 +70,23 @@ def train_toxicity(
 
     telling = _telling_terms(examples, max_terms)
     terms = telling["term"].combine_chunks()
-    reduced = examples.mapInArrow(
-        partial(_reduce_to_terms, terms), "toxic boolean, sentences array<array<int>>"
-    )
+    reduced = examples.mapInArrow(partial(_reduce_to_terms, terms), _REDUCED)
     table = reduced.withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
     sentences = table["sentences"].combine_chunks()
     bags = Bags(
         sentences.flatten().flatten().to_numpy(),
         sentences.flatten().value_parent_indices().to_numpy(),
-        sentences.value_parent_indices().to_numpy(),
+        sentences.value_parent_indices().to_numpy().astype(np.int64),
+        table["places"].combine_chunks().flatten().to_numpy(),
         len(table),
     )
-    start = np.log(telling["odds"].to_numpy()) - BIAS
-    weights, leak = fit(bags, table["toxic"].to_numpy(), start, sparsity)
-    learned = zip(terms.to_pylist(), weights.tolist())
-    return ToxicityModel({term: weight for term, weight in learned if weight > 0}, leak)
+    toxic = table["toxic"].to_numpy().astype(bool)
+    chosen = select_features(bags, toxic, len(terms), _LEAST_EVIDENCE)
+    guess = np.log(telling["odds"].to_numpy()[chosen]) - BIAS
+    bags = with_context(restricted(bags, chosen, len(terms)), len(chosen))
+    weights, leak = fit(bags, toxic, np.append(guess, 0))
+    *of_terms, context = weights.tolist()
+    return ToxicityModel({terms[n].as_py(): w for n, w in zip(chosen, of_terms)}, leak, context)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -96,7 +109,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _verdict(model: ToxicityModel) -> Column:
     terms = pa.array(list(model.weights), pa.string())
-    weights, leak = np.array(list(model.weights.values())), model.leak
+    weights, leak = np.array([*model.weights.values(), model.context]), model.leak
 
     @F.arrow_udf(_VERDICT)
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -110,7 +123,7 @@ def _verdict(model: ToxicityModel) -> Column:
 def _judge(texts: pa.Array, terms: pa.Array, weights: np.ndarray, leak: float) -> pa.Array:
     sentences = split_sentences(texts)
     suspects, bags = _bags(sentences, terms)
-    hazards = instance_hazards(bags, weights)
+    hazards = instance_hazards(with_context(bags, len(terms)), weights)
     scores = -np.expm1(-hazards)
     guilty = scores >= _OFFENDING
     starts, quotes = quote(texts, sentences, suspects[guilty])
@@ -127,7 +140,9 @@ def _bags(sentences: Sentences, terms: pa.Array) -> tuple[np.ndarray, Bags]:
     """The numbers of the sentences that hold any of the terms, and the texts as bags of them."""
     sentence, term = term_occurrences(sentences, terms)
     suspects, instance = np.unique(sentence, return_inverse=True)
-    return suspects, Bags(term, instance, sentences.text[suspects], len(sentences.words.bounds) - 1)
+    text = sentences.text[suspects]
+    place = suspects - np.searchsorted(sentences.text, text)
+    return suspects, Bags(term, instance, text, place, len(sentences.words.bounds) - 1)
 
 
 def _nest(values: pa.Array, owner: np.ndarray, lists: int) -> pa.Array:
@@ -143,12 +158,20 @@ def _reduce_to_terms(
         for rows in slices(batch["text"]):
             _, bags = _bags(split_sentences(batch["text"][rows]), terms)
             instances = _nest(pa.array(bags.feature, pa.int32()), bags.instance, len(bags.bag))
-            sentences = _nest(instances, bags.bag, bags.size)
-            yield pa.record_batch({"toxic": batch["toxic"][rows], "sentences": sentences})
+            yield pa.record_batch(
+                {
+                    "toxic": batch["toxic"][rows],
+                    "sentences": _nest(instances, bags.bag, bags.size),
+                    "places": _nest(pa.array(bags.place), bags.bag, bags.size),
+                }
+            )
 
 
 def _telling_terms(examples: DataFrame, most: int) -> pa.Table:
-    """The terms whose documents are toxic most significantly often, with the ``odds`` of that."""
+    """The terms whose documents are toxic most significantly often, with the ``odds`` of that.
+
+    Of equally telling terms the narrower comes first: a word before its stems.
+    """
     base = examples.agg((F.count_if("toxic") + 0.5) / (F.count("*") + 1)).first()[0]
     counts = examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
     counts = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
@@ -161,7 +184,7 @@ def _telling_terms(examples: DataFrame, most: int) -> pa.Table:
         counts.where((F.col("term") != "") & (toxic > base * (toxic + clean)))
         .withColumn("evidence", evidence_of(toxic, base) + evidence_of(clean, 1 - base))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
+        .orderBy(F.desc("evidence"), F.col("term").endswith("*"), -F.length("term"), "term")
         .limit(most)
         .select("term", (toxic / (clean + 1)).alias("odds"))
         .toArrow()
