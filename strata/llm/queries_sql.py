@@ -29,13 +29,14 @@ WITH docs AS MATERIALIZED (
                    FOR i IN range(1, greatest(len(words) - 12, 1) + 1)]) AS phrase
     FROM items WHERE len(words) > 0
 ), passages AS (
-    SELECT doc, unnest(range(1, len(words) - width + 2)) AS first_word,
-           unnest([array_to_string(words[i:i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM docs JOIN (SELECT DISTINCT width FROM windows) ON len(words) >= width
+    SELECT doc, place, word, string_agg(word, ' ') OVER (
+        PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+    ) AS passage
+    FROM (SELECT doc, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
 ), hit_words AS (
-    SELECT doc, item_id, unnest(range(first_word, first_word + width)) AS word
-    FROM passages JOIN windows USING (phrase)
+    SELECT doc, item_id, unnest(range(place, place + width)) AS word
+    FROM passages JOIN windows
+      ON word = split_part(phrase, ' ', 1) AND starts_with(passage || ' ', phrase || ' ')
 ), hits AS (
     SELECT doc, count(DISTINCT word) AS hit, count(DISTINCT item_id) AS items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS ids
