@@ -7,7 +7,6 @@ Scores are summed as integers, which makes predictions independent of the order
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +17,6 @@ from strata.operators.grid import home_cell
 from strata.operators.keyed import lookup
 from strata.session import materialize
 
-_log = logging.getLogger(__name__)
-
 # Sides of the grids that vote on a position, in metres: from a town up to a continent.
 GRID_SIDES = tuple(8_000.0 * 4**level for level in range(6))
 
@@ -33,12 +30,11 @@ def with_held_out(examples: DataFrame) -> DataFrame:
     return examples.withColumn("held_out", F.isnotnull("label") & chosen)
 
 
-def held_out_accuracy(predictions: DataFrame, what: str) -> float | None:
-    """Log and return the share of held-out rows that got their own label; None without any."""
+def held_out_accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: the ``held_out_rows``, and as ``accuracy`` the share that got their own label."""
     right = F.col("label").eqNullSafe(F.col("predicted")).cast("int")
-    rows, accuracy = predictions.where("held_out").agg(F.count("*"), F.avg(right)).first()
-    _log.info("held-out accuracy of %s: %s on %d rows", what, accuracy, rows)
-    return accuracy
+    held_out = predictions.where("held_out")
+    return held_out.agg(F.count("*").alias("held_out_rows"), F.avg(right).alias("accuracy"))
 
 
 def listing_features() -> Column:

@@ -31,7 +31,7 @@ def listing_links() -> dict[str, Column]:
 def star_edges(values: DataFrame) -> DataFrame:
     """Link each ``id`` (as ``b``) to the first id ``a`` that has the same value in some column.
 
-    A value held by n rows, which is given as ``holders``, yields n - 1 edges.
+    A value held by n rows yields n - 1 edges.
     """
     columns = [name for name in values.columns if name != "id"]
     held = values.select("id", F.posexplode(F.array(*columns)).alias("kind", "value"))
@@ -42,7 +42,7 @@ def star_edges(values: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     edges = lookup(held, shared, ["value", "kind"]).where(F.col("id") != F.col("a"))
-    return edges.select("a", F.col("id").alias("b"), "holders")
+    return edges.select("a", F.col("id").alias("b"))
 
 
 def linked_clusters(rows: DataFrame, links: Mapping[str, Column]) -> DataFrame:

@@ -5,12 +5,14 @@ agrees at some level, and each kind of agreement has one probability among match
 among all other pairs. Spark finds and compares the pairs and counts their patterns of agreement.
 There are at most a few hundred patterns, so fitting the probabilities to those counts is instant.
 
-The pairs that are compared grow linearly with the listings:
+Listings that are equal in all compared fields are one *profile*. A value that very many profiles
+hold, such as a filler phone number, tells nothing about who they are and counts as missing. Then
+every pair of profiles with a ground for being one business is compared, and none is left out:
 
-* each listing with the first listing that has the same phone, website, name in its city, or
-  address in its city;
-* listings with almost the same name at almost the same spot;
-* unrelated pairs drawn by hash, which show how often fields agree by chance.
+* the same phone, the same website, or the same address in one city;
+* similar names in one city or within walking distance.
+
+Unrelated pairs, drawn by hash, show how often fields agree by chance.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +30,10 @@ from pyspark.sql import functions as F
 from strata.functions.geo import great_circle_metres
 from strata.functions.text import alphanumerics, empty_to_null, phone_digits
 from strata.operators.grid import positioned, with_degrees
-from strata.operators.linking import all_of, star_edges
-from strata.operators.near_duplicates import near_duplicates
-from strata.session import materialize
+from strata.operators.keyed import last_per_key, lookup
+from strata.operators.linking import all_of
+from strata.operators.near_duplicates import near_duplicates, similar_names
+from strata.session import materialize, materialize_counted
 
 _log = logging.getLogger(__name__)
 
@@ -50,6 +54,14 @@ EVIDENCE = {
     "contact": ("phone", "website"),
 }
 
+# A value that more profiles hold is a filler or a call centre, not the mark of one business.
+FILLER_PROFILES = 100
+
+_SIMILAR_EDITS = 3
+_SAME_SPOT_METRES = 100
+_WALKING_METRES = 1_000
+_FIELDS = ("title", "address", "city", "phone", "website", "lat", "lon")
+
 # A pair's finding for each kind of evidence: the levels of its fields, such as "same/missing".
 Pattern = tuple[str, ...]
 
@@ -79,37 +91,42 @@ class MatchModel:
         return (1 + math.tanh((self.prior + evidence) / 2)) / 2
 
 
-def fit(pairs: Mapping[Pattern, float], iterations: int = 100) -> MatchModel:
+def fit(pairs: Mapping[Pattern, float], per_draw: float, iterations: int = 100) -> MatchModel:
     """Fit the model by expectation maximisation to the number of pairs with each pattern.
 
     The first guess is that pairs match if two kinds of evidence have a field at its closest level.
+    ``per_draw`` is the number of pairs that one drawn pair stands for.
     """
     closest = {levels[0] for levels in LEVELS.values()}
 
     def first_guess(pattern: Pattern) -> float:
         return float(sum(not closest.isdisjoint(found.split("/")) for found in pattern) >= 2)
 
-    model = _estimate(pairs, first_guess)
+    model = _estimate(pairs, per_draw, first_guess)
     for _ in range(iterations):
-        model = _estimate(pairs, model.probability)
+        model = _estimate(pairs, per_draw, model.probability)
     return model
 
 
-def _estimate(pairs: Mapping[Pattern, float], belief: Callable[[Pattern], float]) -> MatchModel:
+def _estimate(
+    pairs: Mapping[Pattern, float], per_draw: float, belief: Callable[[Pattern], float]
+) -> MatchModel:
     """The best model if ``belief`` gives the share of matches among each pattern's pairs."""
     matches = {pattern: count * belief(pattern) for pattern, count in pairs.items()}
     others = {pattern: count - matches[pattern] for pattern, count in pairs.items()}
 
-    def log_shares(counts: Mapping[Pattern, float], index: int) -> dict[str, float]:
-        # Half a pair per finding keeps one that only the other side shows from being impossible.
-        seen = Counter({pattern[index]: 0.5 for pattern in counts})
+    def log_shares(counts: Mapping[Pattern, float], index: int, unit: float) -> dict[str, float]:
+        # Half a unit per finding keeps one that only the other side shows from being impossible.
+        seen = Counter({pattern[index]: unit / 2 for pattern in counts})
         for pattern, count in counts.items():
             seen[pattern[index]] += count
         return {found: math.log(count / seen.total()) for found, count in seen.items()}
 
     weights = {}
     for index, kind in enumerate(EVIDENCE):
-        if_match, if_other = log_shares(matches, index), log_shares(others, index)
+        # Names that are alike by chance are mostly far apart, where only the draws can see them.
+        unit = per_draw if kind == "name" else 1
+        if_match, if_other = log_shares(matches, index, 1), log_shares(others, index, unit)
         weights[kind] = {found: if_match[found] - if_other[found] for found in if_match}
     prior = math.log((sum(matches.values()) + 0.5) / (sum(others.values()) + 0.5))
     return MatchModel(prior, weights)
@@ -118,27 +135,43 @@ def _estimate(pairs: Mapping[Pattern, float], belief: Callable[[Pattern], float]
 def likely_duplicates(
     listings: DataFrame, min_probability: float = 0.5
 ) -> tuple[DataFrame, MatchModel]:
-    """Scored pairs of listings with unique ids, and the model that was learned to score them.
+    """Scored pairs of listings, and the model that was learned to score them.
 
     A pair has ``id_a``, ``id_b``, ``match_probability``, ``match_weight`` (its log odds) and the
     level of agreement of each field, which shows a person why it was proposed.
+
+    A profile goes by its first id, and its other ids are each paired with that one. All rows of a
+    repeated id take part, and a pair of ids is given once, by its best rows. Rows without an id
+    cannot be named and are left out.
     """
-    records = materialize(_comparable(listings), "comparable")
-    pairs = materialize(_compare(_pairs(records), records), "compared-pairs")
+    records = _comparable(listings.where(F.isnotnull("id")))
+    name = F.md5(F.to_json(F.struct(*_FIELDS)))
+    records = materialize(records.withColumn("profile", name).distinct(), "comparable")
+    profiles, count = materialize_counted(_profiles(records), "profiles")
+    draws = max(count // 4, 1)
+    per_draw = max(count * (count - 1) // 2 // draws, 1)
+    pairs = materialize(_compare(_pairs(profiles, draws, per_draw), profiles), "compared-pairs")
     patterns = pairs.groupBy(*map(_finding, EVIDENCE)).agg(F.sum("stands_for")).collect()
-    model = fit({tuple(findings): float(count) for *findings, count in sorted(patterns)})
+    model = fit({tuple(findings): float(total) for *findings, total in sorted(patterns)}, per_draw)
     _log.info("learned match weights: %s", model)
-    scored = pairs.where("candidate").withColumn("match_weight", model.log_odds())
-    return (
-        scored.select(
-            F.col("a").alias("id_a"),
-            F.col("b").alias("id_b"),
-            (1 / (1 + F.exp(-F.col("match_weight")))).alias("match_probability"),
-            "match_weight",
-            *[F.col(field).alias(f"{field}_agreement") for field in LEVELS],
-        ).where(F.col("match_probability") >= min_probability),
-        model,
+
+    scored = (
+        pairs.where("candidate")
+        .withColumn("match_weight", model.log_odds())
+        .withColumn("match_probability", 1 / (1 + F.exp(-F.col("match_weight"))))
+        .where(F.col("match_probability") >= min_probability)
+    )
+    members = records.select(F.col("profile").alias("b"), F.col("id").alias("first_b"))
+    within = scored.where("a = b").drop("first_b").join(members, "b")
+    between_ids = scored.unionByName(within).where("first_a != first_b")
+    named = between_ids.select(
+        F.least("first_a", "first_b").alias("id_a"),
+        F.greatest("first_a", "first_b").alias("id_b"),
+        "match_probability",
+        "match_weight",
+        *[F.col(field).alias(f"{field}_agreement") for field in LEVELS],
     )
+    return last_per_key(named, ["id_a", "id_b"], named.columns[2:]), model
 
 
 def _comparable(listings: DataFrame) -> DataFrame:
@@ -150,7 +183,6 @@ def _comparable(listings: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower("website_url"), r"^\s*(?:https?://)?(?:www\.)?([^/?#\s]*)", 1)
     return with_degrees(listings).select(
         "id",
-        "name",
         "lat",
         "lon",
         letters("name").alias("title"),
@@ -161,50 +193,73 @@ def _comparable(listings: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(records: DataFrame) -> DataFrame:
-    """Pairs ``a`` - ``b``, each with the number of all possible pairs that it ``stands_for``."""
-    city = F.col("city")
-    shared = star_edges(
-        records.select(
-            "id",
-            "phone",
-            "website",
-            all_of(F.col("title"), city).alias("title"),
-            all_of(F.col("address"), city).alias("address"),
-        )
-    )
-    nearby = near_duplicates(positioned(records)).select("id_a", "id_b", F.lit(2))
-    # The n - 1 edges among the n holders of a value stand for all of their n (n - 1) / 2 pairs.
-    candidates = (
-        shared.union(nearby)
-        .groupBy("a", "b")
-        .agg((F.min("holders") / 2).alias("stands_for"), F.lit(True).alias("candidate"))
+def _marks() -> dict[str, Column]:
+    """The values by which a business may be known, under the field that each comes from."""
+    in_city = {name: F.concat_ws(" ", name, "city") for name in ("title", "address")}
+    known = {name: F.when(F.isnotnull(name), value) for name, value in in_city.items()}
+    return {"phone": F.col("phone"), "website": F.col("website"), **known}
+
+
+def _held(profiles: DataFrame, marks: Mapping[str, Column]) -> DataFrame:
+    """A row of ``id``, ``field`` and ``value`` for each mark that a profile has."""
+    entries = F.create_map(*[part for name, mark in marks.items() for part in (F.lit(name), mark)])
+    return profiles.select("id", F.explode(entries).alias("field", "value")).dropna()
+
+
+def _profiles(records: DataFrame) -> DataFrame:
+    """Each profile as ``id``: its fields less fillers, ``first`` id and number of ``listings``."""
+    profiles = records.groupBy(F.col("profile").alias("id"), *_FIELDS).agg(
+        F.min("id").alias("first"), F.count("*").alias("listings")
     )
-    count = records.count()
-    draws = max(count // 4, 1)
+    held = _held(profiles, _marks())
+    fillers = held.groupBy("field", "value").count().where(F.col("count") > FILLER_PROFILES)
+    void = lookup(held, fillers, ["field", "value"]).groupBy("id")
+    void = void.agg(F.collect_set("field").alias("void"))
+    telling = {
+        name: F.when(F.array_contains("void", name), None).otherwise(F.col(name))
+        for name in _marks()
+    }
+    return profiles.join(void, "id", "left").withColumns(telling).drop("void")
+
+
+def _pairs(profiles: DataFrame, draws: int, per_draw: int) -> DataFrame:
+    """Pairs ``a`` - ``b``, each with the number of all possible pairs that it ``stands_for``."""
+    premises = all_of(F.col("address"), F.col("city"))
+    held = _held(profiles, {"phone": F.col("phone"), "website": F.col("website"), "at": premises})
+    a, b = (held.withColumnRenamed("id", end) for end in "ab")
+    named = profiles.withColumns({"name": F.col("title"), "cell": F.col("city")})
+    grounds = [
+        a.join(b, ["field", "value"]).where("a < b").select("a", "b"),
+        similar_names(named, _SIMILAR_EDITS).select("id_a", "id_b"),
+        near_duplicates(positioned(named), _WALKING_METRES, _SIMILAR_EDITS).select("id_a", "id_b"),
+        profiles.where("listings > 1").select("id", "id"),
+    ]
+    candidates = reduce(DataFrame.union, grounds).distinct()
     unrelated = (
-        records.groupBy(F.pmod(F.xxhash64("id"), F.lit(draws)))
+        profiles.groupBy(F.pmod(F.xxhash64("id"), F.lit(draws)))
         .agg(F.min("id").alias("a"), F.max("id").alias("b"))
         .where(F.col("a") != F.col("b"))
-        .select("a", "b", F.lit(float(count * (count - 1) // 2 // draws)), F.lit(False))
+        .select("a", "b", F.lit(float(per_draw)), F.lit(False))
     )
-    return candidates.union(unrelated)
+    weighed = candidates.withColumns({"stands_for": F.lit(1.0), "candidate": F.lit(True)})
+    return weighed.union(unrelated)
 
 
-def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """The pairs with the closest of its ``LEVELS`` at which each field agrees."""
-    fields = F.struct("title", "address", "city", "phone", "website", "lat", "lon")
+def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs with their first ids, and the closest level at which each field agrees."""
     for end in ("a", "b"):
-        pairs = pairs.join(records.select(F.col("id").alias(end), fields.alias(f"of_{end}")), end)
+        side = profiles.select("id", "first", F.struct(*_FIELDS))
+        pairs = pairs.join(side.toDF(end, f"first_{end}", f"of_{end}"), end)
     a, b = F.col("of_a"), F.col("of_b")
     metres = great_circle_metres(a["lat"], a["lon"], b["lat"], b["lon"])
+    edits = F.levenshtein(a["title"], b["title"], _SIMILAR_EDITS)
     same_city = a["city"] == b["city"]
     tests = {
-        "name": [a["title"] == b["title"], F.levenshtein(a["title"], b["title"], 3) >= 0],
+        "name": [a["title"] == b["title"], edits >= 0],
         "address": [same_city & (a["address"] == b["address"]), same_city],
         "phone": [a["phone"] == b["phone"]],
         "website": [a["website"] == b["website"]],
-        "position": [metres <= 100, metres <= 1_000],
+        "position": [metres <= _SAME_SPOT_METRES, metres <= _WALKING_METRES],
     }
     agreements = []
     for field, (*closer, different) in LEVELS.items():
@@ -212,4 +267,4 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
         for name, holds in reversed(list(zip(closer, tests[field]))):
             level = F.when(holds, name).otherwise(level)
         agreements.append(level.alias(field))
-    return pairs.select("a", "b", "stands_for", "candidate", *agreements)
+    return pairs.select("a", "b", "first_a", "first_b", "stands_for", "candidate", *agreements)

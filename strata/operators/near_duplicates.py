@@ -47,7 +47,26 @@ def near_duplicates(
     named = materialize(named, "named-points")
     residents = named.withColumn("cell", home_cell(side))
     visitors = reach_cells(named, max_metres, side, "cell")
+    return _pairs_in_cells(visitors, residents, max_metres, max_edits, direct_comparisons)
 
+
+def similar_names(rows: DataFrame, max_edits: int = 3) -> DataFrame:
+    """``id_a``, ``id_b`` and ``name_edits`` for rows of one ``cell`` with almost the same ``name``.
+
+    Ids must be unique. A cell is any value that rows must share, such as their city.
+    """
+    named = rows.select("id", "name", "cell", F.length("name").alias("length"))
+    named = named.where((F.col("length") > 0) & F.isnotnull("cell"))
+    return _pairs_in_cells(named, named, None, max_edits, DIRECT_COMPARISONS)
+
+
+def _pairs_in_cells(
+    visitors: DataFrame,
+    residents: DataFrame,
+    max_metres: float | None,
+    max_edits: int,
+    direct_comparisons: int,
+) -> DataFrame:
     crowded = residents.groupBy("cell").count().where(F.col("count") > direct_comparisons)
     if crowded.isEmpty():
         return _matches(_meetings(visitors, residents, ["cell"]), max_metres, max_edits)
@@ -98,19 +117,22 @@ def _growth() -> Column:
 
 
 def _matches(
-    meetings: DataFrame, max_metres: float, max_edits: int, shortcuts: Sequence[Column] = ()
+    meetings: DataFrame, max_metres: float | None, max_edits: int, shortcuts: Sequence[Column] = ()
 ) -> DataFrame:
     """The meetings that are near duplicates. The conditions go from cheap to costly."""
     later_id = F.col("visitor_id") > F.col("resident_id")
     visitors_turn = _growth().between(1, max_edits) | ((_growth() == 0) & later_id)
-    (lat_a, lat_b), (lon_a, lon_b) = _both("lat"), _both("lon")
-    metres = great_circle_metres(lat_a, lon_a, lat_b, lon_b)
     edits = F.levenshtein(*_both("name"), max_edits)
-    conditions = [*shortcuts, visitors_turn, metres <= max_metres, edits >= 0]
+    distances = []
+    if max_metres is not None:
+        (lat_a, lat_b), (lon_a, lon_b) = _both("lat"), _both("lon")
+        distances.append(great_circle_metres(lat_a, lon_a, lat_b, lon_b))
+    near = [metres <= max_metres for metres in distances]
+    conditions = [*shortcuts, visitors_turn, *near, edits >= 0]
     return meetings.where(reduce(operator.and_, conditions)).select(
         F.least(*_both("id")).alias("id_a"),
         F.greatest(*_both("id")).alias("id_b"),
-        metres.alias("metres"),
+        *[metres.alias("metres") for metres in distances],
         edits.alias("name_edits"),
     )
 

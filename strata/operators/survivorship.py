@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import empty_to_null
 from strata.operators.components import connected_components
+from strata.operators.keyed import lookup
+from strata.session import materialize
 
 # Listing columns that only make sense together, and so always come from the same row.
 LISTING_UNITS = (
@@ -23,23 +25,26 @@ def _gaps(columns: Sequence[str]) -> Column:
 
 
 def merge_records(rows: DataFrame, pairs: DataFrame, units: Sequence[Sequence[str]]) -> DataFrame:
-    """One row for each set of text rows that the pairs ``id_a`` - ``id_b`` connect.
+    """One row for each set of text rows that equal ids or the pairs ``id_a`` - ``id_b`` connect.
 
-    It has the first of their unique ids, and their number as ``listings``. Each unit of columns,
-    and each column outside the units, comes from the row with the fewest null or empty values in
-    it; ties go to the row with the fewest overall, then to the first id. Rows in no pair pass
-    through unchanged.
+    It has the first of their ids, and the number of rows as ``listings``. Each unit of columns, and
+    each column outside the units, comes from the row with the fewest null or empty values in it;
+    ties go to the row with the fewest overall, then to the first id, then to the first values. All
+    other rows, those with a null id among them, pass through unchanged.
     """
-    members = connected_components(pairs.select("id_a", "id_b").toDF("a", "b"))
-    members = members.toDF("id", "_business")
+    linked = connected_components(pairs.select("id_a", "id_b").toDF("a", "b"))
+    repeated = rows.where(F.isnotnull("id")).groupBy("id").count().where(F.col("count") > 1)
+    members = linked.withColumnRenamed("node", "id").join(repeated, "id", "full")
+    members = members.select("id", F.coalesce("component", "id").alias("_business"))
+    members = materialize(members, "businesses")
     placed = {"id"}.union(*units)
     units = [*units, *((name,) for name in rows.columns if name not in placed)]
     best = {
-        f"_unit_{number}": F.min_by(F.struct(*unit), F.struct(_gaps(unit), "_gaps", "id"))
+        f"_unit_{number}": F.min_by(F.struct(*unit), F.struct(_gaps(unit), "_gaps", "id", *unit))
         for number, unit in enumerate(units)
     }
     merged = (
-        rows.join(members, "id")
+        lookup(rows, members, ["id"])
         .withColumn("_gaps", _gaps(rows.columns))
         .groupBy("_business")
         .agg(
@@ -49,5 +54,5 @@ def merge_records(rows: DataFrame, pairs: DataFrame, units: Sequence[Sequence[st
         )
         .select("id", "listings", *[f"{name}.*" for name in best])
     )
-    single = rows.join(members, "id", "left_anti").withColumn("listings", F.lit(1))
+    single = lookup(rows, members, ["id"], "left_anti").withColumn("listings", F.lit(1))
     return single.unionByName(merged).select(*rows.columns, "listings")

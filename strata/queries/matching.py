@@ -1,10 +1,13 @@
 """Listings that belong together although their ids differ, and values learned from the others.
 
-All of these work on the listings whose id is not null and occurs only once.
+Merging and learned matching take repeated ids as they come. The other jobs work on the listings
+whose id is not null and occurs only once.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +21,27 @@ from strata.operators.matching import likely_duplicates
 from strata.operators.near_duplicates import near_duplicates
 from strata.operators.repair import uniquely_keyed
 from strata.operators.survivorship import LISTING_UNITS, merge_records
-from strata.session import materialize
+from strata.session import materialize, scratch_folder
 from strata.sources.tables import read_table
 from strata.spec import LISTINGS, LOCATION
 
+_log = logging.getLogger(__name__)
+
 
 def _identified_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return uniquely_keyed(read_table(spark, data_dir, "brewery_listings"), LISTINGS.key)
 
 
+def _report_accuracy(predictions: DataFrame, what: str, path: str) -> None:
+    """Store a model's held-out accuracy as a new Parquet folder, and say where it is."""
+    spark = predictions.sparkSession
+    path = path or scratch_folder(spark, f"accuracy-of-{what}")
+    imputation.held_out_accuracy(predictions).write.parquet(path)
+    rows, accuracy = spark.read.parquet(path).first()
+    # Proposals are guesses, so their accuracy is shown even where logging was never set up.
+    _log.warning("held-out accuracy of %s: %s on %d rows, stored in %s", what, accuracy, rows, path)
+
+
 def nearby_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every pair of listings within 100 metres whose names are at most three edits apart.
 
@@ -40,10 +55,12 @@ def merged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each chain of near duplicates into one listing that has the best values of them all.
 
     Gold then counts a business once. Every listing ends up in exactly one row, which has the first
-    id of its chain and the number of ``listings`` in it.
+    id of its chain and the number of ``listings`` in it. Rows with the same id are in one chain,
+    and rows without an id stay as they are.
     """
-    rows = materialize(_identified_listings(spark, data_dir), "identified-listings")
-    return merge_records(rows, near_duplicates(positioned(rows)), LISTING_UNITS)
+    rows = read_table(spark, data_dir, "brewery_listings")
+    sightings = rows.where(F.isnotnull("id")).select("id", "name", "latitude", "longitude")
+    return merge_records(rows, near_duplicates(positioned(sightings.distinct())), LISTING_UNITS)
 
 
 def linked_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +77,9 @@ def learned_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It needs neither labels nor hand-set weights. There is a row per pair that is more likely a
     match than not, with its probability and how far each field agrees, so that a person can check
-    it.
+    it. Listings that are equal in every compared field are paired through the first of them.
     """
-    pairs, _ = likely_duplicates(_identified_listings(spark, data_dir))
+    pairs, _ = likely_duplicates(read_table(spark, data_dir, "brewery_listings"))
     return pairs
 
 
@@ -75,11 +92,12 @@ def brewery_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts(positioned(_identified_listings(spark, data_dir)))
 
 
-def brewery_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def brewery_type_prediction(spark: SparkSession, data_dir: str, report: str = "") -> DataFrame:
     """Propose a type for listings without one, and for held-out ones to measure the model by.
 
     The proposals can fill gold's groups of null type. They are learned mainly from the words of the
-    name. The accuracy on the held-out listings, which have an ``actual_type``, is logged.
+    name. The accuracy on the held-out listings, which have an ``actual_type``, is logged and stored
+    in the folder ``report``, by default in scratch space.
     """
     examples = _identified_listings(spark, data_dir).select(
         "id",
@@ -87,22 +105,23 @@ def brewery_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
         imputation.listing_features().alias("features"),
     )
     predictions = materialize(imputation.predict_from_features(examples), "predicted-types")
-    imputation.held_out_accuracy(predictions, "brewery_type")
+    _report_accuracy(predictions, "brewery_type", report)
     return predictions.select(
         "id", F.col("label").alias("actual_type"), F.col("predicted").alias("predicted_type")
     )
 
 
-def location_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_from_coordinates(spark: SparkSession, data_dir: str, report: str = "") -> DataFrame:
     """Propose a country and state from the position where they are missing or held out.
 
     Such listings would fall into the null partition, where no lookup finds them. There is a row per
-    positioned id that was not trained on. The accuracy on the held-out ones is logged.
+    positioned id that was not trained on. The accuracy on the held-out ones is logged and stored in
+    the folder ``report``, by default in scratch space.
     """
     label = F.when((F.col("country") != "") & (F.col("state") != ""), F.struct(*LOCATION))
     points = positioned(_identified_listings(spark, data_dir))
     predictions = imputation.predict_from_position(points.select("id", label.alias("label"), *AXES))
     predictions = materialize(predictions, "predicted-locations")
-    imputation.held_out_accuracy(predictions, "location")
+    _report_accuracy(predictions, "location", report)
     proposed = [F.col("predicted")[name].alias(f"predicted_{name}") for name in LOCATION]
     return predictions.select("id", "held_out", *proposed)

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import partial
 from itertools import combinations
 
 import pyarrow.parquet as pq
@@ -15,9 +16,13 @@ from strata.sources.tables import table_path
 from strata.spec import LISTING_COLUMNS
 
 
+def all_listings(data_dir: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, "brewery_listings")).to_pylist()
+
+
 def identified_listings(data_dir: str) -> list[dict]:
     """The listings whose id is not null and occurs once, in the order of their ids."""
-    rows = pq.read_table(table_path(data_dir, "brewery_listings")).to_pylist()
+    rows = all_listings(data_dir)
     holders = Counter(row["id"] for row in rows)
     unique = [row for row in rows if row["id"] is not None and holders[row["id"]] == 1]
     return sorted(unique, key=lambda row: row["id"])
@@ -124,16 +129,20 @@ def merged_listings(rows: list[dict]) -> Counter:
     def gaps(row: dict, names: Iterable[str]) -> int:
         return sum(not row.get(name) for name in names)
 
+    def rank(row: dict, unit: Iterable[str]) -> tuple:
+        values = [(row[name] is not None, row[name] or "") for name in unit]
+        return gaps(row, unit), gaps(row, LISTING_COLUMNS), row["id"], values
+
+    merged = Counter((*map(row.get, LISTING_COLUMNS), 1) for row in rows if row["id"] is None)
+    rows = [row for row in rows if row["id"] is not None]
     first = first_ids((row["id"] for row in rows), (pair[:2] for pair in near_duplicates(rows)))
     businesses = defaultdict(list)
     for row in rows:
         businesses[first[row["id"]]].append(row)
-    merged = Counter()
     for first_id, members in businesses.items():
         values = []
         for name in LISTING_COLUMNS[1:]:
             unit = next((unit for unit in LISTING_UNITS if name in unit), [name])
-            best = min(members, key=lambda r: (gaps(r, unit), gaps(r, LISTING_COLUMNS), r["id"]))
-            values.append(best.get(name))
+            values.append(min(members, key=partial(rank, unit=unit))[name])
         merged[first_id, *values, len(members)] += 1
     return merged

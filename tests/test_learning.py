@@ -1,7 +1,6 @@
 """The learned models, measured on rows whose answers they never saw."""
 
 import hashlib
-import logging
 import random
 from collections import Counter
 
@@ -31,14 +30,15 @@ def test_every_unlabelled_or_held_out_listing_gets_a_known_type(spark, any_data_
     assert {label for (label,) in bag(result, "predicted_type")} <= set(training.values())
 
 
-def test_type_accuracy_beats_the_most_common_label_and_is_reported(spark, data_dir, caplog):
-    with caplog.at_level(logging.INFO, "strata"):
-        result = matching.brewery_type_prediction(spark, data_dir)
+def test_type_accuracy_beats_the_commonest_label_and_is_reported(spark, data_dir, tmp_path, caplog):
+    report = str(tmp_path / "accuracy")
+    result = matching.brewery_type_prediction(spark, data_dir, report)
     held_out = result.where("actual_type IS NOT NULL").collect()
     accuracy = sum(row.actual_type == row.predicted_type for row in held_out) / len(held_out)
     most_common = max(Counter(row.actual_type for row in held_out).values())
     assert accuracy > most_common / len(held_out) + 0.3
     assert str(accuracy) in caplog.text
+    assert tuple(spark.read.parquet(report).first()) == (len(held_out), accuracy)
 
 
 def test_predictions_ignore_held_out_labels_and_row_order(spark, data_dir, tmp_path):
@@ -124,6 +124,27 @@ def test_matching_finds_planted_duplicates_but_not_branches_or_fillers(spark):
         assert model.weights[kind][closest] > 0 > model.weights[kind][furthest]
 
 
+def test_matching_misses_no_pair_behind_a_lower_id_a_repeated_id_or_a_filler(spark):
+    rows = businesses(random.Random(6), 9000)
+    for row in rows[::3]:
+        row["phone"] = "2222222222"
+    for head, branch in zip(rows[1001:2000:3], rows[5000::3]):
+        branch.update(phone=head["phone"], website_url=head["website_url"])
+    rows += [{**row, "id": f"twin {n}", "name": row["name"][1:]} for n, row in enumerate(rows[:99])]
+    contact = {"phone": "7770001234", "website_url": "shared.example"}
+    hidden = {**contact, "name": "Hidden Ales", "address_1": "1 Quay", "city": "Town 1"}
+    rows += [
+        {"id": "", "name": "Something Else", "city": "Town 2", **contact},
+        {"id": "x", **hidden},
+        {"id": "x", "name": "Another Row"},
+        {"id": "y", **hidden, "name": "Hidden Ale"},
+        {"id": "z", **hidden},
+    ]
+    found = bag(likely_duplicates(listings(spark, *rows))[0], "id_a", "id_b")
+    twins = [(row["id"], f"twin {n}") for n, row in enumerate(rows[:99])]
+    assert found == Counter([*twins, ("x", "y"), ("x", "z")])
+
+
 def test_matching_scores_each_pair_of_the_tables_once(spark, any_data_dir):
     pairs = matching.learned_duplicate_matching(spark, any_data_dir).collect()
     assert len({(row.id_a, row.id_b) for row in pairs}) == len(pairs)

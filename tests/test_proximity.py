@@ -83,8 +83,10 @@ def test_equal_positions_are_exactly_zero_metres_apart(spark):
 
 
 def test_merged_listings_of_the_tables(spark, any_data_dir):
-    expected = brute_force.merged_listings(brute_force.identified_listings(any_data_dir))
-    assert bag(matching.merged_listings(spark, any_data_dir)) == expected
+    rows = brute_force.all_listings(any_data_dir)
+    merged = bag(matching.merged_listings(spark, any_data_dir))
+    assert sum(row[-1] for row in merged.elements()) == len(rows)
+    assert merged == brute_force.merged_listings(rows)
 
 
 def test_merging_fills_gaps_but_never_mixes_two_addresses(spark):
