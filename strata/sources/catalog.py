@@ -28,7 +28,8 @@ def _location(layer: Layer) -> str:
 def define(layer: Layer) -> bool:
     """Define the layer's table with its partitions unless it exists; true if it was missing.
 
-    The table is external, so defining or dropping it never touches the data.
+    The table is external and its database has an empty folder of its own, so dropping either never
+    touches the data.
     """
     spark = layer.spark
     location = files.qualified(spark, layer.path)
@@ -37,9 +38,9 @@ def define(layer: Layer) -> bool:
             raise ValueError(f"{layer.table} is defined over {_location(layer)}, not {location}")
         return False
     database = layer.table.rpartition(".")[0]
-    parent = location.rpartition("/")[0]
+    home = f"{location.rpartition('/')[0]}/_{database}.db"
     files.make_folder(spark, location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(parent)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(home)}")
     spark.sql(
         f"CREATE TABLE {layer.table} ({layer.schema.toDDL()}) USING parquet "
         f"PARTITIONED BY ({', '.join(layer.partition_by)}) LOCATION {_literal(location)}"
