@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.history import DATE, RECORD, SNAPSHOT, snapshot_calendar
 from strata.operators.keyed import lookup
+from strata.session import materialize
 from strata.spec import GOLD_COUNT
 
 
@@ -34,15 +35,17 @@ def counts_by_day(
 ) -> DataFrame:
     """Gold as it stood on each ``gold_date``: by default, every day that has a snapshot.
 
-    A snapshot counts from its date until its feed's next one. Records are summed per such period
-    before the periods are spread over their days, so no record is ever copied per day.
+    A snapshot counts from its date until its feed's next one. Records are counted per snapshot
+    first, so only counts meet the calendar and are spread over their days.
     """
+    counts = history.groupBy(*SNAPSHOT, *by).agg(F.count_distinct(RECORD).alias("records"))
+    counts = materialize(counts, "snapshot-counts")
     if days is None:
-        days = [day for (day,) in history.select(DATE).distinct().collect()]
+        days = [day for (day,) in counts.select(DATE).distinct().collect()]
     periods = (
-        lookup(history.select(RECORD, *SNAPSHOT, *by), snapshot_calendar(history), SNAPSHOT)
+        lookup(counts, snapshot_calendar(counts), SNAPSHOT)
         .groupBy(DATE, "next_date", *by)
-        .agg(F.count_distinct(RECORD).alias("records"))
+        .agg(F.sum("records").alias("records"))
     )
     covered = F.filter(
         F.lit(sorted(set(days))).cast("array<date>"),
