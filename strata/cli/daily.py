@@ -27,10 +27,9 @@ def add_commands(commands: Action) -> None:
     parser = _with_run_arguments(add_command(commands, run_table))
     parser.add_argument("--payloads", help="file or folder of files, each one JSON array")
     parser.add_argument("--json-lines", action="store_true", help="they hold an object per line")
-    parser.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
 
     parser = _with_run_arguments(add_command(commands, run_feeds))
-    parser.add_argument("--responses", required=True, help="Parquet table of fetched responses")
+    parser.add_argument("--responses", help="Parquet table of fetched responses")
 
     add_output(add_command(commands, state))
 
@@ -46,6 +45,7 @@ def _with_run_arguments(parser: ArgumentParser) -> ArgumentParser:
         default=datetime.now(),
         help="the time to stamp, whose date decides what is due (default: now)",
     )
+    parser.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     add_secret(parser)
     return parser
 
@@ -69,10 +69,15 @@ def run_table(spark: SparkSession, options: Namespace) -> int:
 
 
 def run_feeds(spark: SparkSession, options: Namespace) -> int:
-    """Take every due feed from its fetched response through all five stages."""
+    """Take every due feed through the stages, each feed on its own."""
     lake = open_lake(spark, options, per_feed=True)
-    responses = spark.read.schema(SCHEMAS["api_responses"]).parquet(options.responses)
-    failures = feed_run.run_feeds(lake, responses, options.run_time, read_secret(options))
+    responses = None
+    if "bronze" in options.stages:
+        if not options.responses:
+            raise SystemExit("bronze is among the stages, so --responses is required")
+        responses = spark.read.schema(SCHEMAS["api_responses"]).parquet(options.responses)
+    secret = read_secret(options)
+    failures = feed_run.run_feeds(lake, responses, options.run_time, secret, options.stages)
     totals = failures.groupBy("stage", "reason").count().orderBy("stage", "reason").collect()
     for stage, reason, feeds in totals:
         print(f"{stage}: {reason}: {feeds} failed")

@@ -53,6 +53,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     """Query silver, anonymised silver and gold with SQL."""
     for layer in open_lake(spark, options).published.values():
         if layer.exists():
+            layer.require_whole()
             catalog.define(layer)
     deliver(spark.sql(options.statement), options)
 

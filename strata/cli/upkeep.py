@@ -7,10 +7,11 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from strata.cli.common import add_command, assignment, open_lake
-from strata.plans import recovery
-from strata.sources import compaction, merge
+from strata.plans import migration, recovery
+from strata.sources import catalog, compaction, merge
 from strata.sources.lake import Lake
 from strata.sources.tables import history_schema
 
@@ -18,7 +19,7 @@ _HISTORY_HELP = "Parquet archive of delivered records"
 
 
 def add_commands(commands: Action) -> None:
-    """Add ``repair``, ``upsert``, ``reload``, ``backfill`` and ``compact``."""
+    """Add the commands of this module."""
     add_command(commands, repair).add_argument("method", choices=recovery.REPAIRS)
 
     add_command(commands, upsert).add_argument("--history", required=True, help=_HISTORY_HELP)
@@ -34,6 +35,18 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("--history", required=True, help=f"partitioned {_HISTORY_HELP}")
     parser.add_argument("--max-rows-per-file", type=int, default=1_000_000)
 
+    parser = add_command(commands, restore)
+    parser.add_argument("day", type=date.fromisoformat)
+    parser.add_argument("--history", required=True, help=_HISTORY_HELP)
+
+    parser = add_command(commands, erase_withdrawn)
+    parser.add_argument("--history", required=True, help=f"partitioned {_HISTORY_HELP}")
+    parser.add_argument("--recent", type=int, default=3, help="snapshots per feed that count")
+
+    add_command(commands, add_columns).add_argument("columns", help='such as "verified boolean"')
+    add_command(commands, expire)
+    add_command(commands, recover)
+
 
 def _history(lake: Lake, options: Namespace) -> DataFrame:
     return lake.spark.read.schema(history_schema(lake.spec)).parquet(options.history)
@@ -72,3 +85,35 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     lake = open_lake(spark, options)
     target = lake.layer("compacted", history_schema(lake.spec))
     compaction.compact(replace(target, path=options.history), target, options.max_rows_per_file)
+
+
+def restore(spark: SparkSession, options: Namespace) -> None:
+    """Replace silver by what it held at the end of a past day."""
+    lake = open_lake(spark, options)
+    recovery.restore_silver(lake, _history(lake, options), options.day)
+
+
+def erase_withdrawn(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite an archive without the records of keys that no feed delivers any more."""
+    lake = open_lake(spark, options)
+    archive = replace(lake.layer("archive", history_schema(lake.spec)), path=options.history)
+    recovery.erase_withdrawn(archive, lake.spec.key, options.recent)
+
+
+def add_columns(spark: SparkSession, options: Namespace) -> None:
+    """Add typed columns to silver and fill them from bronze."""
+    migration.add_columns(open_lake(spark, options), StructType.fromDDL(options.columns))
+
+
+def expire(spark: SparkSession, options: Namespace) -> None:
+    """Gather the current snapshots of bronze in one folder, and list the folders that may go."""
+    for folder in open_lake(spark, options).bronze.expire():
+        print(folder)
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Finish merges that were cut off, so that their layers can be read again."""
+    for layer in open_lake(spark, options).published.values():
+        if layer.unfinished_merges():
+            merge.finish_interrupted_merge(layer)
+            catalog.register(layer)

@@ -29,11 +29,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": _MISFIT,
 }
 
-# The end of a key whose value is a number with a fraction or an exponent, and that number.
-_KEYED_FRACTION = (
-    r'"(?<=\w")\s*+:\s*+'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])"
-)
+# ``record_runs`` follows objects within objects to this depth.
+_NESTING = 12
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -63,14 +61,6 @@ def _objects(body: Column, element: StructType | MapType) -> Column:
     return _once(_elements(body, element), unless_any_null)
 
 
-def payload_records(body: Column, schema: StructType) -> Column:
-    """One struct per object, or null unless the body is an array of objects that fit the schema.
-
-    The structs have one more field than the schema, so select their fields by name.
-    """
-    return _objects(body, StructType([*schema.fields, StructField(_SEAL, StringType())]))
-
-
 def payload_check(body: Column, schema: StructType | None = None) -> Column:
     """A struct of ``verdict`` (ok, empty, bad_element or not_array) and ``records``, their number.
 
@@ -88,7 +78,8 @@ def payload_check(body: Column, schema: StructType | None = None) -> Column:
         )
         return F.struct(verdict.alias("verdict"), records.cast("bigint").alias("records"))
 
-    return _once(F.array_size(payload_records(body, StructType(typed))), described)
+    objects = _objects(body, StructType([*typed, StructField(_SEAL, StringType())]))
+    return _once(F.array_size(objects), described)
 
 
 def response_check(status: Column, body: Column, schema: StructType | None = None) -> Column:
@@ -99,22 +90,18 @@ def response_check(status: Column, body: Column, schema: StructType | None = Non
     )
 
 
-def shield_numbers(body: Column) -> Column:
-    """Turn fractional numbers into marked strings, which ``restore_numbers`` turns back.
+def record_runs(body: Column, most: int) -> Column:
+    """A valid payload's text, cut between its objects into runs of at most ``most`` of them.
 
-    ``from_json`` reads a number into a text column by way of a double, which would make
-    ``5.0E-4`` of the coordinate ``0.0005``.
+    Nothing is decoded, so every value keeps its spelling. An object that is nested too deeply to
+    follow shares its run with all that come after it.
     """
-    return F.regexp_replace(body, _KEYED_FRACTION, f'":"{_SEAL}$1"')
-
-
-def restore_numbers(value: Column) -> Column:
-    """The value, a shielded number or JSON text with some in it, as the source wrote it."""
-    return (
-        F.when(value.startswith(_SEAL), F.substr(value, F.lit(len(_SEAL) + 1)))
-        .when(value.contains(_SEAL), F.regexp_replace(value, f'"{_SEAL}([^"]*)"', "$1"))
-        .otherwise(value)
-    )
+    content = f'[^{{}}"]++|{_JSON_STRING}'
+    record = rf"\{{(?:{content})*+\}}"
+    for _ in range(_NESTING):
+        record = rf"\{{(?:{content}|{record})*+\}}"
+    run = rf"(?s)\G[\s,\[]*+((?:[\s,]*+{record}){{1,{most}}}+|\{{.*\}})"
+    return F.regexp_extract_all(body, F.lit(run))
 
 
 def tagged_objects(body: Column) -> Column:

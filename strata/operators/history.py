@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import names_where
 from strata.operators.keyed import last_per_key, lookup, reduce_hot_keys, without_copies
 from strata.operators.quality import lacks_key, quality_verdicts
-from strata.spec import FEED, TableSpec
+from strata.spec import FEED, GOLD_COUNT, TableSpec
 
 DATE = "snapshot_date"
 RECORD = "record_id"
@@ -244,10 +244,31 @@ def latest_snapshot_records(records: DataFrame) -> DataFrame:
     return lookup(records, latest, SNAPSHOT, "left_semi").distinct()
 
 
+def latest_snapshot_counts(counts: DataFrame) -> DataFrame:
+    """Of counts per snapshot and group, those of every feed's latest snapshot, at their highest."""
+    latest = counts.groupBy(FEED).agg(F.max(DATE).alias(DATE))
+    groups = [name for name in counts.columns if name != GOLD_COUNT]
+    current = lookup(counts, latest, SNAPSHOT, "left_semi")
+    return current.groupBy(*groups).agg(F.max(GOLD_COUNT).alias(GOLD_COUNT))
+
+
 def records_as_of(history: DataFrame, day: date, columns: Sequence[str]) -> DataFrame:
-    """The records that were current on ``day``: each feed's latest snapshot up to then."""
-    until_then = history.where(F.col(DATE) <= day)
-    return latest_snapshot_records(until_then.select(RECORD, *SNAPSHOT, *columns))
+    """The records that were current at the end of ``day``.
+
+    That is each feed's latest snapshot by then, without what arrived (``received_at``) afterwards.
+    """
+    known = history.where((F.col(DATE) <= day) & (F.col("received_at").cast("date") <= day))
+    return latest_snapshot_records(known.select(RECORD, *SNAPSHOT, *columns))
+
+
+def withdrawn_keys(history: DataFrame, key: Sequence[str], recent: int) -> DataFrame:
+    """The non-null keys that no feed has in any of its ``recent`` latest snapshots."""
+    if recent < 1:
+        raise ValueError("at least each feed's latest snapshot must count as recent")
+    last_seen = history.where(~lacks_key(key)).groupBy(*key, FEED).agg(F.max(DATE).alias(DATE))
+    aged = lookup(last_seen, snapshot_calendar(history), SNAPSHOT)
+    youngest = aged.groupBy(*key).agg(F.min("age").alias("age"))
+    return youngest.where(F.col("age") >= recent).select(*key)
 
 
 def arrival_delays(history: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ _HISTOGRAM_BUCKETS = 1 << 16
 # A key with no more rows than this is never a burden on its task.
 HOT_ROWS = 100_000
 
+# The most memory that broadcast keys may take, and what one takes there besides its text.
+BROADCAST_KEY_BYTES = 96 << 20
+_KEY_OVERHEAD = 64
+
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to the facts about their key; null matches null.
@@ -27,6 +31,18 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(renamed, same_key, how).drop(*[f"_fact_{name}" for name in on])
 
 
+def among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has one of the values that it has in ``keys``.
+
+    The keys are measured first. Up to ``BROADCAST_KEY_BYTES`` they are broadcast, so that the rows
+    stay where they are; beyond that both sides are shuffled.
+    """
+    keys = keys.select(column)
+    (size,) = keys.agg(F.sum(F.octet_length(F.col(column).cast("string")) + _KEY_OVERHEAD)).first()
+    fits = (size or 0) <= BROADCAST_KEY_BYTES
+    return lookup(rows, F.broadcast(keys) if fits else keys, [column], "left_semi")
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """For each key, its whole row that sorts last.
 

@@ -7,6 +7,7 @@ even if it clears a stamp or sets an older one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import pairwise
 
@@ -75,13 +76,13 @@ def stages_due(items: DataFrame, feeds: DataFrame, run_day: date) -> DataFrame:
     )
 
 
-def next_stage(run_day: date) -> Column:
-    """For an item, a struct of its first ``stage`` that is not done on ``run_day``, or null.
+def next_stage(run_day: date, stages: Sequence[str] = STAGES) -> Column:
+    """For an item, a struct of the first of ``stages`` that is not done on ``run_day``, or null.
 
-    The struct's ``due`` is true if that stage can run, and null if its stamp is malformed.
+    The struct's ``due`` is true if that ``stage`` can run, and null if its stamp is malformed.
     """
     open_stages = []
-    for stage in STAGES:
+    for stage in stages:
         due = is_due(_stamp(stage), run_day)
         entry = F.struct(F.lit(stage).alias("stage"), due.alias("due"))
         open_stages.append(F.when(~due.eqNullSafe(False), entry))

@@ -8,22 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.digests import hmac_sha256_or_null, sha256_or_null
-from strata.functions.payloads import payload_records, restore_numbers, shield_numbers
 from strata.functions.text import empty_to_null
-from strata.spec import GOLD_COUNT, LISTING_COLUMNS, LOCATION, require_text_columns, text_schema
-
-
-def records_of(
-    bodies: DataFrame, columns: Sequence[str] = LISTING_COLUMNS, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Per object of each ``body`` that is a JSON array of objects: ``keep``, then text ``columns``.
-
-    This reads payloads that are at hand as a column the way the silver stage reads bronze files:
-    keys match by exact name, and values that are no strings become their JSON text.
-    """
-    records = payload_records(shield_numbers(F.col("body")), text_schema(columns))
-    values = [restore_numbers(F.col(name)).alias(name) for name in columns]
-    return bodies.select(*keep, F.inline(records)).select(*keep, *values)
+from strata.spec import GOLD_COUNT, LOCATION, require_text_columns
 
 
 def as_partitioned(rows: DataFrame, columns: Sequence[str] = LOCATION) -> DataFrame:

@@ -8,9 +8,9 @@ them. A run that stopped anywhere can therefore simply be started again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,104 +22,174 @@ from strata.operators.stamps import next_stage
 from strata.operators.transform import anonymize, count_groups
 from strata.plans.anonymized_copy import keys_redacted
 from strata.plans.landing import land_responses
-from strata.plans.notices import post_failures
-from strata.session import write_and_read
+from strata.plans.notices import FAILURES, describe, post_failure, post_failures
+from strata.session import materialize, small_frame, write_and_read
 from strata.sources import catalog, merge
 from strata.sources.lake import Lake
-from strata.spec import FEED
+from strata.sources.layers import Layer, UnstorableRowsError
+from strata.spec import FEED, STAGES
 
 _log = logging.getLogger(__name__)
 
 
 def run_feeds(
-    lake: Lake, responses: DataFrame, run_time: datetime, secret: bytes | None = None
+    lake: Lake,
+    responses: DataFrame | None,
+    run_time: datetime,
+    secret: bytes | None = None,
+    stages: Collection[str] = STAGES,
 ) -> DataFrame:
-    """Take every due feed from its fetched response through all five stages.
+    """Take every due feed through the stages in order; only bronze needs the ``responses``.
 
     A feed that fails a stage keeps what that stage and the later ones hold for it, and never
-    affects another feed.
+    affects another feed. Stages that are not asked for are neither run nor waited for. An error
+    that is not one feed's fault is raised, once all feeds that failed have their notice.
 
     Returns:
         The feeds that failed: ``table_name``, ``stage`` and ``reason``. Each also gets a notice
         in the lake's outbox.
     """
     lake.claim_for_feeds()
-    return _FeedRun(lake, run_time, secret).run(responses)
+    return _FeedRun(lake, responses, run_time, secret, sorted(set(stages), key=STAGES.index)).run()
 
 
 class _FeedRun:
     """One run. The method named after a stage works on feeds and returns those that succeeded."""
 
-    def __init__(self, lake: Lake, run_time: datetime, secret: bytes | None) -> None:
+    def __init__(
+        self,
+        lake: Lake,
+        responses: DataFrame | None,
+        run_time: datetime,
+        secret: bytes | None,
+        stages: list[str],
+    ) -> None:
         self.lake = lake
+        self.responses = responses
         self.run_time = run_time
         self.secret = secret
-        self.next_stage = next_stage(run_time.date())
-        self.failures: list[DataFrame] = []
-
-    def run(self, responses: DataFrame) -> DataFrame:
-        for layer in self.lake.published.values():
-            merge.finish_interrupted_merge(layer)
-            catalog.define(layer)
-
-        self.bronze(responses)
-        self.advance("silver", self.silver)
-        self.advance("silver_anom", self.silver_anom)
-        self.advance("dataquality", self.dataquality)
-        self.advance("gold", self.gold)
-
+        self.stages = stages
+        self.next_stage = next_stage(run_time.date(), stages)
+        self.failures = [small_frame(lake.spark, [], FAILURES)]
+
+    def run(self) -> DataFrame:
+        for stage in self.stages:
+            try:
+                if stage == "bronze":
+                    self.bronze()
+                else:
+                    self.advance(stage, getattr(self, stage))
+            except Exception as error:
+                self.report()
+                self.report_interruption(stage, error)
+                raise
         stuck = self.progress().where((F.col("stage") != "bronze") & F.isnull("due"))
-        self.fail(stuck, F.col("stage"), F.lit("malformed_stamp"))
-        failures = reduce(DataFrame.union, self.failures)
-        post_failures(self.lake, self.run_time, failures)
-        return failures
+        self.fail(stuck, F.col("stage"), "malformed_stamp")
+        return self.report().drop("message")
 
     def advance(self, stage: str, work: Callable[[DataFrame], DataFrame]) -> None:
         """Run a stage for the feeds whose turn it is, and stamp those that get through."""
-        feeds = self.progress().where((F.col("stage") == stage) & F.col("due")).select(FEED)
+        if layer := self.lake.published.get(stage):
+            merge.finish_interrupted_merge(layer)
+            catalog.define(layer)
+        feeds = self.waiting_for(stage)
         if feeds.isEmpty():
             _log.info("no feed is due for %s", stage)
             return
         stamps = work(feeds).withColumn("run_ts", F.lit(stamp_text(self.run_time)))
         self.lake.run_state.stamp_feeds(stage, stamps)
 
-    def bronze(self, responses: DataFrame) -> None:
-        known = self.lake.run_state.read()
-        landing = land_responses(self.lake, responses, known, self.run_time.date(), self.run_time)
-        self.fail(landing.where(F.col("outcome") == "failed"), F.lit("bronze"), F.col("reason"))
+    def bronze(self) -> None:
+        known = self.lake.run_state.read().select(FEED).union(self.lake.bronze.feeds())
+        day = self.run_time.date()
+        landing = land_responses(self.lake, self.responses, known, day, self.run_time)
+        self.fail(landing.where(F.col("outcome") == "failed"), "bronze", F.col("reason"))
 
     def silver(self, feeds: DataFrame) -> DataFrame:
-        merge.upsert(self.lake.silver, self.bronze_records(feeds), [FEED], feeds)
-        return feeds
+        return self.publish_snapshots("silver", self.lake.silver, feeds, lambda rows: rows)
 
     def silver_anom(self, feeds: DataFrame) -> DataFrame:
-        rows = anonymize(self.bronze_records(feeds), self.lake.spec.sensitive, self.secret)
+        digested = partial(anonymize, columns=self.lake.spec.sensitive, secret=self.secret)
         with keys_redacted(self.lake.spark):
-            merge.upsert(self.lake.silver_anom, rows, [FEED], feeds)
-        return feeds
+            return self.publish_snapshots("silver_anom", self.lake.silver_anom, feeds, digested)
 
     def dataquality(self, feeds: DataFrame) -> DataFrame:
         found = quality_verdicts(self.silver_rows(feeds), self.lake.spec.key, [FEED])
         verdicts = feeds.join(found, FEED, "left").fillna(0).fillna({"verdict": "empty"})
         verdicts = write_and_read(verdicts, self.lake.path("quality_report"))
         verdict = F.col("verdict")
-        self.fail(verdicts.where(verdict != "pass"), F.lit("dataquality"), verdict)
+        self.fail(verdicts.where(verdict != "pass"), "dataquality", verdict)
         return verdicts.where(verdict == "pass").select(FEED)
 
     def gold(self, feeds: DataFrame) -> DataFrame:
         counts = count_groups(self.silver_rows(feeds), [FEED, *self.lake.spec.group_by])
+        if "dataquality" not in self.stages:
+            # No check stands before gold, so gold itself keeps an empty silver from wiping it.
+            counts = materialize(counts, "gold-counts")
+            feeds = self.without(feeds, feeds.join(counts, FEED, "left_anti"), "gold", "empty")
         merge.upsert(self.lake.gold, counts, [FEED], feeds)
         return feeds
 
-    def bronze_records(self, feeds: DataFrame) -> DataFrame:
-        return self.lake.bronze.records(self.lake.spec.schema, feeds)
+    def publish_snapshots(
+        self, stage: str, layer: Layer, feeds: DataFrame, shape: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace the feeds' rows in a layer by their bronze, where that can be read and stored."""
+        bronze = self.lake.bronze
+        readable = bronze.feeds()
+        if bronze.may_have_unreadable_pages():
+            readable = readable.join(bronze.unreadable(), FEED, "left_anti")
+        feeds = self.without(feeds, feeds.join(readable, FEED, "left_anti"), stage, "no_payload")
+        if bronze.generations.current() is None:
+            return feeds
+        rows = shape(bronze.records(self.lake.spec.schema, feeds))
+        try:
+            merge.upsert(layer, rows, [FEED], feeds)
+        except UnstorableRowsError:
+            # This is rare, so the feeds at fault are looked for only once the layer has refused.
+            at_fault = rows.where(layer.unstorable()).select(FEED).distinct()
+            feeds = self.without(feeds, at_fault, stage, "unstorable")
+            merge.upsert(layer, shape(bronze.records(self.lake.spec.schema, feeds)), [FEED], feeds)
+        return feeds
 
     def silver_rows(self, feeds: DataFrame) -> DataFrame:
-        return lookup(self.lake.silver.read(), feeds, [FEED], "left_semi")
+        silver = self.lake.silver
+        merge.finish_interrupted_merge(silver)
+        rows = silver.read() if silver.exists() else small_frame(silver.spark, [], silver.schema)
+        return lookup(rows, feeds, [FEED], "left_semi")
 
     def progress(self) -> DataFrame:
         """Each feed's next ``stage`` and whether it is ``due``, from the stored run state."""
-        return self.lake.run_state.read().select(FEED, F.inline(F.array(self.next_stage)))
+        items = self.lake.run_state.read()
+        if "bronze" not in self.stages:
+            items = items.join(self.lake.bronze.feeds(), FEED, "full")
+        return items.select(FEED, F.inline(F.array(self.next_stage)))
+
+    def waiting_for(self, stage: str) -> DataFrame:
+        return self.progress().where((F.col("stage") == stage) & F.col("due")).select(FEED)
+
+    def without(self, feeds: DataFrame, refused: DataFrame, stage: str, reason: str) -> DataFrame:
+        """Fail the refused feeds, and return the others."""
+        if refused.isEmpty():
+            return feeds
+        refused = materialize(refused, "refused-feeds")
+        self.fail(refused, stage, reason)
+        return feeds.join(refused, FEED, "left_anti")
+
+    def fail(self, feeds: DataFrame, stage: Column | str, reason: Column | str) -> None:
+        message = F.format_string("%s stopped at %s: %s", FEED, F.lit(stage), F.lit(reason))
+        self.failures.append(feeds.select(FEED, F.lit(stage), F.lit(reason), message))
+
+    def report(self) -> DataFrame:
+        failures = reduce(DataFrame.union, self.failures)
+        post_failures(self.lake, self.run_time, failures)
+        return failures
 
-    def fail(self, feeds: DataFrame, stage: Column, reason: Column) -> None:
-        self.failures.append(feeds.select(FEED, stage.alias("stage"), reason.alias("reason")))
+    def report_interruption(self, stage: str, error: Exception) -> None:
+        """Post a notice for each feed that an error cut off; before any landing, for the table."""
+        if stage == "bronze":
+            post_failure(self.lake, self.run_time, stage, "error", error)
+            return
+        failed = reduce(DataFrame.union, self.failures)
+        cut_off = self.waiting_for(stage).join(failed, FEED, "left_anti")
+        notices = cut_off.select(FEED, *map(F.lit, (stage, "error", describe(error))))
+        post_failures(self.lake, self.run_time, notices.toDF(*failed.columns))

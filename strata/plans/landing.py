@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from strata.functions.payloads import GOOD_VERDICTS, response_check
 from strata.functions.stamps import format_stamp, is_due, stamp_column, stamp_text
+from strata.operators.keyed import among
 from strata.session import unsorted_partition_writes, write_and_read
 from strata.sources.lake import Lake
 from strata.spec import FEED
@@ -47,8 +48,8 @@ def sort_responses(responses: DataFrame, path: str) -> DataFrame:
 
 def good_pages(responses: DataFrame, chosen: DataFrame) -> DataFrame:
     """The responses with a ``response_id`` in ``chosen``, which were found good, as pages."""
-    picked = responses.join(chosen, "response_id", "left_semi")
-    return picked.select(FEED, "response_id", "body", F.lit("ok").alias("verdict"))
+    picked = among(responses, chosen, "response_id")
+    return picked.select(FEED, "body", F.lit("ok").alias("verdict"))
 
 
 def _decide(lake: Lake, responses: DataFrame, expected: DataFrame, run_day: date) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Telling people that bad data stopped a run.
+"""Telling people that something stopped a run.
 
 Notices go to the lake's ``outbox/``, from which a mailer or pager picks them up; nothing is sent
-from here. A notice has ``table_name``, ``stage``, ``reason`` and the run's time as ``run_ts``.
+from here. A notice has ``table_name``, ``stage``, a short ``reason`` to route it by, a ``message``
+for people and the run's time as ``run_ts``.
 """
 
 from __future__ import annotations
@@ -17,15 +18,32 @@ from strata.sources.lake import Lake
 from strata.sources.outbox import post_once
 from strata.spec import FEED
 
+FAILURES = f"{FEED} string, stage string, reason string, message string"
+
+# The ways in which a fetch can fail. To whoever is notified they all mean that no payload came.
+FETCH_FAILURES = ("no_response", "no_answer", "http_error", "not_array", "bad_element")
+
+
+def describe(error: Exception) -> str:
+    """An error's kind and first lines, without the stack trace that Spark appends."""
+    lines = str(error).split("\n\tat ")[0].splitlines()
+    return " ".join([f"{type(error).__name__}:", *lines[:3]])
+
 
 def post_failures(lake: Lake, run_time: datetime, failures: DataFrame) -> None:
     """Post a notice per failed feed. Retrying a run with the same time adds no second one."""
-    notices = failures.withColumn("run_ts", F.lit(stamp_text(run_time)))
-    post_once(notices, lake.path("outbox"), [FEED, "stage", "run_ts"])
+    reason = F.when(F.col("reason").isin(*FETCH_FAILURES), "no_payload").otherwise(F.col("reason"))
+    notices = failures.withColumns({"reason": reason, "run_ts": F.lit(stamp_text(run_time))})
+    post_once(notices, lake.path("outbox"), [FEED, "stage", "reason", "run_ts"])
 
 
-def post_failure(lake: Lake, run_time: datetime, stage: str, error: Exception) -> None:
+def post_failure(lake: Lake, run_time: datetime, stage: str, reason: str, error: Exception) -> None:
     """Post the notice for a table that failed as a whole."""
-    failure = [(lake.spec.name, stage, str(error))]
-    schema = f"{FEED} string, stage string, reason string"
-    post_failures(lake, run_time, small_frame(lake.spark, failure, schema))
+    failure = [(lake.spec.name, stage, reason, describe(error))]
+    post_failures(lake, run_time, small_frame(lake.spark, failure, FAILURES))
+
+
+def read_notices(lake: Lake) -> DataFrame:
+    """All notices that runs have posted."""
+    reader = lake.spark.read.schema(f"{FAILURES}, run_ts string")
+    return reader.option("recursiveFileLookup", "true").parquet(lake.path("outbox"))

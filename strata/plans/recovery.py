@@ -9,15 +9,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.gold import counts_by_day
-from strata.operators.history import DATE, RECORD, SNAPSHOT, last_good_snapshots, newest_records
+from strata.operators.history import (
+    DATE,
+    RECORD,
+    SNAPSHOT,
+    last_good_snapshots,
+    newest_records,
+    records_as_of,
+    withdrawn_keys,
+)
 from strata.operators.keyed import lookup
 from strata.operators.partitions import with_main_spellings
+from strata.operators.quality import quality_verdicts
 from strata.operators.repair import keep_most_complete, route_by_key
-from strata.operators.transform import as_partitioned
-from strata.session import materialize
+from strata.operators.transform import as_partitioned, count_groups
+from strata.plans.anonymized_copy import write_anonymized
+from strata.session import materialize, small_frame
 from strata.sources import catalog, merge
+from strata.sources.bronze import pages_of_bodies
 from strata.sources.lake import Lake
 from strata.sources.layers import Layer
+from strata.spec import FEED
+
+
+def adopt_feeds(
+    lake: Lake, bodies: DataFrame, stamps: DataFrame, secret: bytes | None = None
+) -> None:
+    """Fill a new lake from one stored ``body`` per feed, and take over the feeds' stamps.
+
+    Both silver layers get every readable snapshot, and gold those that pass the checks.
+    """
+    lake.claim_for_feeds()
+    lake.bronze.replace_feeds(pages_of_bodies(bodies), bodies)
+    lake.silver.replace(lake.bronze.records(lake.spec.schema))
+    rows = lake.silver.read()
+    write_anonymized(lake.silver_anom, rows, lake.spec.sensitive, secret)
+    passing = quality_verdicts(rows, lake.spec.key, [FEED]).where(F.col("verdict") == "pass")
+    counts = count_groups(rows, [FEED, *lake.spec.group_by])
+    lake.gold.replace(lookup(counts, passing, [FEED], "left_semi"))
+    for layer in lake.published.values():
+        catalog.register(layer)
+    lake.run_state.replace(stamps)
 
 
 def quarantine_bad_keys(lake: Lake, rows: DataFrame) -> tuple[Layer, Layer]:
@@ -73,6 +105,22 @@ def upsert_newest(lake: Lake, history: DataFrame) -> None:
     merge.upsert(lake.silver, newest_records(needed, lake.row_key), lake.row_key)
 
 
+def restore_silver(lake: Lake, history: DataFrame, day: date) -> None:
+    """Replace silver by what it held at the end of a past day, as far as the archive tells."""
+    lake.silver.replace(records_as_of(history, day, lake.spec.columns))
+    catalog.register(lake.silver)
+
+
+def erase_withdrawn(archive: Layer, key: Sequence[str], recent: int = 3) -> None:
+    """Erase every record of the keys that no feed has in its ``recent`` latest snapshots.
+
+    Only partitions that hold such a record are rewritten, and only kept records are staged.
+    """
+    merge.finish_interrupted_merge(archive)
+    withdrawn = materialize(withdrawn_keys(archive.read(), key, recent), "withdrawn-keys")
+    merge.upsert(archive, small_frame(archive.spark, [], archive.schema), key, withdrawn)
+
+
 def publish_last_good(lake: Lake, history: DataFrame) -> Layer:
     """Publish each feed's latest archived snapshot that passes the key checks.
 

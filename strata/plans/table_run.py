@@ -21,6 +21,7 @@ from strata.plans.notices import post_failure
 from strata.sources import catalog, merge
 from strata.sources.bronze import PayloadError
 from strata.sources.lake import Lake
+from strata.sources.layers import UnstorableRowsError
 from strata.sources.run_state import MalformedStampError
 from strata.spec import STAGES
 
@@ -58,7 +59,7 @@ def _once_per_day(
 
 def _bronze_snapshot(lake: Lake) -> DataFrame:
     """The records of bronze. Pages that hold none are listed in ``unreadable_pages/``."""
-    if lake.bronze.has_unreadable_pages():
+    if lake.bronze.may_have_unreadable_pages():
         report = lake.path("unreadable_pages")
         lake.bronze.unreadable().drop("body").write.mode("overwrite").parquet(report)
         _log.warning("bronze has pages that are no array of objects; they are listed in %s", report)
@@ -135,9 +136,9 @@ def run_table(
 ) -> list[StageResult]:
     """Take the fetched pages through the stages, each only after the one before succeeded.
 
-    Bad data ends the run with a ``failed`` result that carries the error, and with a notice in the
-    lake's outbox. Any other error is raised, since trying again may help. Both silver layers are
-    published before the checks; only gold is guarded by them.
+    Bad data ends the run with a ``failed`` result that carries the error. Any other error is
+    raised, since trying again may help. Either way a notice goes to the lake's outbox. Both silver
+    layers are published before the checks; only gold is guarded by them.
     """
     starts = {
         "bronze": lambda: land_bronze(lake, run_time, fetch, strict),
@@ -150,8 +151,11 @@ def run_table(
     for stage in results:
         try:
             results[stage] = starts[stage]()
-        except (MalformedStampError, PayloadError, QualityError) as error:
+        except (MalformedStampError, PayloadError, QualityError, UnstorableRowsError) as error:
             results[stage] = StageResult(stage, "failed", error)
-            post_failure(lake, run_time, stage, error)
+            post_failure(lake, run_time, stage, "bad_data", error)
             break
+        except Exception as error:
+            post_failure(lake, run_time, stage, "error", error)
+            raise
     return list(results.values())

@@ -5,15 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.stamps import stamp_column
 from strata.operators.profile import reconcile, schema_drift
 from strata.operators.quality import keys_in_several_feeds
-from strata.operators.transform import as_partitioned, records_of
+from strata.operators.transform import as_partitioned
 from strata.plans.landing import land_responses, sort_responses
 from strata.queries.defaults import RUN_DAY
-from strata.session import scratch_folder
-from strata.sources.bronze import pages_of_bodies
+from strata.session import materialize, scratch_folder
+from strata.sources.bronze import pages_of_bodies, records_of
 from strata.sources.lake import Lake
 from strata.sources.tables import read_table
 from strata.spec import FEED, LISTING_COLUMNS, LISTINGS, LOCATION
@@ -29,7 +30,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -
     stored = read_table(spark, data_dir, "bronze_objects")
     lake = Lake.scratch(spark, per_feed=True)
     lake.run_state.replace(read_table(spark, data_dir, "run_parameters"))
-    lake.bronze.replace(pages_of_bodies(stored), strict=False)
+    lake.bronze.replace_feeds(pages_of_bodies(stored), stored)
 
     outcomes = land_responses(lake, read_table(spark, data_dir, "api_responses"), stored, run_day)
     return (
@@ -39,6 +40,32 @@ def bronze_ingest(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -
     )
 
 
+def bronze_expire_superseded(
+    spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
+) -> DataFrame:
+    """Land the day's payloads, then remove the snapshots that they replaced from storage.
+
+    Bronze is in clear text, and would otherwise keep a copy per run. There is a row per stored feed
+    with the response that landed, the records of the snapshot that went, and the records that are
+    left in any file. A feed without a good response keeps its snapshot, however old.
+    """
+    stored = read_table(spark, data_dir, "bronze_objects")
+    lake = Lake.scratch(spark, per_feed=True)
+    lake.bronze.replace_feeds(pages_of_bodies(stored), stored)
+    outcomes = land_responses(lake, read_table(spark, data_dir, "api_responses"), stored, run_day)
+    before = materialize(lake.bronze.record_counts(with_superseded=True), "records-before")
+    lake.bronze.expire()
+    after = lake.bronze.record_counts(with_superseded=True).toDF(FEED, "records_left")
+    removed = (F.col("records") - F.col("records_left")).alias("records_removed")
+    return (
+        outcomes.join(lake.bronze.feeds(), FEED)
+        .join(before, FEED, "left")
+        .join(after, FEED, "left")
+        .fillna(0, ["records", "records_left"])
+        .select(FEED, "response_id", removed, "records_left")
+    )
+
+
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every response whether it may land, and quarantine the others with the reason.
 
@@ -67,7 +94,7 @@ def cross_feed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     There is a row per such id in bronze, with its number of feeds and rows, and the first and last
     of those feeds by name as places to start looking.
     """
-    rows = records_of(read_table(spark, data_dir, "bronze_objects"), LISTINGS.key, keep=[FEED])
+    rows = records_of(read_table(spark, data_dir, "bronze_objects"), LISTINGS.key)
     return keys_in_several_feeds(rows, LISTINGS.key)
 
 
@@ -77,6 +104,6 @@ def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     Equal counts can hide changed values, so rows are paired one to one on all columns. There is a
     row per country and state on either side, which is ``in_sync`` if every row found a partner.
     """
-    bronze = records_of(read_table(spark, data_dir, "bronze_objects"))
+    bronze = records_of(read_table(spark, data_dir, "bronze_objects")).drop(FEED)
     silver = read_table(spark, data_dir, "brewery_listings")
     return reconcile(as_partitioned(bronze), as_partitioned(silver), LOCATION)

@@ -38,6 +38,21 @@ SELECT table_name,
 FROM judged
 """
 
+BRONZE_EXPIRE_SUPERSEDED = f"""
+WITH landed AS (
+    SELECT table_name, response_id, len(elements) AS new_records
+    FROM {RESPONSES} WHERE verdict IN ('ok', 'empty')
+    QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY fetched_at, response_id) = 1
+), earlier AS (
+    SELECT table_name, CASE WHEN only_objects THEN len(elements) END AS old_records
+    FROM {checked_payloads("bronze_objects")}
+)
+SELECT table_name, response_id,
+       CASE WHEN response_id IS NULL THEN 0 ELSE coalesce(old_records, 0) END AS records_removed,
+       coalesce(new_records, old_records, 0) AS records_left
+FROM landed FULL JOIN earlier USING (table_name)
+"""
+
 RESPONSE_VALIDATION = f"""
 SELECT response_id, table_name, verdict,
        CASE WHEN verdict IN ('ok', 'empty') THEN len(elements) END AS records

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.functions.stamps import stamp_column, stamp_text
 from strata.operators.repair import first_per_key
 from strata.operators.transform import narrow_counts
 from strata.plans.feed_run import run_feeds
+from strata.plans.notices import describe, read_notices
+from strata.plans.recovery import adopt_feeds
 from strata.plans.table_run import StageResult, run_table
 from strata.queries.defaults import RUN_TIME
-from strata.session import small_frame
-from strata.sources import merge
+from strata.session import materialize, small_frame
+from strata.sources import files, merge
 from strata.sources.bronze import pages_of_bodies, pages_of_rows
 from strata.sources.lake import Lake
 from strata.sources.tables import SCHEMAS, read_table
-from strata.spec import LISTINGS, TableSpec
+from strata.spec import FEED, GOLD_COUNT, LISTINGS, TableSpec
+
+_log = logging.getLogger(__name__)
 
 
 def _gold_after(lake: Lake, results: list[StageResult]) -> DataFrame:
@@ -51,6 +58,94 @@ def daily_run_failed_feeds(
     return run_feeds(Lake.scratch(spark, per_feed=True), responses, run_time)
 
 
+def daily_run_next_day(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run all feeds on a lake that already holds a day, and count what each layer then has.
+
+    This is every day but the first. A stage that a feed fails, skips or does not reach keeps that
+    feed's earlier rows, so the three layers may disagree. There is a row per feed, type, country
+    and state in any of the catalog tables, with 0 for those that lack it.
+    """
+    lake = Lake.scratch(spark, per_feed=True)
+    stored = read_table(spark, data_dir, "bronze_objects")
+    adopt_feeds(lake, stored, read_table(spark, data_dir, "run_parameters"))
+    run_feeds(lake, read_table(spark, data_dir, "api_responses"), run_time)
+
+    group = [FEED, *LISTINGS.group_by]
+    counts = {
+        "silver_rows": (lake.silver, F.lit(1)),
+        "anonymized_rows": (lake.silver_anom, F.lit(1)),
+        GOLD_COUNT: (lake.gold, F.col(GOLD_COUNT)),
+    }
+    layers = [
+        spark.table(layer.table).select(*group, count.alias(name))
+        for name, (layer, count) in counts.items()
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
+    return stacked.groupBy(*group).agg(*[F.sum(name).alias(name) for name in counts]).fillna(0)
+
+
+def daily_run_outage_notices(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Rehearse an outage: run while gold cannot be written, run again, and return the outbox.
+
+    The first run breaks, yet leaves a notice for each feed that had failed and for each that the
+    error cut off. The second, an hour later, skips what is stamped and publishes gold. There is a
+    row per run and feed that failed in it.
+    """
+    lake = Lake.scratch(spark, per_feed=True)
+    responses = read_table(spark, data_dir, "api_responses")
+    # A file in the place of gold's folder makes every write to it fail.
+    obstacle = files.OwnFolder(spark, lake.gold.path.rpartition("/")[0])
+    files.touch(spark, lake.gold.path)
+    try:
+        run_feeds(lake, responses, run_time)
+    except Exception as error:
+        if lake.gold.path.rpartition(":")[2] not in str(error):
+            raise
+        _log.info("the first run failed as rehearsed: %s", describe(error))
+    obstacle.discard()
+    run_feeds(lake, responses, run_time + timedelta(hours=1))
+    number = F.when(F.col("run_ts") == stamp_text(run_time), 1).otherwise(2)
+    return read_notices(lake).select(number.alias("run_number"), FEED, "stage", "reason", "message")
+
+
+def feed_stage_start(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME.replace(hour=10)
+) -> DataFrame:
+    """Start silver alone for all feeds, and gold alone an hour later, as an operator would.
+
+    A stage that is started by hand looks only at its own stamp and at what is stored before it.
+    There is a row per feed and start with its ``status`` (ran, skipped or failed), and the stamp
+    and number of rows that are stored afterwards.
+    """
+    lake = Lake.scratch(spark, per_feed=True)
+    stored = read_table(spark, data_dir, "bronze_objects")
+    lake.bronze.replace_feeds(pages_of_bodies(stored), stored)
+    lake.run_state.replace(read_table(spark, data_dir, "run_parameters"))
+
+    def start(stage: str, started: datetime) -> DataFrame:
+        before = lake.run_state.read().select(FEED, F.col(stamp_column(stage)).alias("before"))
+        failed = run_feeds(lake, None, started, stages=[stage]).select(FEED, "reason")
+        after = lake.run_state.read().select(FEED, F.col(stamp_column(stage)).alias("stamp"))
+        sizes = spark.table(lake.published[stage].table).groupBy(FEED).count()
+        parts = [lake.bronze.feeds(), before, failed, after, sizes]
+        unchanged = F.col("stamp").eqNullSafe(F.col("before"))
+        status = F.when(F.isnotnull("reason"), "failed").when(unchanged, "skipped").otherwise("ran")
+        outcomes = reduce(partial(DataFrame.join, on=FEED, how="full"), parts).select(
+            FEED,
+            F.lit(stage).alias("stage"),
+            status.alias("status"),
+            "stamp",
+            F.coalesce("count", F.lit(0)).alias("rows_stored"),
+        )
+        return materialize(outcomes, "stage-outcomes")
+
+    return start("silver", run_time).union(start("gold", run_time + timedelta(hours=1)))
+
+
 def daily_run_stop_on_failure(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

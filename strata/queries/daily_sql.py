@@ -1,6 +1,15 @@
 """What the jobs of ``strata.queries.daily`` return, in DuckDB SQL."""
 
-from strata.queries.shared_sql import BRONZE, RESPONSES, listings_in
+from strata.queries.shared_sql import (
+    BRONZE,
+    RESPONSES,
+    checked_payloads,
+    each,
+    listings_in,
+    never_ran,
+    stamp_time,
+)
+from strata.spec import STAGES
 
 _FEED_LAYERS = f"""
 responses AS {RESPONSES}, landed AS (
@@ -26,6 +35,79 @@ UNION ALL SELECT table_name, 'dataquality', if(count(DISTINCT [id]) < count(*),
 FROM silver GROUP BY table_name HAVING count(DISTINCT id) < count(*)
 """
 
+_DUE = f"{never_ran('health_check_#')} OR {stamp_time('health_check_#')} < DATE '2025-06-01'"
+_STORED_LISTINGS = listings_in(checked_payloads("bronze_objects"), keep="table_name,")
+_GROUP = "table_name, brewery_type, country, state"
+
+# A stage's "due" is null if its stamp is malformed, which stops the feed.
+DAILY_RUN_NEXT_DAY = f"""
+WITH {_FEED_LAYERS}, earlier AS {_STORED_LISTINGS}, dues AS (
+    SELECT table_name, {each(f"{_DUE} AS #_due", STAGES)},
+           bronze_due AND response_id IS NOT NULL AS lands,
+           lands OR NOT bronze_due AS at_silver,
+           at_silver AND silver_due IS NOT NULL AS at_anom,
+           at_anom AND silver_anom_due IS NOT NULL AND dataquality_due IS NOT NULL AS at_checks
+    FROM (SELECT table_name FROM api_responses UNION SELECT table_name FROM bronze_objects)
+    LEFT JOIN run_parameters USING (table_name) LEFT JOIN landed USING (table_name)
+), versions AS (
+    SELECT *, if(at_silver AND silver_due AND lands, fresh, NOT fresh) AS in_silver,
+           if(at_anom AND silver_anom_due AND lands, fresh, NOT fresh) AS in_anom
+    FROM (SELECT *, false AS fresh FROM earlier UNION ALL SELECT *, true FROM silver)
+    JOIN dues USING (table_name)
+), judged AS (
+    SELECT table_name,
+           count(*) FILTER (NOT fresh) = count(DISTINCT id) FILTER (NOT fresh) AS passed,
+           count(*) FILTER (in_silver) = count(DISTINCT id) FILTER (in_silver)
+               AND bool_or(in_silver) AS passes
+    FROM versions GROUP BY table_name
+)
+SELECT {_GROUP}, count(*) FILTER (in_silver) AS silver_rows,
+       count(*) FILTER (in_anom) AS anonymized_rows,
+       count(*) FILTER (
+           if(at_checks AND (passes OR NOT dataquality_due) AND gold_due,
+              in_silver, passed AND NOT fresh)
+       ) AS aggregated
+FROM versions JOIN judged USING (table_name)
+GROUP BY {_GROUP} HAVING silver_rows + anonymized_rows + aggregated > 0
+"""
+
+# The message is worded freely, so it is left out.
+DAILY_RUN_OUTAGE_NOTICES = f"""
+WITH failed AS (
+    SELECT table_name, stage, if(stage = 'bronze', 'no_payload', reason) AS reason
+    FROM ({DAILY_RUN_FAILED_FEEDS})
+)
+SELECT 1 AS run_number, table_name, coalesce(stage, 'gold') AS stage,
+       coalesce(reason, 'error') AS reason
+FROM (SELECT DISTINCT table_name FROM api_responses) LEFT JOIN failed USING (table_name)
+UNION ALL SELECT 2, * FROM failed
+"""
+
+FEED_STAGE_START = f"""
+WITH sizes AS (
+    SELECT table_name, count(*) AS records, count(DISTINCT ({_GROUP})) AS gold_rows
+    FROM {_STORED_LISTINGS} GROUP BY table_name
+), feeds AS (
+    SELECT *, {each(f"{_DUE} AS #_due", ["silver", "gold"])},
+           silver_due AND only_objects AS silver_ran,
+           gold_due AND silver_ran AND records > 0 AS gold_ran
+    FROM {checked_payloads("bronze_objects")}
+    FULL JOIN run_parameters USING (table_name) LEFT JOIN sizes USING (table_name)
+), starts (table_name, stage, due, ran, started, old_stamp, size) AS (
+    SELECT table_name, 'silver', silver_due, silver_ran, '2025-06-01 10:00:00',
+           health_check_silver, records
+    FROM feeds
+    UNION ALL
+    SELECT table_name, 'gold', gold_due, gold_ran, '2025-06-01 11:00:00',
+           health_check_gold, gold_rows
+    FROM feeds
+)
+SELECT table_name, stage,
+       CASE WHEN ran THEN 'ran' WHEN NOT due THEN 'skipped' ELSE 'failed' END AS status,
+       if(ran, started, old_stamp) AS stamp, if(ran, coalesce(size, 0), 0) AS rows_stored
+FROM starts
+"""
+
 DAILY_RUN_STOP_ON_FAILURE = f"""
 WITH snapshot AS (
     SELECT count(*) AS records, count(DISTINCT (brewery_type, country, state)) AS gold_rows,

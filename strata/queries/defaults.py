@@ -1,4 +1,4 @@
-"""The dates and places that the ready-made jobs use unless they are given others."""
+"""The dates, places and columns that the ready-made jobs use unless they are given others."""
 
 from datetime import date, datetime
 
@@ -13,3 +13,6 @@ RESTORED_DAY = date(2025, 6, 12)
 
 COUNTRY = "Norvath Union"
 STATE = "Caldrith"
+
+# Fields that feeds have started to send. A dot leads into an object.
+NEW_COLUMNS = "verified boolean, tags array<string>, `owner.id` bigint, `owner.name` string"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.operators import history, sketches
 from strata.operators.history import DATE
 from strata.operators.transform import as_partitioned
+from strata.plans.recovery import erase_withdrawn, restore_silver
 from strata.queries.defaults import RESTORED_DAY
 from strata.sources import catalog
 from strata.sources.lake import Lake
@@ -70,10 +71,26 @@ def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_as_of(spark: SparkSession, data_dir: str, day: date = RESTORED_DAY) -> DataFrame:
     """Restore silver as it stood on a past day, to undo a bad load or to explain an old report.
 
-    There is a row per record of each feed's latest snapshot dated on or before the day.
+    Silver is replaced by the records of each feed's latest snapshot that had arrived by the end of
+    the day. It is registered, and returned as SQL shows it.
     """
-    records = as_partitioned(read_table(spark, data_dir, "listing_history"))
-    return history.records_as_of(records, day, LISTINGS.columns)
+    lake = Lake.scratch(spark, per_feed=True)
+    restore_silver(lake, read_table(spark, data_dir, "listing_history"), day)
+    return spark.table(lake.silver.table)
+
+
+def archive_erase_withdrawn(spark: SparkSession, data_dir: str, recent: int = 3) -> DataFrame:
+    """Erase from the archive every record of the listings that no feed delivers any more.
+
+    Their names and phones should not outlive the source. An id stays, with its whole history, while
+    any feed has it in one of its ``recent`` latest snapshots; so do records without an id. The
+    archive is returned as read back.
+    """
+    records = read_table(spark, data_dir, "listing_history").distinct()
+    archive = Lake.scratch(spark).layer("archive", records.schema)
+    archive.replace(records)
+    erase_withdrawn(archive, LISTINGS.key, recent)
+    return archive.read()
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

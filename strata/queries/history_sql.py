@@ -80,11 +80,19 @@ FROM steps GROUP BY ALL
 """
 
 SILVER_AS_OF = f"""
-SELECT record_id, table_name, snapshot_date, {COLUMNS} FROM {RECORDS}
-WHERE snapshot_date <= DATE '2025-06-12'
+SELECT table_name, {COLUMNS} FROM {RECORDS}
+WHERE snapshot_date <= DATE '2025-06-12' AND received_at < TIMESTAMP '2025-06-13'
 QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY table_name)
 """
 
+ARCHIVE_ERASE_WITHDRAWN = f"""
+WITH recent AS (
+    SELECT id FROM listing_history
+    QUALIFY dense_rank() OVER (PARTITION BY table_name ORDER BY snapshot_date DESC) <= 3
+)
+SELECT * FROM {RECORDS} WHERE id IS NULL OR id IN (FROM recent)
+"""
+
 LATE_ARRIVALS = f"""
 SELECT snapshot_date, days_late, count(*) AS records, count(DISTINCT table_name) AS feeds,
        any_value(arrived_share) AS arrived_share

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from strata.operators import partitions
 from strata.operators.history import DATE, RECORD
-from strata.operators.transform import as_partitioned, count_groups, records_of
+from strata.operators.transform import as_partitioned, count_groups
 from strata.plans.anonymized_copy import write_anonymized
 from strata.queries.defaults import COUNTRY, STATE
 from strata.session import materialize
 from strata.sources import catalog, files
+from strata.sources.bronze import records_of
 from strata.sources.compaction import compact, file_sizes, write_by_load
 from strata.sources.lake import Lake
 from strata.sources.tables import read_table, table_path

@@ -6,16 +6,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.operators.partitions import with_main_spellings
 from strata.operators.repair import keep_most_complete
-from strata.operators.transform import as_partitioned, records_of
+from strata.operators.transform import as_partitioned
+from strata.plans.migration import add_columns
 from strata.plans.recovery import publish_last_good, quarantine_bad_keys, upsert_newest
 from strata.plans.table_run import publish_silver
-from strata.queries.defaults import COUNTRY, RUN_TIME
+from strata.queries.defaults import COUNTRY, NEW_COLUMNS, RUN_TIME
 from strata.session import small_frame
 from strata.sources import merge
-from strata.sources.bronze import pages_of_bodies
+from strata.sources.bronze import pages_of_bodies, records_of
 from strata.sources.lake import Lake
 from strata.sources.tables import read_table
 from strata.spec import LISTINGS, LOCATION
@@ -88,6 +90,20 @@ def silver_country_reload(spark: SparkSession, data_dir: str, country: str = COU
     return silver.read()
 
 
+def silver_add_columns(spark: SparkSession, data_dir: str, columns: str = NEW_COLUMNS) -> DataFrame:
+    """Widen the registered silver table by typed columns, and fill them from bronze.
+
+    Feeds send new fields long before silver declares them, and bronze has kept them all. A value
+    of another JSON type than its column's gives null. The table is returned as SQL shows it.
+    """
+    lake = Lake.scratch(spark)
+    bodies = read_table(spark, data_dir, "bronze_objects")
+    lake.bronze.replace(pages_of_bodies(bodies), strict=False)
+    publish_silver(lake, RUN_TIME)
+    widened = add_columns(lake, StructType.fromDDL(columns))
+    return spark.table(widened.table).select(*widened.schema.fieldNames())
+
+
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows that break the key checks; return every row with its route.
 

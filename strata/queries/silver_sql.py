@@ -1,6 +1,15 @@
 """What the jobs of ``strata.queries.silver`` return, in DuckDB SQL."""
 
-from strata.queries.shared_sql import BRONZE, COLUMNS, NEWEST_RECORDS, RECORDS, SILVER, each
+from strata.queries.shared_sql import (
+    BRONZE,
+    COLUMNS,
+    NEWEST_RECORDS,
+    RECORDS,
+    SILVER,
+    checked_payloads,
+    each,
+    stored,
+)
 
 SILVER_PUBLISH = f"SELECT * FROM {BRONZE}"
 
@@ -63,3 +72,22 @@ SELECT table_name, snapshot_date, {COLUMNS},
            AS newer_failed
 FROM records JOIN chosen USING (table_name, snapshot_date)
 """
+
+_WIDE_LISTINGS = f"""(
+    SELECT {each("element ->> '$.#' AS #")},
+           CASE WHEN json_type(element, '$.verified') = 'BOOLEAN'
+                THEN (element ->> '$.verified') = 'true' END AS verified,
+           CASE WHEN json_type(element, '$.tags') = 'ARRAY'
+                 AND list_has_all(['VARCHAR'], json_type(element, '$.tags[*]'))
+                THEN element ->> '$.tags[*]' END AS tags,
+           CASE WHEN json_type(element, '$.owner.id') IN ('BIGINT', 'UBIGINT')
+                THEN try_cast(element ->> '$.owner.id' AS BIGINT) END AS owner_id,
+           CASE WHEN json_type(element, '$.owner.name') = 'VARCHAR'
+                THEN element ->> '$.owner.name' END AS owner_name
+    FROM (
+        SELECT unnest(elements) AS element
+        FROM {checked_payloads("bronze_objects")} WHERE only_objects
+    )
+)"""
+
+SILVER_ADD_COLUMNS = f"SELECT * FROM {stored(_WIDE_LISTINGS)}"

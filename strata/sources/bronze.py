@@ -1,24 +1,40 @@
 """The bronze layer: payloads as they were sent, stored as JSON Lines.
 
-A snapshot consists of any number of pages, each one payload. A page is a line of the form
-``{"table_name": ..., "records": <the payload>}``, so files split between pages, an empty
-snapshot stays distinct from a missing one, and no value is ever decoded and encoded again.
+A snapshot arrives as any number of pages, each one payload. A page is cut between its records into
+lines of the form ``{"table_name": ..., "records": [...]}``, so files split however large a feed is,
+an empty snapshot stays distinct from a missing one, and no value is ever decoded and encoded again.
 Pages that are no array of objects are kept as text in a folder of their own.
 
+Landing some feeds writes only those, as a new generation, with a small index of the generation in
+which each feed's current snapshot lies. A generation without an index is all of bronze.
+
 Frames of pages have the columns ``table_name``, ``body`` and ``verdict``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from strata.functions.payloads import GOOD_VERDICTS, payload_check
-from strata.session import unsorted_partition_writes
+from strata.functions.payloads import GOOD_VERDICTS, payload_check, record_runs
+from strata.operators.keyed import among
+from strata.session import scratch_folder, small_frame, unsorted_partition_writes
 from strata.sources import files
 from strata.sources.versioned import Generations
-from strata.spec import FEED
+from strata.spec import FEED, LISTING_COLUMNS, text_schema
+
+RECORDS_PER_LINE = 50
+
+_READABLE, _UNREADABLE = _KINDS = "readable", "unreadable"
+_BARE_RECORDS = StructType().add("records", ArrayType(StructType()))
+_RAW_LINE = StructType().add("value", "string")
+
+# Each feed, the generation that holds its snapshot, and how many feeds landed there, if known.
+_INDEX = f"{FEED} string, generation string, landed bigint"
 
 # Spark's JSON writer cuts times to milliseconds unless it is told otherwise.
 _FULL_PRECISION = {
@@ -73,17 +89,32 @@ def pages_of_rows(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(F.lit(name).alias(FEED), body.alias("body"), F.lit("ok").alias("verdict"))
 
 
+def records_of(bodies: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """``table_name`` and text ``columns`` for each object of each ``body`` that is a good payload.
+
+    Only Spark's file reader gives values as the source wrote them. The bodies therefore pass
+    through a bronze in scratch space, and read exactly as they would in the silver stage.
+    """
+    spark = bodies.sparkSession
+    bronze = Bronze(spark, scratch_folder(spark, "bronze"))
+    bronze.replace(bodies if "verdict" in bodies.columns else pages_of_bodies(bodies), strict=False)
+    return bronze.records(text_schema(columns))
+
+
 def _lines(pages: DataFrame) -> DataFrame:
-    """Each page as the line that is stored, and the ``kind`` of folder that it goes to."""
+    """Each page as the lines that are stored, and the ``kind`` of folder that they go to."""
     readable = F.col("verdict").isin(*GOOD_VERDICTS)
     # In valid JSON a raw line break can only be white space between tokens.
     one_line = F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    opening = F.rtrim(F.to_json(F.struct(FEED), {"ignoreNullFields": "false"}), F.lit("}"))
-    embedded = F.concat(opening, F.lit(',"records":'), one_line, F.lit("}"))
-    quoted = F.to_json(F.struct(FEED, "verdict", "body"))
-    return pages.select(
-        F.when(readable, embedded).otherwise(quoted).alias("value"),
-        F.when(readable, "readable").otherwise("unreadable").alias("kind"),
+    cut = pages.select(
+        F.rtrim(F.to_json(F.struct(FEED), {"ignoreNullFields": "false"}), F.lit("}")).alias("head"),
+        F.when(~readable, F.to_json(F.struct(FEED, "verdict", "body"))).alias("quoted"),
+        F.when(readable, record_runs(one_line, RECORDS_PER_LINE)).alias("runs"),
+    ).select("head", "quoted", F.explode_outer("runs").alias("run"))
+    embedded = F.concat_ws("", "head", F.lit(',"records":['), "run", F.lit("]}"))
+    return cut.select(
+        F.coalesce("quoted", embedded).alias("value"),
+        F.when(F.isnull("quoted"), _READABLE).otherwise(_UNREADABLE).alias("kind"),
     )
 
 
@@ -99,18 +130,36 @@ class Bronze:
         """Make the pages all of bronze. If ``strict``, a single unreadable page refuses them."""
         with self.generations.replacement() as folder:
             self._write(_lines(pages), folder)
-            if strict and files.exists(self._spark, f"{folder}/pages/kind=unreadable"):
+            if strict and self._holds(folder, _UNREADABLE):
                 raise PayloadError("a payload is no JSON array of objects that fit the schema")
 
     def replace_feeds(self, pages: DataFrame, feeds: DataFrame) -> None:
-        """Replace the snapshots of ``feeds`` by the pages, and keep those of all other feeds."""
-        lines = _lines(pages)
-        if self.generations.current():
-            stored = self._spark.read.schema("value string, kind string").text(self._folder())
-            named = stored.withColumn(FEED, F.get_json_object("value", f"$.{FEED}"))
-            lines = lines.unionByName(named.join(feeds, FEED, "left_anti").drop(FEED))
+        """Replace the snapshots of ``feeds``, each named once, by their pages; keep all others."""
+        kept = self._index().join(feeds, FEED, "left_anti")
         with self.generations.replacement() as folder:
-            self._write(lines, folder)
+            self._write(_lines(pages), folder)
+            kept.union(self._entries(feeds, folder, feeds.count())).write.parquet(f"{folder}/feeds")
+
+    def expire(self) -> list[str]:
+        """Stop needing any replaced snapshot, and return the folders that are left to delete.
+
+        The current snapshots are first copied into one generation. That supersedes all others,
+        failed landings included. Those that this run wrote are removed; those of earlier runs are
+        returned, for the storage's retention policy. Expiring again writes nothing.
+        """
+        current = self.generations.current()
+        if current and (list(self._sources()) != [current] or self.generations.abandoned()):
+            lines = [self._pages(kind, _RAW_LINE).select("value", F.lit(kind)) for kind in _KINDS]
+            feeds = self.feeds()
+            with self.generations.replacement() as folder:
+                self._write(_united(lines).toDF("value", "kind"), folder)
+                self._entries(feeds, folder, feeds.count()).write.parquet(f"{folder}/feeds")
+        self.generations.discard_own_superseded()
+        return self.generations.superseded()
+
+    def feeds(self) -> DataFrame:
+        """``table_name`` of each feed that has a snapshot, readable or not."""
+        return self._index().select(FEED)
 
     def records(self, schema: StructType, feeds: DataFrame | None = None) -> DataFrame:
         """``table_name`` and the declared columns of each record of the given feeds, or of all.
@@ -118,36 +167,94 @@ class Bronze:
         Keys match by exact name, missing ones give null and unknown ones are dropped. A text
         column takes a value of any other type as the source wrote it.
         """
-        pages = self._pages("readable", StructType().add("records", ArrayType(schema)))
-        if feeds is not None:
-            pages = pages.join(feeds, FEED, "left_semi")
+        if self.generations.current() is None:
+            raise FileNotFoundError(f"nothing has landed in {self._root}")
+        pages = self._pages(_READABLE, StructType().add("records", ArrayType(schema)), feeds)
         return pages.select(FEED, F.inline("records"))
 
-    def record_counts(self) -> DataFrame:
-        """``table_name`` and the number of ``records`` of each feed with a readable snapshot."""
-        pages = self._pages("readable", StructType().add("records", ArrayType(StructType())))
-        return pages.groupBy(FEED).agg(F.sum(F.array_size("records")).alias("records"))
+    def record_counts(self, with_superseded: bool = False) -> DataFrame:
+        """``table_name`` and the number of ``records`` of each feed with a readable snapshot.
 
-    def has_unreadable_pages(self) -> bool:
-        """Whether ``unreadable`` has any rows, found without reading a file."""
-        return files.exists(self._spark, f"{self._folder()}/kind=unreadable")
+        ``with_superseded`` counts what lies in any file, whether or not readers use it.
+        """
+        if with_superseded:
+            folders = self.generations.paths()
+            pages = _united(self._scan(folder, _READABLE, _BARE_RECORDS) for folder in folders)
+        else:
+            pages = self._pages(_READABLE, _BARE_RECORDS)
+        return pages.groupBy(FEED).agg(F.sum(F.array_size("records")).alias("records"))
 
     def unreadable(self) -> DataFrame:
         """``table_name``, ``verdict`` and ``body`` of the pages that hold no array of objects."""
-        return self._pages("unreadable", StructType.fromDDL("verdict string, body string"))
+        return self._pages(_UNREADABLE, StructType.fromDDL("verdict string, body string"))
 
-    def _folder(self) -> str:
+    def may_have_unreadable_pages(self) -> bool:
+        """False if ``unreadable`` is sure to have no rows, found without reading a file."""
+        current = self.generations.current()
+        stands_alone = current and not self._has_index(current)
+        folders = [current] if stands_alone else self.generations.paths()
+        return any(self._holds(folder, _UNREADABLE) for folder in folders)
+
+    def _pages(self, kind: str, content: StructType, feeds: DataFrame | None = None) -> DataFrame:
+        """The current lines of some feeds. A generation that holds no others is read unfiltered."""
+        parts = [small_frame(self._spark, [], _with_feed(content))]
+        for folder, wanted in self._sources(feeds).items():
+            lines = self._scan(folder, kind, content)
+            parts.append(lines if wanted is None else among(lines, wanted, FEED))
+        return _united(parts)
+
+    def _sources(self, feeds: DataFrame | None = None) -> dict[str, DataFrame | None]:
+        """The generations to read, each with the feeds to take from it, or None for all."""
+        current = self.generations.current()
+        if current and not self._has_index(current):
+            return {current: feeds}
+        index = self._index() if feeds is None else self._index().join(feeds, FEED, "left_semi")
+        generation = F.col("generation")
+        needed = index.groupBy(generation).agg(F.count("*") == F.max("landed")).collect()
+        return {
+            f"{self._root}/{name}": None if whole else index.where(generation == name)
+            for name, whole in needed
+        }
+
+    def _index(self) -> DataFrame:
         current = self.generations.current()
         if current is None:
-            raise FileNotFoundError(f"nothing has landed in {self._root}")
-        return f"{current}/pages"
+            return small_frame(self._spark, [], _INDEX)
+        if self._has_index(current):
+            return self._spark.read.schema(_INDEX).parquet(f"{current}/feeds")
+        names = _united(self._scan(current, kind, StructType()) for kind in _KINDS)
+        return self._entries(names.distinct(), current, None)
+
+    def _scan(self, folder: str, kind: str, content: StructType) -> DataFrame:
+        """A generation's lines of one kind: the feed, and what ``content`` asks for."""
+        path = f"{folder}/pages/kind={kind}"
+        if not self._holds(folder, kind):
+            return small_frame(self._spark, [], _with_feed(content))
+        if content is _RAW_LINE:
+            feed = F.get_json_object("value", f"$.{FEED}").alias(FEED)
+            return self._spark.read.text(path).select(feed, "value")
+        return self._spark.read.schema(_with_feed(content)).json(path, mode="FAILFAST")
+
+    def _holds(self, folder: str, kind: str) -> bool:
+        return files.exists(self._spark, f"{folder}/pages/kind={kind}")
+
+    def _has_index(self, folder: str) -> bool:
+        return files.exists(self._spark, f"{folder}/feeds")
 
-    def _pages(self, kind: str, content: StructType) -> DataFrame:
-        schema = StructType([*StructType().add(FEED, "string"), *content]).add("kind", "string")
-        reader = self._spark.read.schema(schema).option("mode", "FAILFAST")
-        return reader.json(self._folder()).where(F.col("kind") == kind).drop("kind")
+    @staticmethod
+    def _entries(feeds: DataFrame, folder: str, landed: int | None) -> DataFrame:
+        generation = F.lit(folder.rpartition("/")[2]).alias("generation")
+        return feeds.select(FEED, generation, F.lit(landed).cast("bigint").alias("landed"))
 
     @staticmethod
     def _write(lines: DataFrame, folder: str) -> None:
         with unsorted_partition_writes(lines.sparkSession):
             lines.write.partitionBy("kind").text(f"{folder}/pages")
+
+
+def _united(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
+
+
+def _with_feed(content: StructType) -> StructType:
+    return StructType([*StructType().add(FEED, "string"), *content])

@@ -65,6 +65,28 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def move_data_files(spark: SparkSession, source: str, target: str, depth: int) -> None:
+    """Move the part files that lie ``depth`` folders below ``source`` to their place in ``target``.
+
+    Each move is one step, so calling this again after a stop moves just the rest.
+    """
+    system, root = _locate(spark, source)
+
+    def move(folder, destination, levels: int) -> None:
+        for entry in system.listStatus(folder):
+            path = entry.getPath()
+            moved = spark._jvm.org.apache.hadoop.fs.Path(destination, path.getName())
+            if levels and "=" in path.getName():
+                system.mkdirs(moved)
+                move(path, moved, levels - 1)
+            elif not levels and path.getName().startswith("part-"):
+                if not system.rename(path, moved):
+                    raise OSError(f"cannot move {path} to {moved}")
+
+    if system.exists(root):
+        move(root, _locate(spark, target)[1], depth)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; it is an error if the path exists."""
     system, location = _locate(spark, path)

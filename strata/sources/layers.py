@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+import operator
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +19,46 @@ from strata.sources import files
 # The folder name that stands for a null partition value. Empty text goes there as well.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The longest name of a folder on common file systems, and the characters that Spark writes as
+# three bytes there.
+_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+_UNSTORABLE = "a partition value is too long for a folder name, or holds NUL"
+
+# A merge stages its rows in a hidden folder of the layer, and marks how far it has come.
+STAGING_PREFIX = ".merge-"
+STAGED, PUBLISHED = "_STAGED", "_PUBLISHED"
+
 # Opening a file costs the same however few rows go into it, so a small table with many
-# partitions should be written by all cores instead of being coalesced into one task.
+# partitions should be written by all cores instead of being coalesced into one task. As a planned
+# write under adaptive execution, an overwrite clears nothing until all rows have been shuffled.
 WRITE_SETTINGS = {
+    "spark.sql.optimizer.plannedWrite.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
+class UnstorableRowsError(ValueError):
+    """Some row's partition cannot be a folder. The layer is as it was."""
+
+
+class UnfinishedMergeError(RuntimeError):
+    """A merge is publishing, or stopped while it did, so the layer may lack rows."""
+
+
+@contextmanager
+def refusing_unstorable_rows() -> Iterator[None]:
+    """Turn the failure of a job that met such a row in ``Layer.storable`` into its own error."""
+    try:
+        yield
+    except Exception as error:
+        if f"] {_UNSTORABLE}" not in str(error):
+            raise
+        raise UnstorableRowsError(_UNSTORABLE) from error
+
+
 @dataclass(frozen=True)
 class Layer:
     """The folder at ``path``, known to the catalog as ``table`` once it is registered."""
@@ -43,12 +77,27 @@ class Layer:
         """Whether any rows have been written."""
         return bool(files.children(self.spark, self.path, f"{self.partition_by[0]}="))
 
+    def unfinished_merges(self) -> list[str]:
+        """The folders of merges that are staged in full but not yet published."""
+        names = files.children(self.spark, self.path, STAGING_PREFIX)
+        paths = (f"{self.path}/{name}" for name in names)
+        return [path for path in paths if files.children(self.spark, path, "_") == [STAGED]]
+
+    def require_whole(self) -> None:
+        """Raise ``UnfinishedMergeError`` rather than let a reader miss rows."""
+        if self.unfinished_merges():
+            raise UnfinishedMergeError(
+                f"a merge into {self.path} is unfinished; if it has stopped, run `strata recover`"
+            )
+
     def read(self) -> DataFrame:
         """The rows, with the columns in declared order.
 
         The declared schema keeps the partition value ``01`` from being read as the number 1 and
-        makes a layer without rows readable. A layer that was never written raises an error.
+        makes a layer without rows readable. A layer that was never written raises an error, and so
+        does one in the middle of a merge.
         """
+        self.require_whole()
         cores = str(self.spark.sparkContext.defaultParallelism)
         one_listing_task_per_core = {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores
@@ -67,19 +116,31 @@ class Layer:
             columns.append(column)
         return rows.select(*columns).to(self.schema)
 
+    def unstorable(self) -> Column:
+        """Whether a row has a partition value that no folder can be named after."""
+        return reduce(operator.or_, self._misfits().values(), F.lit(False))
+
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """Conformed rows, whose computation fails at the first that is ``unstorable``."""
+        guarded = {
+            name: F.when(misfit, F.raise_error(_UNSTORABLE)).otherwise(F.col(name))
+            for name, misfit in self._misfits().items()
+        }
+        return self.conform(rows).withColumns(guarded)
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Conformed rows, arranged so that writing them gives few files of even size.
 
         A rebalance brings a partition's rows together, as a repartition would, but splits a hot
         partition over as many tasks as its size calls for.
         """
-        return self.conform(rows).hint("rebalance", *self.partition_by)
+        return self.storable(rows).hint("rebalance", *self.partition_by)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole folder, so that partitions without new rows vanish.
 
-        Spark clears the folder first. Use this for layers that can be built again from their
-        source, and ``strata.sources.merge`` where the stored rows must outlive a failure.
+        Spark computes the rows, clears the folder and then writes. Use this for layers that can be
+        built again, and ``strata.sources.merge`` where the stored rows must outlive a failed write.
         """
         self._overwrite(self.clustered(rows), "static")
 
@@ -110,7 +171,22 @@ class Layer:
         """A filter for the named partitions, which Spark applies to folders before reading."""
         return self.partition_name().isin(sorted(names))
 
+    def write_beside(self, rows: DataFrame, path: str) -> None:
+        """Write rows to a new folder, laid out as they would be in the layer."""
+        with session_settings(rows.sparkSession, WRITE_SETTINGS):
+            self.clustered(rows).write.parquet(path, partitionBy=list(self.partition_by))
+
     def _overwrite(self, rows: DataFrame, mode: str, **options: int) -> None:
         writer = rows.write.options(partitionOverwriteMode=mode, **options)
-        with session_settings(rows.sparkSession, WRITE_SETTINGS):
+        with session_settings(rows.sparkSession, WRITE_SETTINGS), refusing_unstorable_rows():
             writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+
+    def _misfits(self) -> dict[str, Column]:
+        misfits = {}
+        for name in self.partition_by:
+            if isinstance(self.schema[name].dataType, StringType):
+                size, room = F.octet_length(name), _NAME_BYTES - len(f"{name}=".encode())
+                escaped_size = size + 2 * F.regexp_count(name, F.lit(_ESCAPED))
+                too_long = (size > room // 3) & (escaped_size > room)
+                misfits[name] = too_long | F.col(name).contains("\0")
+        return misfits

@@ -3,7 +3,7 @@
 A merge rewrites stored rows that exist nowhere else. It therefore stages the new content of the
 affected partitions in a hidden folder of the layer, and only then overwrites them. A failure
 while staging changes nothing; after a later one, the next change to the layer first publishes
-the staged rows. A layer has one writer at a time.
+the staged rows, and until then reads are refused. A layer has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,36 +17,40 @@ from pyspark.sql import functions as F
 
 from strata.session import write_and_read
 from strata.sources import catalog, files
-from strata.sources.layers import Layer
-
-_STAGING_PREFIX = ".merge-"
-_STAGED = "_STAGED"
-_PUBLISHED = "_PUBLISHED"
+from strata.sources.layers import PUBLISHED, STAGED, STAGING_PREFIX, Layer, refusing_unstorable_rows
 
 
 def _change_partitions(layer: Layer, stage: Callable[[str], set[str]]) -> None:
-    """Stage and publish a change. ``stage`` writes rows to a path and names what they replace."""
+    """Stage and publish a change.
+
+    ``stage`` names the partitions to replace and writes their content to ``rows`` in a folder. It
+    may write files for other partitions to ``added``, in the layout of the layer.
+    """
     spark = layer.spark
-    staging = files.OwnFolder(spark, f"{layer.path}/{_STAGING_PREFIX}{uuid.uuid4().hex}")
+    staging = files.OwnFolder(spark, f"{layer.path}/{STAGING_PREFIX}{uuid.uuid4().hex}")
     try:
-        replaced = stage(f"{staging.path}/rows")
+        with refusing_unstorable_rows():
+            replaced = stage(staging.path)
         files.write_text(spark, f"{staging.path}/replaced.json", json.dumps(sorted(replaced)))
     except Exception:
         staging.discard()
         raise
-    files.touch(spark, f"{staging.path}/{_STAGED}")
+    files.touch(spark, f"{staging.path}/{STAGED}")
     _publish(layer, staging.path)
     staging.discard()
 
 
 def _publish(layer: Layer, staging: str) -> None:
-    """Overwrite partitions by a staged change. Doing so twice has the same effect as once."""
+    """Apply a staged change. Doing so twice has the same effect as once."""
     spark = layer.spark
-    rows = spark.read.schema(layer.schema).parquet(f"{staging}/rows")
     replaced = set(json.loads(files.read_text(spark, f"{staging}/replaced.json")))
-    layer.replace_partitions(rows)
-    _empty_partitions(layer, replaced - layer.partitions_of(rows))
-    files.touch(spark, f"{staging}/{_PUBLISHED}")
+    if replaced:
+        rows = spark.read.schema(layer.schema).parquet(f"{staging}/rows")
+        rows = rows.where(layer.in_partitions(replaced))
+        layer.replace_partitions(rows)
+        _empty_partitions(layer, replaced - layer.partitions_of(rows))
+    files.move_data_files(spark, f"{staging}/added", layer.path, len(layer.partition_by))
+    files.touch(spark, f"{staging}/{PUBLISHED}")
 
 
 def _empty_partitions(layer: Layer, names: Collection[str]) -> None:
@@ -60,10 +64,8 @@ def _empty_partitions(layer: Layer, names: Collection[str]) -> None:
 
 def finish_interrupted_merge(layer: Layer) -> None:
     """Publish a change that was staged in full but stopped before its end, if there is one."""
-    for name in files.children(layer.spark, layer.path, _STAGING_PREFIX):
-        staging = f"{layer.path}/{name}"
-        if files.children(layer.spark, staging, "_") == [_STAGED]:
-            _publish(layer, staging)
+    for staging in layer.unfinished_merges():
+        _publish(layer, staging)
 
 
 def upsert(
@@ -72,18 +74,20 @@ def upsert(
     """Let ``rows`` take the place of all stored rows with the same key, in whichever partition.
 
     ``replaced`` lists the keys to replace where they are more than those of ``rows``, as when a
-    feed's new snapshot is empty. Repeating an upsert of non-null keys changes nothing.
+    feed's new snapshot is empty. Only partitions that lose a row are rewritten; one that merely
+    gains rows gets another file. Repeating an upsert of non-null keys changes nothing.
     """
     key = list(key)
 
-    def stage(path: str) -> set[str]:
+    def stage(folder: str) -> set[str]:
         stored = layer.read()
-        new = write_and_read(layer.conform(rows), path)
+        new = write_and_read(layer.storable(rows), f"{folder}/rows")
         keys = (new if replaced is None else replaced).select(*key)
-        touched = layer.partitions_of(stored.join(keys, key, "left_semi").unionByName(new))
-        kept = stored.where(layer.in_partitions(touched)).join(keys, key, "left_anti")
-        kept.write.mode("append").parquet(path)
-        return touched
+        losing = layer.partitions_of(stored.join(keys, key, "left_semi"))
+        kept = stored.where(layer.in_partitions(losing)).join(keys, key, "left_anti")
+        kept.write.mode("append").parquet(f"{folder}/rows")
+        layer.write_beside(new.where(~layer.in_partitions(losing)), f"{folder}/added")
+        return losing
 
     finish_interrupted_merge(layer)
     if layer.has_partitions():
@@ -96,10 +100,10 @@ def upsert(
 def rewrite(layer: Layer, change: Callable[[DataFrame], DataFrame]) -> None:
     """Replace all rows of a layer by ``change`` of them, as a repair does."""
 
-    def stage(path: str) -> set[str]:
+    def stage(folder: str) -> set[str]:
         stored = layer.read()
-        layer.conform(change(stored)).write.parquet(path)
-        return layer.partitions_of(stored)
+        changed = write_and_read(layer.storable(change(stored)), f"{folder}/rows")
+        return layer.partitions_of(stored.unionByName(changed))
 
     if not layer.exists():
         raise FileNotFoundError(f"nothing has been published in {layer.path}")

@@ -24,6 +24,9 @@ _COMPLETE = "_COMPLETE"
 # How many of its own generations a writer keeps, for readers that are still on an older one.
 _KEPT_GENERATIONS = 3
 
+# How many upserts a keyed table collects before it folds them into its rows.
+FOLD_EVERY = 16
+
 
 class Generations:
     """The generations under ``root``. Those of earlier runs are never removed."""
@@ -33,37 +36,53 @@ class Generations:
         self._root = root
         self._written: list[files.OwnFolder] = []
 
-    def _paths(self) -> list[str]:
+    def paths(self) -> list[str]:
+        """All folders, oldest first, complete or not."""
         names = files.children(self._spark, self._root, _GENERATION_PREFIX)
         return [f"{self._root}/{name}" for name in names]
 
     def current(self) -> str | None:
         """The folder that readers should use, or None before the first complete write."""
-        for path in reversed(self._paths()):
+        for path in reversed(self.paths()):
             if files.exists(self._spark, f"{path}/{_COMPLETE}"):
                 return path
         return None
 
     def superseded(self) -> list[str]:
-        """The folders before the current one, which an operator may expire."""
+        """The folders before the current one."""
         current = self.current()
-        return [path for path in self._paths() if current and path < current]
+        return [path for path in self.paths() if current and path < current]
+
+    def abandoned(self) -> list[str]:
+        """The folders after the current one, which writers left unfinished."""
+        current = self.current() or ""
+        return [path for path in self.paths() if path > current]
+
+    def discard_own_superseded(self, keep: int = 1) -> None:
+        """Remove all but the last ``keep`` of the generations that this writer made."""
+        while len(self._written) > keep:
+            self._written.pop(0).discard()
 
     @contextmanager
     def replacement(self) -> Iterator[str]:
         """A new folder to fill; it becomes the current one if the block ends without an error."""
-        paths = self._paths()
+        paths = self.paths()
         number = int(paths[-1].rpartition("-")[2]) + 1 if paths else 1
-        folder = files.OwnFolder(self._spark, f"{self._root}/{_GENERATION_PREFIX}{number:010d}")
-        try:
+        path = f"{self._root}/{_GENERATION_PREFIX}{number:010d}"
+        with _marked_when_complete(self._spark, path) as folder:
             yield folder.path
-        except Exception:
-            folder.discard()
-            raise
-        files.touch(self._spark, f"{folder.path}/{_COMPLETE}")
         self._written.append(folder)
-        if len(self._written) > _KEPT_GENERATIONS:
-            self._written.pop(0).discard()
+
+
+@contextmanager
+def _marked_when_complete(spark: SparkSession, path: str) -> Iterator[files.OwnFolder]:
+    folder = files.OwnFolder(spark, path)
+    try:
+        yield folder
+    except Exception:
+        folder.discard()
+        raise
+    files.touch(spark, f"{path}/{_COMPLETE}")
 
 
 class VersionedTable:
@@ -85,6 +104,7 @@ class VersionedTable:
         """Make ``rows`` the content. After a failure the earlier content is still current."""
         with self.generations.replacement() as folder:
             rows.to(self.schema).write.parquet(f"{folder}/rows")
+        self.generations.discard_own_superseded(keep=_KEPT_GENERATIONS)
 
 
 class KeyedTable(VersionedTable):
@@ -93,9 +113,8 @@ class KeyedTable(VersionedTable):
     ``resolve`` reduces any mix of old and new rows to the rows that count, and must not depend on
     their order or on repeats. Replaying a batch after a stop is then harmless.
 
-    A table of up to ``rewrite_bytes`` is rewritten with every upsert. A larger one keeps upserts
-    beside its rows, where ``read`` takes them into account, until they reach a quarter of its
-    size. The cost of writing thus follows the size of the batches, not that of the table.
+    Each upsert is a folder of changes beside the rows, and counts once its marker exists. Every
+    ``FOLD_EVERY`` upserts, the changes are folded into a new generation.
     """
 
     def __init__(
@@ -104,45 +123,37 @@ class KeyedTable(VersionedTable):
         root: str,
         schema: StructType | str,
         resolve: Callable[[DataFrame], DataFrame],
-        rewrite_bytes: int = 256 << 20,
-        max_waiting_upserts: int = 200,
     ) -> None:
         super().__init__(spark, root, schema)
         self._resolve = resolve
-        self._rewrite_bytes = rewrite_bytes
-        self._max_waiting_upserts = max_waiting_upserts
 
-    def read(self) -> DataFrame:
-        """The current rows, with every upsert so far."""
-        folders = self._folders()
-        rows = self._scan(folders)
-        return self._resolve(rows).to(self.schema) if len(folders) > 1 else rows
+    def read(self, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, with every upsert so far.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Update and insert rows."""
-        folders = self._folders()
-        rows = rows.to(self.schema)
-        if self._worth_rewriting(folders):
-            self.replace(self._resolve(self._scan(folders).unionByName(rows)))
-        else:
-            waiting = f"{self.generations.current()}/{_CHANGES_PREFIX}{uuid.uuid4().hex}"
-            self._resolve(rows).to(self.schema).write.parquet(waiting)
-
-    def _folders(self) -> list[str]:
-        """The folder of the rows, then those of the waiting upserts."""
+        ``select`` may keep only some keys. It is applied first, so other rows are not resolved.
+        """
         current = self.generations.current()
         if current is None:
-            return []
-        names = ["rows", *files.children(self.spark, current, _CHANGES_PREFIX)]
-        return [f"{current}/{name}" for name in names]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        changes = self._changes(current)
+        rows = select(self.spark.read.schema(self.schema).parquet(f"{current}/rows", *changes))
+        return self._resolve(rows).to(self.schema) if changes else rows
 
-    def _worth_rewriting(self, folders: list[str]) -> bool:
-        if not folders or len(folders) > self._max_waiting_upserts:
-            return True
-        stored, *waiting = (files.size_in_bytes(self.spark, folder) for folder in folders)
-        return stored <= max(self._rewrite_bytes, 4 * sum(waiting))
+    def upsert(self, rows: DataFrame) -> None:
+        """Update and insert rows."""
+        rows = self._resolve(rows.to(self.schema)).to(self.schema)
+        current = self.generations.current()
+        if current is None:
+            self.replace(rows)
+            return
+        path = f"{current}/{_CHANGES_PREFIX}{uuid.uuid4().hex}"
+        with _marked_when_complete(self.spark, path):
+            rows.write.parquet(f"{path}/rows")
+        if len(self._changes(current)) >= FOLD_EVERY:
+            self.replace(self.read())
+
+    def _changes(self, generation: str) -> list[str]:
+        """The rows of the complete upserts that wait in a generation."""
+        names = files.children(self.spark, generation, _CHANGES_PREFIX)
+        paths = (f"{generation}/{name}" for name in names)
+        return [f"{path}/rows" for path in paths if files.exists(self.spark, f"{path}/{_COMPLETE}")]

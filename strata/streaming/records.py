@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from strata.operators import history
 from strata.operators.history import RECORD, SNAPSHOT
-from strata.operators.keyed import last_per_key, without_copies
+from strata.operators.keyed import among, last_per_key, without_copies
 from strata.operators.transform import anonymize, as_partitioned, count_groups
+from strata.session import write_and_read
 from strata.sources import catalog, files, merge
 from strata.sources.lake import Lake
 from strata.sources.versioned import KeyedTable
+from strata.spec import FEED, GOLD_COUNT
 from strata.streaming.job import StreamJob, keep_table
 
 # The most rows of one partition and batch that a single task of the archive is sure to get.
@@ -71,20 +73,24 @@ def key_violations(records: DataFrame, lake: Lake) -> StreamJob:
 def current_gold(records: DataFrame, lake: Lake) -> StreamJob:
     """Keep gold equal to the counts of every feed's latest snapshot.
 
-    All that is remembered is the id and group of each record of those snapshots, so the state does
-    not grow with the history. Only partitions of gold in which a count moved are rewritten.
+    Two tables remember those snapshots: the id and group of each record, and the counts per feed.
+    A batch recounts only the feeds that it touches, and gold is summed from the counts. Only
+    partitions of gold in which a count moved are rewritten.
     """
     by = lake.spec.group_by
     root = lake.path("gold_records")
     changes = _declared(records, lake).select(RECORD, *SNAPSHOT, *by)
-    counted = KeyedTable(
-        lake.spark, f"{root}/table", changes.schema, history.latest_snapshot_records
-    )
+    seen = KeyedTable(lake.spark, f"{root}/table", changes.schema, history.latest_snapshot_records)
+    per_feed = count_groups(seen.read(), [*SNAPSHOT, *by]).schema.toNullable()
+    counts = KeyedTable(lake.spark, f"{root}/counts", per_feed, history.latest_snapshot_counts)
     catalog.define(lake.gold)
 
     def apply(batch: DataFrame, _: int) -> None:
-        counted.upsert(batch)
-        merge.synchronize(lake.gold, count_groups(counted.read(), by))
+        seen.upsert(batch)
+        touched = seen.read(lambda rows: among(rows, batch.select(FEED).distinct(), FEED))
+        counts.upsert(count_groups(touched, [*SNAPSHOT, *by]))
+        totals = counts.read().groupBy(*by).agg(F.sum(GOLD_COUNT).alias(GOLD_COUNT))
+        merge.synchronize(lake.gold, write_and_read(totals, f"{root}/totals"))
 
     writer = changes.writeStream.foreachBatch(apply)
     return StreamJob(lake.spark, writer, f"{root}/checkpoint", lake.gold.read)

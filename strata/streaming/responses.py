@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.operators.keyed import last_per_key
-from strata.operators.transform import records_of
+from strata.operators.keyed import last_per_key, lookup
 from strata.plans.landing import good_pages, sort_responses
+from strata.session import materialize, temporary_scratch
 from strata.sources import catalog, merge
+from strata.sources.bronze import records_of
 from strata.sources.lake import Lake
 from strata.sources.versioned import KeyedTable
 from strata.spec import FEED, require_text_columns
@@ -32,8 +33,7 @@ def current_silver(responses: DataFrame, lake: Lake) -> StreamJob:
         responses.select(FEED, *_FETCH).schema,
         lambda rows: last_per_key(rows, [FEED], _FETCH),
     )
-    source = [FEED, "response_id"]
-    schema = StructType([*responses.select(*source).schema, *lake.spec.schema])
+    schema = StructType([*responses.select(FEED, "response_id").schema, *lake.spec.schema])
     silver = lake.layer("silver_current", schema)
     catalog.define(silver)
 
@@ -41,9 +41,10 @@ def current_silver(responses: DataFrame, lake: Lake) -> StreamJob:
         verdicts = sort_responses(batch, f"{lake.path('responses')}/batch={number}")
         good = verdicts.where(F.col("route") == "accepted").select(FEED, *_FETCH)
         latest.upsert(good)
-        winners = latest.read().join(good, "response_id", "left_semi")
-        rows = records_of(good_pages(batch, winners), lake.spec.columns, keep=source)
-        merge.upsert(silver, rows, [FEED], winners)
+        with temporary_scratch(batch.sparkSession):
+            winners = materialize(good.join(latest.read(), "response_id", "left_semi"), "winners")
+            rows = records_of(good_pages(batch, winners), lake.spec.columns)
+            merge.upsert(silver, lookup(rows, winners, [FEED]), [FEED], winners)
 
     writer = responses.writeStream.foreachBatch(apply)
     return StreamJob(lake.spark, writer, f"{root}/checkpoint", silver.read)

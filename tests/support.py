@@ -31,10 +31,13 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     if isinstance(rows, DataFrame):
         rows = rows.select(*(columns or rows.columns)).toArrow()
     values = zip(*(column.to_pylist() for column in rows.columns))
-    return Counter(
-        tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)
-        for row in values
-    )
+    return Counter(map(_comparable, values))
+
+
+def _comparable(value):
+    if isinstance(value, list | tuple):
+        return tuple(map(_comparable, value))
+    return float(f"{value:.12g}") if isinstance(value, float) else value
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

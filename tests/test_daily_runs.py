@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from strata import STAGES, Lake, PayloadError, run_feeds, run_table
+from strata.plans.notices import read_notices
 from strata.plans.recovery import deduplicate_silver
 from strata.session import small_frame
 from strata.sources import catalog, merge
@@ -103,6 +104,14 @@ def test_a_failed_catalog_repair_fails_the_stage(spark, lake):
     with pytest.raises(Exception, match="partitioned"):
         run(lake, payload("1"), MORNING)
     assert stamps(lake) == [str(MORNING)] + [None] * 4
+    assert bag(read_notices(lake), "stage", "reason") == {("silver", "error"): 1}
+
+
+def test_a_snapshot_that_cannot_be_stored_leaves_yesterdays_silver(lake):
+    run(lake, payload("1"), MORNING)
+    results = run(lake, payload("2", state="x" * 300), NEXT_DAY)
+    assert statuses(results) == ["ran", "failed"] + ["not_reached"] * 3
+    assert bag(lake.silver.read(), "id") == {("1",): 1}
 
 
 def responses(spark, **answers):
@@ -148,6 +157,23 @@ def test_each_feed_stops_at_its_own_stage(spark, feed_lake):
     assert done == {"good": 5, "twice": 3, "down": 0}
 
 
+def test_a_feed_that_cannot_be_stored_fails_alone_on_any_day(spark, feed_lake):
+    for run_time, state in [(MORNING, "x" * 300), (NEXT_DAY, "a\0")]:
+        answers = responses(spark, good=payload("1"), bad=payload("1", state=state))
+        assert bag(run_feeds(feed_lake, answers, run_time)) == {("bad", "silver", "unstorable"): 1}
+        assert stamps(feed_lake, "good") == [str(run_time)] * 5
+        assert bag(feed_lake.gold.read(), "table_name") == {("good",): 1}
+    assert bag(read_notices(feed_lake), "table_name", "reason") == {("bad", "unstorable"): 2}
+
+
+def test_stages_started_one_by_one_touch_only_their_own_stamp(spark, feed_lake):
+    answers = responses(spark, a=payload("1"))
+    for done, stage in enumerate(STAGES, 1):
+        assert run_feeds(feed_lake, answers, MORNING, stages=[stage]).isEmpty()
+        assert stamps(feed_lake, "a") == [str(MORNING)] * done + [None] * (5 - done)
+        assert feed_lake.gold.exists() == (stage == "gold")
+
+
 def test_a_repair_judges_keys_within_each_feed_and_lets_a_failed_feed_go_on(spark, feed_lake):
     answers = responses(spark, good=payload("1"), twice=payload("1", "1", "2"))
     assert bag(run_feeds(feed_lake, answers, MORNING), "table_name") == {("twice",): 1}

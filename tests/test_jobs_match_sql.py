@@ -40,7 +40,11 @@ def results(request, spark, any_data_dir):
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - WITHOUT_SQL))
 def test_job_matches_its_sql(results, any_data_dir, name):
-    assert_matches_sql(results[name].result(), any_data_dir, sql_of(name))
+    rows = results[name].result()
+    if "message" in rows.column_names:
+        assert all(rows["message"].to_pylist())
+        rows = rows.drop_columns("message")
+    assert_matches_sql(rows, any_data_dir, sql_of(name))
 
 
 @pytest.mark.parametrize("name", ["gold_type_transitions", "listing_versions", "snapshot_changes"])

@@ -12,7 +12,7 @@ from strata.plans.recovery import quarantine_bad_keys
 from strata.queries.layout import silver_partition_lookup
 from strata.session import session_settings, small_frame
 from strata.sources import catalog, merge
-from strata.sources.layers import Layer
+from strata.sources.layers import Layer, UnfinishedMergeError, UnstorableRowsError
 from tests.support import bag, data_files, failing, listings, local
 
 PLACE = ("id", "country", "state")
@@ -70,6 +70,31 @@ def test_dropping_and_defining_a_table_again_loses_no_data(spark, silver):
     assert spark.table(silver.table).count() == 3
 
 
+def test_dropping_the_database_keeps_the_data(spark, silver):
+    catalog.define(replace(silver, table="short_lived.listings"))
+    spark.sql("DROP DATABASE short_lived CASCADE")
+    assert silver.read().count() == 3
+
+
+@pytest.mark.parametrize("state", ["x" * 250, "é" * 125, "/" * 84, "a\0"])
+def test_a_partition_that_cannot_be_a_folder_is_refused_before_any_change(spark, silver, state):
+    before = data_files(silver.path)
+    with pytest.raises(UnstorableRowsError):
+        silver.replace(places(spark, ("4", "A", state)))
+    with pytest.raises(UnstorableRowsError):
+        merge.upsert(silver, places(spark, ("1", "A", state)), ["id"])
+    assert data_files(silver.path) == before
+    silver.replace(places(spark, ("4", "A", state[:-1])))
+
+
+def test_a_partition_that_only_gains_rows_keeps_its_files(spark, silver):
+    before = data_files(silver.path)
+    merge.upsert(silver, places(spark, ("8", "A", "d'${y}"), ("9", "B", "")), ["id"])
+    assert before.items() < data_files(silver.path).items()
+    earlier = [("1", "A", "x"), ("2", "A", "d'${y}"), ("3", "B", None)]
+    assert_holds(silver, *earlier, ("8", "A", "d'${y}"), ("9", "B", None))
+
+
 def test_a_table_over_another_folder_is_not_taken_over(silver):
     with pytest.raises(ValueError, match="is defined over"):
         catalog.register(replace(silver, path=silver.path + "-other"))
@@ -119,7 +144,8 @@ def test_a_merge_that_dies_while_publishing_is_finished_by_the_next(spark, silve
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
         patch.setattr(Layer, "replace_partitions", torn)
         merge.upsert(silver, places(spark, ("8", "A", "x"), ("3", "A", "x")), ["id"])
-    assert ("1",) not in bag(silver.read(), "id")
+    with pytest.raises(UnfinishedMergeError):
+        silver.read()
 
     for state in ("y", "z"):
         merge.upsert(silver, places(spark, ("8", "C", state)), ["id"])

@@ -11,9 +11,8 @@ from pyspark.sql.types import StructType
 
 from strata.functions.payloads import payload_check
 from strata.operators.profile import schema_drift
-from strata.operators.transform import records_of
 from strata.session import small_frame
-from strata.sources.bronze import pages_of_bodies
+from strata.sources.bronze import pages_of_bodies, records_of
 from strata.spec import LISTINGS
 from tests.support import bag
 
@@ -107,19 +106,20 @@ def test_values_must_fit_typed_columns(spark):
     assert list(checked(spark, texts, schema).values()) == [("ok", 2), ("bad_element", None)]
 
 
-@pytest.mark.parametrize("through_files", [False, True])
-def test_values_keep_their_source_text(spark, lake, through_files):
+@pytest.mark.parametrize("through_lake", [False, True])
+def test_values_keep_their_source_text(spark, lake, through_lake):
     frame = bodies(
         spark,
         [
             r"""[{"id": 7, "name": "Caf\u00e9 \ud83c\udf7a",
                   "longitude": -1.50, "latitude" : 0.0005,
                   "phone": 12345678901234567890.125, "city": true, "street": {"no":1.10},
+                  "address_2": [0.0005, 1.50], "address_3": ["555", "556"], "state": -0,
                   "address_1": "note\": 1.50, more", "postal_code": 1E+3, "Country": "x"}]"""
         ],
     )
-    rows = records_of(frame)
-    if through_files:
+    rows = records_of(frame).drop("table_name")
+    if through_lake:
         lake.bronze.replace(pages_of_bodies(frame))
         rows = lake.bronze.records(LISTINGS.schema).drop("table_name")
     assert {name: value for name, value in rows.first().asDict().items() if value is not None} == {
@@ -132,9 +132,22 @@ def test_values_keep_their_source_text(spark, lake, through_files):
         "street": '{"no":1.10}',
         "address_1": 'note": 1.50, more',
         "postal_code": "1E+3",
+        "address_2": "[0.0005, 1.50]",
+        "address_3": '["555", "556"]',
+        "state": "-0",
     }
 
 
+@pytest.mark.parametrize("deep_one", [None, 0, 50, 77])
+def test_cutting_a_payload_into_lines_keeps_every_record(spark, deep_one):
+    records = [{"id": str(n), "name": '\\"},{' * n, "x": [{"y": {}}]} for n in range(120)]
+    records[3]["name"] = "\\" * 200_000
+    if deep_one is not None:
+        records[deep_one]["x"] = json.loads('{"a":' * 40 + "1" + "}" * 40)
+    rows = records_of(bodies(spark, [json.dumps(records, indent=1)]))
+    assert bag(rows, "id", "name") == Counter((row["id"], row["name"]) for row in records)
+
+
 def test_drift_tells_types_apart_and_takes_the_last_of_two_equal_keys(spark):
     texts = ['[{"id": 1, "id": "1", "a": "{}", "b": {"id": 1}}, {"a": [], "b": null, "ID": false}]']
     drift = schema_drift(bodies(spark, [*texts, "[1]"]), ["id"])

@@ -36,7 +36,8 @@ def forget_last_commit(checkpoint: str) -> None:
 
 
 @pytest.mark.parametrize("statement", STREAMS)
-def test_a_restart_replays_the_unfinished_batch_and_goes_on(spark, tmp_path, statement):
+def test_a_restart_replays_the_unfinished_batch(spark, tmp_path, monkeypatch, statement):
+    monkeypatch.setattr("strata.sources.versioned.FOLD_EVERY", 2)
     table, build = STREAMS[statement]
     data_dir = write_tables(tmp_path, odd_rows(seed=3))
     rows = pq.read_table(table_path(data_dir, table))
@@ -61,6 +62,22 @@ def test_a_restart_replays_the_unfinished_batch_and_goes_on(spark, tmp_path, sta
     assert bag(started_anew().catch_up(), *expected.column_names) == bag(expected)
 
 
+def test_a_batch_recounts_only_the_feeds_that_it_touches(spark, lake, tmp_path):
+    history = pq.read_table(table_path(write_tables(tmp_path, odd_rows(seed=3)), "listing_history"))
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = spark.readStream.schema(SCHEMAS["listing_history"]).parquet(str(inbox))
+    pq.write_table(history, inbox / "all.parquet")
+    records.current_gold(stream, lake).catch_up()
+    gold = data_files(lake.gold.path)
+
+    pq.write_table(history[:1], inbox / "again.parquet")
+    records.current_gold(stream, lake).catch_up()
+    (recount,) = local(lake.path("gold_records")).glob("counts/*/changes-*/rows")
+    assert set(pq.read_table(recount)["table_name"]) == {history["table_name"][0]}
+    assert data_files(lake.gold.path) == gold
+
+
 def test_bad_responses_are_quarantined_with_their_bodies(spark, lake, tmp_path):
     data_dir = write_tables(tmp_path, odd_rows(seed=3))
     source = replay(spark, table_path(data_dir, "api_responses"), SCHEMAS["api_responses"])

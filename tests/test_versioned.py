@@ -6,8 +6,9 @@ from datetime import date, datetime
 import pytest
 
 from strata.operators.keyed import last_per_key
-from strata.session import small_frame
+from strata.session import session_settings, small_frame
 from strata.sources.bronze import (
+    Bronze,
     PayloadError,
     pages_of_bodies,
     pages_of_files,
@@ -19,7 +20,7 @@ from strata.sources.run_state import MalformedStampError
 from strata.sources.tables import SCHEMAS
 from strata.sources.versioned import KeyedTable, VersionedTable
 from strata.spec import LISTINGS
-from tests.support import bag, failing, local
+from tests.support import bag, failing, local, plan_of
 
 
 def pages(spark, **bodies):
@@ -47,19 +48,60 @@ def test_an_unfinished_generation_is_ignored(spark, tmp_path):
     assert table.read().count() == 2
 
 
-def test_a_large_keyed_table_collects_upserts_before_it_is_rewritten(spark, tmp_path):
+def test_a_keyed_table_collects_marked_upserts_and_folds_them(spark, tmp_path, monkeypatch):
     def newest(rows):
         return last_per_key(rows, ["id"], ["version"])
 
-    table = KeyedTable(spark, str(tmp_path), "id bigint, version int", newest, 0, 3)
+    monkeypatch.setattr("strata.sources.versioned.FOLD_EVERY", 3)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, version int", newest)
     table.upsert(spark.range(50_000).selectExpr("id", "0 AS version"))
+    unfinished = f"{table.generations.current()}/changes-unfinished/rows"
+    spark.range(9).selectExpr("id", "9 AS version").write.parquet(unfinished)
     generations = []
     for version in (2, 1, 2, 3, 4):
         table.upsert(spark.range(49_999, 50_001).selectExpr("id", f"{version} AS version"))
         generations.append(table.generations.current()[-1])
         versions = bag(table.read().groupBy("version").count())
         assert versions == {(0, 49_999): 1, (max(version, 2), 2): 1}
-    assert generations == ["1", "1", "1", "2", "2"]
+    assert generations == ["1", "1", "2", "2", "2"]
+
+
+def stored_lines(folder: str) -> list[dict]:
+    texts = (file.read_text() for file in local(folder).rglob("part-*.txt"))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
+def land(bronze, new):
+    bronze.replace_feeds(new, new.select("table_name"))
+
+
+def test_one_large_feed_is_read_by_several_tasks(spark, lake):
+    land(lake.bronze, pages(spark, big=json.dumps([{"id": n} for n in range(20_000)])))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        rows = lake.bronze.records(LISTINGS.schema, lake.bronze.feeds())
+        per_task = bag(rows.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 20_000 and max(per_task.values()) < 6000
+    assert "Join" not in plan_of(rows)
+
+
+def test_landing_a_feed_writes_only_that_feed(spark, lake):
+    for n in range(5):
+        land(lake.bronze, pages(spark, **{f"feed{n}": "[{}]", "again": f'[{{"id": {n}}}]'}))
+    assert len(stored_lines(lake.bronze.generations.current())) == 2
+    assert bag(lake.bronze.records(LISTINGS.schema), "id") == {(None,): 5, ("4",): 1}
+
+
+def test_expiry_removes_its_own_generations_and_lists_those_of_earlier_runs(spark, lake):
+    root = lake.path("bronze")
+    land(Bronze(spark, root), pages(spark, a="[{}]", b='[{"n": 1.50}]', c="{}"))
+    (local(root) / "generation-0000000002").mkdir()
+    land(lake.bronze, pages(spark, a="[{}, {}]"))
+    for _ in range(2):
+        assert [path[-1] for path in lake.bronze.expire()] == ["1", "2"]
+        assert [path[-1] for path in lake.bronze.generations.paths()] == ["1", "2", "4"]
+    assert len(stored_lines(lake.bronze.generations.current())) == 3
+    assert dict(lake.bronze.record_counts().collect()) == {"a": 2, "b": 1}
+    assert bag(lake.bronze.unreadable(), "table_name") == {("c",): 1}
 
 
 def test_bronze_holds_payloads_unaltered(spark, lake):
@@ -73,8 +115,7 @@ def test_bronze_holds_payloads_unaltered(spark, lake):
 
 def test_replacing_feeds_keeps_all_others_even_unreadable_ones(spark, lake):
     lake.bronze.replace(pages(spark, a="[{}]", b="[{}, {}]", c="{}", d="[1]"), strict=False)
-    new = pages(spark, a="[]", c="[{}]")
-    lake.bronze.replace_feeds(new, new.select("table_name"))
+    land(lake.bronze, pages(spark, a="[]", c="[{}]"))
     assert dict(lake.bronze.record_counts().collect()) == {"a": 0, "b": 2, "c": 1}
     assert bag(lake.bronze.unreadable()) == {("d", "bad_element", "[1]"): 1}
 
