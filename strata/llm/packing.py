@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ from tokenizers import Tokenizer
 
 from strata.llm.batches import bounds_of, concatenated, owners, slices
 from strata.llm.frames import valid_text
-from strata.llm.vocabulary import ChunkMemo, share_tokenizer, split_chunks
+from strata.llm.vocabulary import ChunkMemo, seams, share_tokenizer, split_chunks
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_CHUNKS_PER_STRING = 64
 
 
 def pack_documents(
@@ -116,9 +118,9 @@ def _cut(
     """Documents as pieces. Ids take two bytes each for the shuffle if the vocabulary allows."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(spec.value)
-    id_type = "<u2" if max(*tokenizer.get_vocab().values(), end_id) < 1 << 16 else "<u4"
-    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    ids_of = ChunkMemo(lambda chunks: [e.ids for e in encode(chunks)], pa.large_list(pa.uint32()))
+    token_bytes = _token_bytes(tokenizer)
+    id_type = "<u2" if max(len(token_bytes) - 1, end_id) < 1 << 16 else "<u4"
+    ids_of = ChunkMemo(partial(_encode, tokenizer, token_bytes), pa.large_list(pa.uint32()))
     for batch in batches:
         for rows in slices(batch["text"]):
             chunks = split_chunks(batch["text"][rows])
@@ -141,6 +143,25 @@ def _cut(
             )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. The vocabulary spells a byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
+def _encode(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> pa.Array:
+    """The ids of each chunk. For speed, chunks that meet at a seam are encoded as one string."""
+    content, offsets = concatenated(chunks)
+    apart = ~seams(content)[offsets]
+    apart[::_CHUNKS_PER_STRING] = True
+    strings = [content[start:stop].decode() for start, stop in pairwise(offsets[apart].tolist())]
+    encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+    return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(token_bytes[ids]), offsets), ids)
+
+
 def _place(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Place pieces as they stream by, pool after pool; only the open windows are remembered."""
     current, windows = None, None

@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count = _chunk_counter(json.loads(spec.value))
-        counts_of = ChunkMemo(lambda chunks: list(map(count, chunks)), pa.int64())
+        counts_of = ChunkMemo(lambda new: pa.array(map(count, new.to_pylist())), pa.int64())
         for texts in batches:
             for rows in slices(texts):
                 chunks = split_chunks(texts[rows])

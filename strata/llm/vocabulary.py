@@ -1,7 +1,8 @@
 """Byte-level BPE vocabularies, applied to each distinct word of a task only once.
 
-Such a tokenizer never joins a space to a visible character before it. Texts can therefore be cut
-there into *chunks*, mostly single words, whose tokens do not depend on their surroundings.
+Such a tokenizer never joins white space to a visible character before it, nor a full stop or comma
+to a letter. Texts can be cut at those *seams* into *chunks*, mostly single words, whose tokens do
+not depend on their surroundings.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import json
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from strata.llm.batches import Words, concatenated, encode_cuts, is_among
+from strata.llm.batches import WHITE_SPACE, Words, concatenated, encode_cuts, is_among
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _MEMO_BYTES = 48 << 20
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_CALL = 8192
 
 # Visible ASCII, and the first bytes of U+00C0 to U+07FF, among which there is no white space.
 _VISIBLE = bytes(range(0x21, 0x7F))
@@ -44,26 +46,32 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
+    added = spec["added_tokens"]
     variants = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not (spec.get("normalizer") or splitter.get("add_prefix_space"))
         and not any(map(model.get, variants))
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
-            for token in spec["added_tokens"]
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(seams(token["content"].encode()).any() for token in added)
     )
 
 
+def seams(content: bytes) -> np.ndarray:
+    """For each offset into UTF-8 text, the end included, whether it is a seam."""
+    visible = is_among(content, _VISIBLE).copy()
+    visible[1:] |= is_among(content, _VISIBLE_LEADS)[:-1]
+    seam = np.zeros(len(content) + 1, bool)
+    seam[1:-1] = visible[:-1] & is_among(content, WHITE_SPACE)[1:]
+    seam[1:-1] |= is_among(content, ascii_letters.encode())[:-1] & is_among(content, b".,")[1:]
+    return seam
+
+
 def split_chunks(texts: pa.Array) -> Words:
-    """The texts, cut before each space that follows a visible character; no byte is left out."""
+    """The texts, cut at every seam; no byte is left out."""
     content, offsets = concatenated(texts)
-    cut = np.zeros(len(content) + 1, bool)
-    cut[1:] = is_among(content, _VISIBLE)
-    cut[2:] |= is_among(content, _VISIBLE_LEADS)[:-1]
-    cut[:-1] &= is_among(content, b" ")
+    cut = seams(content)
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     return Words(*encode_cuts(content, cuts), np.searchsorted(cuts, offsets), cuts[:-1])
@@ -72,7 +80,7 @@ def split_chunks(texts: pa.Array) -> Words:
 class ChunkMemo:
     """A function of chunks that remembers its results, until they fill ``_MEMO_BYTES``."""
 
-    def __init__(self, compute: Callable[[list[str]], list], result_type: pa.DataType) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType) -> None:
         self._compute = compute
         self._chunks = pa.array([], pa.large_string())
         self._results = pa.array([], result_type)
@@ -84,8 +92,7 @@ class ChunkMemo:
         new = chunks.filter(unknown)
         places[unknown] = len(self._chunks) + np.arange(len(new))
         calls = (new.slice(at, _CHUNKS_PER_CALL) for at in range(0, len(new), _CHUNKS_PER_CALL))
-        computed = [pa.array(self._compute(some.to_pylist()), self._results.type) for some in calls]
-        results = pa.concat_arrays([self._results, *computed])
+        results = pa.concat_arrays([self._results, *map(self._compute, calls)])
         if self._chunks.nbytes + new.nbytes + results.nbytes <= _MEMO_BYTES:
             self._chunks, self._results = pa.concat_arrays([self._chunks, new]), results
         return results.take(places)

@@ -47,8 +47,15 @@ ODD_ROWS = [
 ]
 
 
+def awkward_rows() -> list[tuple]:
+    """Short mixes of the characters at which a tokenizer's rules meet."""
+    rng = random.Random(1)
+    parts = [*"   \n\n\t\r\v'sted1..,é×東\xa0\x85\u3000\x1f\u0301🍺", "ll", "<|endoftext|>"]
+    return [(n, "".join(rng.choices(parts, k=rng.randrange(14)))) for n in range(100, 4100)]
+
+
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
-    """Rows of ``doc_id`` and ``text`` over several partitions, among columns with clashing names."""
+    """Rows of ``doc_id`` and ``text`` in several partitions, beside columns of clashing names."""
     return with_clashes(small_frame(spark, rows, "doc_id long, text string"), partitions)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from strata.llm import queries
 from strata.llm.packing import OpenWindows, assemble_sequences, pack_documents
-from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, table_rows
+from tests.llm.corpus import ODD_ROWS, awkward_rows, documents, library_ids, prose, table_rows
 from tests.support import bag
 
 
@@ -43,8 +43,9 @@ def test_the_table_is_packed_whole_with_little_padding(spark, data_dir):
 
 @pytest.mark.parametrize("end_id", [1, 70_000])
 def test_odd_rows_survive_the_way_into_padded_sequences(spark, end_id):
-    pieces = pack_documents(documents(spark, ODD_ROWS), 50, end_id, pool_windows=300)
-    expected = expected_pieces(ODD_ROWS, 50, end_id)
+    rows = [*ODD_ROWS, *awkward_rows()]
+    pieces = pack_documents(documents(spark, rows), 50, end_id, pool_windows=300)
+    expected = expected_pieces(rows, 50, end_id)
     assert bag(pieces, "doc_id", "start", "length", "doc_tokens", "ids") == Counter(expected)
     unpacked = Counter()
     for _, ids, lengths in assemble_sequences(pieces, 50, pad_id=7).collect():

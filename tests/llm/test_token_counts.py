@@ -1,15 +1,22 @@
 """Token counts equal those of the tokenizer's own library."""
 
-import random
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from strata.llm import queries
 from strata.llm.token_counts import count_merges, count_tokens
 from strata.llm.vocabulary import ChunkMemo
-from tests.llm.corpus import ODD_ROWS, documents, library_ids, table_rows, tokenizer_file
+from tests.llm.corpus import (
+    ODD_ROWS,
+    awkward_rows,
+    documents,
+    library_ids,
+    table_rows,
+    tokenizer_file,
+)
 from tests.support import bag, plan_of
 
 
@@ -22,10 +29,7 @@ def test_counts_of_the_table(spark, data_dir):
 
 
 def test_odd_rows_and_random_mixes_of_awkward_characters(spark):
-    rng = random.Random(1)
-    parts = [*"   \n\n\t\r'sted1.é×東 \u0085 　\x1f́🍺", "ll", "<|endoftext|>"]
-    mixes = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(4000)]
-    rows = [*ODD_ROWS, *enumerate(mixes, 100)]
+    rows = [*ODD_ROWS, *awkward_rows()]
     counts = map(len, library_ids([text for _, text in rows]))
     docs = documents(spark, rows)
     counted = count_tokens(docs)
@@ -52,7 +56,7 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 def test_a_full_memo_still_answers(monkeypatch):
     monkeypatch.setattr("strata.llm.vocabulary._MEMO_BYTES", 40)
     asked = []
-    memo = ChunkMemo(lambda chunks: asked.extend(chunks) or list(map(len, chunks)), pa.int64())
+    memo = ChunkMemo(lambda new: asked.extend(new.to_pylist()) or pc.utf8_length(new), pa.int64())
     for chunks in (["a"], ["bb", "a", "ccc"], ["ccc", "a"]):
         assert memo(pa.array(chunks, pa.large_string())).to_pylist() == list(map(len, chunks))
     assert asked == ["a", "bb", "ccc", "ccc"]
