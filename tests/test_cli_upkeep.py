@@ -2,6 +2,7 @@
 
 import hmac
 import json
+import sys
 import uuid
 from datetime import date, datetime
 
@@ -10,6 +11,7 @@ import pytest
 from strata import Lake, TableSpec
 from strata.cli import BAD_DATA, main
 from strata.session import small_frame
+from strata.sources.layers import Layer, UnfinishedMergeError
 from strata.sources.tables import history_schema
 from tests.support import bag, data_files, local
 
@@ -91,6 +93,36 @@ def test_a_repair_is_undone_by_a_reload_or_by_running_silver_again(shops):
     assert shops.silver() == rows
 
 
+def test_sql_refuses_a_torn_layer_until_it_is_recovered(shops, monkeypatch):
+    shops.run([(1, "bar", "N"), (1, "bar", "N")], "bronze", "silver")
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Layer, "replace_partitions", lambda layer, rows: sys.exit())
+        shops.command("repair", "deduplicate")
+    with pytest.raises(UnfinishedMergeError):
+        shops.command("sql", f"TABLE {shops.lake.silver.table}")
+    shops.command("recover")
+    assert shops.silver() == [(1, "bar", "N")]
+
+
+def test_silver_is_widened_and_restored_and_old_data_is_let_go(spark, shops, capsys):
+    for _ in range(2):
+        shops.command("reset", "--stages", "bronze")
+        shops.run([(9, "new", "N")], "bronze", "silver")
+    capsys.readouterr()
+    shops.command("expire")
+    assert capsys.readouterr().out.split() == shops.lake.bronze.generations.paths()[:1]
+    shops.command("add-columns", "open boolean")
+    assert "open" in spark.table(shops.lake.silver.table).columns
+
+    archive = str(shops.folder / "archive")
+    history = shops.history((2, 1, "bar", "N"), (3, 2, "inn", "S"))
+    history.write.partitionBy("region").parquet(archive)
+    shops.command("restore", "2025-06-02", "--history", archive)
+    assert shops.silver() == [(1, "bar", "N")]
+    shops.command("erase-withdrawn", "--history", archive, "--recent", "1")
+    assert bag(spark.read.parquet(archive), "number") == {(2,): 1}
+
+
 def test_an_archive_is_merged_counted_and_compacted(spark, shops):
     archive = str(shops.folder / "archive")
     history = shops.history((3, 1, "inn", "S"), (2, 1, "bar", "N"), (2, 2, "bar", "N"))

@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.history import records_as_of
 from strata.operators.keyed import lookup, reduce_hot_keys, without_copies
+from strata.queries.defaults import RESTORED_DAY
 from strata.queries.registry import ready_made_jobs
 from strata.session import session_settings
+from strata.sources.tables import read_table
 from tests.support import data_files, plan_of
 
 JOBS = ready_made_jobs()
@@ -47,7 +50,8 @@ def test_reports_read_few_columns_and_stay_spread_out_in_the_jvm(spark, data_dir
 
 
 def test_restoring_a_day_hands_its_date_to_every_scan(spark, data_dir):
-    scans = re.findall("FileScan.*", plan_of(JOBS["silver_as_of"](spark, data_dir)))
+    restored = records_as_of(read_table(spark, data_dir, "listing_history"), RESTORED_DAY, ["id"])
+    scans = re.findall("FileScan.*", plan_of(restored))
     assert scans and all("LessThanOrEqual(snapshot_date" in scan for scan in scans)
 
 
