@@ -25,6 +25,11 @@ def text_key(column: str = "text") -> Column:
     return F.substring(F.unhex(F.sha2(F.coalesce(column, F.lit("")), 256)), 1, 16)
 
 
+def uniform_draw(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but is the same whenever a task runs again."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / (1 << 52)
+
+
 def join_facts(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import bounds_of, owners, slices
-from strata.llm.frames import join_facts, valid_text
+from strata.llm.frames import join_facts, uniform_draw, valid_text
 from strata.llm.noisy_or import (
     BIAS,
     Bags,
@@ -35,9 +35,12 @@ from strata.session import materialize
 THRESHOLD = 0.7
 
 # The log-likelihood ratio that a term needs against the idea that it says nothing of the label.
+# With many labels even the commonest words reach that, so a term must also multiply the odds.
 _LEAST_EVIDENCE = 8.0
+_LEAST_ODDS_RATIO = 3.0
+
 _OFFENDING = 0.5
-_REDUCED = "toxic boolean, sentences array<array<int>>, places array<long>"
+_REDUCED = "draw double, toxic boolean, sentences array<array<int>>, places array<long>"
 _VERDICT = "score double, offending array<struct<start: long, sentence: string, score: double>>"
 
 
@@ -54,33 +57,29 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 100_000, max_terms: int = 8192
+    docs: DataFrame,
+    labels: DataFrame,
+    max_labels: int = 100_000,
+    max_terms: int = 8192,
+    max_occurrences: int = 3_000_000,
 ) -> ToxicityModel:
     """Learn at most ``max_terms`` terms from texts and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``max_labels`` labelled ids are used, chosen by hash. Labels with a null or without a
-    document are ignored, and an id with both labels is toxic. Equal texts count once. Without
-    labels the model finds nothing toxic.
+    At most ``max_labels`` labelled ids are used, chosen by hash. If the terms occur more than
+    ``max_occurrences`` times in those documents, the weights are fitted to a share of them that
+    has about that many. Labels with a null or without a document are ignored, and an id with both
+    labels is toxic. Equal texts count once. Without labels the model finds nothing toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id")).limit(max_labels)
     labelled = join_facts(docs.select("doc_id", valid_text().alias("text")), sample, ["doc_id"])
-    examples = materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    examples = materialize(distinct.withColumn("draw", uniform_draw("text")), "examples")
 
     telling = _telling_terms(examples, max_terms)
     terms = telling["term"].combine_chunks()
-    reduced = examples.mapInArrow(partial(_reduce_to_terms, terms), _REDUCED)
-    table = reduced.withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
-    sentences = table["sentences"].combine_chunks()
-    bags = Bags(
-        sentences.flatten().flatten().to_numpy(),
-        sentences.flatten().value_parent_indices().to_numpy(),
-        sentences.value_parent_indices().to_numpy().astype(np.int64),
-        table["places"].combine_chunks().flatten().to_numpy(),
-        len(table),
-    )
-    toxic = table["toxic"].to_numpy().astype(bool)
+    bags, toxic = _collect_bags(examples, terms, max_occurrences)
     chosen = select_features(bags, toxic, len(terms), _LEAST_EVIDENCE)
     guess = np.log(telling["odds"].to_numpy()[chosen]) - BIAS
     bags = with_context(restricted(bags, chosen, len(terms)), len(chosen))
@@ -151,6 +150,24 @@ def _nest(values: pa.Array, owner: np.ndarray, lists: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def _collect_bags(
+    examples: DataFrame, terms: pa.Array, max_occurrences: int
+) -> tuple[Bags, np.ndarray]:
+    """A bounded sample of the examples as bags, in a fixed order, and their labels."""
+    reduced = materialize(examples.mapInArrow(partial(_reduce_to_terms, terms), _REDUCED), "bags")
+    occurrences = reduced.agg(F.sum(F.size(F.flatten("sentences")))).first()[0] or 1
+    table = reduced.where(F.col("draw") < max_occurrences / occurrences).toArrow().sort_by("draw")
+    sentences = table["sentences"].combine_chunks()
+    bags = Bags(
+        sentences.flatten().flatten().to_numpy(),
+        sentences.flatten().value_parent_indices().to_numpy(),
+        sentences.value_parent_indices().to_numpy().astype(np.int64),
+        table["places"].combine_chunks().flatten().to_numpy(),
+        len(table),
+    )
+    return bags, table["toxic"].to_numpy().astype(bool)
+
+
 def _reduce_to_terms(
     terms: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -160,6 +177,7 @@ def _reduce_to_terms(
             instances = _nest(pa.array(bags.feature, pa.int32()), bags.instance, len(bags.bag))
             yield pa.record_batch(
                 {
+                    "draw": batch["draw"][rows],
                     "toxic": batch["toxic"][rows],
                     "sentences": _nest(instances, bags.bag, bags.size),
                     "places": _nest(pa.array(bags.place), bags.bag, bags.size),
@@ -181,7 +199,8 @@ def _telling_terms(examples: DataFrame, most: int) -> pa.Table:
         return F.coalesce(count * F.log(count / (toxic + clean) / expected_share), F.lit(0.0))
 
     return (
-        counts.where((F.col("term") != "") & (toxic > base * (toxic + clean)))
+        counts.where(F.col("term") != "")
+        .where(toxic * (1 - base) > _LEAST_ODDS_RATIO * clean * base)
         .withColumn("evidence", evidence_of(toxic, base) + evidence_of(clean, 1 - base))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), F.col("term").endswith("*"), -F.length("term"), "term")

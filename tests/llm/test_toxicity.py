@@ -61,6 +61,14 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, model):
     assert bag(docs, "doc_id", "score") - bag(kept, "doc_id", "score") == {(21, "score"): 1}
 
 
+def test_a_fit_to_few_labels_and_occurrences_still_finds_the_insults(spark):
+    rows = labelled(900, seed=3)
+    docs = documents(spark, [row[:2] for row in rows])
+    known = labels(spark, [(doc_id, len(offending)) for doc_id, _, offending in rows])
+    bounded = train_toxicity(docs, known, max_labels=600, max_occurrences=300)
+    assert set(bag(drop_toxic(docs, bounded), "doc_id")) == {(n,) for n in range(900) if n % 5}
+
+
 def test_sentences_combine_by_noisy_or(spark):
     docs = documents(spark, [(1, "Meh. Fine. Meh meh."), (2, "Meh, fine")])
     scores = bag(score_toxicity(docs, ToxicityModel({"meh": 10.0}, leak=0.2)), "doc_id", "score")
