@@ -83,8 +83,6 @@ class _FeedRun:
                 self.report()
                 self.report_interruption(stage, error)
                 raise
-        stuck = self.progress().where((F.col("stage") != "bronze") & F.isnull("due"))
-        self.fail(stuck, F.col("stage"), "malformed_stamp")
         return self.report().drop("message")
 
     def advance(self, stage: str, work: Callable[[DataFrame], DataFrame]) -> None:
@@ -180,6 +178,9 @@ class _FeedRun:
         self.failures.append(feeds.select(FEED, F.lit(stage), F.lit(reason), message))
 
     def report(self) -> DataFrame:
+        """Post a notice for each feed that has failed, and return those feeds."""
+        stuck = self.progress().where((F.col("stage") != "bronze") & F.isnull("due"))
+        self.fail(stuck, F.col("stage"), "malformed_stamp")
         failures = reduce(DataFrame.union, self.failures)
         post_failures(self.lake, self.run_time, failures)
         return failures

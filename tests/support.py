@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import small_frame
-from strata.sources.tables import SCHEMAS, table_path
 from strata.spec import LISTING_COLUMNS, LISTINGS
 
 
@@ -43,10 +42,9 @@ def _comparable(value):
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
