@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,6 +40,16 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, row_bytes: int = 16) -
         yield slice(start, stop)
 
 
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """A task that hands Arrow's freed memory back at its end, as its idle worker would keep it."""
+
+    def run(*arguments: object) -> Iterator:
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def concatenated(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all values end to end, and the offsets of their starts and of the end."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.batches import bounds_of, concatenated, owners, slices
+from strata.llm.batches import bounds_of, concatenated, owners, releasing_memory, slices
 from strata.llm.frames import valid_text
 from strata.llm.vocabulary import ChunkMemo, seams, share_tokenizer, split_chunks
 
@@ -112,6 +112,7 @@ class OpenWindows:
             self._tree[node] = max(self._tree[2 * node], self._tree[2 * node + 1])
 
 
+@releasing_memory
 def _cut(
     spec: Broadcast, window: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -162,6 +163,7 @@ def _encode(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) ->
     return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(token_bytes[ids]), offsets), ids)
 
 
+@releasing_memory
 def _place(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Place pieces as they stream by, pool after pool; only the open windows are remembered."""
     current, windows = None, None

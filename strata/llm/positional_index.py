@@ -1,8 +1,8 @@
 """A positional inverted index of documents, with phrase and proximity search in plain Spark SQL.
 
-The index is a Parquet table of postings: ``term``, ``doc`` and ``position``. Each input partition
-writes a segment of its own, in which the postings of a term lie together. Building it therefore
-needs no shuffle, and the list of a very common word is spread over all segments.
+The index is a Parquet table of postings: ``term``, ``doc`` and ``position``. Documents are dealt into
+small segments, each sorted in memory so that the postings of a term lie together. No posting is
+shuffled to build it, and the list of a very common word is spread over all segments.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from strata.session import materialize
 # Digits, letters, and everything outside ASCII.
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
+# The text of one segment. While they are sorted, its postings take some fifteen times as much.
+SEGMENT_BYTES = 8 << 20
+
 # The lists of this many rarest terms of a phrase are intersected over the whole index.
 _ANCHORS = 2
 
@@ -58,7 +61,9 @@ class PositionalIndex:
         with the words, the numbering holds even if a task has to run again.
         """
         source = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("key"))
-        numbered = docs.select(
+        segments = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SEGMENT_BYTES + 1
+        dealt = docs.select("doc_id", "text").repartition(segments, "doc_id", "text")
+        numbered = dealt.select(
             F.monotonically_increasing_id().alias("doc"),
             source.alias("source"),
             F.array_append(_raw_words("text"), F.lit(None).cast("string")).alias("words"),
