@@ -29,6 +29,9 @@ from strata.llm.vocabulary import ChunkMemo, seams, share_tokenizer, split_chunk
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _CHUNKS_PER_STRING = 64
 
+# Smaller than elsewhere, since these tasks also hold a tokenizer and its memo.
+_SLICE_BYTES = 2 << 20
+
 
 def pack_documents(
     docs: DataFrame,
@@ -123,7 +126,7 @@ def _cut(
     id_type = "<u2" if max(len(token_bytes) - 1, end_id) < 1 << 16 else "<u4"
     ids_of = ChunkMemo(partial(_encode, tokenizer, token_bytes), pa.large_list(pa.uint32()))
     for batch in batches:
-        for rows in slices(batch["text"]):
+        for rows in slices(batch["text"], _SLICE_BYTES):
             chunks = split_chunks(batch["text"][rows])
             per_chunk = ids_of(chunks.vocabulary).take(chunks.codes)
             bounds = per_chunk.offsets.to_numpy()[chunks.bounds]
@@ -168,7 +171,7 @@ def _place(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     """Place pieces as they stream by, pool after pool; only the open windows are remembered."""
     current, windows = None, None
     for batch in batches:
-        for rows in slices(batch["ids"]):
+        for rows in slices(batch["ids"], _SLICE_BYTES):
             pieces = batch[rows]
             lengths = pieces["length"].to_numpy()
             places = []
