@@ -14,6 +14,9 @@ from strata.llm.batches import WHITE_SPACE, Words, concatenated, is_among, split
 # A stem stands for all longer words that start with it. It is written with a star, as in "idio*".
 _STEM_LETTERS = range(3, 8)
 
+# Repeats of a term in a sentence add evidence up to this count, so sheer length convicts no one.
+_SATURATION = 3
+
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
@@ -52,13 +55,17 @@ def term_views(words: Words) -> Iterator[pa.Array]:
 
 
 def term_occurrences(sentences: Sentences, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a sentence and one of the given terms in it, as numbers, sorted."""
+    """The pairs of a sentence and one of the given terms in it, as numbers, sorted.
+
+    A pair is listed as often as it occurs, until its count saturates.
+    """
     words, width = sentences.words, max(len(terms), 1)
     of_word = np.stack([pc.index_in(view, terms).fill_null(-1) for view in term_views(words)])
     hits = np.flatnonzero((of_word >= 0).any(axis=0)[words.codes])
     term = of_word[:, words.codes[hits]]
     sentence = np.searchsorted(sentences.first_words, hits, "right") - 1
-    return np.divmod(np.unique((sentence * width + term)[term >= 0]), width)
+    pairs, counts = np.unique((sentence * width + term)[term >= 0], return_counts=True)
+    return np.divmod(np.repeat(pairs, np.minimum(counts, _SATURATION)), width)
 
 
 def quote(texts: pa.Array, sentences: Sentences, chosen: np.ndarray) -> tuple[np.ndarray, list]:

@@ -70,11 +70,19 @@ def test_a_fit_to_few_labels_and_occurrences_still_finds_the_insults(spark):
 
 
 def test_sentences_combine_by_noisy_or(spark):
-    docs = documents(spark, [(1, "Meh. Fine. Meh meh."), (2, "Meh, fine")])
+    docs = documents(spark, [(1, "Meh. Fine. Oh, meh."), (2, "Meh, fine")])
     scores = bag(score_toxicity(docs, ToxicityModel({"meh": 10.0}, leak=0.2)), "doc_id", "score")
     assert scores == {(1, 0.8): 1, (2, 0.6): 1}
 
 
+def test_repeats_in_a_sentence_add_evidence_until_they_saturate(spark):
+    docs = documents(spark, [(times, "meh " * times) for times in (1, 2, 3, 500)])
+    scored = score_toxicity(docs, ToxicityModel({"meh": 5.0}, leak=0.0))
+    scores = dict(scored.select("doc_id", "score").collect())
+    assert scores[1] < 0.01 and scores[2] == pytest.approx(0.5)
+    assert 0.99 < scores[3] == scores[500] < 1
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ODD_ROWS)
     untrained = train_toxicity(docs, labels(spark, []))
