@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -41,11 +43,18 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, row_bytes: int = 16) -
 
 
 def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
-    """A task that hands Arrow's freed memory back at its end, as its idle worker would keep it."""
+    """A task that hands its freed memory back to the system at its end.
 
+    Spark keeps idle workers for later stages, and the allocators of Arrow and of the GNU C library
+    would hold on to each worker's peak all that time.
+    """
+
+    @wraps(task)
     def run(*arguments: object) -> Iterator:
         yield from task(*arguments)
         pa.default_memory_pool().release_unused()
+        if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim_heap(0)
 
     return run
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.batches import releasing_memory
 from strata.llm.frames import join_facts, text_key, valid_text
 from strata.llm.prefix_filter import possible_pairs
 from strata.llm.prob_minhash import band_buckets, similarities, weighted_shingles
@@ -86,6 +87,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's ``doc_id`` and text ``key``, with the ``first`` row and the size of its class."""
 
     @F.arrow_udf("array<long>")
+    @releasing_memory
     def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for shingles in weighted_shingles(texts, likeness.shingle_words):
@@ -153,8 +155,10 @@ def _verified(
     """The pairs of keys ``a`` and ``b`` whose exact similarity reaches the threshold."""
 
     @F.arrow_udf("double")
-    def similarity(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return similarities(firsts, seconds, likeness.shingle_words)
+    @releasing_memory
+    def similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for firsts, seconds in batches:
+            yield similarities(firsts, seconds, likeness.shingle_words)
 
     # Centres are joined first, so that the comparisons are spread by the other end.
     for end in ("a", "b"):

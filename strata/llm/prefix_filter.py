@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.batches import owners
+from strata.llm.batches import owners, releasing_memory
 from strata.llm.prob_minhash import weighted_shingles
 from strata.operators.keyed import lookup
 from strata.session import materialize
@@ -76,6 +76,7 @@ def _prefixes(texts: DataFrame, threshold: float, width: int) -> DataFrame:
     and are left out.
     """
 
+    @releasing_memory
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import bounds_of, owners, slices
+from strata.llm.batches import bounds_of, owners, releasing_memory, slices
 from strata.llm.frames import join_facts, uniform_draw, valid_text
 from strata.llm.noisy_or import (
     BIAS,
@@ -111,6 +111,7 @@ def _verdict(model: ToxicityModel) -> Column:
     weights, leak = np.array([*model.weights.values(), model.context]), model.leak
 
     @F.arrow_udf(_VERDICT)
+    @releasing_memory
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in slices(batch):
@@ -168,6 +169,7 @@ def _collect_bags(
     return bags, table["toxic"].to_numpy().astype(bool)
 
 
+@releasing_memory
 def _reduce_to_terms(
     terms: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -210,6 +212,7 @@ def _telling_terms(examples: DataFrame, most: int) -> pa.Table:
     )
 
 
+@releasing_memory
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice, in how many of its toxic and of its clean texts each term occurs."""
     for batch in batches:
