@@ -19,11 +19,11 @@ _UNSEEN = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style
     svg template textarea title video""".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open blocks that the start of an element ends, besides a paragraph.
 _ENDED_BY = {
-    "p": _HEADINGS,
+    "p": HEADINGS,
     "li": {"li"},
     "dd": {"dd", "dt"},
     "dt": {"dd", "dt"},
@@ -37,14 +37,23 @@ _BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav search".split()
 _BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar""".split()
+_PROMOTION_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo share sharing".split()
+)
+_BOILERPLATE_WORDS = _PROMOTION_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright
+    disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
+    related replies reply sidebar signup social sponsor sponsored subscribe toolbar""".split()
 )
 _STORY_WORDS = frozenset("article entry post story".split())
 
+# Whole headings that open a section of boilerplate, perhaps with a count, as in "Comments (2)".
+_BOILERPLATE_HEADING = re.compile(
+    r"[\W\d]*((reader |user )?comments|replies|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|advertisement|share this)[\W\d]*",
+    re.IGNORECASE,
+)
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -106,6 +115,9 @@ class _TreeBuilder(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         _, block, depth, in_link, unseen = self._stack[-1]
         unseen = unseen or tag in _UNSEEN or _is_hidden(attributes)
+        if attributes and tag not in _BLOCKS:
+            # Other labels are harmless within a line: highlighted code has "comment" spans.
+            unseen |= not _PROMOTION_WORDS.isdisjoint(_name_words(attributes.get("class", "")))
         if tag in _BLOCKS:
             if not unseen:
                 self.end_run()
@@ -143,9 +155,16 @@ class _TreeBuilder(HTMLParser):
             # A run that does not open its block follows a tag, such as a line break.
             tags = self._links + (self.nodes[-1] is not block)
             link_chars = min(self._link_chars, len(text))
+            if self._opens_section(block) and _BOILERPLATE_HEADING.fullmatch(text):
+                block.parent.labelled_boilerplate = True
             self.nodes.append(Node("", block, False, text, tags, link_chars, self._links))
         self._parts, self._link_chars, self._links = [], 0, 0
 
+    def _opens_section(self, block: Node) -> bool:
+        """Whether the block is a heading that stands first in a plain container."""
+        is_first = block.tag in HEADINGS and self.nodes[-2] is block.parent
+        return is_first and block.parent.tag in ("div", "section")
+
     def _close_to(self, depth: int) -> None:
         if self._stack[-1].block_depth >= depth and not self._stack[depth].unseen:
             self.end_run()
@@ -160,13 +179,17 @@ class _TreeBuilder(HTMLParser):
         if tag in _BOILERPLATE_TAGS or attributes.get("role") in _BOILERPLATE_ROLES:
             return True
         # The id of a heading spells its text, not its role.
-        names = attributes.get("class", ""), "" if tag in _HEADINGS else attributes.get("id", "")
-        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+        names = attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")
+        words = _name_words(*names)
         of_story = self._open_tags["article"] or self._open_tags["main"] or words & _STORY_WORDS
-        if "header" in (tag, *words) and not of_story and tag not in _HEADINGS:
+        if "header" in (tag, *words) and not of_story and tag not in HEADINGS:
             return True
         return not words.isdisjoint(_BOILERPLATE_WORDS)
 
 
+def _name_words(*names: str) -> set[str]:
+    return {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

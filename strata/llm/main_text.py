@@ -8,6 +8,7 @@ the core is the threshold that other nodes must reach to add their own densest s
 Three refinements use what a page says about itself. Blocks labelled as boilerplate weigh like
 links and are never output. The search stays within the *story*: the closest ``article``, ``main``
 or block with a headline. And an ``article`` loses only those of its sparse blocks that list links.
+Headings are short and so never dense; they stay if the text that they introduce does.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.frames import valid_text
-from strata.llm.html_tree import Node, parse_blocks
+from strata.llm.html_tree import HEADINGS, Node, parse_blocks
 
 # On a page without links the base of the density's logarithm would be one.
 _LEAST_LINK_SHARE = 0.02
@@ -103,10 +105,20 @@ def main_text(html: str) -> str:
     stories = [tree for tree in path if tree.is_story and tree.node.tag != "h1"]
     story = [*articles, *stories, body][0]
     dense = _under(shown, {story}, lambda tree: tree.density >= threshold)
-    headlines = [tree for tree in _under(shown, {story}, bool) if tree.node.tag == "h1"]
+    in_story = set(_under(shown, {story}, bool))
+    headlines = [tree for tree in in_story if tree.node.tag == "h1"]
     content = {*(tree.densest for tree in dense), *headlines, *articles}
     kept = _under(shown, content, lambda tree: tree.density >= threshold or not tree.lists_links)
-    return "\n".join(tree.node.text for tree in kept if tree.node.text)
+    runs = [tree for tree in trees if tree.node.text]
+    return "\n".join(run.node.text for run in _with_headings(runs, set(kept), in_story))
+
+
+def _with_headings(runs: list[Subtree], kept: set, in_story: set) -> list[Subtree]:
+    """The kept runs of text, and the headings of the story that stand right before one."""
+    for following, run in pairwise(reversed(runs)):
+        if following in kept and run in in_story and run.parent.node.tag in HEADINGS:
+            kept.add(run)
+    return [run for run in runs if run in kept]
 
 
 def _under(trees: list[Subtree], roots: set, passes: Callable[[Subtree], bool]) -> list[Subtree]:

@@ -59,6 +59,23 @@ LAYOUTS = {
         <p>1 &lt; 2<div style="display: none">no</div>""",
         "ab c & Aé d\n1 < 2",
     ),
+    "remarks known by their heading alone": (
+        f"<div><h1>Title</h1>{STORY}<div><h3>Comments (9)</h3>{REMARKS}</div></div>",
+        f"Title\n{TEXT}",
+    ),
+    "a section about comments": (
+        f"<article>{STORY}<section><h2>Comments in code</h2><p>{C}</p></section></article>",
+        f"{TEXT}\nComments in code\n{C}",
+    ),
+    "inline adverts beside highlighted code": (
+        f"""<article>{STORY}<span class="ad">Buy</span><a class="share" href=/>Share</a>
+        <pre>x <span class="comment"># why</span></pre></article>""",
+        f"{TEXT}\nx # why",
+    ),
+    "heading between dense parts": (
+        f"<div>{LINKS}</div><div><h1>Title</h1><div>{STORY}</div><h2>Two</h2><div>{C}</div></div>",
+        f"Title\n{TEXT}\nTwo\n{C}",
+    ),
     "nothing but menus": (f"<nav>{LINKS}</nav>{LINKS}", ""),
     "plain text": ("just  text", "just text"),
     "deep nesting": ("<div>" * 20_000 + "deep", "deep"),
