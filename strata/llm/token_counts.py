@@ -10,14 +10,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from strata.llm.batches import bounds_of, slices
 from strata.llm.frames import valid_text
+from strata.llm.pair_heaps import LONGEST_WORD, PairHeaps
 from strata.llm.vocabulary import ChunkMemo, share_tokenizer, split_chunks
 
+# Latin letters after at most one space are one word to any byte-level tokenizer.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The rows with ``n_tokens``: how many tokens a byte-level BPE tokenizer makes of ``text``.
@@ -31,8 +36,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = _chunk_counter(json.loads(spec.value))
-        counts_of = ChunkMemo(lambda new: pa.array(map(count, new.to_pylist())), pa.int64())
+        counts_of = ChunkMemo(_chunk_counter(json.loads(spec.value)), pa.int64())
         for texts in batches:
             for rows in slices(texts):
                 chunks = split_chunks(texts[rows])
@@ -72,8 +76,11 @@ def count_merges(word: str, ranks: Mapping[tuple[str, str], int]) -> int:
     return merges
 
 
-def _chunk_counter(spec: dict) -> Callable[[str], int]:
-    """The token count of a string: its special tokens, and each word's symbols less its merges."""
+def _chunk_counter(spec: dict) -> Callable[[pa.Array], pa.Array]:
+    """The token counts of strings: their special tokens, and each word's symbols less its merges.
+
+    Strings that are one short word are merged in lockstep, and the others one by one.
+    """
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
     ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
     specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
@@ -88,4 +95,16 @@ def _chunk_counter(spec: dict) -> Callable[[str], int]:
                 tokens += len(word) - count_merges(word, ranks)
         return tokens
 
-    return count
+    heaps = PairHeaps(ranks, spec["model"]["vocab"])
+
+    def count_all(chunks: pa.Array) -> pa.Array:
+        simple = pc.binary_length(chunks).to_numpy() <= LONGEST_WORD
+        simple &= np.asarray(pc.match_substring_regex(chunks, _ONE_WORD))
+        for special in specials:
+            simple &= ~np.asarray(pc.match_substring(chunks, special))
+        counts = np.empty(len(chunks), np.int64)
+        counts[simple] = heaps.count(chunks.filter(simple))
+        counts[~simple] = [count(chunk) for chunk in chunks.filter(~simple).to_pylist()]
+        return pa.array(counts)
+
+    return count_all
