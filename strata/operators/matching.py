@@ -5,13 +5,17 @@ agrees at some level, and each kind of agreement has one probability among match
 among all other pairs. Spark finds and compares the pairs and counts their patterns of agreement.
 There are at most a few hundred patterns, so fitting the probabilities to those counts is instant.
 
-Listings that are equal in all compared fields are one *profile*. A value that very many profiles
-hold, such as a filler phone number, tells nothing about who they are and counts as missing. Then
-every pair of profiles with a ground for being one business is compared, and none is left out:
+Listings at one spot that are equal in all other compared fields are one *profile*. A pair of
+profiles is proposed whenever the model finds it likely and it has a ground for being one business:
 
 * the same phone, the same website, or the same address in one city;
 * similar names in one city or within walking distance.
 
+A value with very many holders, such as a filler phone number, is compared like any other, but
+weighs less the more hold it. Its holders are first paired by similar names. The fitted model then
+tells what else they must share to be likely: an address, a city, a neighbourhood or nothing at
+all. They are paired by that, so only pairs that cannot be likely are never formed.
+
 Unrelated pairs, drawn by hash, show how often fields agree by chance.
 """
 
@@ -23,13 +27,14 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.geo import great_circle_metres
+from strata.functions.geo import cartesian, great_circle_metres
 from strata.functions.text import alphanumerics, empty_to_null, phone_digits
-from strata.operators.grid import positioned, with_degrees
+from strata.operators.grid import home_cell, positioned, reach_cells, with_degrees
 from strata.operators.keyed import last_per_key, lookup
 from strata.operators.linking import all_of
 from strata.operators.near_duplicates import near_duplicates, similar_names
@@ -54,22 +59,38 @@ EVIDENCE = {
     "contact": ("phone", "website"),
 }
 
-# A value that more profiles hold is a filler or a call centre, not the mark of one business.
-FILLER_PROFILES = 100
+# A value with more holders is common. Its ``doublings`` say how often this number must be doubled
+# to reach theirs. Each doubling makes four times as many pairs that share the value by chance.
+COMMON_HOLDERS = 100
+_CHANCE_PER_DOUBLING = 4
 
 _SIMILAR_EDITS = 3
 _SAME_SPOT_METRES = 100
 _WALKING_METRES = 1_000
-_FIELDS = ("title", "address", "city", "phone", "website", "lat", "lon")
+_TEXTS = ("title", "address", "city", "phone", "website")
+_FIELDS = (*_TEXTS, "lat", "lon")
+
+# Any two positions in a cube of this side are at the same spot.
+_SPOT_SIDE = _SAME_SPOT_METRES / 2
+
+# The listings of two profiles are at most this much closer than their first listings are.
+_SLACK_METRES = 2 * _SAME_SPOT_METRES
 
-# A pair's finding for each kind of evidence: the levels of its fields, such as "same/missing".
-Pattern = tuple[str, ...]
+# A pair's finding for each kind of evidence, which is the levels of its fields, such as
+# "same/missing", together with the doublings of the rarest value that it shares there.
+Pattern = tuple[tuple[str, int], ...]
 
 
 def _finding(kind: str) -> Column:
     return F.concat_ws("/", *[F.coalesce(field, F.lit("missing")) for field in EVIDENCE[kind]])
 
 
+def _discounted(weight: Column, doublings: Column) -> Column:
+    """What a weight is worth for a common value. Being common never speaks against a match."""
+    lowered = weight - doublings * math.log(_CHANCE_PER_DOUBLING)
+    return F.greatest(lowered, F.least(weight, F.lit(0.0)))
+
+
 @dataclass(frozen=True)
 class MatchModel:
     """The log odds that a random pair is a match, and what each finding of each kind adds."""
@@ -78,17 +99,26 @@ class MatchModel:
     weights: Mapping[str, Mapping[str, float]]
 
     def log_odds(self) -> Column:
-        """The log odds of a match for a row of agreement levels."""
+        """The log odds of a match for a row of agreement levels and doublings."""
         total = F.lit(self.prior)
         for kind, weights in self.weights.items():
             known = F.create_map(*[F.lit(part) for entry in weights.items() for part in entry])
-            total += F.coalesce(known.cast("map<string,double>")[_finding(kind)], F.lit(0.0))
+            weight = F.coalesce(known.cast("map<string,double>")[_finding(kind)], F.lit(0.0))
+            total += _discounted(weight, F.col(f"{kind}_doublings"))
         return total
 
     def probability(self, pattern: Pattern) -> float:
         """The probability that a pair with a pattern seen in training is a match."""
-        evidence = sum(self.weights[kind][found] for kind, found in zip(EVIDENCE, pattern))
-        return (1 + math.tanh((self.prior + evidence) / 2)) / 2
+        total = self.prior
+        for kind, (found, doublings) in zip(EVIDENCE, pattern):
+            weight = self.weights[kind][found]
+            total += max(weight - doublings * math.log(_CHANCE_PER_DOUBLING), min(weight, 0.0))
+        return (1 + math.tanh(total / 2)) / 2
+
+    def best_weight(self, kind: str, **allowed: tuple[str, ...]) -> float:
+        """The most that a kind of evidence adds if the given fields are at ``allowed`` levels."""
+        levels = [allowed.get(field, (*LEVELS[field], "missing")) for field in EVIDENCE[kind]]
+        return max(self.weights[kind].get("/".join(found), 0.0) for found in product(*levels))
 
 
 def fit(pairs: Mapping[Pattern, float], per_draw: float, iterations: int = 100) -> MatchModel:
@@ -100,7 +130,7 @@ def fit(pairs: Mapping[Pattern, float], per_draw: float, iterations: int = 100)
     closest = {levels[0] for levels in LEVELS.values()}
 
     def first_guess(pattern: Pattern) -> float:
-        return float(sum(not closest.isdisjoint(found.split("/")) for found in pattern) >= 2)
+        return float(sum(not closest.isdisjoint(found.split("/")) for found, _ in pattern) >= 2)
 
     model = _estimate(pairs, per_draw, first_guess)
     for _ in range(iterations):
@@ -115,18 +145,24 @@ def _estimate(
     matches = {pattern: count * belief(pattern) for pattern, count in pairs.items()}
     others = {pattern: count - matches[pattern] for pattern, count in pairs.items()}
 
-    def log_shares(counts: Mapping[Pattern, float], index: int, unit: float) -> dict[str, float]:
+    def log_shares(
+        counts: Mapping[Pattern, float], index: int, unit: float, per_doubling: float
+    ) -> dict[str, float]:
         # Half a unit per finding keeps one that only the other side shows from being impossible.
-        seen = Counter({pattern[index]: unit / 2 for pattern in counts})
+        seen = Counter({pattern[index][0]: unit / 2 for pattern in counts})
+        total = seen.total() + sum(counts.values())
         for pattern, count in counts.items():
-            seen[pattern[index]] += count
-        return {found: math.log(count / seen.total()) for found, count in seen.items()}
+            found, doublings = pattern[index]
+            seen[found] += count / per_doubling**doublings
+        return {found: math.log(count / total) for found, count in seen.items()}
 
     weights = {}
     for index, kind in enumerate(EVIDENCE):
         # Names that are alike by chance are mostly far apart, where only the draws can see them.
         unit = per_draw if kind == "name" else 1
-        if_match, if_other = log_shares(matches, index, 1), log_shares(others, index, unit)
+        if_match = log_shares(matches, index, 1, 1)
+        # The weights are those of rare values, which a filler's chance pairs must not drown.
+        if_other = log_shares(others, index, unit, _CHANCE_PER_DOUBLING)
         weights[kind] = {found: if_match[found] - if_other[found] for found in if_match}
     prior = math.log((sum(matches.values()) + 0.5) / (sum(others.values()) + 0.5))
     return MatchModel(prior, weights)
@@ -140,25 +176,28 @@ def likely_duplicates(
     A pair has ``id_a``, ``id_b``, ``match_probability``, ``match_weight`` (its log odds) and the
     level of agreement of each field, which shows a person why it was proposed.
 
-    A profile goes by its first id, and its other ids are each paired with that one. All rows of a
-    repeated id take part, and a pair of ids is given once, by its best rows. Rows without an id
-    cannot be named and are left out.
+    A profile goes by its first id, and its other ids are each paired with that one. Two profiles
+    are as close as their closest listings. All rows of a repeated id take part, and a pair of ids
+    is given once, by its best rows. Rows without an id cannot be named and are left out.
     """
     records = _comparable(listings.where(F.isnotnull("id")))
-    name = F.md5(F.to_json(F.struct(*_FIELDS)))
-    records = materialize(records.withColumn("profile", name).distinct(), "comparable")
-    profiles, count = materialize_counted(_profiles(records), "profiles")
+    records = materialize(records.withColumn("profile", _profile_name()).distinct(), "comparable")
+    profiles, count = materialize_counted(_with_doublings(_profiles(records)), "profiles")
     draws = max(count // 4, 1)
     per_draw = max(count * (count - 1) // 2 // draws, 1)
-    pairs = materialize(_compare(_pairs(profiles, draws, per_draw), profiles), "compared-pairs")
-    patterns = pairs.groupBy(*map(_finding, EVIDENCE)).agg(F.sum("stands_for")).collect()
-    model = fit({tuple(findings): float(total) for *findings, total in sorted(patterns)}, per_draw)
+    pairs = _compare(_pairs(profiles, draws), profiles, records)
+    evidence = [F.struct(_finding(kind), f"{kind}_doublings").alias(kind) for kind in EVIDENCE]
+    stands_for = F.col("counts_as") * F.when(F.col("candidate"), 1).otherwise(per_draw)
+    patterns = sorted(pairs.groupBy(*evidence).agg(F.sum(stands_for)).collect())
+    model = fit({tuple(map(tuple, found)): float(total) for *found, total in patterns}, per_draw)
     _log.info("learned match weights: %s", model)
 
+    candidates = pairs.where("candidate")
+    further = _pairs_of_common_values(profiles, model, min_probability)
     scored = (
-        pairs.where("candidate")
+        candidates.unionByName(_compare(further, profiles, records))
         .withColumn("match_weight", model.log_odds())
-        .withColumn("match_probability", 1 / (1 + F.exp(-F.col("match_weight"))))
+        .withColumn("match_probability", _probability(F.col("match_weight")))
         .where(F.col("match_probability") >= min_probability)
     )
     members = records.select(F.col("profile").alias("b"), F.col("id").alias("first_b"))
@@ -174,6 +213,10 @@ def likely_duplicates(
     return last_per_key(named, ["id_a", "id_b"], named.columns[2:]), model
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _comparable(listings: DataFrame) -> DataFrame:
     """The listings with their fields reduced to what matters when comparing them."""
 
@@ -193,65 +236,170 @@ def _comparable(listings: DataFrame) -> DataFrame:
     )
 
 
+def _digest(*fields: Column | str) -> Column:
+    return F.md5(F.to_json(F.struct(*fields)))
+
+
+def _profile_name() -> Column:
+    """Equal within a profile. Listings without any mark need the very same position for that."""
+    axes = cartesian(F.col("lat"), F.col("lon")).values()
+    spot = F.array(*[F.floor(axis / _SPOT_SIDE) for axis in axes])
+    exact = F.when(F.isnull(F.coalesce(*_marks().values())), F.array("lat", "lon"))
+    return _digest(*_TEXTS, spot.alias("spot"), exact.alias("exact"))
+
+
 def _marks() -> dict[str, Column]:
     """The values by which a business may be known, under the field that each comes from."""
-    in_city = {name: F.concat_ws(" ", name, "city") for name in ("title", "address")}
-    known = {name: F.when(F.isnotnull(name), value) for name, value in in_city.items()}
-    return {"phone": F.col("phone"), "website": F.col("website"), **known}
+    return {
+        "name": F.when(F.isnotnull("title"), F.concat_ws(" ", "title", "city")),
+        "address": all_of(F.col("address"), F.col("city")),
+        "phone": F.col("phone"),
+        "website": F.col("website"),
+    }
 
 
-def _held(profiles: DataFrame, marks: Mapping[str, Column]) -> DataFrame:
-    """A row of ``id``, ``field`` and ``value`` for each mark that a profile has."""
-    entries = F.create_map(*[part for name, mark in marks.items() for part in (F.lit(name), mark)])
-    return profiles.select("id", F.explode(entries).alias("field", "value")).dropna()
+def _held(profiles: DataFrame) -> DataFrame:
+    """Each profile once for every mark that it has, with that mark's ``field`` and ``value``."""
+    entries = [part for name, mark in _marks().items() for part in (F.lit(name), mark)]
+    held = profiles.select("*", F.explode(F.create_map(*entries)).alias("field", "value"))
+    return held.where(F.isnotnull("value"))
 
 
 def _profiles(records: DataFrame) -> DataFrame:
-    """Each profile as ``id``: its fields less fillers, ``first`` id and number of ``listings``."""
-    profiles = records.groupBy(F.col("profile").alias("id"), *_FIELDS).agg(
-        F.min("id").alias("first"), F.count("*").alias("listings")
+    """Each profile as ``id``, with the id (``first``) and the fields of its first listing.
+
+    It has so many ``listings`` at so many ``positions``. Profiles with a name or an address that
+    differ only in position are one ``holder`` of their values, listed at so many ``spots``.
+    """
+    profiles = records.groupBy("profile", *_TEXTS).agg(
+        F.min(F.struct(F.col("id").alias("first"), "lat", "lon")).alias("head"),
+        F.count("*").alias("listings"),
+        F.count_distinct("lat", "lon").alias("positions"),
     )
-    held = _held(profiles, _marks())
-    fillers = held.groupBy("field", "value").count().where(F.col("count") > FILLER_PROFILES)
-    void = lookup(held, fillers, ["field", "value"]).groupBy("id")
-    void = void.agg(F.collect_set("field").alias("void"))
-    telling = {
-        name: F.when(F.array_contains("void", name), None).otherwise(F.col(name))
-        for name in _marks()
-    }
-    return profiles.join(void, "id", "left").withColumns(telling).drop("void")
+    described = F.isnotnull(F.coalesce("title", "address"))
+    holder = F.when(described, _digest(*_TEXTS)).otherwise(F.col("profile")).alias("holder")
+    profiles = profiles.select(
+        F.col("profile").alias("id"), *_TEXTS, "head.*", "listings", "positions", holder
+    )
+    profiles = materialize(profiles, "collapsed")
+    return lookup(profiles, profiles.groupBy("holder").agg(F.count("*").alias("spots")), ["holder"])
+
+
+def _with_doublings(profiles: DataFrame) -> DataFrame:
+    """Add ``common``, a map from each field with a common value to the doublings of that value."""
+    held = _held(profiles).select("id", "holder", "field", "value")
+    values = held.groupBy("field", "value").agg(F.count_distinct("holder").alias("holders"))
+    common = lookup(held, values.where(F.col("holders") > COMMON_HOLDERS), ["field", "value"])
+    entries = F.collect_list(F.struct("field", F.ceil(F.log2(F.col("holders") / COMMON_HOLDERS))))
+    common = common.groupBy("id").agg(F.map_from_entries(entries).alias("common"))
+    return profiles.join(common, "id", "left")
 
 
-def _pairs(profiles: DataFrame, draws: int, per_draw: int) -> DataFrame:
-    """Pairs ``a`` - ``b``, each with the number of all possible pairs that it ``stands_for``."""
-    premises = all_of(F.col("address"), F.col("city"))
-    held = _held(profiles, {"phone": F.col("phone"), "website": F.col("website"), "at": premises})
-    a, b = (held.withColumnRenamed("id", end) for end in "ab")
+def _blocks(profiles: DataFrame) -> DataFrame:
+    """The profiles under each phone, website and address, with the ``doublings`` of that value."""
+    held = _held(profiles).where(F.col("field") != "name")
+    return held.withColumn("doublings", F.coalesce(F.col("common")[F.col("field")], F.lit(0)))
+
+
+def _pairs(profiles: DataFrame, draws: int) -> DataFrame:
+    """The pairs ``a`` - ``b`` to learn from: each is a ``candidate``, or else drawn by hash."""
+    blocks = _blocks(profiles)
+    rare = blocks.where("doublings = 0").select("id", "field", "value")
+    a, b = (rare.withColumnRenamed("id", end) for end in "ab")
     named = profiles.withColumns({"name": F.col("title"), "cell": F.col("city")})
+    in_blocks = blocks.where("doublings > 0").select(
+        "id", "title", F.concat_ws(" ", "field", "value")
+    )
+    in_cells = named.select("id", "name", "cell").union(in_blocks)
+    reach = _WALKING_METRES + _SLACK_METRES
     grounds = [
         a.join(b, ["field", "value"]).where("a < b").select("a", "b"),
-        similar_names(named, _SIMILAR_EDITS).select("id_a", "id_b"),
-        near_duplicates(positioned(named), _WALKING_METRES, _SIMILAR_EDITS).select("id_a", "id_b"),
+        similar_names(in_cells, _SIMILAR_EDITS).select("id_a", "id_b"),
+        near_duplicates(positioned(named), reach, _SIMILAR_EDITS).select("id_a", "id_b"),
         profiles.where("listings > 1").select("id", "id"),
     ]
-    candidates = reduce(DataFrame.union, grounds).distinct()
+    candidates = reduce(DataFrame.union, grounds).withColumn("candidate", F.lit(True))
     unrelated = (
         profiles.groupBy(F.pmod(F.xxhash64("id"), F.lit(draws)))
         .agg(F.min("id").alias("a"), F.max("id").alias("b"))
         .where(F.col("a") != F.col("b"))
-        .select("a", "b", F.lit(float(per_draw)), F.lit(False))
+        .select("a", "b", F.lit(False))
     )
-    weighed = candidates.withColumns({"stands_for": F.lit(1.0), "candidate": F.lit(True)})
-    return weighed.union(unrelated)
+    return candidates.union(unrelated).groupBy("a", "b").agg(F.max("candidate").alias("candidate"))
+
+
+def _pairs_of_common_values(
+    profiles: DataFrame, model: MatchModel, min_probability: float
+) -> DataFrame:
+    """All candidates that share a common value and may be likely without having similar names.
+
+    A profile seeks others in a part of its block if the best pair that only that part can give it
+    would be likely. A pair that lacks a name is found from the side without one.
+    """
+    blocks = materialize(_blocks(profiles).where("doublings > 0"), "common-blocks")
+    same, apart = ("same",), ("different", "missing")
+    nameless, unlike = (model.best_weight("name", name=(level,)) for level in reversed(apart))
+    start = model.prior + F.when(F.isnull("title"), nameless).otherwise(unlike)
+    of_address = F.col("field") == "address"
+
+    def shared(kind: str, field: str) -> Column:
+        return _discounted(F.lit(model.best_weight(kind, **{field: same})), F.col("doublings"))
+
+    def likely(place: Column | float, contact: Column | float) -> Column:
+        return _probability(start + place + contact) >= min_probability
 
+    def likely_by_contact(**place: tuple[str, ...]) -> Column:
+        contact = F.when(F.col("field") == "phone", shared("contact", "phone"))
+        contact = contact.otherwise(shared("contact", "website"))
+        return ~of_address & likely(model.best_weight("place", **place), contact)
 
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The pairs with their first ids, and the closest level at which each field agrees."""
+    by_address = of_address & likely(
+        shared("place", "address"), model.best_weight("contact", phone=apart, website=apart)
+    )
+    anywhere = blocks.where(by_address | likely_by_contact(address=apart, position=apart))
+    in_city = blocks.where(likely_by_contact(address=("same_city",), position=apart))
+    at_address = blocks.where(likely_by_contact(address=same))
+    nearby = blocks.where(
+        likely_by_contact(address=("same_city", *apart), position=LEVELS["position"][:-1])
+    )
+    reach = _WALKING_METRES + _SLACK_METRES
+    residents = positioned(blocks).withColumn("cell", home_cell(2 * reach))
+    parts = [
+        (anywhere, blocks, F.lit("")),
+        (in_city, blocks, F.col("city")),
+        (at_address, blocks, _marks()["address"]),
+        (reach_cells(positioned(nearby), reach, 2 * reach, "cell"), residents, F.col("cell")),
+    ]
+    seekers, sought = [], []
+    for split, (seeking, others, part) in enumerate(parts):
+        key = ["field", "value", F.lit(split).alias("split"), part.cast("string").alias("part")]
+        seekers.append(seeking.select(F.col("id").alias("seeker"), *key))
+        sought.append(others.select("id", *key))
+    seekers, sought = (reduce(DataFrame.union, side) for side in (seekers, sought))
+    met = seekers.join(sought, ["field", "value", "split", "part"]).where("seeker != id")
+    pairs = met.select(F.least("seeker", "id").alias("a"), F.greatest("seeker", "id").alias("b"))
+    return pairs.distinct().withColumn("candidate", F.lit(True))
+
+
+def _level(field: str, *tests: Column) -> Column:
+    """The closest level of a field whose test holds; null if the last test cannot be made."""
+    *closer, different = LEVELS[field]
+    level = F.when(tests[-1].isNotNull(), different)
+    for name, holds in reversed(list(zip(closer, tests))):
+        level = F.when(holds, name).otherwise(level)
+    return level
+
+
+def _compare(pairs: DataFrame, profiles: DataFrame, records: DataFrame) -> DataFrame:
+    """The pairs with their first ids, the level of each field and the doublings of each kind.
+
+    In training a pair ``counts_as`` so many that one business at n positions makes about n
+    matches. As all of its pairs, it would be nearly all that the model learns from.
+    """
     for end in ("a", "b"):
-        side = profiles.select("id", "first", F.struct(*_FIELDS))
+        side = profiles.select("id", "first", F.struct(*_FIELDS, "common", "positions", "spots"))
         pairs = pairs.join(side.toDF(end, f"first_{end}", f"of_{end}"), end)
     a, b = F.col("of_a"), F.col("of_b")
-    metres = great_circle_metres(a["lat"], a["lon"], b["lat"], b["lon"])
     edits = F.levenshtein(a["title"], b["title"], _SIMILAR_EDITS)
     same_city = a["city"] == b["city"]
     tests = {
@@ -259,12 +407,40 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         "address": [same_city & (a["address"] == b["address"]), same_city],
         "phone": [a["phone"] == b["phone"]],
         "website": [a["website"] == b["website"]],
-        "position": [metres <= _SAME_SPOT_METRES, metres <= _WALKING_METRES],
     }
-    agreements = []
-    for field, (*closer, different) in LEVELS.items():
-        level = F.when(tests[field][-1].isNotNull(), different)
-        for name, holds in reversed(list(zip(closer, tests[field]))):
-            level = F.when(holds, name).otherwise(level)
-        agreements.append(level.alias(field))
-    return pairs.select("a", "b", "first_a", "first_b", "stands_for", "candidate", *agreements)
+
+    def doublings(kind: str) -> Column:
+        shared = [
+            F.when(tests[field][0], F.coalesce(side["common"][field], F.lit(0)))
+            for field, side in product(EVIDENCE[kind], (a, b))
+            if field in tests
+        ]
+        return F.coalesce(F.least(*shared), F.lit(0))
+
+    counts_as = F.when(F.col("a") == F.col("b"), F.greatest(a["positions"] - 1, F.lit(1)))
+    counts_as = counts_as.otherwise(1 / F.greatest(a["spots"], b["spots"]))
+    compared = pairs.select(
+        *["a", "b", "first_a", "first_b", "candidate"],
+        *[_level(field, *holds).alias(field) for field, holds in tests.items()],
+        *[doublings(kind).alias(f"{kind}_doublings") for kind in EVIDENCE],
+        # Decimals add up to the same in any order.
+        counts_as.cast("decimal(20,9)").alias("counts_as"),
+        great_circle_metres(a["lat"], a["lon"], b["lat"], b["lon"]).alias("metres"),
+        (F.greatest(a["positions"], b["positions"]) > 1).alias("spread"),
+    )
+    return _with_position(materialize(compared, "compared-pairs"), records)
+
+
+def _with_position(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the level of ``position``, looking at all listings where the first ones leave it open."""
+    limits = (_SAME_SPOT_METRES, _WALKING_METRES)
+    metres = F.col("metres")
+    just_beyond = [(metres > limit) & (metres <= limit + _SLACK_METRES) for limit in limits]
+    unsure = pairs.where(F.col("spread") & F.greatest(*just_beyond)).select("a", "b")
+    positions = records.select("profile", "lat", "lon").distinct()
+    for end in ("a", "b"):
+        unsure = unsure.join(positions.toDF(end, f"lat_{end}", f"lon_{end}"), end)
+    between = great_circle_metres(*map(F.col, ("lat_a", "lon_a", "lat_b", "lon_b")))
+    closest = materialize(unsure.groupBy("a", "b").agg(F.min(between).alias("closest")), "closest")
+    level = _level("position", *[F.coalesce("closest", metres) <= limit for limit in limits])
+    return pairs.join(closest, ["a", "b"], "left").withColumn("position", level)

@@ -77,7 +77,7 @@ def learned_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It needs neither labels nor hand-set weights. There is a row per pair that is more likely a
     match than not, with its probability and how far each field agrees, so that a person can check
-    it. Listings that are equal in every compared field are paired through the first of them.
+    it. Listings at one spot that are equal in every other field are paired through the first.
     """
     pairs, _ = likely_duplicates(read_table(spark, data_dir, "brewery_listings"))
     return pairs

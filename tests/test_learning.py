@@ -3,7 +3,9 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import imputation
@@ -145,6 +147,69 @@ def test_matching_misses_no_pair_behind_a_lower_id_a_repeated_id_or_a_filler(spa
     assert found == Counter([*twins, ("x", "y"), ("x", "z")])
 
 
+@pytest.mark.parametrize("degrees, most_pairs", [(0.0003, 450), (0.005, 400 * 399 // 2)])
+def test_matching_links_a_business_that_is_listed_hundreds_of_times(spark, degrees, most_pairs):
+    rng = random.Random(7)
+    original, *rows = businesses(rng, 1000)
+    twins = {(row["id"], f"twin {n}") for n, row in enumerate(rows[:30])}
+    rows += [{**row, "id": f"twin {n}", "name": row["name"][1:]} for n, row in enumerate(rows[:30])]
+    copies = [f"copy {n:03d}" for n in range(400)]
+    for copy in copies:
+        moved = {axis: f"{5 + rng.random() * degrees:.7f}" for axis in ("latitude", "longitude")}
+        rows.append({**original, "id": copy, **moved})
+
+    found = set(bag(likely_duplicates(listings(spark, *rows))[0], "id_a", "id_b"))
+    assert twins <= found
+    within = found - twins
+    firsts = {copies[0]} | {b for a, b in within if a == copies[0]}
+    assert firsts | {b for a, b in within if a in firsts} == set(copies)
+    assert {member for pair in within for member in pair} == set(copies)
+    assert len(within) <= most_pairs
+
+
+def test_matching_weighs_a_common_value_less_and_loses_no_likely_pair_of_it(spark):
+    rows = businesses(random.Random(8), 1000)
+    holders = rows[100:250]
+    for row in holders:
+        row.update(phone="3333333333", website_url="chain.example")
+    for row in holders[:10]:
+        row["name"] = None
+    shared = [("name",), ("city",), ("address_1", "city"), ("latitude", "longitude")]
+    for n, (row, other) in enumerate(zip(holders[:40], holders[40:])):
+        other.update({field: row[field] for field in shared[n % 4]})
+    tenants = rows[300:420]
+    for row in tenants:
+        row.update(address_1="1 Market Hall", city="Town 3")
+    twinned = [*rows[1:40], holders[-1]]
+    rows += [{**row, "id": f"twin {n}", "name": row["name"][1:]} for n, row in enumerate(twinned)]
+
+    def scores(least: float) -> dict:
+        pairs, _ = likely_duplicates(listings(spark, *rows), least)
+        return {(pair.id_a, pair.id_b): pair for pair in pairs.collect()}
+
+    every = scores(0)
+    for block in (holders, tenants):
+        assert set(combinations(sorted(row["id"] for row in block), 2)) <= set(every)
+    rare, common = every[rows[1]["id"], "twin 0"], every[holders[-1]["id"], "twin 39"]
+    assert rare[4:] == common[4:]
+    assert rare.match_weight > common.match_weight > 0
+    for least in (0.001, 0.5):
+        likely = {ids: pair for ids, pair in every.items() if pair.match_probability >= least}
+        assert scores(least) == likely
+
+
+def test_matching_measures_between_the_closest_listings_of_two_profiles(spark):
+    # Made up for the test: "c" is 1,012 m from "a" and 990 m from "b".
+    rows = [
+        {"id": "a", "name": "Quay Ales", "latitude": "0.0001", "longitude": "20"},
+        {"id": "b", "name": "Quay Ales", "latitude": "0.0003", "longitude": "20"},
+        {"id": "c", "name": "Quay Ale", "latitude": "0.0092", "longitude": "20"},
+    ]
+    pairs, _ = likely_duplicates(listings(spark, *rows), 0)
+    expected = [("a", "b", "same_spot"), ("a", "c", "walking_distance")]
+    assert bag(pairs, "id_a", "id_b", "position_agreement") == Counter(expected)
+
+
 def test_matching_scores_each_pair_of_the_tables_once(spark, any_data_dir):
     pairs = matching.learned_duplicate_matching(spark, any_data_dir).collect()
     assert len({(row.id_a, row.id_b) for row in pairs}) == len(pairs)
