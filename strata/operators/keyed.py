@@ -31,16 +31,20 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(renamed, same_key, how).drop(*[f"_fact_{name}" for name in on])
 
 
+def broadcast_if_small(facts: DataFrame, column: str) -> DataFrame:
+    """Narrow facts, to be broadcast if their keys in ``column`` fit ``BROADCAST_KEY_BYTES``."""
+    key_bytes = F.octet_length(F.col(column).cast("string")) + _KEY_OVERHEAD
+    (size,) = facts.agg(F.sum(key_bytes)).first()
+    return F.broadcast(facts) if (size or 0) <= BROADCAST_KEY_BYTES else facts
+
+
 def among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` has one of the values that it has in ``keys``.
 
     The keys are measured first. Up to ``BROADCAST_KEY_BYTES`` they are broadcast, so that the rows
     stay where they are; beyond that both sides are shuffled.
     """
-    keys = keys.select(column)
-    (size,) = keys.agg(F.sum(F.octet_length(F.col(column).cast("string")) + _KEY_OVERHEAD)).first()
-    fits = (size or 0) <= BROADCAST_KEY_BYTES
-    return lookup(rows, F.broadcast(keys) if fits else keys, [column], "left_semi")
+    return lookup(rows, broadcast_if_small(keys.select(column), column), [column], "left_semi")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

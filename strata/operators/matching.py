@@ -17,6 +17,9 @@ tells what else they must share to be likely: an address, a city, a neighbourhoo
 all. They are paired by that, so only pairs that cannot be likely are never formed.
 
 Unrelated pairs, drawn by hash, show how often fields agree by chance.
+
+Most listings and most values occur once. Counts of hashes single out those that may not, and only
+these are grouped by their texts. Pairs are made of profile numbers, and get their ids at the end.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from pyspark.sql import functions as F
 from strata.functions.geo import cartesian, great_circle_metres
 from strata.functions.text import alphanumerics, empty_to_null, phone_digits
 from strata.operators.grid import home_cell, positioned, reach_cells, with_degrees
-from strata.operators.keyed import last_per_key, lookup
+from strata.operators.keyed import among, broadcast_if_small, last_per_key, lookup
 from strata.operators.linking import all_of
 from strata.operators.near_duplicates import near_duplicates, similar_names
 from strata.session import materialize, materialize_counted
@@ -67,6 +70,7 @@ _CHANCE_PER_DOUBLING = 4
 _SIMILAR_EDITS = 3
 _SAME_SPOT_METRES = 100
 _WALKING_METRES = 1_000
+_LIMITS_METRES = (_SAME_SPOT_METRES, _WALKING_METRES)
 _TEXTS = ("title", "address", "city", "phone", "website")
 _FIELDS = (*_TEXTS, "lat", "lon")
 
@@ -180,12 +184,16 @@ def likely_duplicates(
     are as close as their closest listings. All rows of a repeated id take part, and a pair of ids
     is given once, by its best rows. Rows without an id cannot be named and are left out.
     """
-    records = _comparable(listings.where(F.isnotnull("id")))
-    records = materialize(records.withColumn("profile", _profile_name()).distinct(), "comparable")
-    profiles, count = materialize_counted(_with_doublings(_profiles(records)), "profiles")
+    records = materialize(_comparable(listings.where(F.isnotnull("id"))), "comparable")
+    single, repeated = _split_by_repetition(records)
+    profiles = _with_doublings(_profiles(single, repeated), _common_values(records))
+    # The numbers are fixed by being stored, and no result depends on their order.
+    profiles = profiles.withColumn("id", F.monotonically_increasing_id())
+    profiles, count = materialize_counted(profiles, "profiles")
+    members = materialize(_members(profiles, repeated), "members")
     draws = max(count // 4, 1)
     per_draw = max(count * (count - 1) // 2 // draws, 1)
-    pairs = _compare(_pairs(profiles, draws), profiles, records)
+    pairs = _compare(_pairs(profiles, draws), profiles, members)
     evidence = [F.struct(_finding(kind), f"{kind}_doublings").alias(kind) for kind in EVIDENCE]
     stands_for = F.col("counts_as") * F.when(F.col("candidate"), 1).otherwise(per_draw)
     patterns = sorted(pairs.groupBy(*evidence).agg(F.sum(stands_for)).collect())
@@ -193,16 +201,20 @@ def likely_duplicates(
     _log.info("learned match weights: %s", model)
 
     candidates = pairs.where("candidate")
-    further = _pairs_of_common_values(profiles, model, min_probability)
+    with_common = profiles.where(F.isnotnull("common"))
+    further = _pairs_of_common_values(with_common, model, min_probability)
     scored = (
-        candidates.unionByName(_compare(further, profiles, records))
+        candidates.unionByName(_compare(further, with_common, members))
         .withColumn("match_weight", model.log_odds())
         .withColumn("match_probability", _probability(F.col("match_weight")))
         .where(F.col("match_probability") >= min_probability)
     )
-    members = records.select(F.col("profile").alias("b"), F.col("id").alias("first_b"))
-    within = scored.where("a = b").drop("first_b").join(members, "b")
-    between_ids = scored.unionByName(within).where("first_a != first_b")
+    between = scored.where("a != b")
+    for end in ("a", "b"):
+        between = between.join(profiles.select("id", "first").toDF(end, f"first_{end}"), end)
+    with_first = members.select("id", "first", "member").toDF("a", "first_a", "first_b")
+    within = scored.where("a = b").join(with_first, "a")
+    between_ids = between.unionByName(within).where("first_a != first_b")
     named = between_ids.select(
         F.least("first_a", "first_b").alias("id_a"),
         F.greatest("first_a", "first_b").alias("id_b"),
@@ -237,7 +249,7 @@ def _comparable(listings: DataFrame) -> DataFrame:
 
 
 def _digest(*fields: Column | str) -> Column:
-    return F.md5(F.to_json(F.struct(*fields)))
+    return F.unhex(F.md5(F.to_json(F.struct(*fields))))
 
 
 def _profile_name() -> Column:
@@ -265,34 +277,78 @@ def _held(profiles: DataFrame) -> DataFrame:
     return held.where(F.isnotnull("value"))
 
 
-def _profiles(records: DataFrame) -> DataFrame:
-    """Each profile as ``id``, with the id (``first``) and the fields of its first listing.
+def _holder() -> Column:
+    """Equal for profiles with a name or an address that differ only in position."""
+    described = F.isnotnull(F.coalesce("title", "address"))
+    return F.when(described, _digest(*_TEXTS)).otherwise(_profile_name())
+
+
+def _frequent_hashes(rows: DataFrame, above: int) -> DataFrame:
+    """Each ``hash`` that more than so many rows have."""
+    frequent = rows.groupBy("hash").count().where(F.col("count") > above)
+    return materialize(frequent.select("hash"), "frequent-hashes")
+
 
-    It has so many ``listings`` at so many ``positions``. Profiles with a name or an address that
-    differ only in position are one ``holder`` of their values, listed at so many ``spots``.
+def _split_by_repetition(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records whose texts surely occur once, and the rest with their ``profile`` and ``holder``."""
+    hashed = records.withColumn("hash", F.xxhash64(*_TEXTS))
+    shared = broadcast_if_small(_frequent_hashes(hashed, 1), "hash")
+    single, repeated = (
+        lookup(hashed, shared, ["hash"], how).drop("hash") for how in ("left_anti", "left_semi")
+    )
+    repeated = repeated.withColumns({"profile": _profile_name(), "holder": _holder()})
+    return single, materialize(repeated.distinct(), "repeated")
+
+
+def _profiles(single: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each profile with the id (``first``) and the fields of its first listing.
+
+    It has so many ``listings`` at so many ``positions``, and its holder is listed at so many
+    ``spots``. Only those of repeated records have their name in ``profile``.
     """
-    profiles = records.groupBy("profile", *_TEXTS).agg(
+    collapsed = repeated.groupBy("profile", "holder", *_TEXTS).agg(
         F.min(F.struct(F.col("id").alias("first"), "lat", "lon")).alias("head"),
         F.count("*").alias("listings"),
         F.count_distinct("lat", "lon").alias("positions"),
     )
-    described = F.isnotnull(F.coalesce("title", "address"))
-    holder = F.when(described, _digest(*_TEXTS)).otherwise(F.col("profile")).alias("holder")
-    profiles = profiles.select(
-        F.col("profile").alias("id"), *_TEXTS, "head.*", "listings", "positions", holder
+    spots = repeated.groupBy("holder").agg(F.count_distinct("profile").alias("spots"))
+    collapsed = lookup(collapsed, spots, ["holder"])
+    collapsed = collapsed.select("profile", *_TEXTS, "head.*", "listings", "positions", "spots")
+    alone = single.withColumnRenamed("id", "first").withColumns(
+        {"listings": F.lit(1), "positions": F.isnotnull("lat").cast("int"), "spots": F.lit(1)}
     )
-    profiles = materialize(profiles, "collapsed")
-    return lookup(profiles, profiles.groupBy("holder").agg(F.count("*").alias("spots")), ["holder"])
+    return alone.unionByName(collapsed, allowMissingColumns=True)
+
 
+def _members(profiles: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The id (``member``) and the position of each listing of the profiles that have several."""
+    several = profiles.where("listings > 1").select("profile", "id", "first")
+    listed = repeated.select("profile", F.col("id").alias("member"), "lat", "lon")
+    return listed.join(several, "profile").drop("profile")
 
-def _with_doublings(profiles: DataFrame) -> DataFrame:
-    """Add ``common``, a map from each field with a common value to the doublings of that value."""
-    held = _held(profiles).select("id", "holder", "field", "value")
-    values = held.groupBy("field", "value").agg(F.count_distinct("holder").alias("holders"))
-    common = lookup(held, values.where(F.col("holders") > COMMON_HOLDERS), ["field", "value"])
-    entries = F.collect_list(F.struct("field", F.ceil(F.log2(F.col("holders") / COMMON_HOLDERS))))
-    common = common.groupBy("id").agg(F.map_from_entries(entries).alias("common"))
-    return profiles.join(common, "id", "left")
+
+def _common_values(records: DataFrame) -> DataFrame:
+    """The ``field``, ``value`` and ``doublings`` of each common value."""
+    held = _held(records).withColumn("hash", F.hash("field", "value"))
+    # A value has no more holders than its hash has rows.
+    frequent = among(held, _frequent_hashes(held, COMMON_HOLDERS), "hash")
+    values = frequent.groupBy("field", "value").agg(F.count_distinct(_holder()).alias("holders"))
+    doublings = F.ceil(F.log2(F.col("holders") / COMMON_HOLDERS)).alias("doublings")
+    common = values.where(F.col("holders") > COMMON_HOLDERS).select("field", "value", doublings)
+    return materialize(common, "common-values")
+
+
+def _with_doublings(profiles: DataFrame, common: DataFrame) -> DataFrame:
+    """Add ``common``, a map from each field with a common value to its doublings; null if none."""
+    common = broadcast_if_small(common, "value")
+    doublings = {field: f"{field}_doublings" for field in _marks()}
+    for field, mark in _marks().items():
+        of_field = common.where(F.col("field") == field).select("value", "doublings")
+        of_field = of_field.withColumnRenamed("doublings", doublings[field])
+        profiles = lookup(profiles.withColumn("value", mark), of_field, ["value"], "left")
+    entries = [part for field, name in doublings.items() for part in (F.lit(field), name)]
+    by_field = F.when(F.isnotnull(F.coalesce(*doublings.values())), F.create_map(*entries))
+    return profiles.withColumn("common", by_field).drop("value", *doublings.values())
 
 
 def _blocks(profiles: DataFrame) -> DataFrame:
@@ -303,13 +359,11 @@ def _blocks(profiles: DataFrame) -> DataFrame:
 
 def _pairs(profiles: DataFrame, draws: int) -> DataFrame:
     """The pairs ``a`` - ``b`` to learn from: each is a ``candidate``, or else drawn by hash."""
-    blocks = _blocks(profiles)
-    rare = blocks.where("doublings = 0").select("id", "field", "value")
+    rare = _blocks(profiles).where("doublings = 0").select("id", "field", "value")
     a, b = (rare.withColumnRenamed("id", end) for end in "ab")
     named = profiles.withColumns({"name": F.col("title"), "cell": F.col("city")})
-    in_blocks = blocks.where("doublings > 0").select(
-        "id", "title", F.concat_ws(" ", "field", "value")
-    )
+    common = _blocks(profiles.where(F.isnotnull("common"))).where("doublings > 0")
+    in_blocks = common.select("id", "title", F.concat_ws(" ", "field", "value"))
     in_cells = named.select("id", "name", "cell").union(in_blocks)
     reach = _WALKING_METRES + _SLACK_METRES
     grounds = [
@@ -319,15 +373,19 @@ def _pairs(profiles: DataFrame, draws: int) -> DataFrame:
         profiles.where("listings > 1").select("id", "id"),
     ]
     candidates = reduce(DataFrame.union, grounds).withColumn("candidate", F.lit(True))
-    unrelated = (
-        profiles.groupBy(F.pmod(F.xxhash64("id"), F.lit(draws)))
-        .agg(F.min("id").alias("a"), F.max("id").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .select("a", "b", F.lit(False))
-    )
+    unrelated = _drawn_pairs(profiles, draws).withColumn("candidate", F.lit(False))
     return candidates.union(unrelated).groupBy("a", "b").agg(F.max("candidate").alias("candidate"))
 
 
+def _drawn_pairs(profiles: DataFrame, draws: int) -> DataFrame:
+    """At most so many pairs, chosen by the profiles' names, which are the same in every run."""
+    named = profiles.select("id", F.coalesce("profile", _profile_name()).alias("name"))
+    draw = F.pmod(F.xxhash64(F.lower(F.hex("name"))), F.lit(draws))
+    ends = F.min_by("id", "name"), F.max_by("id", "name")
+    drawn = named.groupBy(draw).agg(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return drawn.where("a != b").select("a", "b")
+
+
 def _pairs_of_common_values(
     profiles: DataFrame, model: MatchModel, min_probability: float
 ) -> DataFrame:
@@ -390,15 +448,15 @@ def _level(field: str, *tests: Column) -> Column:
     return level
 
 
-def _compare(pairs: DataFrame, profiles: DataFrame, records: DataFrame) -> DataFrame:
-    """The pairs with their first ids, the level of each field and the doublings of each kind.
+def _compare(pairs: DataFrame, profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs with the level of each field and the doublings of each kind.
 
     In training a pair ``counts_as`` so many that one business at n positions makes about n
     matches. As all of its pairs, it would be nearly all that the model learns from.
     """
+    side = profiles.select("id", F.struct(*_FIELDS, "common", "positions", "spots"))
     for end in ("a", "b"):
-        side = profiles.select("id", "first", F.struct(*_FIELDS, "common", "positions", "spots"))
-        pairs = pairs.join(side.toDF(end, f"first_{end}", f"of_{end}"), end)
+        pairs = pairs.join(side.toDF(end, f"of_{end}"), end)
     a, b = F.col("of_a"), F.col("of_b")
     edits = F.levenshtein(a["title"], b["title"], _SIMILAR_EDITS)
     same_city = a["city"] == b["city"]
@@ -419,28 +477,40 @@ def _compare(pairs: DataFrame, profiles: DataFrame, records: DataFrame) -> DataF
 
     counts_as = F.when(F.col("a") == F.col("b"), F.greatest(a["positions"] - 1, F.lit(1)))
     counts_as = counts_as.otherwise(1 / F.greatest(a["spots"], b["spots"]))
+    metres = great_circle_metres(a["lat"], a["lon"], b["lat"], b["lon"])
+    just_beyond = [(metres > limit) & (metres <= limit + _SLACK_METRES) for limit in _LIMITS_METRES]
+    unsure = (F.greatest(a["positions"], b["positions"]) > 1) & F.greatest(*just_beyond)
+    coordinates = product(("lat", "lon"), ("a", "b"))
+    firsts = [F.col(f"of_{end}.{axis}").alias(f"{axis}_{end}") for axis, end in coordinates]
     compared = pairs.select(
-        *["a", "b", "first_a", "first_b", "candidate"],
+        *["a", "b", "candidate"],
         *[_level(field, *holds).alias(field) for field, holds in tests.items()],
         *[doublings(kind).alias(f"{kind}_doublings") for kind in EVIDENCE],
         # Decimals add up to the same in any order.
         counts_as.cast("decimal(20,9)").alias("counts_as"),
-        great_circle_metres(a["lat"], a["lon"], b["lat"], b["lon"]).alias("metres"),
-        (F.greatest(a["positions"], b["positions"]) > 1).alias("spread"),
+        _position_level(metres).alias("position"),
+        F.when(unsure, F.struct(*firsts)).alias("unsure"),
     )
-    return _with_position(materialize(compared, "compared-pairs"), records)
+    return _by_closest_listings(materialize(compared, "compared-pairs"), members)
+
+
+def _position_level(metres: Column) -> Column:
+    return _level("position", *[metres <= limit for limit in _LIMITS_METRES])
 
 
-def _with_position(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the level of ``position``, looking at all listings where the first ones leave it open."""
-    limits = (_SAME_SPOT_METRES, _WALKING_METRES)
-    metres = F.col("metres")
-    just_beyond = [(metres > limit) & (metres <= limit + _SLACK_METRES) for limit in limits]
-    unsure = pairs.where(F.col("spread") & F.greatest(*just_beyond)).select("a", "b")
-    positions = records.select("profile", "lat", "lon").distinct()
+def _by_closest_listings(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Settle ``position`` by all listings where the first ones, in ``unsure``, leave it open."""
+    unsure = pairs.where(F.isnotnull("unsure"))
+    positions = members.select("id", "lat", "lon")
+    for end in ("a", "b"):
+        first = unsure.select(end, f"unsure.lat_{end}", f"unsure.lon_{end}")
+        positions = positions.union(first)
+    positions = positions.distinct()
     for end in ("a", "b"):
         unsure = unsure.join(positions.toDF(end, f"lat_{end}", f"lon_{end}"), end)
     between = great_circle_metres(*map(F.col, ("lat_a", "lon_a", "lat_b", "lon_b")))
-    closest = materialize(unsure.groupBy("a", "b").agg(F.min(between).alias("closest")), "closest")
-    level = _level("position", *[F.coalesce("closest", metres) <= limit for limit in limits])
-    return pairs.join(closest, ["a", "b"], "left").withColumn("position", level)
+    sure = pairs.where(F.isnull("unsure")).drop("unsure")
+    settled = unsure.groupBy(*sure.drop("position").columns).agg(
+        _position_level(F.min(between)).alias("position")
+    )
+    return sure.unionByName(materialize(settled, "closest"))

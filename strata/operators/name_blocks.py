@@ -5,6 +5,9 @@ If a name is cut into k + 1 segments, k edits leave one of them whole (Li, Deng,
 *visitors* call on the blocks whose text they hold at about the same place. No pair is missed,
 wherever the cuts lie.
 
+That takes dozens of rows for each visitor. Where a cell has few names of a length, they are
+therefore left uncut, as one block.
+
 Both sides have an ``id``, a ``cell``, a non-empty ``name`` and its ``length``.
 """
 
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keyed import lookup
-from strata.session import materialize
+from strata.session import materialize, materialize_counted
 
 _LENGTH = ["cell", "cut_length"]
 _BLOCK = [*_LENGTH, "segment", "text"]
@@ -35,6 +38,26 @@ def blocked(
     and within ``max_edits`` of it. A slice has about ``slice_rows`` residents at most, so a block
     that is large after all is still shared out among many tasks.
     """
+    lengths = F.sequence(F.col("length") - max_edits, "length")
+    visitors = visitors.withColumn("cut_length", F.explode(lengths))
+    residents = residents.withColumn("cut_length", F.col("length"))
+    frequent = residents.groupBy(*_LENGTH).count().where(F.col("count") > slice_rows)
+    frequent, count = materialize_counted(frequent.select(*_LENGTH), "frequent-lengths")
+    sides = (visitors, residents)
+    one_block = {"segment": F.lit(0), "text": F.lit(""), "slice": F.lit(0)}
+    if not count:
+        return tuple(side.withColumns(one_block) for side in sides)
+
+    uncut = [lookup(side, frequent, _LENGTH, "left_anti").withColumns(one_block) for side in sides]
+    to_cut = [lookup(side, frequent, _LENGTH, "left_semi") for side in sides]
+    cut = _by_segments(*to_cut, max_edits, slice_rows)
+    return tuple(whole.union(parts.select(*whole.columns)) for whole, parts in zip(uncut, cut))
+
+
+def _by_segments(
+    visitors: DataFrame, residents: DataFrame, max_edits: int, slice_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides in the slices of the blocks that the segments of their ``cut_length`` give."""
     segments = range(max_edits + 1)
     cuts = materialize(_cuts(residents, len(segments)), "name-cuts")
     # Some whole segment has at most as many edits before it as its number, and the rest after it.
@@ -67,8 +90,7 @@ def _information(residents: DataFrame) -> DataFrame:
     context = F.substr(F.concat(F.lit(" " * _CONTEXT), "name"), "place", F.lit(_CONTEXT))
     character = F.substr("name", "place", F.lit(1))
     return (
-        residents.withColumnRenamed("length", "cut_length")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), "cut_length")))
+        residents.withColumn("place", F.explode(F.sequence(F.lit(1), "cut_length")))
         .groupBy(*_LENGTH, "place", context.alias("context"), character)
         .count()
         .groupBy(*_LENGTH, "place", "context")
@@ -103,10 +125,8 @@ def _in_blocks(points: DataFrame, cuts: DataFrame, placements: list[list[int]])
     growth, segment, shift = (F.col("placement")[index] for index in range(3))
     start, end = F.get("cuts", segment), F.get("cuts", segment + 1)
     text = F.substr("name", F.greatest(start + shift, F.lit(0)) + 1, end - start)
-    shortest = F.col("length") - max(placement[0] for placement in placements)
-    per_length = points.withColumn("cut_length", F.explode(F.sequence(shortest, "length")))
     return (
-        lookup(per_length, cuts, _LENGTH)
+        lookup(points, cuts, _LENGTH)
         .withColumn("placement", F.explode(F.lit(placements)))
         .where(F.col("cut_length") + growth == F.col("length"))
         .withColumns({"segment": segment, "text": text})

@@ -72,7 +72,11 @@ def _pairs_in_cells(
         return _matches(_meetings(visitors, residents, ["cell"]), max_metres, max_edits)
 
     crowded = materialize(crowded.select("cell"), "crowded-cells")
-    sparse = _meetings(visitors, lookup(residents, crowded, ["cell"], "left_anti"), ["cell"])
+    sparse = _meetings(
+        lookup(visitors, crowded, ["cell"], "left_anti"),
+        lookup(residents, crowded, ["cell"], "left_anti"),
+        ["cell"],
+    )
     dense = _meetings_in_blocks(
         lookup(visitors, crowded, ["cell"], "left_semi"),
         lookup(residents, crowded, ["cell"], "left_semi"),

@@ -8,10 +8,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import imputation
+from strata.operators import imputation, keyed
 from strata.operators.matching import EVIDENCE, LEVELS, likely_duplicates
 from strata.queries import matching
-from strata.session import small_frame
+from strata.session import session_settings, small_frame
 from tests import brute_force
 from tests.odd_tables import write_tables
 from tests.support import bag, listings
@@ -210,6 +210,34 @@ def test_matching_measures_between_the_closest_listings_of_two_profiles(spark):
     assert bag(pairs, "id_a", "id_b", "position_agreement") == Counter(expected)
 
 
+def test_matching_keeps_its_scratch_data_small(spark, tmp_path):
+    rows = businesses(random.Random(9), 4000)
+    for number, row in enumerate(rows):
+        row["website_url"] = f"chain{number // 20}.example"
+    with session_settings(spark, {"spark.strata.temporaryScratch": str(tmp_path)}):
+        pairs, _ = likely_duplicates(listings(spark, *rows), 0)
+        assert pairs.where("website_agreement = 'same'").count() == 4000 * 19 // 2
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 400 * len(rows)
+
+
+def test_matching_depends_neither_on_the_order_of_rows_nor_on_broadcasts(spark, monkeypatch):
+    rows = businesses(random.Random(10), 1200)
+    rows += [{**row, "id": f"twin {n}", "name": row["name"][1:]} for n, row in enumerate(rows[:30])]
+    rows += [{**row, "id": f"copy {n}"} for n, row in enumerate(rows[20:50])] + rows[40:60]
+    # Made up for the test: nulls do not enter a hash, so these two have the same one.
+    rows += [{"id": "named", "name": "Quay"}, {"id": "placed", "address_1": "Quay"}]
+    expected = bag(likely_duplicates(listings(spark, *rows), 0)[0])
+    found = {pair[:2] for pair in expected}
+    assert {(row["id"], f"copy {n}") for n, row in enumerate(rows[20:50])} <= found
+    assert ("named", "placed") not in found
+
+    monkeypatch.setattr(keyed, "BROADCAST_KEY_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs, _ = likely_duplicates(listings(spark, *reversed(rows)).repartition(3), 0)
+        assert bag(pairs) == expected
+
+
 def test_matching_scores_each_pair_of_the_tables_once(spark, any_data_dir):
     pairs = matching.learned_duplicate_matching(spark, any_data_dir).collect()
     assert len({(row.id_a, row.id_b) for row in pairs}) == len(pairs)

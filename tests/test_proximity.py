@@ -74,6 +74,16 @@ def test_a_crowd_of_names_with_a_long_common_part_is_not_paired_up(spark):
     assert visitors.join(residents, BLOCK_SLICE).count() < 20 * 3000
 
 
+def test_a_crowd_with_few_names_of_each_length_is_not_cut_into_segments(spark):
+    names = spark.range(2000).selectExpr(
+        "id", "0 AS cell", "left(md5(string(id)), 10 + int(id % 20)) AS name"
+    )
+    names = names.selectExpr("*", "length(name) AS length")
+    visitors, residents = blocked(names, names, max_edits=3, slice_rows=256)
+    assert residents.count() == 2000
+    assert visitors.count() <= 4 * 2000
+
+
 def test_equal_positions_are_exactly_zero_metres_apart(spark):
     rows = [
         {"id": "a", "name": "Ale", "latitude": "10.50", "longitude": "180"},
